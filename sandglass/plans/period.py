@@ -1,0 +1,15 @@
+"""The reporting period that jobs cover unless they are given other instants.
+
+Jobs never read the clock, so that a rerun gives the same result.
+"""
+
+from sandglass.functions.clock import instant_ms
+
+# When the deadlines table was taken and the feeds begin.
+START_MS = instant_ms("2024-10-01")
+
+# The instant of snapshots and outlooks, and the end of the models' training data.
+REPORT_MS = instant_ms("2024-10-22")
+
+# How far the feeds are complete.
+END_MS = instant_ms("2024-11-12")
