@@ -70,8 +70,8 @@ def expiry_corrections(
     )
     with OutputFolder(spark, output_dir).commit() as commit:
         commit.replace("completions", verdicts.where("completes").select(*COMPLETION_COLUMNS))
-        commit.replace("corrections", expiries.corrections(verdicts))
-    return commit.read("corrections")
+        corrections = commit.replace("corrections", expiries.corrections(verdicts))
+    return corrections.result()
 
 
 def stale_alarms(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:

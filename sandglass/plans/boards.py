@@ -55,9 +55,9 @@ def boot_resync(
     """
     refreshes, roster = read_tables(spark, input_dir, "refreshes", "roster")
     boots = messages.boots(refreshes)
+    rebuilt = boards.answer_refreshes(boots, roster, read_full_log(spark, input_dir))
     with OutputFolder(spark, output_dir).commit() as commit:
-        commit.replace("boards", boards.answer_refreshes(boots, roster, read_full_log(spark, input_dir)))
-        answers = commit.read("boards")
+        answers = commit.replace("boards", rebuilt).result()
         alarms = expiries.pending(answers, F.col("as_of_ms"), alarm_offset_ms)
         commit.replace("alarms", alarms.select("refresh_id", "device_id", "deadline_id", "target_ms", "fire_ms"))
     return boards.summarise_boots(boots, answers, alarm_offset_ms)

@@ -19,11 +19,12 @@ def import_store_dumps(spark: SparkSession, input_dir: str, output_dir: str | No
     Writes ``deadlines``, with one row per device and id, and ``quarantine``, with the entries whose
     keys are null, foreign or malformed.
     """
-    entries = materialize(dumps.entries_of(dumps.latest_per_device(read_table(spark, input_dir, "store_dumps"))), "entries")
+    latest = dumps.latest_per_device(read_table(spark, input_dir, "store_dumps"))
+    entries = materialize(dumps.entries_of(latest), "entries")
     with OutputFolder(spark, output_dir).commit() as commit:
-        commit.replace("deadlines", dumps.decode(entries).select("device_id", *RECORD_COLUMNS))
+        decoded = commit.replace("deadlines", dumps.decode(entries).select("device_id", *RECORD_COLUMNS))
         commit.replace("quarantine", dumps.unreadable(entries))
-    return commit.read("deadlines")
+    return decoded.result()
 
 
 def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,11 +35,12 @@ def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str |
     """
     deadlines, roster = read_tables(spark, input_dir, "deadlines", "roster")
     entries = dumps.encode(deadlines, roster)
-    with OutputFolder(spark, output_dir).commit() as commit:
+    output = OutputFolder(spark, output_dir)
+    with output.commit() as commit:
         commit.replace("device_stores", dumps.device_lists(entries, roster))
         commit.replace("unlisted_entries", entries.where(F.col("device_id").isNull()).select(*dumps.ENTRY_COLUMNS))
-    listed = commit.read("device_stores").select("device_id", F.inline("entries"))
-    written = listed.unionByName(commit.read("unlisted_entries"), allowMissingColumns=True)
+    listed = output.read("device_stores").select("device_id", F.inline("entries"))
+    written = listed.unionByName(output.read("unlisted_entries"), allowMissingColumns=True)
     return written.select("entry_key", "device_id", "long_value", "text_value")
 
 

@@ -34,8 +34,8 @@ def prefill_opened_forms(spark: SparkSession, input_dir: str, output_dir: str |
     form_opens = read_table(spark, input_dir, "form_opens")
     with OutputFolder(spark, output_dir).commit() as commit:
         commit.replace("refused", forms.refused_openings(form_opens))
-        commit.replace("forms", forms.prefill_openings(form_opens, read_full_log(spark, input_dir)))
-    return commit.read("forms")
+        filled = commit.replace("forms", forms.prefill_openings(form_opens, read_full_log(spark, input_dir)))
+    return filled.result()
 
 
 def resolve_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,11 +63,12 @@ def save_deadlines(spark: SparkSession, input_dir: str, output_dir: str | None =
     its last save. They are published together, so a stopped run can simply be started again.
     """
     validated = _validate_once(spark, input_dir)
-    merged = records.upsert(read_table(spark, input_dir, "deadlines"), intake.as_upserts(validated))
+    merged = records.upsert(read_table(spark, input_dir, "deadlines"), intake.as_upserts(validated)).withColumnsRenamed(
+        {"last_seq": "saved_seq", "last_event_ms": "saved_ms"}
+    )
     with OutputFolder(spark, output_dir).commit() as commit:
         commit.replace("rejects", intake.rejected_requests(validated))
-        commit.replace("deadlines", merged.withColumnsRenamed({"last_seq": "saved_seq", "last_event_ms": "saved_ms"}))
-        table = commit.read("deadlines")
+        table = commit.replace("deadlines", merged).result()
         saved = table.where(F.col("saved_seq").isNotNull()).withColumnRenamed("saved_ms", "as_of_ms")
         commit.replace("alarms", expiries.with_fire_ms(saved.select(*RECORD_COLUMNS)))
         commit.replace("board", saved.select(*board_columns()))
@@ -84,12 +85,12 @@ def replay_raw_intake(
     validated = _validate_once(spark, input_dir)
     removals = read_table(spark, input_dir, "removals").distinct()
     with OutputFolder(spark, output_dir).commit() as commit:
-        commit.replace("changes", intake.as_changes(validated, removals))
+        changes = commit.replace("changes", intake.as_changes(validated, removals))
         commit.replace("rejected_requests", intake.rejected_requests(validated))
         commit.replace("rejected_removals", intake.rejected_removals(removals))
-        completed = expiries.completions(change_log(commit.read("changes")), until_ms)
-        commit.replace("completions", completed.select(*COMPLETION_COLUMNS))
-    return commit.read("completions")
+        completed = expiries.completions(change_log(changes.result()), until_ms)
+        written = commit.replace("completions", completed.select(*COMPLETION_COLUMNS))
+    return written.result()
 
 
 def rejection_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ def purge_orphan_records(
     )
     with OutputFolder(spark, output_dir).commit() as commit:
         commit.replace("deadlines", kept.select(*RECORD_COLUMNS))
-        commit.replace("purged", purged)
-    return commit.read("purged")
+        written = commit.replace("purged", purged)
+    return written.result()
 
 
 def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str |
         batch = log.where(received_ms.between(done_ms + 1, last_ms))
         with output.commit() as commit:
             table = commit.previous("records", default=stored)
-            commit.replace("records", merging.merge(table, batch))
-            commit.append("merges", report(week_ms, table, batch, commit.read("records")))
+            merged = commit.replace("records", merging.merge(table, batch)).result()
+            commit.append("merges", report(week_ms, table, batch, merged))
             commit.notes.setdefault("merged_through_ms", {})[str(week_ms)] = last_ms
     return output.read("merges")

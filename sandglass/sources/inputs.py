@@ -22,6 +22,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table with the schema of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet()
+
+
 def read_feed(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream of the Parquet files that land in its folder, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])

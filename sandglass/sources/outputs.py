@@ -27,6 +27,8 @@ from pyspark.sql.types import StructType
 from sandglass.sources.files import SharedFiles
 from sandglass.sources.scratch import new_folder
 
+CONCURRENT_WRITES = 8
+
 
 @dataclass
 class Manifest:
@@ -59,7 +61,7 @@ class OutputFolder:
         return self.spark.read.schema(StructType.fromJson(manifest.schemas[table])).parquet(*paths)
 
     def locate(self, name: str, manifest: Manifest | None = None) -> list[str]:
-        """The folders that hold a published table or model, for tools that read them directly."""
+        """The folders that hold a published table, for tools that read them directly."""
         manifest = manifest or self.manifest()
         if name not in manifest.folders:
             raise LookupError(f"Nothing named {name!r} is published in {self.path}.")
@@ -67,12 +69,13 @@ class OutputFolder:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish everything written inside the block at once, or nothing if the block fails."""
-        with ThreadPoolExecutor(thread_name_prefix="table-writer") as writers:
+        """Publish everything written inside the block at once, or nothing if it fails or writes no table."""
+        with ThreadPoolExecutor(CONCURRENT_WRITES, thread_name_prefix="table-writer") as writers:
             commit = Commit(self, writers)
             yield commit
             commit.wait()
-        self._files.create_text(f"_commits/{commit.draft.version:010d}.json", json.dumps(asdict(commit.draft)))
+        if commit.has_writes:
+            self._files.create_text(f"_commits/{commit.draft.version:010d}.json", json.dumps(asdict(commit.draft)))
 
     def superseded(self) -> list[str]:
         """Folders of replaced tables and of stopped runs. Those of a commit in progress are not listed."""
@@ -91,7 +94,7 @@ class Commit:
     def __init__(self, output: OutputFolder, writers: ThreadPoolExecutor):
         self._output = output
         self._writers = writers
-        self._writes: dict[str, Future] = {}
+        self._writes: list[Future] = []
         self._base = output.manifest()
         self.draft = Manifest(**{**asdict(self._base), "version": self._base.version + 1})
 
@@ -100,28 +103,29 @@ class Commit:
         """JSON values published with the tables and kept for the next commit."""
         return self.draft.notes
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
+    @property
+    def has_writes(self) -> bool:
+        """Whether any table has been written to."""
+        return bool(self._writes)
+
+    def replace(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+        """Start writing ``rows`` as the whole content of a table; see :meth:`append`."""
         self.draft.folders[table] = []
-        self.append(table, rows)
+        return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if need be."""
-        folder = self._add_folder(table)
+    def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+        """Start adding ``rows`` to a table. The future gives them as read back, for further tables to build on."""
+        path = self._new_path(table)
         self.draft.schemas[table] = rows.schema.jsonValue()
-        write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
-        self._writes[folder] = self._writers.submit(write, f"{self._output.path}/{folder}")
+        spark = self._output.spark
 
-    def reserve(self, name: str) -> str:
-        """A new path for something the caller writes itself, such as a model. It replaces the last of that name."""
-        self.draft.folders[name] = []
-        return f"{self._output.path}/{self._add_folder(name)}"
+        @inheritable_thread_target(spark)
+        def write() -> DataFrame:
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    def read(self, table: str) -> DataFrame:
-        """A table as this commit will publish it, so that further tables can build on the written files."""
-        for folder in self._writes.keys() & self.draft.folders.get(table, ()):
-            self._writes[folder].result()
-        return self._output.read(table, self.draft)
+        self._writes.append(self._writers.submit(write))
+        return self._writes[-1]
 
     def previous(self, table: str, default: DataFrame) -> DataFrame:
         """A table as it was before this commit, or ``default`` if it did not exist."""
@@ -129,21 +133,20 @@ class Commit:
 
     def wait(self) -> None:
         """Block until all tables are written, and raise the first failure."""
-        for write in self._writes.values():
+        for write in self._writes:
             write.result()
 
-    def _add_folder(self, name: str) -> str:
+    def _new_path(self, name: str) -> str:
         folder = f"{name}/{self.draft.version:010d}-{uuid.uuid4().hex[:8]}"
         self.draft.folders.setdefault(name, []).append(folder)
-        return folder
+        return f"{self._output.path}/{folder}"
 
 
 def publish(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
     """Replace one table of an output folder and return it as read back from there."""
-    output = OutputFolder(rows.sparkSession, output_dir)
-    with output.commit() as commit:
-        commit.replace(table, rows)
-    return commit.read(table)
+    with OutputFolder(rows.sparkSession, output_dir).commit() as commit:
+        written = commit.replace(table, rows)
+    return written.result()
 
 
 def read_output(spark: SparkSession, output_dir: str, table: str) -> DataFrame:

@@ -4,6 +4,8 @@ In the feeds, rows that share their first column are redelivered copies of each
 ``received_ms`` is when the row first arrived.
 """
 
+from typing import NamedTuple
+
 SCHEMAS = {
     # One row per device, as last seen.
     "devices": "device_id bigint, zone_name string, api_level int, exact_allowed boolean",
@@ -38,3 +40,19 @@ SCHEMAS = {
     # o_orderdate as a timestamp takes it as UTC in any session.
     "orders": "o_orderkey bigint, o_orderstatus string, o_orderdate timestamp, o_orderpriority string",
 }
+
+
+class Clocks(NamedTuple):
+    """The columns that say when a feed row's event happened and when the row arrived."""
+
+    event: str
+    arrival: str
+
+
+# The feeds that live jobs follow. Removals carry no arrival time and are taken to arrive at once.
+FEED_CLOCKS = {
+    "deadline_changes": Clocks("event_ms", "received_ms"),
+    "requests": Clocks("event_ms", "received_ms"),
+    "removals": Clocks("event_ms", "event_ms"),
+    "refreshes": Clocks("as_of_ms", "received_ms"),
+}
