@@ -18,6 +18,8 @@ REACHED = "REACHED"
 NO_TARGET = -1
 NO_LABEL = ""
 
+BOARD_COLUMNS = ("deadline_id", "as_of_ms", "target_ms", "status", "display_label", "remaining_ms", "display_text")
+
 
 @dataclass(frozen=True)
 class BoardTexts:

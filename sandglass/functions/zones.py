@@ -78,3 +78,12 @@ def later_instant(wall_ms: Column, zone: Column) -> Column:
     return F.when(wall_clock_at(by_next_offset, zone) == wall_ms, by_next_offset).otherwise(
         earlier_instant(wall_ms, zone)
     )
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns, such as the conversions above, so that a filter on them does not compute them again.
+
+    The optimizer pastes a column's expression into every filter that mentions it, but it cannot see
+    through a generator, even one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -31,7 +31,7 @@ def cases(log: DataFrame) -> DataFrame:
     ``completed`` is final only where the log is complete up to the save's ``fire_ms``.
     """
     timeline = id_timeline(log)
-    followed = with_fire_ms(timeline.once(timeline.scan(log, next_ms=first_after(F.col("event_ms"))), keep="last"))
+    followed = with_fire_ms(timeline.scan(log, keep="last", next_ms=first_after(F.col("event_ms"))))
     # How an earlier change ended is known by the time of the next one, so these look no further than the save.
     completed = is_undisturbed(F.col("fire_ms"), F.col("next_ms"))
     log_gap = F.log1p(F.col("next_ms") - F.col("event_ms"))
@@ -60,7 +60,7 @@ def cases(log: DataFrame) -> DataFrame:
         "event_ms",
         "fire_ms",
         completed.alias("completed"),
-        *(features[name].alias(name) for name in FEATURES),
+        *(features[name].cast("float").alias(name) for name in FEATURES),
     )
 
 

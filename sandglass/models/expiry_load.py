@@ -39,7 +39,7 @@ def forecast(log: DataFrame, start_ms: int, history_weeks: int = HISTORY_WEEKS)
 
 def _hourly_counts(log: DataFrame, start_ms: int, history_weeks: int) -> DataFrame:
     """One row per hour of the week, with counts of the alarms set for that hour in the coming and the past weeks."""
-    fire_ms, next_ms = F.col("fire_ms"), F.col("next.event_ms")
+    fire_ms, next_ms = F.col("fire_ms"), F.col("next_ms")
     into_week_ms = F.pmod(fire_ms - start_ms, F.lit(WEEK_MS))
     eve_ms = fire_ms - into_week_ms - 1
     alarms = (

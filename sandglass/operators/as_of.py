@@ -58,5 +58,5 @@ def _match(
     timeline = Timeline.fit(probes.places(key, probe_turn).union(events.places(key, event_turn)), [key], _ORDER)
     offered = events.rows.select(key, *events.place(event_turn), *(scan.value.alias(n) for n, scan in scans.items()))
     both = probes.rows.select("*", *probes.place(probe_turn)).unionByName(offered, allowMissingColumns=True)
-    matched = timeline.scan(both, **{name: scan.of(F.col(name)) for name, scan in scans.items()})
-    return timeline.once(matched.where(F.col("_turn") == probe_turn)).select(*probes.rows.columns, *scans)
+    matched = timeline.scan(both, keep="first", **{name: scan.of(F.col(name)) for name, scan in scans.items()})
+    return matched.where(F.col("_turn") == probe_turn).select(*probes.rows.columns, *scans)

@@ -11,7 +11,8 @@ from sandglass.functions.display import DEFAULT_TEXTS, REACHED, RUNNING, UNCONFI
 from sandglass.operators import messages
 from sandglass.operators.as_of import Timed
 from sandglass.operators.history import record_spans
-from sandglass.operators.records import in_force, lookup, with_store_defaults
+from sandglass.operators.records import in_force, lookup
+from sandglass.session import shuffle_partitions
 
 
 def show(records: DataFrame, as_of_ms: int, texts: BoardTexts = DEFAULT_TEXTS) -> DataFrame:
@@ -33,7 +34,7 @@ def answer_refreshes(
     message, so an alarm that comes early cannot make a deadline look reached.
     """
     asked = Timed(messages.covered_ids(refreshes, roster), "as_of_ms", "refresh_id")
-    return with_store_defaults(in_force(asked, log)).select("refresh_id", "kind", "device_id", *board_columns(texts))
+    return in_force(asked, log).select("refresh_id", "kind", "device_id", *board_columns(texts))
 
 
 def boards_at_ticks(
@@ -52,9 +53,10 @@ def boards_at_ticks(
         raise ValueError(f"The period must be positive, got {period_ms}.")
     first_ms = next_tick(F.col("from_ms"), start_ms, period_ms)
     ticks = F.sequence(first_ms, F.col("to_ms") - 1, F.lit(period_ms).cast("long"))
-    spans = record_spans(roster, log, start_ms, end_ms)
-    ticking = spans.withColumn("as_of_ms", F.explode(F.when(first_ms < F.col("to_ms"), ticks)))
-    return ticking.select(*board_columns(texts))
+    spans = record_spans(roster, log, start_ms, end_ms).where(first_ms < F.col("to_ms"))
+    # Adaptive execution would size the tasks by the few spans that go in, not by the many rows that come out.
+    spread = spans.repartition(shuffle_partitions(roster.sparkSession), "deadline_id", "from_ms")
+    return spread.withColumn("as_of_ms", F.explode(ticks)).select(*board_columns(texts))
 
 
 def summarise_boots(boots: DataFrame, answers: DataFrame, alarm_offset_ms: int) -> DataFrame:

@@ -70,11 +70,14 @@ def id_timeline(log: DataFrame) -> Timeline:
     return Timeline.fit(log, ["deadline_id"], CHANGE_ORDER)
 
 
-def with_next_change(log: DataFrame, *fields: str) -> DataFrame:
-    """Each change once, with the struct ``next``: ``event_ms`` and ``fields`` of its id's next change."""
-    timeline = id_timeline(log)
-    followed = timeline.scan(log, next=first_after(F.struct("event_ms", *fields)))
-    return timeline.once(followed, keep="last").select(*log.columns, "next")
+def with_next_change(log: DataFrame) -> DataFrame:
+    """Each change once, with the ``next_ms``, ``next_is_delete`` and ``next_target_ms`` of its id's next change."""
+    following = {
+        "next_ms": first_after(F.col("event_ms")),
+        "next_is_delete": first_after(F.col("is_delete")),
+        "next_target_ms": first_after(F.col("target_ms")),
+    }
+    return id_timeline(log).scan(log, keep="last", **following).select(*log.columns, *following)
 
 
 def compact(changes: DataFrame, deadlines: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -40,7 +40,7 @@ def _large_star(both_ways: DataFrame, timeline: Timeline) -> DataFrame:
 
 def _small_star(downward: DataFrame, timeline: Timeline) -> DataFrame:
     """Leave each node only its smallest neighbour, and link its other, smaller neighbours to that one."""
-    scanned = timeline.once(timeline.scan(downward, smallest=min_before(F.col("peer"))))
+    scanned = timeline.scan(downward, keep="first", smallest=min_before(F.col("peer")))
     is_surplus = F.col("smallest").isNotNull()
     return scanned.select(
         F.when(is_surplus, F.col("peer")).otherwise(F.col("node")).alias("node"),

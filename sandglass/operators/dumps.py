@@ -93,7 +93,7 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
     listed = dumps.select(*DUMP_COLUMNS).distinct().join(roster, "device_id").select(*subject)
     subjects = held.join(listed, subject, "full")
     compared = in_force(Timed(subjects, "dumped_ms", "dump_id", entries.select(*subject).union(listed)), log)
-    is_held, is_logged = F.col("held").isNotNull(), F.col("target_ms").isNotNull()
+    is_held, is_logged = F.col("held").isNotNull(), F.col("has_record")
     finding = (
         F.when(is_logged & ~is_held, "missing")
         .when(is_held & ~is_logged, "extra")
@@ -105,6 +105,6 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
         finding.alias("finding"),
         F.col("held.target_ms").alias("dump_target_ms"),
         F.col("held.label").alias("dump_label"),
-        F.col("target_ms").alias("log_target_ms"),
-        F.col("label").alias("log_label"),
+        F.when(is_logged, F.col("target_ms")).alias("log_target_ms"),
+        F.when(is_logged, F.col("label")).alias("log_label"),
     ).where(F.col("finding").isNotNull())

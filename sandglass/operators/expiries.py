@@ -48,21 +48,21 @@ def completes_by(until_ms: int, next_change_ms: Column) -> Column:
 
 
 def completions(log: DataFrame, until_ms: int, alarm_offset_ms: int = ALARM_OFFSET_MS) -> DataFrame:
-    """The saves that completed up to an instant, with ``fire_ms`` and their id's ``next`` change, if any."""
-    followed = with_fire_ms(with_next_change(log, "is_delete", "target_ms"), alarm_offset_ms)
-    return followed.where(completes_by(until_ms, F.col("next.event_ms")))
+    """The saves that completed up to an instant, with ``fire_ms`` and the ``next_`` columns of their sequel."""
+    followed = with_fire_ms(with_next_change(log), alarm_offset_ms)
+    return followed.where(completes_by(until_ms, F.col("next_ms")))
 
 
 def with_lateness_verdicts(log: DataFrame, until_ms: int, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
     """The saves that complete over the whole log (``completes``), without its late rows (``announced``), or both."""
     on_time = ~is_late(F.col("event_ms"), F.col("received_ms"), lateness_ms)
-    timeline = id_timeline(log)
-    followed = timeline.scan(
+    followed = id_timeline(log).scan(
         log,
+        keep="last",
         next_ms=first_after(F.col("event_ms")),
         next_on_time_ms=first_after(F.when(on_time, F.col("event_ms"))),
     )
-    verdicts = with_fire_ms(timeline.once(followed, keep="last")).select(
+    verdicts = with_fire_ms(followed).select(
         *COMPLETION_COLUMNS,
         completes_by(until_ms, F.col("next_ms")).alias("completes"),
         (on_time & completes_by(until_ms, F.col("next_on_time_ms"))).alias("announced"),
@@ -84,8 +84,7 @@ def stale(log: DataFrame, until_ms: int) -> DataFrame:
     Only another running save replaces an alarm. After a delete, or a save of a past or unset
     target, it still goes off, and the device shows ``shown_status`` for the record it finds then.
     """
-    timeline = id_timeline(log)
-    scanned = timeline.scan(
+    scanned = id_timeline(log).scan(
         with_fire_ms(log),
         alarm=last_before(F.when(arms_alarm(), F.struct("seq", "fire_ms"))),
         rearmed_ms=first_after(F.when(arms_alarm(), F.col("event_ms"))),
@@ -139,7 +138,7 @@ def first_showings(log: DataFrame, refreshes: DataFrame, roster: DataFrame, unti
         general=message,
     )
     first = F.least("named", "general")
-    shown = F.when(is_undisturbed(first["as_of_ms"], F.col("next.event_ms")), first)
+    shown = F.when(is_undisturbed(first["as_of_ms"], F.col("next_ms")), first)
     return by_device.select(
         "seq",
         "deadline_id",

@@ -10,7 +10,7 @@ from sandglass.functions.display import NO_LABEL, is_configured
 from sandglass.functions.zones import iana_zone, wall_clock_at
 from sandglass.operators.as_of import Timed
 from sandglass.operators.intake import INVALID_ID, LOCAL_FIELDS
-from sandglass.operators.records import in_force, lookup, with_store_defaults
+from sandglass.operators.records import in_force, lookup
 
 # A form for an unconfigured id proposes the date this many calendar days ahead.
 PROPOSED_DAYS_AHEAD = 7
@@ -54,7 +54,7 @@ def defaults_at(roster: DataFrame, deadlines: DataFrame, devices: DataFrame, as_
 def prefill_openings(form_opens: DataFrame, log: DataFrame) -> DataFrame:
     """The form of each opening that names an id, from the record in force and the zone at that moment."""
     openings = Timed(form_opens.where(F.col("deadline_id").isNotNull()), "event_ms", "open_id")
-    filled = fill(with_store_defaults(in_force(openings, log)), F.col("event_ms"))
+    filled = fill(in_force(openings, log), F.col("event_ms"))
     return filled.select("open_id", "deadline_id", "event_ms", "configured", *FORM_FIELDS)
 
 

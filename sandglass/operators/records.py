@@ -52,11 +52,11 @@ def delete(deadlines: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def in_force(probes: Timed, log: DataFrame) -> DataFrame:
-    """Each probe once, with the ``target_ms`` and ``label`` that its id held at its time; nulls without a record."""
-    change = F.struct("is_delete", "target_ms", "label")
-    matched = with_latest(probes, Timed(log, *CHANGE_ORDER), "deadline_id", _change=change)
-    record = record_left_by(F.col("_change"))
-    return matched.withColumns({"target_ms": record["target_ms"], "label": record["label"]}).drop("_change")
+    """Each probe once, with the record that its id held at its time, in the columns that :func:`lookup` gives."""
+    fields = {name: F.col(name) for name in ("target_ms", "label")}
+    return with_store_defaults(
+        with_latest(probes, Timed(log, *CHANGE_ORDER), "deadline_id", has_record=~F.col("is_delete"), **fields)
+    ).fillna({"has_record": False})
 
 
 def record_left_by(change: Column) -> Column:

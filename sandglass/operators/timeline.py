@@ -16,21 +16,29 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
+from operator import and_, itemgetter, or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sandglass.session import estimated_bytes, shuffle_partitions
+
 # Session setting: a key is not worth cutting into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.sandglass.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
+# Smaller inputs, 5 MB by default, fit one task whatever their keys, and are not sampled.
+UNSAMPLED_BYTES_PER_SLICE_ROW = 100
 
 # Slices are hashed to partitions, so they must be well below a partition's size to even out.
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 # These two bound the sample, the cuts and the broadcast summaries, whatever the size of the input.
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
+# Each of these tasks returns at most one full sample, however many tasks read the input.
+SAMPLING_TASKS = 4
 
 SLICE = "_slice"
 
@@ -54,45 +62,56 @@ class Scan:
 
 def last_before(value: Column) -> Scan:
     """The nearest non-null ``value`` among the earlier rows."""
-    return _nearest(value, "lag", F.max_by)
+    return Scan(
+        value,
+        over=lambda name, window: F.last(name, ignorenulls=True).over(_earlier_rows(window)),
+        summarise=lambda column, order: F.max_by(column, F.when(column.isNotNull(), order)),
+        combine=F.coalesce,
+    )
 
 
 def first_after(value: Column) -> Scan:
     """The nearest non-null ``value`` among the later rows."""
-    return _nearest(value, "lead", F.min_by)
+    return Scan(
+        value,
+        # Spark takes quadratic time for a frame that is open to the end, but linear time for lead.
+        over=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+        summarise=lambda column, order: F.min_by(column, F.when(column.isNotNull(), order)),
+        combine=F.coalesce,
+    )
 
 
 def sum_before(value: Column) -> Scan:
     """The sum of ``value`` over the earlier rows; 0 if there are none."""
-    return _running(value, F.sum, lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside))
+    return Scan(
+        value,
+        over=lambda name, window: F.zeroifnull(F.sum(name).over(_earlier_rows(window))),
+        summarise=lambda column, _order: F.sum(column),
+        combine=lambda inside, outside: inside + F.zeroifnull(outside),
+    )
 
 
 def max_before(value: Column) -> Scan:
     """The greatest ``value`` among the earlier rows."""
-    return _running(value, F.max, F.greatest)
+    return _extreme_before(value, F.max, F.greatest)
 
 
 def min_before(value: Column) -> Scan:
     """The least ``value`` among the earlier rows."""
-    return _running(value, F.min, F.least)
+    return _extreme_before(value, F.min, F.least)
 
 
-def _nearest(value: Column, offset_function: str, pick: Callable[[Column, Column], Column]) -> Scan:
+def _extreme_before(value: Column, of_rows: Callable[..., Column], of_two: Callable[..., Column]) -> Scan:
     return Scan(
         value,
-        over=lambda name, window: F.expr(f"{offset_function}(`{name}`) IGNORE NULLS").over(window),
-        summarise=lambda column, order: pick(column, F.when(column.isNotNull(), order)),
-        combine=F.coalesce,
+        over=lambda name, window: of_rows(name).over(_earlier_rows(window)),
+        summarise=lambda column, _order: of_rows(column),
+        combine=of_two,
     )
 
 
-def _running(value: Column, aggregate: Callable[..., Column], combine: Callable[[Column, Column], Column]) -> Scan:
-    return Scan(
-        value,
-        over=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        summarise=lambda column, _order: aggregate(column),
-        combine=combine,
-    )
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -109,43 +128,33 @@ class Timeline:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Choose cuts from a sample of ``rows``. This runs a job that reads the key and order columns once.
+        """Choose cuts from a sample of ``rows``. Unless they are tiny, this reads their key and order columns once.
 
         Where the real rows are costly to compute, pass cheaper ones that are spread like them.
         """
         uncut = cls(tuple(key), tuple(order))
-        positions = rows.select(uncut._key_hash(), *order)
-        sample, step = _sample(positions)
-        return cls(uncut.key, uncut.order, _choose_cuts(sample, step))
+        return replace(uncut, cuts=_find_cuts(rows.select(uncut._key_hash(), *order)))
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add a column for each scan, named by its keyword."""
-        values = self._sliced(rows).withColumns({name: scan.value for name, scan in scans.items()})
-        window = self._window()
-        inside = values.withColumns({name: scan.over(name, window) for name, scan in scans.items()})
-        if not self.cuts:
-            return inside.withColumns({name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()})
-        # One row per slice of a cut key, hence at most MAX_SLICES rows.
-        outside = F.broadcast(self._outside_of_slices(values, scans))
-        return (
-            inside.join(outside, F.struct(*self.key, SLICE) == F.col("_of_slice"), "left")
-            .withColumns({name: scan.combine(F.col(name), F.col("_outside")[name]) for name, scan in scans.items()})
-            .drop("_of_slice", "_outside")
-        )
-
-    def once(self, rows: DataFrame, keep: Literal["first", "last"] = "first") -> DataFrame:
-        """Keep one of each group of copies. Copies are neighbours, so this needs no shuffle of its own.
+    def scan(self, rows: DataFrame, *, keep: Literal["all", "first", "last"] = "all", **scans: Scan) -> DataFrame:
+        """Add a column for each scan, named by its keyword.
 
-        After a scan, keep the copy that did not see its twins: the first for a scan that looks
-        back, the last for one that looks ahead. Sums need the copies dropped before the scan.
+        Copies are neighbours here, so ``keep`` can drop all but one without a shuffle of its own. It does
+        so after the scans: keep the ``first`` copy for scans that look back, the ``last`` for those that
+        look ahead, and drop copies in an earlier call before taking sums.
         """
-        here = F.struct(*self.order)
-        neighbour = {"first": F.lag, "last": F.lead}[keep](here).over(self._window())
-        marked = self._sliced(rows).withColumn("_is_copy", here.eqNullSafe(neighbour))
-        return marked.where(~F.col("_is_copy")).drop("_is_copy")
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
+        values = self._sliced(rows).withColumns({name: scan.value for name, scan in scans.items()})
+        window = Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
+        inside = {name: scan.over(name, window) for name, scan in scans.items()}
+        if keep == "all":
+            scanned = values.withColumns(inside)
+        else:
+            is_copy = self._equals_neighbour(window, 1 if keep == "first" else -1)
+            scanned = values.withColumns({**inside, "_is_copy": is_copy}).where("NOT _is_copy").drop("_is_copy")
+        return self._completed_across_slices(scanned, values, scans) if self.cuts else scanned
+
+    def _equals_neighbour(self, window: WindowSpec, rows_back: int) -> Column:
+        exists = F.lag(F.lit(True), rows_back, False).over(window)
+        return reduce(and_, (F.col(c).eqNullSafe(F.lag(c, rows_back).over(window)) for c in self.order), exists)
 
     def _key_hash_sql(self) -> str:
         return "xxhash64({})".format(", ".join(f"`{name}`" for name in self.key) or "0")
@@ -165,55 +174,76 @@ class Timeline:
         if len(set(self.cuts)) < len(self.cuts):
             # The copies of one row fill a slice. No cut can part them, but an aggregate shrinks them map-side.
             rows = rows.distinct()
-        return rows.withColumn(SLICE, F.when(self._is_cut(), self._cuts_passed()).otherwise(0))
-
-    def _cuts_passed(self) -> Column:
-        """How many cuts lie at or before a row, by binary search."""
-        parts = [self._key_hash(), *(F.col(name).cast("long") for name in self.order)]
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self.cuts).bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= F.array(*parts), passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    def _outside_of_slices(self, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """For each slice of a cut key, the result of each scan over the key's other slices."""
-        order = F.struct(*self.order)
-        summaries = (
-            values.where(self._is_cut())
+        # A row's slice is the number of cuts at or before it. The binary search is spelt out as one
+        # projection per step, which keeps it in generated code. Rows of uncut keys have no position and stay at 0.
+        cuts = self._cut_array()
+        position = F.when(self._is_cut(), F.array(self._key_hash(), *self.order))
+        searching, passed = rows.withColumns({"_position": position, SLICE: F.lit(0)}), F.col(SLICE)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = passed + (1 << bit)
+            is_past = F.col("_position") >= F.get(cuts, further - 1)
+            searching = searching.withColumn(SLICE, F.when(is_past, further).otherwise(passed))
+        return searching.drop("_position")
+
+    def _completed_across_slices(self, scanned: DataFrame, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Run the same scans over the summaries of the slices, and combine that with the results inside each."""
+        slice_of_key = F.struct(*self.key, SLICE)
+        outside = self._summaries(values, scans).select(
+            slice_of_key.alias("_of_slice"),
+            *(scan.over(name, self._slices_in_order()).alias(f"_outside_{name}") for name, scan in scans.items()),
+        )
+        # The broadcast has a row per cut and one per cut key, so MAX_SLICES bounds it.
+        joined = scanned.join(F.broadcast(outside), slice_of_key == F.col("_of_slice"), "left")
+        whole = {name: scan.combine(F.col(name), F.col(f"_outside_{name}")) for name, scan in scans.items()}
+        return joined.withColumns(whole).drop(*outside.columns)
+
+    def _summaries(self, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice of each cut key that has any value to pass on."""
+        # This filter lets the optimizer skip whole inputs that only receive values, such as the probes of a join.
+        has_value = reduce(or_, (F.col(name).isNotNull() for name in scans))
+        given = (
+            values.where(self._is_cut() & has_value)
             .groupBy(*self.key, SLICE)
-            .agg(*(scan.summarise(F.col(name), order).alias(name) for name, scan in scans.items()))
+            .agg(*(scan.summarise(F.col(name), F.struct(*self.order)).alias(name) for name, scan in scans.items()))
+        )
+        # Slices without a value of their own still need a row to receive one.
+        in_order = self._slices_in_order()
+        first_slice = F.size(F.filter(self._cut_array(), lambda cut: cut[0] < self._key_hash()))
+        last_slice = F.size(F.filter(self._cut_array(), lambda cut: cut[0] <= self._key_hash()))
+        reach = F.sequence(
+            F.when(F.row_number().over(in_order) == 1, first_slice).otherwise(F.col(SLICE)),
+            F.coalesce(F.lead(SLICE).over(in_order) - 1, last_slice),
         )
-        slices = Window.partitionBy(*self.key).orderBy(SLICE)
-        outside = F.struct(*(scan.over(name, slices).alias(name) for name, scan in scans.items()))
-        return summaries.select(F.struct(*self.key, SLICE).alias("_of_slice"), outside.alias("_outside"))
+        filled = given.withColumn("_reach", reach).withColumn("_reach", F.explode("_reach"))
+        own = (F.when(F.col("_reach") == F.col(SLICE), F.col(name)).alias(name) for name in scans)
+        return filled.select(*self.key, *own, F.col("_reach").alias(SLICE))
 
+    def _slices_in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(SLICE)
 
-def _sample(positions: DataFrame) -> tuple[list[Position], int]:
-    """A uniform sample of bounded size, and how many of its rows stand for one slice."""
-    settings = positions.sparkSession.conf
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    max_slices = min(SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    def _cut_array(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+
+
+def _find_cuts(positions: DataFrame) -> tuple[Position, ...]:
+    """Evenly spaced positions within each key that would fill two slices and half a partition."""
+    spark = positions.sparkSession
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if estimated_bytes(positions) < min_slice_rows * UNSAMPLED_BYTES_PER_SLICE_ROW:
+        return ()
+    partitions = shuffle_partitions(spark)
     step = min(SAMPLES_PER_SLICE, min_slice_rows)
-    wanted = step * max_slices
-    thinned = positions.sample(step / min_slice_rows, seed=1).persist()
-    try:
-        found = thinned.count()
-        if found < 2 * step:
-            return [], step
-        return [tuple(row) for row in thinned.sample(min(1.0, wanted / found), seed=2).collect()], step
-    finally:
-        thinned.unpersist()
-
-
-def _choose_cuts(sample: list[Position], step: int) -> tuple[Position, ...]:
-    """Every ``step``-th sampled position of each key that is large enough for two slices."""
-    ordered = sorted(sample, key=lambda position: [(part is not None, part) for part in position])
+    sample = _sample(positions, step / min_slice_rows, step * min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
     cuts: list[Position] = []
-    for _, group in groupby(ordered, key=lambda position: position[0]):
+    for _, group in groupby(sample, key=itemgetter(0)):
         of_key = list(group)
-        if len(of_key) >= 2 * step:
+        if len(of_key) >= max(2 * step, len(sample) / partitions / 2):
             cuts.extend(of_key[step::step])
     return tuple(cuts)
+
+
+def _sample(positions: DataFrame, fraction: float, max_size: int) -> list[Position]:
+    """A sorted uniform sample: the given fraction of the rows, or ``max_size`` rows if that is fewer."""
+    thinned = positions.sample(fraction, seed=1).repartition(SAMPLING_TASKS)
+    drawn = thinned.orderBy(F.rand(seed=2)).limit(max_size).collect()
+    return sorted(map(tuple, drawn), key=lambda position: [(part is not None, part) for part in position])

@@ -1,7 +1,8 @@
 """Jobs that replay the archived feeds through a live job and return the table that it has written.
 
-Each takes the feeds in ``deliveries`` parts and restarts the streaming query from its checkpoint
-between them. To follow feeds that are still growing, start the classes of :mod:`sandglass.streaming`.
+Each takes the feeds in at least ``min_deliveries`` parts, and restarts the streaming query from its
+checkpoint between them. To follow feeds that are still growing, start the classes of
+:mod:`sandglass.streaming` instead.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sandglass.plans.period import END_MS, START_MS
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import EditSessions, MissedAlarms
-from sandglass.streaming.replay import DEFAULT_DELIVERIES, replay
+from sandglass.streaming.replay import MIN_DELIVERIES, replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
@@ -24,26 +25,26 @@ def countdown_stream(
     *,
     stored_ms: int = START_MS,
     until_ms: int = END_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Emit a board row on each save, delete and expiry, starting from the stored table.
 
     Writes ``boards``, and ``late_deadline_changes`` for the rows that came too late to count.
     """
     job = Countdown(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("boards")
 
 
 def refresh_answers_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Answer a stream of refresh, alarm and restart messages from records that a second stream keeps changing.
 
     Writes ``answers``.
     """
     job = RefreshAnswers(spark, input_dir, output_dir)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("answers")
 
 
@@ -54,50 +55,50 @@ def deadline_service_stream(
     *,
     stored_ms: int = START_MS,
     until_ms: int = END_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Run saving, deleting, refreshing and expiring as one service over forms, removals and messages.
 
     Writes the deadline table, the changes, the rejects and the alarms, and returns ``boards``.
     """
     job = DeadlineService(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("boards")
 
 
 def request_intake_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Validate forms as they arrive and feed the accepted ones, once each, into a change log.
 
     Writes ``changes`` and ``rejects``.
     """
     job = RequestIntake(spark, input_dir, output_dir)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("changes")
 
 
 def deadline_table_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Keep the deadline table current from the stream of saves and deletes.
 
     Writes ``records``.
     """
     job = DeadlineTable(spark, input_dir, output_dir)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.read()
 
 
 def due_load_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Keep a count of stored deadlines per due date as edits move them and deletes remove them.
 
     Writes ``due_dates``.
     """
     job = DueLoad(spark, input_dir, output_dir)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("due_dates")
 
 
@@ -107,26 +108,26 @@ def missed_alarm_stream(
     output_dir: str | None = None,
     *,
     until_ms: int = END_MS,
-    deliveries: int = DEFAULT_DELIVERIES,
+    min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Raise an alert when a deadline expires and its alarm has not arrived within the refresh period.
 
     Writes ``alerts``.
     """
     job = MissedAlarms(spark, input_dir, output_dir, until_ms=until_ms)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("alerts")
 
 
 def edit_sessions_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Group each device's changes into editing sessions, which exposes scripts that rewrite without pause.
 
     Writes ``sessions``.
     """
     job = EditSessions(spark, input_dir, output_dir)
-    replay(job, deliveries)
+    replay(job, min_deliveries)
     return job.output.read("sessions")
 
 
@@ -139,5 +140,5 @@ def wall_clock_expiry_stream(
     which also records when each was made.
     """
     job = WallClockExpiries(spark, input_dir, output_dir, stored_ms=stored_ms)
-    replay(job, deliveries=1)
+    replay(job, min_deliveries=1)
     return job.output.read("announcements").drop("announced_ms")

@@ -24,11 +24,8 @@ def daily_load_peaks(alarms: DataFrame, window_ms: int = REFRESH_PERIOD_MS) -> D
     """
     cell, count = whole(F.col("fire_ms"), window_ms), F.col("count")
     nothing = F.lit(0).cast("long")
-    in_two_cells = (
-        alarms.groupBy("fire_ms")
-        .count()
-        .select("fire_ms", F.stack(F.lit(2), cell, count, nothing, cell - 1, nothing, count).alias("cell", "own", "ahead"))
-    )
+    copies = F.stack(F.lit(2), cell, count, nothing, cell - 1, nothing, count).alias("cell", "own", "ahead")
+    in_two_cells = alarms.groupBy("fire_ms").count().select("fire_ms", copies)
     in_cell = Window.partitionBy("cell").orderBy(F.pmod("fire_ms", F.lit(window_ms)))
     whole_cell = F.sum("own").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     slid = F.sum(F.col("ahead") - F.col("own")).over(in_cell.rangeBetween(Window.unboundedPreceding, -1))

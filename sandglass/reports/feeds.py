@@ -53,8 +53,7 @@ def disorder_profile(changes: DataFrame, waits_ms: Sequence[int] = CANDIDATE_WAI
     # Rows of one arrival time are ordered by event time, so they never put each other behind.
     order = ["received_ms", "event_ms", "seq"]
     arrivals = changes.select("deadline_id", *order)
-    timeline = Timeline.fit(arrivals, [], order)
-    scanned = timeline.once(timeline.scan(arrivals, newest_ms=max_before(F.col("event_ms"))))
+    scanned = Timeline.fit(arrivals, [], order).scan(arrivals, keep="first", newest_ms=max_before(F.col("event_ms")))
     disorder_ms = F.col("newest_ms") - F.col("event_ms")
     behind = {wait_ms: f"behind_{wait_ms}" for wait_ms in waits_ms}
     # Changes that are behind for no wait only add to the total, so they share one group.
@@ -94,13 +93,11 @@ def active_counts(changes: DataFrame) -> DataFrame:
 
 def flooding_ids(feeds: Mapping[str, DataFrame], min_share: float = FLOOD_SHARE) -> DataFrame:
     """The ids that hold at least ``min_share`` of a feed's rows with an id, copies included. Counts are exact."""
-    named = (rows.select(F.lit(name).alias("feed"), "deadline_id") for name, rows in feeds.items())
-    rows = reduce(DataFrame.union, named).where(F.col("deadline_id").isNotNull())
-    one_row_per_feed = rows.groupBy("feed").agg(F.count("*").alias("n_in_feed"))
-    return (
-        rows.groupBy("feed", "deadline_id")
-        .agg(F.count("*").alias("n_rows"))
-        .join(F.broadcast(one_row_per_feed), "feed")
-        .where(F.col("n_rows") / F.col("n_in_feed") >= min_share)
-        .drop("n_in_feed")
-    )
+    floods = (_flooding(rows, min_share).select(F.lit(name).alias("feed"), "*") for name, rows in feeds.items())
+    return reduce(DataFrame.union, floods)
+
+
+def _flooding(feed: DataFrame, min_share: float) -> DataFrame:
+    named = feed.where(F.col("deadline_id").isNotNull())
+    counts = named.groupBy("deadline_id").agg(F.count("*").alias("n_rows"))
+    return counts.where(F.try_divide("n_rows", named.agg(F.count("*")).scalar()) >= min_share)

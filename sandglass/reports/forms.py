@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.clock import MINUTE_MS, date_of, hour_of, minute_of
 from sandglass.functions.display import is_configured, target_or_default, two_digits
-from sandglass.functions.zones import earlier_instant, iana_zone, later_instant, wall_clock_at, zone_as_written
+from sandglass.functions.zones import (
+    computed_once,
+    earlier_instant,
+    iana_zone,
+    later_instant,
+    wall_clock_at,
+    zone_as_written,
+)
 from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, id_timeline, last_per_id
 from sandglass.operators.timeline import Timeline, first_after, last_before
@@ -48,7 +55,7 @@ def retry_runs(requests: DataFrame) -> DataFrame:
     judged = intake.validate(addressed).select("deadline_id", *CHANGE_ORDER, intake.is_accepted().alias("accepted"))
     request = F.struct(*CHANGE_ORDER)
     # The refusals of one run are those that share their next accepted request.
-    scanned = timeline.once(timeline.scan(judged, saved=first_after(F.when(F.col("accepted"), request))))
+    scanned = timeline.scan(judged, keep="last", saved=first_after(F.when(F.col("accepted"), request)))
     runs = (
         scanned.where(~F.col("accepted"))
         .groupBy("deadline_id", "saved")
@@ -78,6 +85,7 @@ def abandonment(form_opens: DataFrame, log: DataFrame, save_window_ms: int = SAV
     timeline = Timeline.fit(rows, ["deadline_id"], ["event_ms", "is_opening", "seq"])
     scanned = timeline.scan(
         rows,
+        keep="last",
         held_ms=last_before(F.col("target_ms")),
         saved_ms=first_after(F.when(~F.col("is_delete"), event_ms)),
         reopened_ms=first_after(F.when(is_opening, event_ms)),
@@ -86,7 +94,7 @@ def abandonment(form_opens: DataFrame, log: DataFrame, save_window_ms: int = SAV
     save_ms = F.when(in_time, F.col("saved_ms") - event_ms)
     is_edit = is_configured(target_or_default(F.col("held_ms")))
     return (
-        timeline.once(scanned.where(is_opening), keep="last")
+        scanned.where(is_opening)
         .groupBy(date_of(event_ms).alias("open_date"), is_edit.alias("is_edit"))
         .agg(
             F.count(save_ms).alias("n_saved"),
@@ -102,12 +110,10 @@ def clock_change_findings(requests: DataFrame) -> DataFrame:
     ``target_ms``, which a save uses, is the later one, and ``shown_time`` is how the form would show it again.
     """
     wall_ms, zone, target_ms = F.col("wall_ms"), F.col("zone"), F.col("target_ms")
-    read = (
-        requests.withColumns({"wall_ms": intake.typed_wall_clock(), "zone": iana_zone("zone_name")})
-        .withColumns({"earlier_ms": earlier_instant(wall_ms, zone), "target_ms": later_instant(wall_ms, zone)})
-        .withColumn("shown_ms", wall_clock_at(F.col("earlier_ms"), zone))
+    read = requests.withColumns({"wall_ms": intake.typed_wall_clock(), "zone": iana_zone("zone_name")}).select(
+        "*", computed_once(earlier_ms=earlier_instant(wall_ms, zone), target_ms=later_instant(wall_ms, zone))
     )
-    shown_ms = F.col("shown_ms")
+    shown_ms = wall_clock_at(target_ms, zone)
     gap_ms = shown_ms - wall_ms
     findings = read.where((gap_ms != 0) | (target_ms != F.col("earlier_ms"))).select(
         "seq",

@@ -24,7 +24,7 @@ LEAD_ACCURACY = 1_000
 def save_outcomes(log: DataFrame, until_ms: int) -> DataFrame:
     """What had become of each save by an instant, and when it ended."""
     target_ms, fire_ms = F.col("target_ms"), F.col("fire_ms")
-    next_ms, next_target_ms = F.col("next.event_ms"), F.col("next.target_ms")
+    next_ms, next_target_ms = F.col("next_ms"), F.col("next_target_ms")
     replaced = ~is_undisturbed(fire_ms, next_ms)
     replacement = (
         F.when(~is_configured(next_target_ms), "cancelled")
@@ -39,7 +39,7 @@ def save_outcomes(log: DataFrame, until_ms: int) -> DataFrame:
         .otherwise("pending")
     )
     ended_ms = F.when(arms_alarm(), F.when(replaced, next_ms).when(fire_ms <= until_ms, fire_ms))
-    saves = with_fire_ms(with_next_change(made_by(log, until_ms), "target_ms")).where(~F.col("is_delete"))
+    saves = with_fire_ms(with_next_change(made_by(log, until_ms))).where(~F.col("is_delete"))
     return saves.select("seq", "deadline_id", outcome.alias("outcome"), ended_ms.alias("ended_ms"))
 
 
@@ -47,7 +47,7 @@ def drift(log: DataFrame) -> DataFrame:
     """Per id that had a running target moved: how often each way, how far in all, and its longest postponing streak."""
     timeline = id_timeline(log)
     target_ms, old_ms, shift_ms = F.col("target_ms"), F.col("old_ms"), F.col("shift_ms")
-    changes = timeline.once(timeline.scan(log, old_ms=last_before(target_ms)))
+    changes = timeline.scan(log, keep="first", old_ms=last_before(target_ms))
     is_move = is_configured(target_ms) & is_running(old_ms, F.col("event_ms"))
     shifts = changes.withColumn("shift_ms", F.when(is_move, target_ms - old_ms).otherwise(0))
     # Postponements belong to one streak if equally many other changes precede them.
@@ -70,15 +70,15 @@ def drift(log: DataFrame) -> DataFrame:
 def sequels_by_day(completions: DataFrame) -> DataFrame:
     """Per day of expiry, what the next change did to the completed deadlines, and the median wait to set them again."""
     sequel = (
-        F.when(F.col("next").isNull(), "n_untouched")
-        .when(F.col("next.is_delete"), "n_deleted")
-        .when(F.col("next.target_ms") > F.col("next.event_ms"), "n_rearmed")
+        F.when(F.col("next_ms").isNull(), "n_untouched")
+        .when(F.col("next_is_delete"), "n_deleted")
+        .when(F.col("next_target_ms") > F.col("next_ms"), "n_rearmed")
         .otherwise("n_other")
     )
     classed = completions.select(
         date_of(F.col("fire_ms")).alias("fire_date"),
         sequel.alias("sequel"),
-        F.when(sequel == "n_rearmed", F.col("next.event_ms") - F.col("fire_ms")).alias("rearm_ms"),
+        F.when(sequel == "n_rearmed", F.col("next_ms") - F.col("fire_ms")).alias("rearm_ms"),
     )
     waits = materialize(classed.groupBy(*classed.columns).count(), "rearm-histogram")
 

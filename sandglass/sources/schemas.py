@@ -6,6 +6,8 @@ In the feeds, rows that share their first column are redelivered copies of each
 
 from typing import NamedTuple
 
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     # One row per device, as last seen.
     "devices": "device_id bigint, zone_name string, api_level int, exact_allowed boolean",
@@ -42,6 +44,11 @@ SCHEMAS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
 class Clocks(NamedTuple):
     """The columns that say when a feed row's event happened and when the row arrived."""
 

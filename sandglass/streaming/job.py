@@ -45,8 +45,12 @@ class LiveJob(ABC):
         """Handle the files that are there now, and return when that is done."""
         self.start(feed_dir, max_files_per_batch=max_files_per_batch).awaitTermination()
 
-    def finish(self) -> None:
-        """Declare that the feeds have ended, and publish whatever was held back for rows still to come."""
+    def take_delivery(self, feed_dir: str, complete_ms: int) -> None:
+        """Handle the new files as one batch, given that they complete the feeds up to the arrival time ``complete_ms``.
+
+        No earlier delivery may be outstanding. Jobs that wait for stragglers use the promise to stop waiting.
+        """
+        self.catch_up(feed_dir)
 
     def table(self, name: str) -> DataFrame:
         """A table of the input folder that is not streamed."""

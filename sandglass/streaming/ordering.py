@@ -23,7 +23,7 @@ from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
 from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
 from sandglass.sources.inputs import no_rows
 from sandglass.sources.outputs import Commit
-from sandglass.sources.schemas import FEED_CLOCKS
+from sandglass.sources.schemas import FEED_CLOCKS, column_names
 from sandglass.streaming.job import MicroBatchJob
 
 
@@ -52,32 +52,32 @@ class Step:
         """A feed's rows that came in time during this step, for work that needs no order."""
         return self._of(feed, self._arrives() & ~self._is_late())
 
-    def late(self, feed: str) -> DataFrame:
-        """A feed's rows that came during this step, too late to count."""
-        return self._of(feed, self._arrives() & self._is_late())
-
     def settled(self, feed: str) -> DataFrame:
         """A feed's rows whose event time is passed in this step. No earlier row can follow."""
-        return self._of(feed, self.settles(F.col("event_ms")) & ~self._is_late())
+        return self._of(feed, self.settles(F.col("happened_ms")) & ~self._is_late())
+
+    def late(self) -> DataFrame:
+        """The rows of all feeds that came during this step, too late to count."""
+        return self.rows.where(self._arrives() & self._is_late())
 
     def waiting(self) -> DataFrame:
         """The rows of all feeds that a later step still has to hand out."""
-        return self.rows.where((F.col("received_ms") >= self.to_received_ms) | (F.col("event_ms") >= self.settled_ms))
+        return self.rows.where((F.col("arrived_ms") >= self.to_received_ms) | (F.col("happened_ms") >= self.settled_ms))
 
     def _arrives(self) -> Column:
-        return within(F.col("received_ms"), self.from_received_ms, self.to_received_ms)
+        return within(F.col("arrived_ms"), self.from_received_ms, self.to_received_ms)
 
     def _is_late(self) -> Column:
-        return is_late(F.col("event_ms"), F.col("received_ms"), self.lateness_ms)
+        return is_late(F.col("happened_ms"), F.col("arrived_ms"), self.lateness_ms)
 
     def _of(self, feed: str, condition: Column) -> DataFrame:
-        return self.rows.where((F.col("feed") == feed) & condition).select(f"{feed}.*")
+        return self.rows.where((F.col("feed") == feed) & condition).select(*column_names(feed))
 
 
 class OrderedJob(MicroBatchJob):
     """A live job that works through its feeds in steps of event time.
 
-    Besides its own tables it writes ``late_<feed>``, with each row that was dropped for lateness,
+    Besides its own tables it writes ``late``, with each row that was dropped for lateness,
     and ``redelivered``, with any rows whose arrival time it had already passed. Where files come in
     order of ``received_ms``, the latter are copies of rows that have been handled.
     """
@@ -97,55 +97,62 @@ class OrderedJob(MicroBatchJob):
         self.stored_ms = stored_ms
         self.until_ms = until_ms
         self.lateness_ms = lateness_ms
+        self._promised_ms = DISTANT_PAST_MS
 
     @abstractmethod
     def advance(self, step: Step, commit: Commit) -> None:
         """Write what follows from one step."""
 
     def advance_to(self, received_ms: int) -> None:
-        """Declare that all rows received before an instant have been handled, so that time passes on idle feeds."""
+        """Declare that all rows received before an instant have been handled, so that time passes on idle feeds.
+
+        ``DISTANT_FUTURE_MS`` declares that the feeds have ended, and publishes everything still held back.
+        """
         with self.one_writer:
             if received_ms > self.output.manifest().notes.get("received_ms", DISTANT_PAST_MS):
                 with self.output.commit() as commit:
                     self._step(self._no_rows(), received_ms, commit)
 
-    def finish(self) -> None:
-        self.advance_to(DISTANT_FUTURE_MS)
+    def take_delivery(self, feed_dir: str, complete_ms: int) -> None:
+        self._promised_ms = complete_ms
+        try:
+            self.catch_up(feed_dir)
+        finally:
+            self._promised_ms = DISTANT_PAST_MS
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
         tagged = (
             rows.select(
                 F.lit(feed).alias("feed"),
-                F.col(FEED_CLOCKS[feed].event).alias("event_ms"),
-                F.col(FEED_CLOCKS[feed].arrival).alias("received_ms"),
-                F.struct("*").alias(feed),
+                F.col(FEED_CLOCKS[feed].event).alias("happened_ms"),
+                F.col(FEED_CLOCKS[feed].arrival).alias("arrived_ms"),
+                "*",
             )
             for feed, rows in streams.items()
         )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
+        batch = commit.cached(batch)
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
         newest_ms = commit.notes.setdefault("newest_ms", dict.fromkeys(self.feeds, DISTANT_PAST_MS))
-        ranges = batch.groupBy("feed").agg(F.min("received_ms"), F.max("received_ms")).collect()
+        ranges = batch.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms")).collect()
         for feed, _, last_ms in ranges:
             newest_ms[feed] = max(newest_ms[feed], last_ms)
-        is_passed = F.col("received_ms") < passed_ms
+        is_passed = F.col("arrived_ms") < passed_ms
         if any(first_ms < passed_ms for _, first_ms, _ in ranges):
             commit.append("redelivered", batch.where(is_passed))
         # More rows of the newest millisecond may follow, so the step ends just before it.
-        self._step(batch.where(~is_passed), max(passed_ms, min(newest_ms.values())), commit)
+        self._step(batch.where(~is_passed), max(passed_ms, self._promised_ms, min(newest_ms.values())), commit)
 
     def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:
         if commit.notes.setdefault("lateness_ms", self.lateness_ms) != self.lateness_ms:
             raise ValueError(f"{self.output.path} was begun with a lateness of {commit.notes['lateness_ms']} ms.")
-        # The union takes its session from the left side: the stream's own has adaptive execution off.
         rows = commit.previous("waiting", default=self._no_rows()).unionByName(batch)
         step = Step(rows, commit.notes.get("received_ms", DISTANT_PAST_MS), received_ms, self.lateness_ms)
         commit.notes["received_ms"] = received_ms
         commit.replace("waiting", step.waiting())
-        for feed in self.feeds:
-            commit.append(f"late_{feed}", step.late(feed).distinct())
+        commit.append("late", step.late().distinct())
         self.advance(step, commit)
 
     def _no_rows(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.operators.changes import last_per_id, stored_as_log
 from sandglass.operators.expiries import completions
+from sandglass.session import estimated_bytes
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.ordering import Step
 
@@ -22,6 +23,8 @@ UPDATES_PER_FOLD = 16
 
 # At eight bytes an id, a broadcast of this many stays small.
 MAX_BROADCAST_IDS = 1_000_000
+# A table below this size is shuffled in less time than it takes to count and broadcast ids.
+SMALL_TABLE_BYTES = 64 * 2**20
 
 
 class RecordLog:
@@ -34,10 +37,9 @@ class RecordLog:
 
     def about(self, ids: DataFrame) -> DataFrame:
         """A log that is right at least for ``ids``. If these are few, the rest of the table is not shuffled."""
-        wanted = ids.select("deadline_id").distinct()
-        if wanted.count() > MAX_BROADCAST_IDS:
+        if estimated_bytes(self.rows) < SMALL_TABLE_BYTES or ids.count() > MAX_BROADCAST_IDS:
             return self.rows
-        return self.rows.join(F.broadcast(wanted), "deadline_id", "left_semi")
+        return self.rows.join(F.broadcast(ids.select("deadline_id")), "deadline_id", "left_semi")
 
     def expiring(self, step: Step, settled: DataFrame, until_ms: int) -> DataFrame:
         """The saves that complete within a step whose changes are ``settled``.

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DISTANT_PAST_MS, within
+from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
+from sandglass.session import shuffle_partitions
 from sandglass.sources.files import SharedFiles
 from sandglass.sources.inputs import table_path
 from sandglass.sources.schemas import FEED_CLOCKS
 from sandglass.streaming.job import LiveJob
 
-DEFAULT_DELIVERIES = 2
+MIN_DELIVERIES = 2
 
+# Larger archives get more deliveries, so that a micro-batch stays within what the cluster can cache.
+DELIVERED_ROWS_PER_PARTITION = 2_000_000
 
-def replay(job: LiveJob, deliveries: int = DEFAULT_DELIVERIES) -> None:
-    """Feed a job every row of its feeds in the input folder, in order of arrival, and then finish it.
+
+def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
+    """Feed a job every row of its feeds in the input folder, in order of arrival, up to the end of the feeds.
 
     An archive's files are in no particular order. So the span of arrival time is cut into
-    ``deliveries`` equal parts, and each is copied to an inbox that the job catches up with before the
+    equal parts, and each is copied to an inbox that the job catches up with before the
     next is delivered. A stopped replay resumes at the first delivery that it has not completed;
     rows delivered twice that way are copies like any other.
     """
@@ -29,22 +34,24 @@ def replay(job: LiveJob, deliveries: int = DEFAULT_DELIVERIES) -> None:
     archives = {feed: job.table(feed) for feed in job.feeds}
     receipt = files.last_match("_delivered/*.txt")
     delivered_ms = int(files.read_text(receipt)) if receipt else DISTANT_PAST_MS
-    for end_ms in _delivery_ends(archives, deliveries):
+    for end_ms in _delivery_ends(archives, min_deliveries):
         if end_ms <= delivered_ms:
             continue
         for feed, rows in archives.items():
             part = rows.where(within(F.col(FEED_CLOCKS[feed].arrival), delivered_ms, end_ms))
             part.write.mode("append").parquet(table_path(inbox, feed))
-        job.catch_up(inbox)
+        job.take_delivery(inbox, end_ms)
         files.create_text(f"_delivered/{end_ms - DISTANT_PAST_MS:020d}.txt", str(end_ms))
         delivered_ms = end_ms
-    job.finish()
 
 
-def _delivery_ends(archives: dict[str, DataFrame], deliveries: int) -> list[int]:
+def _delivery_ends(archives: dict[str, DataFrame], min_deliveries: int) -> list[int]:
     """The arrival time at which each delivery ends, exclusive."""
-    if deliveries < 1:
-        raise ValueError(f"A replay needs at least one delivery, got {deliveries}.")
-    arrivals = (rows.select(F.col(FEED_CLOCKS[feed].arrival).alias("ms")) for feed, rows in archives.items())
-    first_ms, last_ms = reduce(DataFrame.union, arrivals).agg(F.min("ms"), F.max("ms")).fillna(0).first()
-    return [first_ms + (last_ms - first_ms) * part // deliveries + 1 for part in range(1, deliveries + 1)]
+    arrivals = reduce(
+        DataFrame.union, (rows.select(F.col(FEED_CLOCKS[feed].arrival).alias("ms")) for feed, rows in archives.items())
+    )
+    first_ms, last_ms, n_rows = arrivals.agg(F.min("ms"), F.max("ms"), F.count("ms")).fillna(0).first()
+    rows_per_delivery = DELIVERED_ROWS_PER_PARTITION * shuffle_partitions(arrivals.sparkSession)
+    deliveries = max(min_deliveries, math.ceil(n_rows / rows_per_delivery))
+    inner_ends = (first_ms + (last_ms - first_ms) * part // deliveries + 1 for part in range(1, deliveries))
+    return [*inner_ends, DISTANT_FUTURE_MS]

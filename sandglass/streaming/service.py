@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.display import is_running
+from sandglass.functions.display import BOARD_COLUMNS, is_running
 from sandglass.operators import expiries, intake, messages
 from sandglass.operators.changes import LOG_COLUMNS, UPSERT, change_log
 from sandglass.sources.outputs import Commit
@@ -40,15 +43,16 @@ class DeadlineService(OrderedJob):
         table = RecordLog(commit, self.table("deadlines"))
         table.add(settled, keep=~F.col("is_delete"))
 
-        was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
-        expired = table.expiring(step, settled, self.until_ms).where(was_armed)
+        saves = _show(commit, change_rows(changes.withColumn("seq", F.coalesce("removal_id", "seq"))))
         answers = answer_settled(step, self.table("roster"), table, settled)
-        boards = (
-            change_rows(changes.withColumn("seq", F.coalesce("removal_id", "seq")))
-            .unionByName(expiry_rows(expired))
-            .unionByName(answers.drop("device_id").withColumnsRenamed({"kind": "cause", "refresh_id": "seq"}))
-            .withColumnRenamed("seq", "source_id")
-        )
-        arming = commit.append("boards", boards).result().where(F.col("cause").isin(UPSERT, messages.BOOT))
+        answered = _show(commit, answers.withColumnsRenamed({"kind": "cause", "refresh_id": "seq"}))
+        was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
+        _show(commit, expiry_rows(table.expiring(step, settled, self.until_ms).where(was_armed)))
+
+        arming = saves.result().union(answered.result()).where(F.col("cause").isin(UPSERT, messages.BOOT))
         alarms = expiries.pending(arming, F.col("as_of_ms"))
         commit.append("alarms", alarms.select("cause", "source_id", "deadline_id", "as_of_ms", "fire_ms"))
+
+
+def _show(commit: Commit, rows: DataFrame) -> Future[DataFrame]:
+    return commit.append("boards", rows.select("cause", F.col("seq").alias("source_id"), *BOARD_COLUMNS))

@@ -31,13 +31,9 @@ class RequestIntake(MicroBatchJob):
         return intake.validate(stamped.dropDuplicatesWithinWatermark(["seq"]).drop("received"))
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        batch.persist()
-        try:
-            commit.append("changes", intake.as_upserts(batch))
-            commit.append("rejects", intake.rejected_requests(batch))
-            commit.wait()
-        finally:
-            batch.unpersist()
+        validated = commit.cached(batch)
+        commit.append("changes", intake.as_upserts(validated))
+        commit.append("rejects", intake.rejected_requests(validated))
 
 
 class DeadlineTable(MicroBatchJob):
@@ -68,7 +64,7 @@ class DueLoad(MicroBatchJob):
         return change_log(streams["deadline_changes"]).select("deadline_id", *CHANGE_ORDER, "target_ms")
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        deadlines = self.table("deadlines")
+        batch, deadlines = commit.cached(batch), self.table("deadlines")
         table = RecordLog(commit, deadlines)
         table.add(batch)
         stored = deadlines.select(_due_date(F.col("target_ms")).alias("due_date"), F.lit(1).alias("n_deadlines"))
