@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
-from sandglass.operators.changes import last_per_id, stored_as_log
+from sandglass.operators.changes import LOG_COLUMNS, last_per_id, stored_as_log
 from sandglass.operators.expiries import completions
+from sandglass.operators.records import current
 from sandglass.session import estimated_bytes
-from sandglass.sources.outputs import Commit
+from sandglass.sources.outputs import Commit, OutputFolder
 from sandglass.streaming.ordering import Step
 
 TABLE = "records"
@@ -64,6 +65,11 @@ class RecordLog:
             self._commit.replace(TABLE, kept.withColumn("folded", F.lit(True)).sortWithinPartitions("target_ms"))
 
 
+def read_records(output: OutputFolder) -> DataFrame:
+    """The deadline table that a live job has published last."""
+    return current(output.read(TABLE).select(*LOG_COLUMNS))
+
+
 def _combined(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Both logs with the columns of ``changes``; stored records have nulls for any beyond the usual ones."""
     return rows.unionByName(changes, allowMissingColumns=True).select(*changes.columns)

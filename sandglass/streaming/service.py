@@ -13,7 +13,7 @@ from sandglass.operators.changes import LOG_COLUMNS, UPSERT, change_log
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.boards import answer_settled, change_rows, expiry_rows
 from sandglass.streaming.ordering import OrderedJob, Step
-from sandglass.streaming.record_log import RecordLog
+from sandglass.streaming.record_log import RecordLog, read_records
 
 
 class DeadlineService(OrderedJob):
@@ -53,6 +53,10 @@ class DeadlineService(OrderedJob):
         alarms = expiries.pending(arming, F.col("as_of_ms"))
         commit.append("alarms", alarms.select("cause", "source_id", "deadline_id", "as_of_ms", "fire_ms"))
 
+    def read(self) -> DataFrame:
+        """The deadline table as of the last step."""
+        return read_records(self.output)
+
 
 def _show(commit: Commit, rows: DataFrame) -> Future[DataFrame]:
     return commit.append("boards", rows.select("cause", F.col("seq").alias("source_id"), *BOARD_COLUMNS))

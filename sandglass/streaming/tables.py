@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.clock import date_of
 from sandglass.functions.display import is_configured
-from sandglass.operators import intake, records
+from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.sources.outputs import Commit
-from sandglass.streaming import record_log
 from sandglass.streaming.job import MicroBatchJob
-from sandglass.streaming.record_log import RecordLog
+from sandglass.streaming.record_log import RecordLog, read_records
 
 # How far files may stray from the order of received_ms. Requests are remembered for this long.
 ARRIVAL_SLACK = "7 days"
@@ -52,7 +51,7 @@ class DeadlineTable(MicroBatchJob):
 
     def read(self) -> DataFrame:
         """The table as of the last merged batch."""
-        return records.current(self.output.read(record_log.TABLE).select(*LOG_COLUMNS))
+        return read_records(self.output)
 
 
 class DueLoad(MicroBatchJob):
