@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **options: float) -> None:
+def run(spark: SparkSession, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **options: object) -> None:
     """Run a job to its end. One that only returns a result has it published under the job's name."""
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, input_dir, output_dir, **options)
@@ -99,7 +99,7 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable)
     command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
     command.add_argument("--output", dest="output_dir", required=True, help="folder to publish tables in")
     for option in inspect.signature(job).parameters.values():
-        if option.kind is option.KEYWORD_ONLY and isinstance(option.default, int | float):
+        if option.kind is option.KEYWORD_ONLY and isinstance(option.default, int | float | str):
             parse = milliseconds if option.name.endswith("_ms") else type(option.default)
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sandglass.functions.store_keys import LABEL_PREFIX, TARGET_PREFIX, entry_key, id_in_key, key_fault
 from sandglass.operators.as_of import Timed
 from sandglass.operators.records import in_force, with_store_defaults
+from sandglass.sources.scratch import materialize
 
 DUMP_COLUMNS = ("dump_id", "dumped_ms", "device_id")
 ENTRY_COLUMNS = ("entry_key", "long_value", "text_value")
@@ -50,15 +51,8 @@ def unreadable(entries: DataFrame) -> DataFrame:
 
 def encode(deadlines: DataFrame, roster: DataFrame) -> DataFrame:
     """The two entries of each record, with its id's ``device_id``, which is null outside the roster."""
-
-    def entry(prefix: str, long_value: Column, text_value: Column) -> Column:
-        values = (entry_key(prefix, F.col("deadline_id")), long_value.cast("long"), text_value.cast("string"))
-        return F.struct(*(value.alias(name) for value, name in zip(values, ENTRY_COLUMNS, strict=True)))
-
-    pair = F.array(
-        entry(TARGET_PREFIX, F.col("target_ms"), F.lit(None)), entry(LABEL_PREFIX, F.lit(None), F.col("label"))
-    )
-    return deadlines.join(roster, "deadline_id", "left").select("deadline_id", "device_id", F.inline(pair))
+    placed = deadlines.join(roster, "deadline_id", "left")
+    return placed.select("deadline_id", "device_id", _both_entries(F.col("target_ms"), F.col("label")))
 
 
 def device_lists(entries: DataFrame, roster: DataFrame, records_per_list: int = RECORDS_PER_LIST) -> DataFrame:
@@ -67,11 +61,9 @@ def device_lists(entries: DataFrame, roster: DataFrame, records_per_list: int =
     A device with more than ``records_per_list`` live ids is spread over several lists, told apart
     by ``part``, with both halves of a record in the same one. Every other device has only part 0.
     """
-    oversized = (
-        roster.groupBy("device_id")
-        .agg(F.ceil(F.count("*") / records_per_list).alias("n_parts"))
-        .where(F.col("n_parts") > 1)
-    )
+    parts_needed = roster.groupBy("device_id").agg(F.ceil(F.count("*") / records_per_list).alias("n_parts"))
+    # Written out so that Spark sees how few they are, and does not shuffle the entries by device to join them.
+    oversized = materialize(parts_needed.where(F.col("n_parts") > 1), "oversized-devices")
     part = F.pmod(F.xxhash64("deadline_id"), F.coalesce("n_parts", F.lit(1)))
     return (
         entries.where(F.col("device_id").isNotNull())
@@ -88,7 +80,7 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
     """
     dumps = store_dumps.where(F.col("entries").isNotNull())
     entries = entries_of(dumps)
-    subject = ["dump_id", "dumped_ms", "deadline_id"]
+    subject = [*DUMP_COLUMNS, "deadline_id"]
     held = decode(entries).select(*subject, F.struct("target_ms", "label").alias("held"))
     listed = dumps.select(*DUMP_COLUMNS).distinct().join(roster, "device_id").select(*subject)
     subjects = held.join(listed, subject, "full")
@@ -101,6 +93,7 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
     )
     return compared.select(
         "dump_id",
+        "device_id",
         "deadline_id",
         finding.alias("finding"),
         F.col("held.target_ms").alias("dump_target_ms"),
@@ -108,3 +101,17 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
         F.when(is_logged, F.col("target_ms")).alias("log_target_ms"),
         F.when(is_logged, F.col("label")).alias("log_label"),
     ).where(F.col("finding").isNotNull())
+
+
+def repairs(findings: DataFrame) -> DataFrame:
+    """The entries to ``put`` or ``remove`` so that the stores with :func:`reconcile` findings agree with the log."""
+    action = F.when(F.col("finding") == "extra", "remove").otherwise("put")
+    return findings.select(
+        "device_id", "dump_id", action.alias("action"), _both_entries(F.col("log_target_ms"), F.col("log_label"))
+    )
+
+
+def _both_entries(target_ms: Column, label: Column) -> Column:
+    """Two rows of entry columns for the record of ``deadline_id``."""
+    target_key, label_key = (entry_key(prefix, F.col("deadline_id")) for prefix in (TARGET_PREFIX, LABEL_PREFIX))
+    return F.stack(F.lit(2), target_key, target_ms, F.lit(None), label_key, F.lit(None), label).alias(*ENTRY_COLUMNS)

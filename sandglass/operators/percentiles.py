@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.operators.timeline import Timeline, sum_before
+from sandglass.operators.timeline import Timeline, last_before, sum_before
 
 
 def exact_percentiles(histogram: DataFrame, key: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -21,7 +21,12 @@ def exact_percentiles(histogram: DataFrame, key: Sequence[str], value: str, **pe
     """
     counted = histogram.where(F.col(value).isNotNull()).select(*key, value, "count")
     totals = counted.groupBy(*key).agg(F.sum("count").alias("total"))
-    ranked = Timeline.fit(counted, key, [value]).scan(counted, below=sum_before(F.col("count"))).join(totals, [*key])
+    # A total has no value, so it sorts first and is handed down its key's rows; a join would not be split.
+    ranked = Timeline.fit(counted, key, [value]).scan(
+        counted.unionByName(totals, allowMissingColumns=True),
+        below=sum_before(F.col("count")),
+        total=last_before(F.col("total")),
+    )
     hundredfold_rank = (F.col("below") + F.col("count")) * 100
     return ranked.groupBy(*key).agg(
         *(

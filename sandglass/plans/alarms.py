@@ -12,7 +12,7 @@ from sandglass.operators.expiries import COMPLETION_COLUMNS
 from sandglass.plans.inputs import read_change_log, read_full_log
 from sandglass.plans.period import END_MS, REPORT_MS, START_MS
 from sandglass.reports import alarms as alarm_reports
-from sandglass.sources.inputs import read_tables
+from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish
 from sandglass.sources.scratch import materialize
 
@@ -92,6 +92,11 @@ def alarm_delivery_report(spark: SparkSession, input_dir: str, *, until_ms: int
     return alarm_reports.delivery_by_platform(deliveries, devices)
 
 
+def alarm_message_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say of each alarm message whether it was useful, or woke its device early, twice or for no deadline."""
+    return alarm_reports.message_verdicts(read_table(spark, input_dir, "refreshes"), read_full_log(spark, input_dir))
+
+
 def alarm_load_peaks(
     spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS, window_ms: int = REFRESH_PERIOD_MS
 ) -> DataFrame:

@@ -1,6 +1,17 @@
 """The results of the alarm jobs as DuckDB SQL."""
 
-from sandglass.plans.shared_sql import ALARM_MODE, END, ON_TIME, REPORT, START, covered, table_at, utc_date, writes
+from sandglass.plans.shared_sql import (
+    ALARM_MODE,
+    END,
+    ON_TIME,
+    REPORT,
+    START,
+    covered,
+    table_at,
+    utc_date,
+    with_record,
+    writes,
+)
 
 PENDING_COMPLETIONS = f"""
 SELECT deadline_id, target_ms, target_ms + 500 AS fire_ms, label, device_id, {ALARM_MODE} AS alarm_mode
@@ -61,6 +72,16 @@ SELECT level AS api_level, alarm_mode, n_completions, n_delivered,
     delays[(50 * n_delivered + 99) // 100] AS p50_ms, delays[(95 * n_delivered + 99) // 100] AS p95_ms
 FROM platforms"""
 
+ALARM_MESSAGE_AUDIT = f"""
+WITH {writes()},
+alarms AS (SELECT DISTINCT * FROM refreshes WHERE kind = 'target_reached' AND deadline_id IS NOT NULL)
+SELECT refresh_id, deadline_id, as_of_ms, target_ms,
+    CASE WHEN target_ms <= 0 THEN 'orphaned' WHEN target_ms > as_of_ms THEN 'early'
+         WHEN target_ms = lag(CASE WHEN target_ms <= as_of_ms THEN target_ms END)
+             OVER (PARTITION BY deadline_id ORDER BY as_of_ms, refresh_id) THEN 'repeated'
+         ELSE 'useful' END AS verdict
+FROM {with_record("alarms", "as_of_ms")}"""
+
 ALARM_LOAD_PEAKS = f"""
 WITH {writes()},
 loads AS (

@@ -9,20 +9,20 @@ from sandglass.operators import dumps
 from sandglass.operators.records import RECORD_COLUMNS
 from sandglass.plans.inputs import read_full_log
 from sandglass.sources.inputs import read_table, read_tables
-from sandglass.sources.outputs import OutputFolder
+from sandglass.sources.outputs import OutputFolder, publish
 from sandglass.sources.scratch import materialize
 
 
 def import_store_dumps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode each device's last store dump into deadline records.
 
-    Writes ``deadlines``, with one row per device and id, and ``quarantine``, with the entries whose
-    keys are null, foreign or malformed.
+    Writes ``device_records``, with one row per device and id, and ``quarantine``, with the entries
+    whose keys are null, foreign or malformed.
     """
     latest = dumps.latest_per_device(read_table(spark, input_dir, "store_dumps"))
     entries = materialize(dumps.entries_of(latest), "entries")
     with OutputFolder(spark, output_dir).commit() as commit:
-        decoded = commit.replace("deadlines", dumps.decode(entries).select("device_id", *RECORD_COLUMNS))
+        decoded = commit.replace("device_records", dumps.decode(entries).select("device_id", *RECORD_COLUMNS))
         commit.replace("quarantine", dumps.unreadable(entries))
     return decoded.result()
 
@@ -47,4 +47,15 @@ def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str |
 def reconcile_store_dumps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check every store dump against the change log, to find lost writes, half records and leftovers."""
     store_dumps, roster = read_tables(spark, input_dir, "store_dumps", "roster")
-    return dumps.reconcile(store_dumps, roster, read_full_log(spark, input_dir))
+    return dumps.reconcile(store_dumps, roster, read_full_log(spark, input_dir)).drop("device_id")
+
+
+def repair_device_stores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the entries to put or remove that bring each device's last dumped store in line with the change log.
+
+    The edits hold for the moment of the dump, which ``dump_id`` names. Writes ``repairs``.
+    """
+    store_dumps, roster = read_tables(spark, input_dir, "store_dumps", "roster")
+    latest = materialize(dumps.latest_per_device(store_dumps), "latest-dumps")
+    findings = dumps.reconcile(latest, roster, read_full_log(spark, input_dir))
+    return publish(dumps.repairs(findings), output_dir, "repairs")

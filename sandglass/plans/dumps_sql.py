@@ -18,9 +18,11 @@ held AS (
     FROM keyed GROUP BY ALL
 )"""
 
+_IS_LATEST = "row_number() OVER (PARTITION BY device_id ORDER BY dumped_ms DESC, dump_id DESC) = 1"
+
 IMPORT_STORE_DUMPS = f"""
 WITH {_HELD},
-latest AS (FROM dumps QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY dumped_ms DESC, dump_id DESC) = 1)
+latest AS (FROM dumps QUALIFY {_IS_LATEST})
 SELECT device_id, deadline_id, dump_target_ms AS target_ms, dump_label AS label FROM latest JOIN held USING (dump_id)"""
 
 EXPORT_STORE_ENTRIES = """
@@ -47,3 +49,9 @@ SELECT dump_id, deadline_id,
     CASE WHEN has_record THEN target_ms END AS log_target_ms, CASE WHEN has_record THEN label END AS log_label
 FROM {with_record("subjects", "dumped_ms")}
 WHERE dump_target_ms IS DISTINCT FROM log_target_ms OR dump_label IS DISTINCT FROM log_label"""
+
+REPAIR_DEVICE_STORES = f"""
+SELECT device_id, dump_id, CASE finding WHEN 'extra' THEN 'remove' ELSE 'put' END AS action,
+    unnest(['target_millis_', 'label_']) || deadline_id AS entry_key,
+    unnest([log_target_ms, NULL]) AS long_value, unnest([NULL, log_label]) AS text_value
+FROM ({RECONCILE_STORE_DUMPS}) JOIN (FROM store_dumps QUALIFY {_IS_LATEST}) USING (dump_id)"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.functions.clock import WEEK_MS
 from sandglass.models import alarm_delay, completion, expiry_load
 from sandglass.operators import expiries
+from sandglass.operators.changes import made_by
 from sandglass.plans.inputs import read_change_log
 from sandglass.plans.period import END_MS, REPORT_MS
 from sandglass.sources.inputs import read_tables
-from sandglass.sources.outputs import publish
+from sandglass.sources.outputs import publish, read_output
 from sandglass.sources.scratch import materialize
 
 
@@ -25,7 +27,7 @@ def predict_completion(
 ) -> DataFrame:
     """Learn the chance that a new save runs out undisturbed, and score the saves made from the cutoff on.
 
-    Writes ``model``, which ``CompletionModel.from_table`` loads to score later saves.
+    Writes ``model``, which :func:`score_running_deadlines` loads to score later saves.
     """
     decided = completion.cases(read_change_log(spark, input_dir)).where(F.col("fire_ms") <= until_ms)
     cases = materialize(decided, "cases")
@@ -35,6 +37,24 @@ def predict_completion(
     return held_out.select("seq", "deadline_id", "completed", model.probability().alias("probability"))
 
 
+def score_running_deadlines(
+    spark: SparkSession, input_dir: str, *, as_of_ms: int = END_MS, model_dir: str = ""
+) -> DataFrame:
+    """Give each save that is still running the chance of running out undisturbed that it had when it was made.
+
+    Uses the model that :func:`predict_completion` published in ``model_dir``. Without one, it learns
+    from all saves whose alarm time has passed.
+    """
+    cases = materialize(completion.cases(made_by(read_change_log(spark, input_dir), as_of_ms)), "cases")
+    if model_dir:
+        model = completion.CompletionModel.from_table(read_output(spark, model_dir, "model"))
+    else:
+        model = completion.CompletionModel.fit(cases.where(F.col("fire_ms") <= as_of_ms))
+    # With the later changes cut off, a save that is not yet due counts as completed if nothing has replaced it.
+    running = cases.where(F.col("completed") & (F.col("fire_ms") > as_of_ms + ALARM_OFFSET_MS))
+    return running.select("deadline_id", "seq", "fire_ms", model.probability().alias("probability"))
+
+
 def predict_alarm_delay(
     spark: SparkSession, input_dir: str, *, cutoff_ms: int = REPORT_MS, until_ms: int = END_MS
 ) -> DataFrame:

@@ -69,10 +69,10 @@ def compact_change_log(
 ) -> DataFrame:
     """Rewrite the change feed without the rows that no snapshot from the cutoff on needs.
 
-    Writes ``deadline_changes`` and leaves the source feed as it is.
+    Writes ``compacted_changes`` and leaves the source feed as it is.
     """
     feed, deadlines = read_tables(spark, input_dir, "deadline_changes", "deadlines")
-    return publish(changes.compact(feed, deadlines, cutoff_ms), output_dir, "deadline_changes")
+    return publish(changes.compact(feed, deadlines, cutoff_ms), output_dir, "compacted_changes")
 
 
 def purge_orphan_records(

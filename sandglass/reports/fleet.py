@@ -89,11 +89,14 @@ def time_left_by_zone(roster: DataFrame, records: DataFrame, devices: DataFrame,
 def due_dates(roster: DataFrame, records: DataFrame, devices: DataFrame, as_of_ms: int) -> DataFrame:
     """The running deadlines per local due date, with a running total. Devices without a valid zone count as UTC."""
     zone = F.coalesce(iana_zone("zone_name"), F.lit("UTC"))
+    # Grouping by the bare join key would tie the aggregate to the join's partitions, and Spark could
+    # then not split the partition of a device with very many ids.
+    device = F.struct("device_id")
     per_date = (
         _running(roster, records, as_of_ms)
         .join(devices, "device_id", "left")
         .groupBy(date_of(wall_clock_at(F.col("target_ms"), zone)).alias("due_date"))
-        .agg(F.count("*").alias("n_deadlines"), F.count_distinct("device_id").alias("n_devices"))
+        .agg(F.count("*").alias("n_deadlines"), F.count_distinct(device).alias("n_devices"))
     )
     # The window sees one row per date, however many deadlines there are.
     return per_date.withColumn("n_due_by", F.sum("n_deadlines").over(Window.orderBy("due_date")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sandglass.sources.outputs import OutputFolder
 from sandglass.sources.schemas import SCHEMAS
 
 
@@ -13,8 +14,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One input table. A table of that name published in the folder comes first, so jobs can build on each other."""
+    published = OutputFolder(spark, folder)
+    manifest = published.manifest()
+    paths = published.locate(name, manifest) if name in manifest.folders else [table_path(folder, name)]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import date_of
+from sandglass.functions.clock import DAY_MS, date_of
 from sandglass.functions.display import is_configured
 from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
@@ -13,21 +13,30 @@ from sandglass.sources.outputs import Commit
 from sandglass.streaming.job import MicroBatchJob
 from sandglass.streaming.record_log import RecordLog, read_records
 
-# How far files may stray from the order of received_ms. Requests are remembered for this long.
-ARRIVAL_SLACK = "7 days"
-
 
 class RequestIntake(MicroBatchJob):
     """Validates forms as they arrive. Appends each accepted one to ``changes`` and each other to ``rejects``, once."""
 
     feeds = ("requests",)
 
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrival_slack_ms: int = DAY_MS
+    ):
+        """Files may stray from the order of ``received_ms`` by the slack, for which long requests are remembered."""
+        super().__init__(spark, input_dir, output_dir)
+        self.arrival_slack_ms = arrival_slack_ms
+
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
         # A copy carries the time at which its original arrived, so behind this watermark there are only
         # copies, however old a request's event is. Spark's first watermark is the epoch, hence the floor.
         received = F.timestamp_millis(F.greatest("received_ms", F.lit(1)))
-        stamped = streams["requests"].withColumn("received", received).withWatermark("received", ARRIVAL_SLACK)
-        return intake.validate(stamped.dropDuplicatesWithinWatermark(["seq"]).drop("received"))
+        return intake.validate(
+            streams["requests"]
+            .withColumn("received", received)
+            .withWatermark("received", f"{self.arrival_slack_ms + 1} milliseconds")
+            .dropDuplicatesWithinWatermark(["seq"])
+            .drop("received")
+        )
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
         validated = commit.cached(batch)

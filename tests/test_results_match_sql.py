@@ -23,6 +23,7 @@ def test_only_estimates_and_models_lack_a_statement():
         "forecast_expiry_load",
         "predict_alarm_delay",
         "predict_completion",
+        "score_running_deadlines",
     }
 
 

@@ -12,6 +12,7 @@ from sandglass.operators import merging
 from sandglass.plans import alarms, boards, dumps, forms, live, store
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder
+from tests.awkward import awkward_tables
 from tests.support import T, deliver, drop, message, request, rows_of, save, write_tables
 
 ONE_AM, TWO_AM = (2024, 10, 10, 1, 0), (2024, 10, 10, 2, 0)
@@ -59,6 +60,20 @@ def test_save_writes_table_rejects_board_and_alarms(spark, tmp_path, output):
     assert rows_of(output.read("alarms"), "deadline_id", "fire_ms") == [(1, target_ms + 500)]
 
 
+def test_jobs_build_on_the_table_published_in_their_input_folder(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        roster=[(1, 10), (2, 10)],
+        deadlines=[(2, 5, "old")],
+        requests=[request(1, ONE_AM)],
+        removals=[(1, T, 2, 10)],
+    )
+    for job in (forms.save_deadlines, store.delete_deadlines) * 2:
+        job(spark, folder, folder)
+    board = boards.countdown_board(spark, folder, as_of_ms=T)
+    assert rows_of(board, "display_label", "display_text") == [("TAP TO SET", None), ("TRIP", "1:00:00")]
+
+
 def test_accepted_and_rejected_add_up_to_the_distinct_requests(spark, awkward_dir, output):
     forms.validate_requests(spark, awkward_dir, output.path)
     written = rows_of(output.read("changes"), "seq") + rows_of(output.read("rejects"), "seq")
@@ -129,6 +144,18 @@ def test_exported_entries_decode_to_the_table(spark, awkward_dir, output):
     assert rows_of(decoded) == rows_of(read_table(spark, awkward_dir, "deadlines"))
 
 
+def test_repaired_stores_agree_with_the_log(spark, tmp_path):
+    tables = awkward_tables(seed=7)
+    folder = write_tables(tmp_path / "before", **tables)
+    repaired = {}
+    for _, dump_id, action, *entry in dumps.repair_device_stores(spark, folder).collect():
+        *dump, entries = repaired.get(dump_id) or next(row for row in tables["store_dumps"] if row[0] == dump_id)
+        others = [other for other in entries if other and other[0] != entry[0]]
+        repaired[dump_id] = (*dump, [*others, tuple(entry)] if action == "put" else others)
+    after = write_tables(tmp_path / "after", **tables | {"store_dumps": list(repaired.values())})
+    assert repaired and dumps.reconcile_store_dumps(spark, after).isEmpty()
+
+
 def test_oversized_device_gets_several_lists_of_whole_records(spark, tmp_path):
     folder = write_tables(tmp_path, deadlines=[(i, i, "") for i in range(60)], roster=[(i, 10) for i in range(60)])
     deadlines, roster = read_tables(spark, folder, "deadlines", "roster")
