@@ -6,39 +6,41 @@ delete, so that a change that arrives late neither overwrites a newer one nor re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS
+from sandglass.operators.changes import CHANGE_ORDER
 from sandglass.operators.records import difference_between, record_left_by
 
+MERGE_COUNTS = ("n_changes", "n_outdated", "n_inserted", "n_updated", "n_deleted", "n_records")
 
-def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table after a batch, with the ``difference`` that the batch made to each id, if any."""
-    rows = table.select(*LOG_COLUMNS, F.lit(True).alias("is_old")).unionByName(
-        batch.select(*LOG_COLUMNS, F.lit(False).alias("is_old"))
-    )
+
+def merge(table: DataFrame, batch: DataFrame, effects: Observation) -> DataFrame:
+    """The table after a batch. Writing it also counts, in ``effects``, the records it changed and now holds."""
     change = F.struct(*CHANGE_ORDER, "is_delete", "target_ms", "label")
-    both = rows.groupBy("deadline_id").agg(
-        F.max(F.when(F.col("is_old"), change)).alias("old"), F.max(change).alias("new")
-    )
     difference = difference_between(record_left_by(F.col("old")), record_left_by(F.col("new")))
-    return both.select("deadline_id", "new.*", difference.alias("difference"))
-
-
-def merge_report(table: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row of counts on a merge. Outdated changes are those that the table had already overtaken."""
-    held = table.select("deadline_id", F.struct(*CHANGE_ORDER).alias("held"))
-    changes = batch.select("deadline_id", *CHANGE_ORDER).distinct().join(held, "deadline_id", "left")
-    rows = changes.select("seq", (F.struct(*CHANGE_ORDER) < F.col("held")).alias("is_outdated")).unionByName(
-        merged.select("difference", "is_delete"), allowMissingColumns=True
-    )
-    difference = F.col("difference")
-    return rows.agg(
-        F.count("seq").alias("n_changes"),
-        F.count_if("is_outdated").alias("n_outdated"),
+    observed = before_and_after(table, batch, change).observe(
+        effects,
         F.count_if(difference == "inserted").alias("n_inserted"),
         F.count_if(difference.isin("retargeted", "relabelled")).alias("n_updated"),
         F.count_if(difference == "deleted").alias("n_deleted"),
-        F.count_if(~F.col("is_delete")).alias("n_records"),
+        F.count_if(~F.col("new.is_delete")).alias("n_records"),
     )
+    return observed.select("deadline_id", "new.*")
+
+
+def before_and_after(table: DataFrame, batch: DataFrame, change: Column) -> DataFrame:
+    """Per id, the greatest ``change`` in the table (``old``) and in table and batch together (``new``)."""
+    rows = table.select("deadline_id", change.alias("old")).unionByName(
+        batch.select("deadline_id", change.alias("offered")), allowMissingColumns=True
+    )
+    return rows.groupBy("deadline_id").agg(F.max("old").alias("old"), F.max(F.coalesce("offered", "old")).alias("new"))
+
+
+def count_changes(table: DataFrame, batch: DataFrame) -> dict[str, int]:
+    """The distinct changes of a batch, and the outdated ones among them, which the table has already overtaken."""
+    place = F.struct(*CHANGE_ORDER)
+    changes = batch.select("deadline_id", *CHANGE_ORDER).distinct()
+    compared = changes.join(table.select("deadline_id", place.alias("held")), "deadline_id", "left")
+    counts = compared.agg(F.count("*").alias("n_changes"), F.count_if(place < F.col("held")).alias("n_outdated"))
+    return counts.first().asDict()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sandglass.functions.clock import date_of, week_start
@@ -98,30 +100,33 @@ def purge_orphan_records(
 def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a written table current by merging each week's arrivals into it, and report every merge.
 
-    Each week is one commit of ``records``, a row of ``merges`` and a note of how far the week is
-    merged. So a rerun skips what is done and resumes with the rest, which may be the remainder of a
-    week that was still under way. ``records`` keeps deleted ids, marked ``is_delete``.
+    Each week is one commit of ``records`` together with a note of the merge. So a rerun skips what is
+    done and resumes with the rest, which may be the remainder of a week that was still under way.
+    ``records`` keeps deleted ids, marked ``is_delete``. The notes are published as ``merges``.
     """
     log = read_change_log(spark, input_dir)
     stored = changes.stored_as_log(read_table(spark, input_dir, "deadlines"))
     output = OutputFolder(spark, output_dir)
+    merges = output.manifest().notes.get("merges", [])
     received_ms = F.col("received_ms")
-
-    def report(week_ms: int, table: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:
-        return merging.merge_report(table, batch, merged).select(date_of(F.lit(week_ms)).alias("week_start"), "*")
-
-    weeks = sorted(log.groupBy(week_start(received_ms)).agg(F.max(received_ms)).collect())
-    if not weeks:
-        return report(0, stored, log, merging.merge(stored, log)).where(F.col("n_changes") > 0)
-    merged_through = output.manifest().notes.get("merged_through_ms", {})
-    for week_ms, last_ms in weeks:
-        done_ms = merged_through.get(str(week_ms), week_ms - 1)
+    for week_ms, last_ms in sorted(log.groupBy(week_start(received_ms)).agg(F.max(received_ms)).collect()):
+        done_ms = max((done["last_ms"] for done in merges if done["week_ms"] == week_ms), default=week_ms - 1)
         if done_ms >= last_ms:
             continue
-        batch = log.where(received_ms.between(done_ms + 1, last_ms))
+        batch, effects = log.where(received_ms.between(done_ms + 1, last_ms)), Observation()
         with output.commit() as commit:
             table = commit.previous("records", default=stored)
-            merged = commit.replace("records", merging.merge(table, batch)).result()
-            commit.append("merges", report(week_ms, table, batch, merged))
-            commit.notes.setdefault("merged_through_ms", {})[str(week_ms)] = last_ms
-    return output.read("merges")
+            commit.replace("records", merging.merge(table, batch, effects))
+            offered = merging.count_changes(table, batch)
+            commit.wait()
+            merges.append({"week_ms": week_ms, "last_ms": last_ms, **offered, **effects.get})
+            commit.notes["merges"] = merges
+    return publish(_merge_report(spark, merges), output.path, "merges")
+
+
+def _merge_report(spark: SparkSession, merges: list[dict[str, int]]) -> DataFrame:
+    notes = F.from_json(F.lit(json.dumps(merges)), "array<map<string, bigint>>")
+    note = F.col("col")
+    return spark.tvf.explode(notes).select(
+        date_of(note["week_ms"]).alias("week_start"), *(note[name].alias(name) for name in merging.MERGE_COUNTS)
+    )

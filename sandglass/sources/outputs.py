@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -70,8 +70,8 @@ class OutputFolder:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish everything written inside the block at once, or nothing if it fails or writes no table."""
-        with ExitStack() as cleanup, ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-            commit = Commit(self, writers, cleanup)
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
+            commit = Commit(self, writers)
             yield commit
             commit.wait()
         if commit.has_writes:
@@ -91,10 +91,9 @@ class OutputFolder:
 class Commit:
     """Tables on their way to being published together. Their Spark jobs run side by side."""
 
-    def __init__(self, output: OutputFolder, writers: ThreadPoolExecutor, cleanup: ExitStack):
+    def __init__(self, output: OutputFolder, writers: ThreadPoolExecutor):
         self._output = output
         self._writers = writers
-        self._cleanup = cleanup
         self._writes: list[Future] = []
         self._base = output.manifest()
         self.draft = Manifest(**{**asdict(self._base), "version": self._base.version + 1})
@@ -132,11 +131,6 @@ class Commit:
         """A table as it was before this commit, or ``default`` if it did not exist."""
         return self._output.read(table, self._base) if table in self._base.folders else default
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several tables draw on in Spark's cache until the commit ends."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
     def wait(self) -> None:
         """Block until all tables are written, and raise the first failure."""
         for write in self._writes:

@@ -133,7 +133,7 @@ class OrderedJob(MicroBatchJob):
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        batch = commit.cached(batch)
+        # The batch is not cached: reading its Parquet files again is as fast, and takes no memory.
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
         newest_ms = commit.notes.setdefault("newest_ms", dict.fromkeys(self.feeds, DISTANT_PAST_MS))
         ranges = batch.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms")).collect()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,9 @@ from sandglass.streaming.job import LiveJob
 
 MIN_DELIVERIES = 2
 
-# Larger archives get more deliveries, so that a micro-batch stays within what the cluster can cache.
+# Larger archives get more deliveries, so that a stop loses no more than minutes of work.
 DELIVERED_ROWS_PER_PARTITION = 2_000_000
+MIN_ROWS_PER_FILE = 40_000
 
 
 def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
@@ -34,24 +34,25 @@ def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
     archives = {feed: job.table(feed) for feed in job.feeds}
     receipt = files.last_match("_delivered/*.txt")
     delivered_ms = int(files.read_text(receipt)) if receipt else DISTANT_PAST_MS
-    for end_ms in _delivery_ends(archives, min_deliveries):
+    ends_ms, rows_per_file = _plan_deliveries(archives, min_deliveries)
+    for end_ms in ends_ms:
         if end_ms <= delivered_ms:
             continue
         for feed, rows in archives.items():
             part = rows.where(within(F.col(FEED_CLOCKS[feed].arrival), delivered_ms, end_ms))
-            part.write.mode("append").parquet(table_path(inbox, feed))
+            part.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(table_path(inbox, feed))
         job.take_delivery(inbox, end_ms)
         files.create_text(f"_delivered/{end_ms - DISTANT_PAST_MS:020d}.txt", str(end_ms))
         delivered_ms = end_ms
 
 
-def _delivery_ends(archives: dict[str, DataFrame], min_deliveries: int) -> list[int]:
-    """The arrival time at which each delivery ends, exclusive."""
+def _plan_deliveries(archives: dict[str, DataFrame], min_deliveries: int) -> tuple[list[int], int]:
+    """The arrival time before which each delivery ends, and a file size that gives every task a part of it."""
     arrivals = reduce(
         DataFrame.union, (rows.select(F.col(FEED_CLOCKS[feed].arrival).alias("ms")) for feed, rows in archives.items())
     )
     first_ms, last_ms, n_rows = arrivals.agg(F.min("ms"), F.max("ms"), F.count("ms")).fillna(0).first()
-    rows_per_delivery = DELIVERED_ROWS_PER_PARTITION * shuffle_partitions(arrivals.sparkSession)
-    deliveries = max(min_deliveries, math.ceil(n_rows / rows_per_delivery))
+    rows_per_partition = n_rows // shuffle_partitions(arrivals.sparkSession)
+    deliveries = max(min_deliveries, rows_per_partition // DELIVERED_ROWS_PER_PARTITION + 1)
     inner_ends = (first_ms + (last_ms - first_ms) * part // deliveries + 1 for part in range(1, deliveries))
-    return [*inner_ends, DISTANT_FUTURE_MS]
+    return [*inner_ends, DISTANT_FUTURE_MS], max(rows_per_partition // deliveries, MIN_ROWS_PER_FILE)

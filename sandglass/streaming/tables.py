@@ -9,6 +9,7 @@ from sandglass.functions.clock import DAY_MS, date_of
 from sandglass.functions.display import is_configured
 from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
+from sandglass.operators.merging import before_and_after
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.job import MicroBatchJob
 from sandglass.streaming.record_log import RecordLog, read_records
@@ -39,9 +40,13 @@ class RequestIntake(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        validated = commit.cached(batch)
-        commit.append("changes", intake.as_upserts(validated))
-        commit.append("rejects", intake.rejected_requests(validated))
+        # Without the cache, each table would run the stateful removal of copies again.
+        batch.persist()
+        try:
+            commit.append("changes", intake.as_upserts(batch)).result()
+            commit.append("rejects", intake.rejected_requests(batch)).result()
+        finally:
+            batch.unpersist()
 
 
 class DeadlineTable(MicroBatchJob):
@@ -72,7 +77,7 @@ class DueLoad(MicroBatchJob):
         return change_log(streams["deadline_changes"]).select("deadline_id", *CHANGE_ORDER, "target_ms")
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        batch, deadlines = commit.cached(batch), self.table("deadlines")
+        deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
         table.add(batch)
         stored = deadlines.select(_due_date(F.col("target_ms")).alias("due_date"), F.lit(1).alias("n_deadlines"))
@@ -88,11 +93,7 @@ class DueLoad(MicroBatchJob):
 
 def _moves(held: DataFrame, batch: DataFrame) -> DataFrame:
     """Per id, minus one on its due date before the batch and plus one after. Outdated changes cancel out."""
-    change = F.struct(*CHANGE_ORDER, "target_ms")
-    rows = held.select("deadline_id", change.alias("old"), change.alias("new")).unionByName(
-        batch.select("deadline_id", change.alias("new")), allowMissingColumns=True
-    )
-    both = rows.groupBy("deadline_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    both = before_and_after(held, batch, F.struct(*CHANGE_ORDER, "target_ms"))
     old_date, new_date = _due_date(F.col("old.target_ms")), _due_date(F.col("new.target_ms"))
     return both.select(F.stack(F.lit(2), old_date, F.lit(-1), new_date, F.lit(1)).alias("due_date", "n_deadlines"))
 

@@ -55,7 +55,6 @@ class WallClockExpiries(MicroBatchJob):
         return change_log(ticking).select(*LOG_COLUMNS)
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        batch = commit.cached(batch)
         done_ms = commit.notes.get("announced_ms", self.stored_ms + ALARM_OFFSET_MS)
         now_ms = max(self.clock(), done_ms)
         is_due = F.col("target_ms").between(done_ms - ALARM_OFFSET_MS + 1, now_ms - ALARM_OFFSET_MS)

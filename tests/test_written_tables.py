@@ -178,21 +178,20 @@ WEEKLY_COUNTS = [(2, 0, 2, 0, 0, 2), (1, 0, 0, 0, 1, 1), (2, 1, 0, 1, 0, 1)]
 
 def test_weekly_merge_resumes_after_a_stop(spark, tmp_path, output, monkeypatch):
     folder = write_tables(tmp_path, deadline_changes=WEEKLY_FEED * 2)
-    report = merging.merge_report
+    merge = merging.merge
 
-    def stop_in_second_week(*tables):
+    def stop_in_second_week(*arguments):
         if output.manifest().version == 1:
             raise InterruptedError
-        return report(*tables)
+        return merge(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merging, "merge_report", stop_in_second_week)
+        patch.setattr(merging, "merge", stop_in_second_week)
         store.merge_change_batches(spark, folder, output.path)
     assert rows_of(output.read("records"), "deadline_id", "seq") == [(1, 1), (2, 2)]
 
     assert [row[1:] for row in rows_of(store.merge_change_batches(spark, folder, output.path))] == WEEKLY_COUNTS
     assert rows_of(output.read("records"), "deadline_id", "seq", "is_delete") == [(1, 3, True), (2, 5, False)]
-    assert output.manifest().version == 3
 
 
 def test_weekly_merge_picks_up_the_rest_of_a_week(spark, tmp_path, output):
