@@ -1,54 +1,34 @@
 """Window functions that stay parallel when one key holds much of the table.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and a single scripted id can hold a
-third of the change log. A :class:`Timeline` draws a small sample, finds the keys that are too large
-for a task, and cuts each of them into consecutive slices of about equal size. The window then runs
-per key and slice. What a slice needs to know of its neighbours (the last value before it, the first
-after it, the total so far) comes from one summary row per slice.
-
-Ordinary keys are not cut and pay for one shuffle, as with a plain window. The cuts decide only how
-the work is spread: any cuts give the same result. They are literals in the plan, so a task that is
-run again after a failure sees the same slices.
+third of the change log. A :class:`Timeline` has such keys cut into slices and runs the window per key
+and slice. What a slice needs to know of the others (the last value before it, the first after it,
+the total so far) comes from one summary row per slice.
+
+Ordinary keys are not cut and pay for one shuffle, as with a plain window.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby
-from operator import and_, itemgetter, or_
+from operator import and_, or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sandglass.session import estimated_bytes, shuffle_partitions
-
-# Session setting: a key is not worth cutting into slices of fewer rows than this.
-MIN_SLICE_ROWS_SETTING = "spark.sandglass.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-# Smaller inputs, 5 MB by default, fit one task whatever their keys, and are not sampled.
-UNSAMPLED_BYTES_PER_SLICE_ROW = 100
-
-# Slices are hashed to partitions, so they must be well below a partition's size to even out.
-SLICES_PER_PARTITION = 16
-# These two bound the sample, the cuts and the broadcast summaries, whatever the size of the input.
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 16
-# Each of these tasks returns at most one full sample, however many tasks read the input.
-SAMPLING_TASKS = 4
-
-SLICE = "_slice"
-
-# A place in a timeline: the hash of the key, then the values of the order columns.
-Position = tuple[int | None, ...]
+from sandglass.operators.slicing import SLICE, Slicing
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A value that each row takes from the other rows of its key. Make one with the functions below."""
+    """A value that each row takes from the other rows of its key. Make one with the functions below.
+
+    ``over`` is the window function, ``summarise`` reduces a slice to what other slices need of it,
+    and ``combine`` joins a row's result inside its slice with that from the other slices.
+    """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
@@ -114,26 +94,24 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-@dataclass(frozen=True)
 class Timeline:
     """The rows of each ``key`` in the order of the integer columns ``order``, nulls first.
 
     Rows that are equal in key and order must be copies of each other. Results keep a ``_slice``
-    column, so that successive calls share one shuffle; select the wanted columns at the end.
+    column, so that successive scans share one shuffle; select the wanted columns at the end.
     """
 
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    cuts: tuple[Position, ...] = ()
+    def __init__(self, slicing: Slicing):
+        self.slicing = slicing
+        self.key, self.order = slicing.key, slicing.order
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Choose cuts from a sample of ``rows``. Unless they are tiny, this reads their key and order columns once.
+        """Find the flooded keys of ``rows``. Unless they are tiny, this reads their key and order columns once.
 
         Where the real rows are costly to compute, pass cheaper ones that are spread like them.
         """
-        uncut = cls(tuple(key), tuple(order))
-        return replace(uncut, cuts=_find_cuts(rows.select(uncut._key_hash(), *order)))
+        return cls(Slicing.fit(rows, key, order))
 
     def scan(self, rows: DataFrame, *, keep: Literal["all", "first", "last"] = "all", **scans: Scan) -> DataFrame:
         """Add a column for each scan, named by its keyword.
@@ -150,40 +128,17 @@ class Timeline:
         else:
             is_copy = self._equals_neighbour(window, 1 if keep == "first" else -1)
             scanned = values.withColumns({**inside, "_is_copy": is_copy}).where("NOT _is_copy").drop("_is_copy")
-        return self._completed_across_slices(scanned, values, scans) if self.cuts else scanned
+        return self._completed_across_slices(scanned, values, scans) if self.slicing.cuts else scanned
 
     def _equals_neighbour(self, window: WindowSpec, rows_back: int) -> Column:
         exists = F.lag(F.lit(True), rows_back, False).over(window)
         return reduce(and_, (F.col(c).eqNullSafe(F.lag(c, rows_back).over(window)) for c in self.order), exists)
 
-    def _key_hash_sql(self) -> str:
-        return "xxhash64({})".format(", ".join(f"`{name}`" for name in self.key) or "0")
-
-    def _key_hash(self) -> Column:
-        return F.expr(self._key_hash_sql())
-
-    def _is_cut(self) -> Column:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
-        return F.expr(f"{self._key_hash_sql()} IN ({hashes})")
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if SLICE in rows.columns:
             return rows
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        if len(set(self.cuts)) < len(self.cuts):
-            # The copies of one row fill a slice. No cut can part them, but an aggregate shrinks them map-side.
-            rows = rows.distinct()
-        # A row's slice is the number of cuts at or before it. The binary search is spelt out as one
-        # projection per step, which keeps it in generated code. Rows of uncut keys have no position and stay at 0.
-        cuts = self._cut_array()
-        position = F.when(self._is_cut(), F.array(self._key_hash(), *self.order))
-        searching, passed = rows.withColumns({"_position": position, SLICE: F.lit(0)}), F.col(SLICE)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = passed + (1 << bit)
-            is_past = F.col("_position") >= F.get(cuts, further - 1)
-            searching = searching.withColumn(SLICE, F.when(is_past, further).otherwise(passed))
-        return searching.drop("_position")
+        # A flood of copies of one row cannot be cut, but an aggregate shrinks it before any shuffle.
+        return self.slicing.assign(rows.distinct() if self.slicing.has_crowded_position else rows)
 
     def _completed_across_slices(self, scanned: DataFrame, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Run the same scans over the summaries of the slices, and combine that with the results inside each."""
@@ -192,7 +147,7 @@ class Timeline:
             slice_of_key.alias("_of_slice"),
             *(scan.over(name, self._slices_in_order()).alias(f"_outside_{name}") for name, scan in scans.items()),
         )
-        # The broadcast has a row per cut and one per cut key, so MAX_SLICES bounds it.
+        # The broadcast has a row per cut and one per cut key, and slicing.MAX_SLICES bounds both.
         joined = scanned.join(F.broadcast(outside), slice_of_key == F.col("_of_slice"), "left")
         whole = {name: scan.combine(F.col(name), F.col(f"_outside_{name}")) for name, scan in scans.items()}
         return joined.withColumns(whole).drop(*outside.columns)
@@ -202,17 +157,15 @@ class Timeline:
         # This filter lets the optimizer skip whole inputs that only receive values, such as the probes of a join.
         has_value = reduce(or_, (F.col(name).isNotNull() for name in scans))
         given = (
-            values.where(self._is_cut() & has_value)
+            values.where(self.slicing.is_cut() & has_value)
             .groupBy(*self.key, SLICE)
             .agg(*(scan.summarise(F.col(name), F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         )
         # Slices without a value of their own still need a row to receive one.
         in_order = self._slices_in_order()
-        first_slice = F.size(F.filter(self._cut_array(), lambda cut: cut[0] < self._key_hash()))
-        last_slice = F.size(F.filter(self._cut_array(), lambda cut: cut[0] <= self._key_hash()))
         reach = F.sequence(
-            F.when(F.row_number().over(in_order) == 1, first_slice).otherwise(F.col(SLICE)),
-            F.coalesce(F.lead(SLICE).over(in_order) - 1, last_slice),
+            F.when(F.row_number().over(in_order) == 1, self.slicing.first_slice()).otherwise(F.col(SLICE)),
+            F.coalesce(F.lead(SLICE).over(in_order) - 1, self.slicing.last_slice()),
         )
         filled = given.withColumn("_reach", reach).withColumn("_reach", F.explode("_reach"))
         own = (F.when(F.col("_reach") == F.col(SLICE), F.col(name)).alias(name) for name in scans)
@@ -220,30 +173,3 @@ class Timeline:
 
     def _slices_in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(SLICE)
-
-    def _cut_array(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-
-
-def _find_cuts(positions: DataFrame) -> tuple[Position, ...]:
-    """Evenly spaced positions within each key that would fill two slices and half a partition."""
-    spark = positions.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if estimated_bytes(positions) < min_slice_rows * UNSAMPLED_BYTES_PER_SLICE_ROW:
-        return ()
-    partitions = shuffle_partitions(spark)
-    step = min(SAMPLES_PER_SLICE, min_slice_rows)
-    sample = _sample(positions, step / min_slice_rows, step * min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
-    cuts: list[Position] = []
-    for _, group in groupby(sample, key=itemgetter(0)):
-        of_key = list(group)
-        if len(of_key) >= max(2 * step, len(sample) / partitions / 2):
-            cuts.extend(of_key[step::step])
-    return tuple(cuts)
-
-
-def _sample(positions: DataFrame, fraction: float, max_size: int) -> list[Position]:
-    """A sorted uniform sample: the given fraction of the rows, or ``max_size`` rows if that is fewer."""
-    thinned = positions.sample(fraction, seed=1).repartition(SAMPLING_TASKS)
-    drawn = thinned.orderBy(F.rand(seed=2)).limit(max_size).collect()
-    return sorted(map(tuple, drawn), key=lambda position: [(part is not None, part) for part in position])

@@ -9,8 +9,8 @@ from sandglass.functions.alarms import ALARM_OFFSET_MS, REFRESH_PERIOD_MS
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS
 from sandglass.operators import expiries, records
 from sandglass.operators.expiries import COMPLETION_COLUMNS
+from sandglass.period import END_MS, REPORT_MS, START_MS
 from sandglass.plans.inputs import read_change_log, read_full_log
-from sandglass.plans.period import END_MS, REPORT_MS, START_MS
 from sandglass.reports import alarms as alarm_reports
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish

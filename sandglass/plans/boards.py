@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sandglass.functions.alarms import ALARM_OFFSET_MS, REFRESH_PERIOD_MS
 from sandglass.functions.clock import DAY_MS, instant_ms
 from sandglass.operators import boards, expiries, messages
+from sandglass.period import REPORT_MS, START_MS
 from sandglass.plans.inputs import read_full_log
-from sandglass.plans.period import REPORT_MS, START_MS
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.orders import PAYMENT_TERM_DAYS, order_deadlines
 from sandglass.sources.outputs import OutputFolder, publish

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sandglass.functions.alarms import REFRESH_PERIOD_MS
 from sandglass.operators import history, records
+from sandglass.period import END_MS, REPORT_MS, START_MS
 from sandglass.plans.inputs import read_change_log, read_full_log
-from sandglass.plans.period import END_MS, REPORT_MS, START_MS
 from sandglass.reports import fleet
 from sandglass.sources.inputs import read_table, read_tables
 

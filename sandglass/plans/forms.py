@@ -11,8 +11,8 @@ from sandglass.operators import expiries, forms, intake, records
 from sandglass.operators.changes import change_log
 from sandglass.operators.expiries import COMPLETION_COLUMNS
 from sandglass.operators.records import RECORD_COLUMNS
+from sandglass.period import END_MS
 from sandglass.plans.inputs import read_full_log
-from sandglass.plans.period import END_MS
 from sandglass.reports import forms as form_reports
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder

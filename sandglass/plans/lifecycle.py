@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sandglass.operators import expiries
+from sandglass.period import END_MS
 from sandglass.plans.inputs import read_change_log
-from sandglass.plans.period import END_MS
 from sandglass.reports import lifecycle
 from sandglass.sources.inputs import read_table
 

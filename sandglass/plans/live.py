@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sandglass.plans.period import END_MS, START_MS
+from sandglass.period import END_MS, START_MS
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import EditSessions, MissedAlarms
 from sandglass.streaming.replay import MIN_DELIVERIES, replay
@@ -136,9 +136,9 @@ def wall_clock_expiry_stream(
 ) -> DataFrame:
     """Announce every expiry that is due by the real clock and has not been announced from this output folder.
 
-    The archive comes as one delivery, like the backlog after a long stop. Writes ``announcements``,
-    which also records when each was made.
+    The archive is not replayed in parts but taken as the backlog after a long stop. Writes
+    ``announcements``, which also records when each was made.
     """
     job = WallClockExpiries(spark, input_dir, output_dir, stored_ms=stored_ms)
-    replay(job, min_deliveries=1)
+    job.catch_up()
     return job.output.read("announcements").drop("announced_ms")

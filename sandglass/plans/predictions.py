@@ -10,8 +10,8 @@ from sandglass.functions.clock import WEEK_MS
 from sandglass.models import alarm_delay, completion, expiry_load
 from sandglass.operators import expiries
 from sandglass.operators.changes import made_by
+from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans.inputs import read_change_log
-from sandglass.plans.period import END_MS, REPORT_MS
 from sandglass.sources.inputs import read_tables
 from sandglass.sources.outputs import publish, read_output
 from sandglass.sources.scratch import materialize

@@ -11,8 +11,8 @@ from sandglass.functions.clock import date_of, week_start
 from sandglass.functions.display import is_running
 from sandglass.operators import changes, history, merging, records
 from sandglass.operators.records import RECORD_COLUMNS
+from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans.inputs import read_change_log, read_full_log
-from sandglass.plans.period import END_MS, REPORT_MS
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish
 from sandglass.sources.scratch import materialize

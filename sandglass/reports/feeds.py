@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import is_late
-from sandglass.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, date_of
+from sandglass.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, date_of, whole
 from sandglass.functions.display import is_configured, target_or_default
 from sandglass.functions.labels import is_unclean
 from sandglass.operators.changes import DELETE, UPSERT
@@ -50,14 +50,12 @@ def daily_audit(changes: DataFrame) -> DataFrame:
 
 def disorder_profile(changes: DataFrame, waits_ms: Sequence[int] = CANDIDATE_WAITS_MS) -> DataFrame:
     """For each wait, the changes and ids that arrived further than that behind the newest event seen before."""
-    # Rows of one arrival time are ordered by event time, so they never put each other behind.
-    order = ["received_ms", "event_ms", "seq"]
-    arrivals = changes.select("deadline_id", *order)
-    scanned = Timeline.fit(arrivals, [], order).scan(arrivals, keep="first", newest_ms=max_before(F.col("event_ms")))
-    disorder_ms = F.col("newest_ms") - F.col("event_ms")
+    disorder_ms = F.col("disorder_ms")
     behind = {wait_ms: f"behind_{wait_ms}" for wait_ms in waits_ms}
     # Changes that are behind for no wait only add to the total, so they share one group.
-    per_id = scanned.groupBy(F.when(disorder_ms > min(waits_ms), F.col("deadline_id"))).agg(
+    behind_id = F.when(disorder_ms > min(waits_ms), F.col("deadline_id"))
+    by_id = _with_disorder(changes).groupBy(behind_id)
+    per_id = by_id.agg(
         F.count("*").alias("n_changes"),
         *(F.count_if(disorder_ms > wait_ms).alias(name) for wait_ms, name in behind.items()),
     )
@@ -97,6 +95,19 @@ def flooding_ids(feeds: Mapping[str, DataFrame], min_share: float = FLOOD_SHARE)
     return reduce(DataFrame.union, floods)
 
 
+def _with_disorder(changes: DataFrame) -> DataFrame:
+    """Each change once, with ``disorder_ms``: how far the newest event that arrived before it lies ahead of its own."""
+    # Rows of one arrival time are ordered by event time, so they never put each other behind.
+    order = ["received_ms", "event_ms", "seq"]
+    arrivals = changes.select("deadline_id", whole(F.col("received_ms"), HOUR_MS).alias("hour"), *order)
+    timeline = Timeline.fit(arrivals, ["hour"], order)
+    in_hour = timeline.scan(arrivals, keep="first", seen_ms=max_before(F.col("event_ms")))
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before_hour = arrivals.groupBy("hour").agg(F.max(F.max("event_ms")).over(earlier_hours).alias("seen_earlier_ms"))
+    disorder_ms = F.greatest("seen_ms", "seen_earlier_ms") - F.col("event_ms")
+    return in_hour.join(before_hour, "hour").select("deadline_id", disorder_ms.alias("disorder_ms"))
+
+
 def _flooding(feed: DataFrame, min_share: float) -> DataFrame:
     named = feed.where(F.col("deadline_id").isNotNull())
     counts = named.groupBy("deadline_id").agg(F.count("*").alias("n_rows"))

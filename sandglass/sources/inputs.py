@@ -36,4 +36,5 @@ def read_feed(spark: SparkSession, folder: str, name: str, max_files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(table_path(folder, name))
+    # Spark streams only from folders and patterns. The braces make a pattern that matches a single file too.
+    return reader.parquet(table_path(folder, "{" + name + "}"))

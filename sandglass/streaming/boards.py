@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.alarms import ALARM_OFFSET_MS
+from sandglass.functions.clock import DISTANT_FUTURE_MS
 from sandglass.functions.display import board_columns, is_running
 from sandglass.operators import messages
 from sandglass.operators.boards import answer_refreshes
 from sandglass.operators.changes import DELETE, LOG_COLUMNS, UPSERT, change_log
-from sandglass.operators.expiries import arms_alarm
+from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.ordering import OrderedJob, Step
-from sandglass.streaming.record_log import RecordLog
+from sandglass.streaming.record_log import RecordLog, still_armed
 
 EXPIRY = "expiry"
 
 
+@dataclass(kw_only=True)
 class Countdown(OrderedJob):
     """Appends a row to ``boards`` for each save, delete and expiry.
 
     Saves and deletes are shown as soon as they arrive. An expiry is shown once no change that could
-    cancel it can still come in time, whether or not its own id is heard from again.
+    cancel it can still come in time, whether or not its own id is heard from again. Records of
+    ``deadlines`` expire too if they were running at ``stored_ms``. Nothing expires after ``until_ms``.
     """
 
     feeds = ("deadline_changes",)
 
+    stored_ms: int = START_MS
+    until_ms: int = DISTANT_FUTURE_MS
+
     def advance(self, step: Step, commit: Commit) -> None:
         running = self.table("deadlines").where(is_running(F.col("target_ms"), F.lit(self.stored_ms)))
         armed = RecordLog(commit, running)
@@ -74,8 +81,3 @@ def answer_settled(step: Step, roster: DataFrame, table: RecordLog, settled: Dat
     refreshes = step.settled("refreshes")
     log = table.about(messages.covered_ids(refreshes, roster)).unionByName(settled)
     return answer_refreshes(refreshes, roster, log)
-
-
-def still_armed(step: Step) -> Column:
-    """Whether a log row has an alarm that goes off after a step."""
-    return arms_alarm() & (F.col("target_ms") >= step.settled_ms - ALARM_OFFSET_MS)

@@ -4,28 +4,43 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sandglass.sources.inputs import read_feed, read_table
 from sandglass.sources.outputs import Commit, OutputFolder
 
 
+@dataclass
 class LiveJob(ABC):
     """A streaming query over the files that land in the folders of its ``feeds``.
 
-    Its checkpoint lies in the output folder, so a job started on the same folder resumes where the
-    last one stopped.
+    Each micro-batch is handled with the batch operators, which split a flooded id where per-key
+    state would send it to one task. Outputs, carried state and the number of the batch are published
+    in one commit. If Spark offers a batch again after a stop, it has therefore either left no trace
+    or is skipped. The checkpoint lies in the output folder, so a job started there resumes the last.
     """
 
     feeds: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark = spark
-        self.input_dir = input_dir
-        self.output = OutputFolder(spark, output_dir)
+    spark: SparkSession
+    input_dir: str
+    output_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        self.output = OutputFolder(self.spark, self.output_dir)
+        self._one_writer = threading.Lock()
+
+    @abstractmethod
+    def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
+        """From the streams of the feeds, by name, the one stream whose micro-batches go to :meth:`process`."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, commit: Commit) -> None:
+        """Write what follows from one micro-batch."""
 
     def start(
         self, feed_dir: str | None = None, *, every: str | None = None, max_files_per_batch: int | None = None
@@ -36,14 +51,18 @@ class LiveJob(ABC):
         one it ends when it has handled the files that are there now.
         """
         folder = feed_dir or self.input_dir
-        streams = {name: read_feed(self.spark, folder, name, max_files_per_batch) for name in self.feeds}
+        stream = self.combine({name: read_feed(self.spark, folder, name, max_files_per_batch) for name in self.feeds})
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.write_stream(streams).option("checkpointLocation", f"{self.output.path}/_checkpoint")
-        return writer.trigger(**trigger).start()
-
-    def catch_up(self, feed_dir: str | None = None, *, max_files_per_batch: int | None = None) -> None:
+        return (
+            stream.writeStream.foreachBatch(self._publish_batch)
+            .option("checkpointLocation", f"{self.output.path}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, feed_dir: str | None = None) -> None:
         """Handle the files that are there now, and return when that is done."""
-        self.start(feed_dir, max_files_per_batch=max_files_per_batch).awaitTermination()
+        self.start(feed_dir).awaitTermination()
 
     def take_delivery(self, feed_dir: str, complete_ms: int) -> None:
         """Handle the new files as one batch, given that they complete the feeds up to the arrival time ``complete_ms``.
@@ -53,42 +72,14 @@ class LiveJob(ABC):
         self.catch_up(feed_dir)
 
     def table(self, name: str) -> DataFrame:
-        """A table of the input folder that is not streamed."""
+        """A table of the input folder, read as a whole."""
         return read_table(self.spark, self.input_dir, name)
 
-    @abstractmethod
-    def write_stream(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
-        """Connect the streams of the feeds, by name, to the job's sink."""
-
-
-class MicroBatchJob(LiveJob):
-    """A live job that handles each micro-batch with batch operators, in one commit of its output folder.
-
-    Outputs, carried state and the number of the batch are published together. If Spark offers a
-    batch again after a stop, it has therefore either left no trace or is skipped.
-    """
-
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        super().__init__(spark, input_dir, output_dir)
-        self.one_writer = threading.Lock()
-
-    def write_stream(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
-        return self.combine(streams).writeStream.foreachBatch(self._publish_batch)
-
-    @abstractmethod
-    def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
-        """The one stream whose micro-batches go to :meth:`process`."""
-
-    @abstractmethod
-    def process(self, batch: DataFrame, commit: Commit) -> None:
-        """Write what follows from one micro-batch."""
-
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.one_writer:
-            if batch_id <= self.output.manifest().notes.get("batch_id", -1):
-                # Stateful operators upstream must still see the rows to rebuild their state.
-                batch.write.format("noop").mode("append").save()
-                return
-            with self.output.commit() as commit:
-                self.process(batch, commit)
+        with self._one_writer, self.output.commit() as commit:
+            if batch_id > commit.notes.get("batch_id", -1):
                 commit.notes["batch_id"] = batch_id
+                self.process(batch, commit)
+            else:
+                # Stateful operators upstream must still see the rows, to rebuild their state.
+                batch.write.format("noop").mode("append").save()

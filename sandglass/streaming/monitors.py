@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import REFRESH_PERIOD_MS
-from sandglass.functions.clock import MINUTE_MS, whole
+from sandglass.functions.clock import DISTANT_FUTURE_MS, MINUTE_MS, whole
 from sandglass.operators import expiries
 from sandglass.operators.changes import CHANGE_ORDER, change_log
 from sandglass.sources.inputs import no_rows
 from sandglass.sources.outputs import Commit
-from sandglass.streaming.boards import still_armed
 from sandglass.streaming.ordering import OrderedJob, Step
-from sandglass.streaming.record_log import RecordLog
+from sandglass.streaming.record_log import RecordLog, still_armed
 
 # A pause longer than this ends an editing session.
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 
+@dataclass(kw_only=True)
 class MissedAlarms(OrderedJob):
     """Appends to ``alerts`` each completed save whose alarm message has not come within the refresh period."""
 
     feeds = ("deadline_changes", "refreshes")
 
+    until_ms: int = DISTANT_FUTURE_MS
+
     def advance(self, step: Step, commit: Commit) -> None:
         armed = RecordLog(commit, no_rows(self.spark, "deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(
@@ -33,12 +37,10 @@ class MissedAlarms(OrderedJob):
         expired = armed.expiring(step, settled, self.until_ms - REFRESH_PERIOD_MS).select(
             "seq", "deadline_id", "device_id", "fire_ms", (F.col("fire_ms") + REFRESH_PERIOD_MS).alias("alert_ms")
         )
-        earlier = commit.previous("unheard", default=expired.limit(0).withColumn("alerted", F.lit(False)))
-        awaited = earlier.where(~F.col("alerted")).drop("alerted").unionByName(expired)
+        awaited = _with_carried(commit, "unheard", expired)
         heard = expiries.with_delay(awaited, step.settled("refreshes"), spread_like=expiries.with_fire_ms(settled))
         unheard = heard.where(F.col("delay_ms").isNull()).drop("delay_ms")
-        written = commit.replace("unheard", unheard.withColumn("alerted", step.settles(F.col("alert_ms"))))
-        commit.append("alerts", written.result().where("alerted").drop("alerted"))
+        commit.append("alerts", _carry(commit, "unheard", unheard, until=step.settles(F.col("alert_ms"))))
 
 
 class EditSessions(OrderedJob):
@@ -51,11 +53,21 @@ class EditSessions(OrderedJob):
 
     def advance(self, step: Step, commit: Commit) -> None:
         pieces = _session_pieces(change_log(step.arrived("deadline_changes")))
-        earlier = commit.previous("recent_sessions", default=pieces.limit(0).withColumn("closed", F.lit(False)))
-        sessions = _joined_up(earlier.where(~F.col("closed")).drop("closed").unionByName(pieces))
-        closed = step.settles(F.col("last_ms"), offset_ms=SESSION_GAP_MS)
-        written = commit.replace("recent_sessions", sessions.withColumn("closed", closed))
-        commit.append("sessions", written.result().where("closed").drop("closed"))
+        sessions = _joined_up(_with_carried(commit, "open_sessions", pieces))
+        is_closed = step.settles(F.col("last_ms"), offset_ms=SESSION_GAP_MS)
+        commit.append("sessions", _carry(commit, "open_sessions", sessions, until=is_closed))
+
+
+def _carry(commit: Commit, table: str, rows: DataFrame, until: Column) -> DataFrame:
+    """Keep rows for the next step, except those that meet ``until``, which are returned. They are computed once."""
+    written = commit.replace(table, rows.withColumn("released", until)).result()
+    return written.where("released").drop("released")
+
+
+def _with_carried(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
+    """This step's rows together with those that :func:`_carry` kept in the last."""
+    fresh = rows.withColumn("released", F.lit(False))
+    return commit.previous(table, default=fresh.limit(0)).unionByName(fresh).where("NOT released").drop("released")
 
 
 def _session_pieces(log: DataFrame) -> DataFrame:

@@ -13,18 +13,18 @@ split into batches, and why no list of seen rows has to be kept.
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
-from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
+from sandglass.functions.clock import DISTANT_PAST_MS, within
 from sandglass.sources.inputs import no_rows
 from sandglass.sources.outputs import Commit
 from sandglass.sources.schemas import FEED_CLOCKS, column_names
-from sandglass.streaming.job import MicroBatchJob
+from sandglass.streaming.job import LiveJob
 
 
 @dataclass(frozen=True)
@@ -74,30 +74,17 @@ class Step:
         return self.rows.where((F.col("feed") == feed) & condition).select(*column_names(feed))
 
 
-class OrderedJob(MicroBatchJob):
+@dataclass(kw_only=True)
+class OrderedJob(LiveJob):
     """A live job that works through its feeds in steps of event time.
 
-    Besides its own tables it writes ``late``, with each row that was dropped for lateness,
-    and ``redelivered``, with any rows whose arrival time it had already passed. Where files come in
-    order of ``received_ms``, the latter are copies of rows that have been handled.
+    Besides its own tables it writes ``late``, with each row that came more than ``lateness_ms`` after
+    its event, and ``redelivered``, with any rows whose arrival time it had already passed. Where files
+    come in order of ``received_ms``, the latter are copies of rows that have been handled.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str | None = None,
-        *,
-        stored_ms: int = DISTANT_PAST_MS,
-        until_ms: int = DISTANT_FUTURE_MS,
-        lateness_ms: int = ALLOWED_LATENESS_MS,
-    ):
-        """Stored records reached by ``stored_ms`` have no alarm, and no alarm goes off after ``until_ms``."""
-        super().__init__(spark, input_dir, output_dir)
-        self.stored_ms = stored_ms
-        self.until_ms = until_ms
-        self.lateness_ms = lateness_ms
-        self._promised_ms = DISTANT_PAST_MS
+    lateness_ms: int = ALLOWED_LATENESS_MS
+    _promised_ms: int = field(default=DISTANT_PAST_MS, init=False)
 
     @abstractmethod
     def advance(self, step: Step, commit: Commit) -> None:
@@ -108,7 +95,7 @@ class OrderedJob(MicroBatchJob):
 
         ``DISTANT_FUTURE_MS`` declares that the feeds have ended, and publishes everything still held back.
         """
-        with self.one_writer:
+        with self._one_writer:
             if received_ms > self.output.manifest().notes.get("received_ms", DISTANT_PAST_MS):
                 with self.output.commit() as commit:
                     self._step(self._no_rows(), received_ms, commit)

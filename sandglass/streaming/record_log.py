@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.operators.changes import LOG_COLUMNS, last_per_id, stored_as_log
-from sandglass.operators.expiries import completions
+from sandglass.operators.expiries import arms_alarm, completions
 from sandglass.operators.records import current
 from sandglass.session import estimated_bytes
 from sandglass.sources.outputs import Commit, OutputFolder
@@ -65,6 +65,11 @@ class RecordLog:
             self._commit.replace(TABLE, kept.withColumn("folded", F.lit(True)).sortWithinPartitions("target_ms"))
 
 
+def still_armed(step: Step) -> Column:
+    """Whether a log row has an alarm that goes off after a step."""
+    return arms_alarm() & (F.col("target_ms") >= step.settled_ms - ALARM_OFFSET_MS)
+
+
 def read_records(output: OutputFolder) -> DataFrame:
     """The deadline table that a live job has published last."""
     return current(output.read(TABLE).select(*LOG_COLUMNS))

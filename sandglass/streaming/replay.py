@@ -24,10 +24,10 @@ MIN_ROWS_PER_FILE = 40_000
 def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
     """Feed a job every row of its feeds in the input folder, in order of arrival, up to the end of the feeds.
 
-    An archive's files are in no particular order. So the span of arrival time is cut into
-    equal parts, and each is copied to an inbox that the job catches up with before the
-    next is delivered. A stopped replay resumes at the first delivery that it has not completed;
-    rows delivered twice that way are copies like any other.
+    An archive's files are in no particular order. So the span of arrival time is cut into equal parts,
+    and each is copied to an inbox that the job catches up with before the next is delivered. A stopped
+    replay resumes at the first delivery that it has not completed; rows delivered twice that way are
+    copies like any other.
     """
     inbox = f"{job.output.path}/_inbox"
     files = SharedFiles(job.spark, inbox)

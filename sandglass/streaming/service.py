@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from concurrent.futures import Future
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sandglass.functions.clock import DISTANT_FUTURE_MS
 from sandglass.functions.display import BOARD_COLUMNS, is_running
 from sandglass.operators import expiries, intake, messages
 from sandglass.operators.changes import LOG_COLUMNS, UPSERT, change_log
+from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.boards import answer_settled, change_rows, expiry_rows
 from sandglass.streaming.ordering import OrderedJob, Step
 from sandglass.streaming.record_log import RecordLog, read_records
 
 
+@dataclass(kw_only=True)
 class DeadlineService(OrderedJob):
     """Takes forms, removals and messages, and keeps everything that follows from them.
 
@@ -26,11 +30,15 @@ class DeadlineService(OrderedJob):
       of message for an answer, and ``source_id`` names the request, removal or message behind it.
     * ``alarms``: each arming of an alarm, by a save or by a restart.
 
-    All are published together, so they always tell of the same moment.
+    All are published together, so they always tell of the same moment. The table starts from
+    ``deadlines`` as taken at ``stored_ms``, and nothing expires after ``until_ms``.
     """
 
     feeds = ("requests", "removals", "refreshes")
 
+    stored_ms: int = START_MS
+    until_ms: int = DISTANT_FUTURE_MS
+
     def advance(self, step: Step, commit: Commit) -> None:
         validated = intake.validate(step.settled("requests").distinct())
         removals = step.settled("removals").distinct()

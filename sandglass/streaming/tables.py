@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.clock import DAY_MS, date_of
@@ -11,21 +13,20 @@ from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.merging import before_and_after
 from sandglass.sources.outputs import Commit
-from sandglass.streaming.job import MicroBatchJob
+from sandglass.streaming.job import LiveJob
 from sandglass.streaming.record_log import RecordLog, read_records
 
 
-class RequestIntake(MicroBatchJob):
-    """Validates forms as they arrive. Appends each accepted one to ``changes`` and each other to ``rejects``, once."""
+@dataclass(kw_only=True)
+class RequestIntake(LiveJob):
+    """Validates forms as they arrive, and appends each, once, to ``changes`` or to ``rejects``.
+
+    Files may stray from the order of ``received_ms`` by ``arrival_slack_ms``; requests are remembered for that long.
+    """
 
     feeds = ("requests",)
 
-    def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrival_slack_ms: int = DAY_MS
-    ):
-        """Files may stray from the order of ``received_ms`` by the slack, for which long requests are remembered."""
-        super().__init__(spark, input_dir, output_dir)
-        self.arrival_slack_ms = arrival_slack_ms
+    arrival_slack_ms: int = DAY_MS
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
         # A copy carries the time at which its original arrived, so behind this watermark there are only
@@ -49,7 +50,7 @@ class RequestIntake(MicroBatchJob):
             batch.unpersist()
 
 
-class DeadlineTable(MicroBatchJob):
+class DeadlineTable(LiveJob):
     """Keeps the deadline table current from the stream of saves and deletes.
 
     Deleted ids stay in the written table as marks, so that a late save cannot revive them.
@@ -68,7 +69,7 @@ class DeadlineTable(MicroBatchJob):
         return read_records(self.output)
 
 
-class DueLoad(MicroBatchJob):
+class DueLoad(LiveJob):
     """Keeps ``due_dates``, the number of stored deadlines per UTC due date, by adding up what each batch moves."""
 
     feeds = ("deadline_changes",)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
-from sandglass.functions.clock import DISTANT_PAST_MS
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.expiries import COMPLETION_COLUMNS, completes_by, with_fire_ms
 from sandglass.operators.timeline import Timeline, first_after
+from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
-from sandglass.streaming.job import MicroBatchJob
+from sandglass.streaming.job import LiveJob
 from sandglass.streaming.record_log import RecordLog
 
 
@@ -23,29 +24,20 @@ def system_clock_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
-class WallClockExpiries(MicroBatchJob):
+@dataclass(kw_only=True)
+class WallClockExpiries(LiveJob):
     """Appends each expiry to ``announcements`` at the first trigger after its alarm time on the real clock.
 
     Unlike :class:`~sandglass.streaming.boards.Countdown` it does not wait for stragglers, so a
     cancellation that arrives after the alarm time comes too late. Expiries that fell due while the
     job was stopped are announced when it starts again. ``announced_ms`` is the clock at that trigger.
+    Records of ``deadlines`` that were reached by ``stored_ms``, when it was taken, are not announced.
     """
 
     feeds = ("deadline_changes",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str | None = None,
-        *,
-        stored_ms: int = DISTANT_PAST_MS,
-        clock: Callable[[], int] = system_clock_ms,
-    ):
-        """Stored records that were reached by ``stored_ms`` are not announced."""
-        super().__init__(spark, input_dir, output_dir)
-        self.stored_ms = stored_ms
-        self.clock = clock
+    stored_ms: int = START_MS
+    clock: Callable[[], int] = system_clock_ms
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
         # This source has a row at every trigger, so batches run on an idle feed too. Its rows, which

@@ -9,7 +9,7 @@ import random
 from datetime import UTC, datetime
 
 from sandglass.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
-from sandglass.plans.period import END_MS, REPORT_MS, START_MS
+from sandglass.period import END_MS, REPORT_MS, START_MS
 
 HALF_HOUR_MS = 30 * MINUTE_MS
 

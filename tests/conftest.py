@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from sandglass.operators.timeline import MIN_SLICE_ROWS_SETTING
+from sandglass.operators.slicing import MIN_SLICE_ROWS_SETTING
 from sandglass.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables

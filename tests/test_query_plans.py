@@ -7,9 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from sandglass.cli import JOBS
 from sandglass.operators import expiries, history
+from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans import fleet, store
 from sandglass.plans.inputs import read_change_log, read_full_log
-from sandglass.plans.period import END_MS, REPORT_MS
 
 UNWANTED = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 

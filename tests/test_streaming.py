@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS
+from sandglass.period import END_MS, START_MS
 from sandglass.plans import live, live_sql
-from sandglass.plans.period import END_MS, START_MS
 from sandglass.sources.files import SharedFiles
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import Countdown, RefreshAnswers

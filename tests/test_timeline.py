@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sandglass.operators.as_of import Timed, with_latest, with_next
-from sandglass.operators.timeline import SLICE, Timeline, first_after, last_before, max_before, min_before, sum_before
+from sandglass.operators.slicing import SLICE, Slicing
+from sandglass.operators.timeline import Timeline, first_after, last_before, max_before, min_before, sum_before
 from tests.support import integers, rows_of
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -20,7 +21,7 @@ def nulls_first(values):
 
 def cut_at(spark, places):
     positions = rows_of(integers(spark, "key time", places), F.xxhash64("key"), "time")
-    return Timeline(("key",), ("time",), tuple(positions))
+    return Timeline(Slicing(("key",), ("time",), tuple(positions)))
 
 
 @few_examples
@@ -77,7 +78,7 @@ def test_flood_of_copies_is_collapsed_before_the_window(spark):
 
 def test_ordinary_keys_are_not_cut(spark):
     rows = flooded(spark, time=F.col("id")).where(F.col("key") != -1)
-    assert Timeline.fit(rows, ["key"], ["time"]).cuts == ()
+    assert Slicing.fit(rows, ["key"], ["time"]).cuts == ()
 
 
 def test_as_of_joins_include_ties_and_answer_each_probe_once(spark):
