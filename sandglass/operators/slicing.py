@@ -8,9 +8,10 @@ again after a failure sees the same slices.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -60,15 +61,16 @@ class Slicing:
         """Add ``_slice``: the number of cuts at or before the row, or 0 if its key is not cut."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        # A binary search, spelt out as one projection per step to keep it in generated code.
-        position = F.when(self.is_cut(), F.array(F.xxhash64(*self.key), *self.order))
-        searching = rows.withColumns({"_position": position, SLICE: F.lit(0)})
-        cuts, passed = self._cut_array(), F.col(SLICE)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = passed + (1 << bit)
-            is_past = F.col("_position") >= F.get(cuts, further - 1)
-            searching = searching.withColumn(SLICE, F.when(is_past, further).otherwise(passed))
-        return searching.drop("_position")
+        cuts, position = _constant(self.cuts, "array<array<bigint>>"), F.col("_position")
+
+        def try_stride(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        # A binary search. As a chain of projections the optimizer would inline it to exponential size.
+        strides = _constant([2**bit for bit in reversed(range(len(self.cuts).bit_length()))], "array<int>")
+        found = F.when(position.isNotNull(), F.aggregate(strides, F.lit(0), try_stride)).otherwise(0)
+        placed = rows.withColumn("_position", F.when(self.is_cut(), F.array(F.xxhash64(*self.key), *self.order)))
+        return placed.withColumn(SLICE, found).drop("_position")
 
     @property
     def has_crowded_position(self) -> bool:
@@ -79,19 +81,23 @@ class Slicing:
         """Whether a row's key is cut."""
         # One SQL list is far cheaper to build than thousands of literal columns.
         key = ", ".join(f"`{name}`" for name in self.key)
-        hashes = ", ".join(f"{key_hash}L" for key_hash, _ in groupby(self.cuts, key=itemgetter(0)))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self._cuts_per_key())
         return F.expr(f"xxhash64({key}) IN ({hashes})")
 
-    def first_slice(self) -> Column:
-        """The lowest slice of a row's key, if that is cut."""
-        return F.size(F.filter(self._cut_array(), lambda cut: cut[0] < F.xxhash64(*self.key)))
+    def slice_range(self) -> tuple[Column, Column]:
+        """The lowest and the highest slice of a row's key, which must be cut."""
+        counts = self._cuts_per_key()
+        index = F.array_position(_constant(list(counts), "array<bigint>"), F.xxhash64(*self.key))
+        bounds = _constant(list(accumulate(counts.values(), initial=0)), "array<int>")
+        return F.get(bounds, index - 1), F.get(bounds, index)
+
+    def _cuts_per_key(self) -> Counter[int]:
+        return Counter(cut[0] for cut in self.cuts)
 
-    def last_slice(self) -> Column:
-        """The highest slice of a row's key, if that is cut."""
-        return F.size(F.filter(self._cut_array(), lambda cut: cut[0] <= F.xxhash64(*self.key)))
 
-    def _cut_array(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+def _constant(values: Sequence, data_type: str) -> Column:
+    """An array as one literal, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def _find_cuts(positions: DataFrame) -> tuple[Position, ...]:

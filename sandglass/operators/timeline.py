@@ -163,9 +163,10 @@ class Timeline:
         )
         # Slices without a value of their own still need a row to receive one.
         in_order = self._slices_in_order()
+        first_slice, last_slice = self.slicing.slice_range()
         reach = F.sequence(
-            F.when(F.row_number().over(in_order) == 1, self.slicing.first_slice()).otherwise(F.col(SLICE)),
-            F.coalesce(F.lead(SLICE).over(in_order) - 1, self.slicing.last_slice()),
+            F.when(F.row_number().over(in_order) == 1, first_slice).otherwise(F.col(SLICE)),
+            F.coalesce(F.lead(SLICE).over(in_order) - 1, last_slice),
         )
         filled = given.withColumn("_reach", reach).withColumn("_reach", F.explode("_reach"))
         own = (F.when(F.col("_reach") == F.col(SLICE), F.col(name)).alias(name) for name in scans)

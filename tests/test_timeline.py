@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sandglass.operators.as_of import Timed, with_latest, with_next
-from sandglass.operators.slicing import SLICE, Slicing
+from sandglass.operators.slicing import MAX_SLICES, SLICE, Slicing
 from sandglass.operators.timeline import Timeline, first_after, last_before, max_before, min_before, sum_before
 from tests.support import integers, rows_of
 
@@ -70,6 +70,12 @@ def test_flooded_key_is_cut_even_within_one_millisecond(spark):
     assert rows_of(unexpected, "id", "next_id") == [(1_499_997, None)]
 
 
+def test_as_many_cuts_as_the_largest_cluster_gets(spark):
+    rows = flooded(spark, time=F.col("id")).where(F.col("key") == -1)
+    scanned = cut_at(spark, [(-1, 20 * n) for n in range(MAX_SLICES)]).scan(rows, n_earlier=sum_before(F.lit(1)))
+    assert scanned.where(F.col("n_earlier") * 3 == F.col("id")).count() == 500_000
+
+
 def test_flood_of_copies_is_collapsed_before_the_window(spark):
     rows = flooded(spark, time=F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).drop("id")
     scanned = Timeline.fit(rows, ["key"], ["time"]).scan(rows, next_time=first_after(F.col("time")))
