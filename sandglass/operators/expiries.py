@@ -16,6 +16,7 @@ from sandglass.operators import messages
 from sandglass.operators.as_of import Timed, with_next
 from sandglass.operators.changes import CHANGE_ORDER, id_timeline, with_next_change
 from sandglass.operators.timeline import first_after, last_before
+from sandglass.sources.scratch import materialize
 
 COMPLETION_COLUMNS = ("seq", "deadline_id", "target_ms", "fire_ms", "label")
 
@@ -124,15 +125,15 @@ def first_showings(log: DataFrame, refreshes: DataFrame, roster: DataFrame, unti
     Fanning the latter out to their ids would multiply a device's messages by its roster.
     """
     message = F.struct("as_of_ms", "refresh_id", "kind")
-    armed = log.where(arms_alarm())
     by_id = with_next(
-        Timed(completions(log, until_ms), "target_ms", "seq", spread_like=armed),
+        Timed(completions(log, until_ms), "target_ms", "seq", spread_like=log.where(arms_alarm())),
         Timed(messages.for_one_id(refreshes), "as_of_ms", "refresh_id"),
         "deadline_id",
         named=message,
     )
+    listed = by_id.select("seq", "deadline_id", "target_ms", "next_ms", "named").join(roster, "deadline_id", "left")
     by_device = with_next(
-        Timed(_on_roster_device(by_id, roster), "target_ms", "seq", spread_like=_on_roster_device(armed, roster)),
+        Timed(materialize(listed, "completions"), "target_ms", "seq"),
         Timed(messages.for_whole_device(refreshes), "as_of_ms", "refresh_id"),
         "device_id",
         general=message,
@@ -147,7 +148,3 @@ def first_showings(log: DataFrame, refreshes: DataFrame, roster: DataFrame, unti
         shown["kind"].alias("kind"),
         (shown["as_of_ms"] - F.col("target_ms")).alias("lag_ms"),
     )
-
-
-def _on_roster_device(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    return rows.drop("device_id").join(roster, "deadline_id", "left")
