@@ -52,10 +52,9 @@ def disorder_profile(changes: DataFrame, waits_ms: Sequence[int] = CANDIDATE_WAI
     """For each wait, the changes and ids that arrived further than that behind the newest event seen before."""
     disorder_ms = F.col("disorder_ms")
     behind = {wait_ms: f"behind_{wait_ms}" for wait_ms in waits_ms}
+    disordered = _with_disorder(changes)
     # Changes that are behind for no wait only add to the total, so they share one group.
-    behind_id = F.when(disorder_ms > min(waits_ms), F.col("deadline_id"))
-    by_id = _with_disorder(changes).groupBy(behind_id)
-    per_id = by_id.agg(
+    per_id = disordered.groupBy(F.when(disorder_ms > min(waits_ms), F.col("deadline_id"))).agg(
         F.count("*").alias("n_changes"),
         *(F.count_if(disorder_ms > wait_ms).alias(name) for wait_ms, name in behind.items()),
     )

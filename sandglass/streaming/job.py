@@ -80,6 +80,3 @@ class LiveJob(ABC):
             if batch_id > commit.notes.get("batch_id", -1):
                 commit.notes["batch_id"] = batch_id
                 self.process(batch, commit)
-            else:
-                # Stateful operators upstream must still see the rows, to rebuild their state.
-                batch.write.format("noop").mode("append").save()

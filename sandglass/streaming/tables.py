@@ -2,52 +2,50 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DAY_MS, date_of
+from sandglass.functions.clock import DISTANT_PAST_MS, date_of
 from sandglass.functions.display import is_configured
 from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.merging import before_and_after
 from sandglass.sources.outputs import Commit
+from sandglass.sources.scratch import materialize
 from sandglass.streaming.job import LiveJob
 from sandglass.streaming.record_log import RecordLog, read_records
 
 
-@dataclass(kw_only=True)
 class RequestIntake(LiveJob):
     """Validates forms as they arrive, and appends each, once, to ``changes`` or to ``rejects``.
 
-    Files may stray from the order of ``received_ms`` by ``arrival_slack_ms``; requests are remembered for that long.
+    Copies are recognised by looking them up in those two tables. Spark's streaming deduplication
+    would either remember every request for ever or drop those behind its watermark.
     """
 
     feeds = ("requests",)
 
-    arrival_slack_ms: int = DAY_MS
-
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
-        # A copy carries the time at which its original arrived, so behind this watermark there are only
-        # copies, however old a request's event is. Spark's first watermark is the epoch, hence the floor.
-        received = F.timestamp_millis(F.greatest("received_ms", F.lit(1)))
-        return intake.validate(
-            streams["requests"]
-            .withColumn("received", received)
-            .withWatermark("received", f"{self.arrival_slack_ms + 1} milliseconds")
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("received")
-        )
+        return streams["requests"]
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        # Without the cache, each table would run the stateful removal of copies again.
-        batch.persist()
-        try:
-            commit.append("changes", intake.as_upserts(batch)).result()
-            commit.append("rejects", intake.rejected_requests(batch)).result()
-        finally:
-            batch.unpersist()
+        validated = materialize(intake.validate(self._unseen(batch, commit)), "validated")
+        commit.append("changes", intake.as_upserts(validated))
+        commit.append("rejects", intake.rejected_requests(validated))
+
+    def _unseen(self, batch: DataFrame, commit: Commit) -> DataFrame:
+        """The distinct requests of a batch that no earlier batch held."""
+        # A copy has the times of its original. So only rows no newer than the newest so far can be
+        # copies, and the lookup can skip the files that end before the oldest of their events.
+        newest_ms = commit.notes.get("newest_ms", DISTANT_PAST_MS)
+        may_be_copy = F.col("received_ms") <= newest_ms
+        commit.notes["newest_ms"], oldest_ms = batch.agg(
+            F.greatest(F.max("received_ms"), F.lit(newest_ms)), F.min(F.when(may_be_copy, F.col("event_ms")))
+        ).first()
+        if oldest_ms is None:
+            return batch.distinct()
+        changes, rejects = (self.output.read(table).select("seq", "event_ms") for table in ("changes", "rejects"))
+        return batch.distinct().join(changes.union(rejects).where(F.col("event_ms") >= oldest_ms), "seq", "left_anti")
 
 
 class DeadlineTable(LiveJob):

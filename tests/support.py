@@ -94,6 +94,11 @@ def rows_of(result, *columns):
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows):
+    """A DataFrame's physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_result(folder, sql):
     """Run a statement over the tables of an input folder."""
     with duckdb.connect() as connection:

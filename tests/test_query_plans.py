@@ -1,34 +1,12 @@
-"""The shape of the physical plans: no Python workers, no joins of all pairs, few shuffles, pruned scans."""
+"""The shape of the physical plans: few shuffles, pruned scans, and work done before the shuffle."""
 
 import re
 
-import pytest
-from pyspark.sql import DataFrameWriter
-
-from sandglass.cli import JOBS
 from sandglass.operators import expiries, history
 from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans import fleet, store
 from sandglass.plans.inputs import read_change_log, read_full_log
-
-UNWANTED = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_stays_in_the_jvm_and_joins_only_on_keys(spark, awkward_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def note_plan_and_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
-    plans.append(plan_of(JOBS[name](spark, awkward_dir)))
-    assert not UNWANTED.findall("".join(plans))
+from tests.support import plan_of
 
 
 def test_ordering_a_log_takes_one_shuffle_however_many_scans_follow(spark, sample_dir):

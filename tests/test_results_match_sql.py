@@ -1,11 +1,13 @@
 """Every job with an exact result gives what its DuckDB statement gives."""
 
 import importlib
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sandglass.cli import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
     name: sql
@@ -13,6 +15,8 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
+UNWANTED_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
 each_job = pytest.mark.parametrize("name", STATEMENTS)
 
 
@@ -27,9 +31,19 @@ def test_only_estimates_and_models_lack_a_statement():
     }
 
 
-@each_job
-def test_on_the_sample_fleet(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.mark.parametrize("name", JOBS)
+def test_on_the_sample_fleet_within_the_jvm_and_joining_only_on_keys(spark, sample_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    result = JOBS[name](spark, sample_dir)
+    assert not UNWANTED_OPERATORS.findall("".join([*plans, plan_of(result)]))
+    if name in STATEMENTS:
+        assert_matches_sql(result, sample_dir, STATEMENTS[name])
 
 
 @each_job

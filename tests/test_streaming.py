@@ -2,12 +2,13 @@
 
 import inspect
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS
-from sandglass.period import END_MS, START_MS
+from sandglass.period import END_MS
 from sandglass.plans import live, live_sql
 from sandglass.sources.files import SharedFiles
 from sandglass.streaming import record_log
@@ -59,24 +60,24 @@ def test_replay_survives_stops_before_and_after_publishing(spark, awkward_dir, t
 
 @pytest.mark.usefixtures("eager_housekeeping")
 @pytest.mark.parametrize(
-    ("kind", "table", "sql"),
+    ("make_job", "table", "sql"),
     [
-        (Countdown, "boards", live_sql.COUNTDOWN_STREAM),
+        (partial(Countdown, until_ms=END_MS), "boards", live_sql.COUNTDOWN_STREAM),
         (RefreshAnswers, "answers", live_sql.REFRESH_ANSWERS_STREAM),
-        (DeadlineService, "boards", live_sql.DEADLINE_SERVICE_STREAM),
-        (MissedAlarms, "alerts", live_sql.MISSED_ALARM_STREAM),
+        (partial(DeadlineService, until_ms=END_MS), "boards", live_sql.DEADLINE_SERVICE_STREAM),
+        (partial(MissedAlarms, until_ms=END_MS), "alerts", live_sql.MISSED_ALARM_STREAM),
         (EditSessions, "sessions", live_sql.EDIT_SESSIONS_STREAM),
     ],
     ids=["countdown", "answers", "service", "missed alarms", "sessions"],
 )
-def test_feeds_cut_anywhere_and_out_of_step_give_the_same_rows(spark, tmp_path, kind, table, sql):
+def test_feeds_cut_anywhere_and_out_of_step_give_the_same_rows(spark, tmp_path, make_job, table, sql):
     tables = awkward_tables(seed=11)
     folder = write_tables(tmp_path, roster=tables["roster"], deadlines=tables["deadlines"])
-    job = kind(spark, folder, stored_ms=START_MS, until_ms=END_MS)
+    job = make_job(spark, folder)
     percent_delivered = [(0, 12, 31, 70, 100), (0, 28, 29, 88, 100), (0, 50, 50, 75, 100)]
     for batch in range(4):
         parts = {}
-        for name, percents in zip(kind.feeds, percent_delivered, strict=False):
+        for name, percents in zip(job.feeds, percent_delivered, strict=False):
             rows = sorted(tables[name], key=lambda row, name=name: row[1 if name == "removals" else -1])
             parts[name] = rows[len(rows) * percents[batch] // 100 : len(rows) * percents[batch + 1] // 100]
         feed(job, **parts)
@@ -125,9 +126,10 @@ def test_intake_takes_each_request_once_however_late(spark, tmp_path):
     job = RequestIntake(spark, write_tables(tmp_path))
     early = [request(1, ONE_AM), request(2, ONE_AM, zone=None)]
     month_late = request(3, ONE_AM, delay=30 * DAY_MS)
-    for rows in (early, [*early, month_late], [*early, month_late]):
+    held_up_in_transit = request(4, ONE_AM, at=-DAY_MS)
+    for rows in (early, [*early, month_late], [*early, month_late, held_up_in_transit]):
         feed(job, requests=rows)
-    assert rows_of(job.output.read("changes"), "seq", "op") == [(1, "upsert"), (3, "upsert")]
+    assert rows_of(job.output.read("changes"), "seq", "op") == [(1, "upsert"), (3, "upsert"), (4, "upsert")]
     assert rows_of(job.output.read("rejects"), "seq", "reason") == [(2, "INVALID_TIME")]
 
 
