@@ -48,10 +48,16 @@ def completes_by(until_ms: int, next_change_ms: Column) -> Column:
     return arms_alarm() & (F.col("fire_ms") <= until_ms) & is_undisturbed(F.col("fire_ms"), next_change_ms)
 
 
-def completions(log: DataFrame, until_ms: int, alarm_offset_ms: int = ALARM_OFFSET_MS) -> DataFrame:
-    """The saves that completed up to an instant, with ``fire_ms`` and the ``next_`` columns of their sequel."""
+def undisturbed_saves(log: DataFrame, until_ms: int, alarm_offset_ms: int = ALARM_OFFSET_MS) -> DataFrame:
+    """The saves still in force at their ``fire_ms``, up to an instant, with the ``next_`` columns of their sequel."""
     followed = with_fire_ms(with_next_change(log), alarm_offset_ms)
-    return followed.where(completes_by(until_ms, F.col("next_ms")))
+    fire_ms = F.col("fire_ms")
+    return followed.where(~F.col("is_delete") & (fire_ms <= until_ms) & is_undisturbed(fire_ms, F.col("next_ms")))
+
+
+def completions(log: DataFrame, until_ms: int, alarm_offset_ms: int = ALARM_OFFSET_MS) -> DataFrame:
+    """The saves that completed up to an instant: the undisturbed ones that were running when they were made."""
+    return undisturbed_saves(log, until_ms, alarm_offset_ms).where(arms_alarm())
 
 
 def with_lateness_verdicts(log: DataFrame, until_ms: int, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:

@@ -88,7 +88,8 @@ def replay_raw_intake(
         changes = commit.replace("changes", intake.as_changes(validated, removals))
         commit.replace("rejected_requests", intake.rejected_requests(validated))
         commit.replace("rejected_removals", intake.rejected_removals(removals))
-        completed = expiries.completions(change_log(changes.result()), until_ms)
+        # Validation has already refused the targets that were not ahead.
+        completed = expiries.undisturbed_saves(change_log(changes.result()), until_ms)
         written = commit.replace("completions", completed.select(*COMPLETION_COLUMNS))
     return written.result()
 

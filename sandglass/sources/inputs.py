@@ -31,10 +31,14 @@ def no_rows(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet()
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a stream of the Parquet files that land in its folder, oldest first."""
+def feed_pattern(folder: str, name: str) -> str:
+    """Where a feed lies, as a pattern. Spark streams from folders and patterns, and only these match a single file."""
+    return table_path(folder, "{" + name + "}")
+
+
+def read_feed(spark: SparkSession, name: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A feed as a stream of the Parquet files that appear under a pattern, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # Spark streams only from folders and patterns. The braces make a pattern that matches a single file too.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return reader.parquet(pattern)

@@ -108,12 +108,12 @@ class Commit:
         """Whether any table has been written to."""
         return bool(self._writes)
 
-    def replace(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+    def replace(self, table: str, rows: DataFrame, **write_options: Any) -> Future[DataFrame]:
         """Start writing ``rows`` as the whole content of a table; see :meth:`append`."""
         self.draft.folders[table] = []
-        return self.append(table, rows)
+        return self.append(table, rows, **write_options)
 
-    def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+    def append(self, table: str, rows: DataFrame, **write_options: Any) -> Future[DataFrame]:
         """Start adding ``rows`` to a table. The future gives them as read back, for further tables to build on."""
         path = self._new_path(table)
         self.draft.schemas[table] = rows.schema.jsonValue()
@@ -121,7 +121,7 @@ class Commit:
 
         @inheritable_thread_target(spark)
         def write() -> DataFrame:
-            rows.write.parquet(path)
+            rows.write.save(path, "parquet", **write_options)
             return spark.read.schema(rows.schema).parquet(path)
 
         self._writes.append(self._writers.submit(write))

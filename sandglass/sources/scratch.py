@@ -22,7 +22,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     optimizer the true size of the rows.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.save(path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sandglass.sources.inputs import read_feed, read_table
+from sandglass.sources.inputs import feed_pattern, no_rows, read_feed, read_table
 from sandglass.sources.outputs import Commit, OutputFolder
 
 
@@ -32,6 +32,7 @@ class LiveJob(ABC):
 
     def __post_init__(self) -> None:
         self.output = OutputFolder(self.spark, self.output_dir)
+        self.sources = {name: feed_pattern(self.input_dir, name) for name in self.feeds}
         self._one_writer = threading.Lock()
 
     @abstractmethod
@@ -42,39 +43,44 @@ class LiveJob(ABC):
     def process(self, batch: DataFrame, commit: Commit) -> None:
         """Write what follows from one micro-batch."""
 
-    def start(
-        self, feed_dir: str | None = None, *, every: str | None = None, max_files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """Start following the feeds in ``feed_dir``, which defaults to the input folder.
+    def start(self, *, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
+        """Start following the feeds.
 
         With an interval such as ``every="5 minutes"`` the query runs until it is stopped. Without
         one it ends when it has handled the files that are there now.
         """
-        folder = feed_dir or self.input_dir
-        stream = self.combine({name: read_feed(self.spark, folder, name, max_files_per_batch) for name in self.feeds})
+        streams = {name: read_feed(self.spark, name, self.sources[name], max_files_per_batch) for name in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self._publish_batch)
+            self.combine(streams)
+            .writeStream.foreachBatch(self._publish_batch)
             .option("checkpointLocation", f"{self.output.path}/_checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, feed_dir: str | None = None) -> None:
-        """Handle the files that are there now, and return when that is done."""
-        self.start(feed_dir).awaitTermination()
+    def catch_up(self) -> None:
+        """Handle the files that are there now. Afterwards the job's tables exist, even if there were none."""
+        self.start().awaitTermination()
+        with self._one_writer, self.output.commit() as commit:
+            if "batch_id" not in commit.notes:
+                self.process(self._empty_batch(), commit)
 
-    def take_delivery(self, feed_dir: str, complete_ms: int) -> None:
-        """Handle the new files as one batch, given that they complete the feeds up to the arrival time ``complete_ms``.
+    def take_delivery(self, sources: dict[str, str], complete_ms: int) -> None:
+        """Catch up with the feeds at ``sources``, which complete them up to the arrival time ``complete_ms``.
 
         No earlier delivery may be outstanding. Jobs that wait for stragglers use the promise to stop waiting.
         """
-        self.catch_up(feed_dir)
+        self.sources = sources
+        self.catch_up()
 
     def table(self, name: str) -> DataFrame:
         """A table of the input folder, read as a whole."""
         return read_table(self.spark, self.input_dir, name)
 
+    def _empty_batch(self) -> DataFrame:
+        return self.combine({name: no_rows(self.spark, name) for name in self.feeds})
+
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._one_writer, self.output.commit() as commit:
             if batch_id > commit.notes.get("batch_id", -1):

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
 from sandglass.functions.clock import DISTANT_PAST_MS, within
-from sandglass.sources.inputs import no_rows
 from sandglass.sources.outputs import Commit
 from sandglass.sources.schemas import FEED_CLOCKS, column_names
 from sandglass.streaming.job import LiveJob
@@ -98,14 +97,16 @@ class OrderedJob(LiveJob):
         with self._one_writer:
             if received_ms > self.output.manifest().notes.get("received_ms", DISTANT_PAST_MS):
                 with self.output.commit() as commit:
-                    self._step(self._no_rows(), received_ms, commit)
+                    self._step(self._empty_batch(), received_ms, commit)
 
-    def take_delivery(self, feed_dir: str, complete_ms: int) -> None:
+    def take_delivery(self, sources: dict[str, str], complete_ms: int) -> None:
+        # A delivery comes as one batch, which can step to its end at once. Only an empty one needs a step of its own.
         self._promised_ms = complete_ms
         try:
-            self.catch_up(feed_dir)
+            super().take_delivery(sources, complete_ms)
         finally:
             self._promised_ms = DISTANT_PAST_MS
+        self.advance_to(complete_ms)
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
         tagged = (
@@ -135,12 +136,9 @@ class OrderedJob(LiveJob):
     def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:
         if commit.notes.setdefault("lateness_ms", self.lateness_ms) != self.lateness_ms:
             raise ValueError(f"{self.output.path} was begun with a lateness of {commit.notes['lateness_ms']} ms.")
-        rows = commit.previous("waiting", default=self._no_rows()).unionByName(batch)
+        rows = commit.previous("waiting", default=self._empty_batch()).unionByName(batch)
         step = Step(rows, commit.notes.get("received_ms", DISTANT_PAST_MS), received_ms, self.lateness_ms)
         commit.notes["received_ms"] = received_ms
         commit.replace("waiting", step.waiting())
         commit.append("late", step.late().distinct())
         self.advance(step, commit)
-
-    def _no_rows(self) -> DataFrame:
-        return self.combine({feed: no_rows(self.spark, feed) for feed in self.feeds})

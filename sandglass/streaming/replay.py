@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
+from sandglass.functions.clock import DISTANT_FUTURE_MS, whole
 from sandglass.session import shuffle_partitions
-from sandglass.sources.files import SharedFiles
-from sandglass.sources.inputs import table_path
+from sandglass.sources.outputs import OutputFolder
 from sandglass.sources.schemas import FEED_CLOCKS
 from sandglass.streaming.job import LiveJob
 
@@ -24,35 +23,34 @@ MIN_ROWS_PER_FILE = 40_000
 def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
     """Feed a job every row of its feeds in the input folder, in order of arrival, up to the end of the feeds.
 
-    An archive's files are in no particular order. So the span of arrival time is cut into equal parts,
-    and each is copied to an inbox that the job catches up with before the next is delivered. A stopped
-    replay resumes at the first delivery that it has not completed; rows delivered twice that way are
-    copies like any other.
+    An archive's files are in no particular order. So one pass sorts its rows into deliveries of equal
+    spans of arrival time, and the job is shown the next of these each time it has caught up. Its
+    checkpoint knows the files that it has seen, so a stopped replay can simply be started again.
     """
-    inbox = f"{job.output.path}/_inbox"
-    files = SharedFiles(job.spark, inbox)
-    archives = {feed: job.table(feed) for feed in job.feeds}
-    receipt = files.last_match("_delivered/*.txt")
-    delivered_ms = int(files.read_text(receipt)) if receipt else DISTANT_PAST_MS
-    ends_ms, rows_per_file = _plan_deliveries(archives, min_deliveries)
-    for end_ms in ends_ms:
-        if end_ms <= delivered_ms:
-            continue
-        for feed, rows in archives.items():
-            part = rows.where(within(F.col(FEED_CLOCKS[feed].arrival), delivered_ms, end_ms))
-            part.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(table_path(inbox, feed))
-        job.take_delivery(inbox, end_ms)
-        files.create_text(f"_delivered/{end_ms - DISTANT_PAST_MS:020d}.txt", str(end_ms))
-        delivered_ms = end_ms
-
-
-def _plan_deliveries(archives: dict[str, DataFrame], min_deliveries: int) -> tuple[list[int], int]:
-    """The arrival time before which each delivery ends, and a file size that gives every task a part of it."""
-    arrivals = reduce(
-        DataFrame.union, (rows.select(F.col(FEED_CLOCKS[feed].arrival).alias("ms")) for feed, rows in archives.items())
-    )
+    inbox = OutputFolder(job.spark, f"{job.output.path}/inbox")
+    if not inbox.manifest().version:
+        _sort_into_deliveries({feed: job.table(feed) for feed in job.feeds}, inbox, min_deliveries)
+    folders = {feed: inbox.locate(feed)[0] for feed in job.feeds}
+    for number, end_ms in enumerate(inbox.manifest().notes["ends_ms"]):
+        # The braces make a pattern, which may match nothing if a feed has no rows in this delivery.
+        job.take_delivery({feed: f"{folder}/delivery={{{number}}}" for feed, folder in folders.items()}, end_ms)
+
+
+def _sort_into_deliveries(archives: dict[str, DataFrame], inbox: OutputFolder, min_deliveries: int) -> None:
+    """Write each feed partitioned by ``delivery``, and note the arrival time before which each of them ends."""
+    arrivals = reduce(DataFrame.union, (rows.select(_arrival(feed).alias("ms")) for feed, rows in archives.items()))
     first_ms, last_ms, n_rows = arrivals.agg(F.min("ms"), F.max("ms"), F.count("ms")).fillna(0).first()
-    rows_per_partition = n_rows // shuffle_partitions(arrivals.sparkSession)
+    rows_per_partition = n_rows // shuffle_partitions(inbox.spark)
     deliveries = max(min_deliveries, rows_per_partition // DELIVERED_ROWS_PER_PARTITION + 1)
-    inner_ends = (first_ms + (last_ms - first_ms) * part // deliveries + 1 for part in range(1, deliveries))
-    return [*inner_ends, DISTANT_FUTURE_MS], max(rows_per_partition // deliveries, MIN_ROWS_PER_FILE)
+    span_ms = (last_ms - first_ms) // deliveries + 1
+    # Files of this size give every task a part of each delivery.
+    rows_per_file = max(rows_per_partition // deliveries, MIN_ROWS_PER_FILE)
+    with inbox.commit() as commit:
+        commit.notes["ends_ms"] = [*(first_ms + n * span_ms for n in range(1, deliveries)), DISTANT_FUTURE_MS]
+        for feed, rows in archives.items():
+            numbered = rows.withColumn("delivery", whole(_arrival(feed) - first_ms, span_ms))
+            commit.replace(feed, numbered, partitionBy="delivery", maxRecordsPerFile=rows_per_file)
+
+
+def _arrival(feed: str) -> Column:
+    return F.col(FEED_CLOCKS[feed].arrival)

@@ -33,13 +33,13 @@ def test_only_estimates_and_models_lack_a_statement():
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_sample_fleet_within_the_jvm_and_joining_only_on_keys(spark, sample_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+    plans, write = [], DataFrameWriter.save
 
-    def note_plan_and_write(writer, path):
+    def note_plan_and_write(writer, *arguments, **options):
         plans.append(plan_of(writer._df))
-        write(writer, path)
+        write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan_and_write)
     result = JOBS[name](spark, sample_dir)
     assert not UNWANTED_OPERATORS.findall("".join([*plans, plan_of(result)]))
     if name in STATEMENTS:
