@@ -71,19 +71,9 @@ def earlier_instant(wall_ms: Column, zone: Column) -> Column:
 def later_instant(wall_ms: Column, zone: Column) -> Column:
     """The instant of a wall-clock time: the second if it is repeated, moved forward by the gap if skipped.
 
-    Spark only offers the first of two readings. The second uses the offset in force after the clock
-    change, which is the offset a day later, since no clock was ever set back by more than a day.
+    Spark only offers the first of two readings. So the time is first read with the offset of a day later,
+    since no clock was ever set back by more. That guess falls after a clock change exactly if the time
+    occurs after it, and the offset in force at the guess is therefore the one to use.
     """
-    by_next_offset = earlier_instant(wall_ms + DAY_MS, zone) - DAY_MS
-    return F.when(wall_clock_at(by_next_offset, zone) == wall_ms, by_next_offset).otherwise(
-        earlier_instant(wall_ms, zone)
-    )
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select costly columns, such as the conversions above, so that a filter on them does not compute them again.
-
-    The optimizer pastes a column's expression into every filter that mentions it, but it cannot see
-    through a generator, even one that yields a single row.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    guess_ms = earlier_instant(wall_ms + DAY_MS, zone) - DAY_MS
+    return wall_ms - (wall_clock_at(guess_ms, zone) - guess_ms)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.labels import clean_label
-from sandglass.functions.zones import computed_once, iana_zone, later_instant, wall_clock_from_fields
+from sandglass.functions.zones import iana_zone, later_instant, wall_clock_from_fields
+from sandglass.operators.barrier import with_costly_columns
 from sandglass.operators.changes import DELETE, UPSERT
 
 ACCEPTED = "ACCEPTED"
@@ -28,11 +29,8 @@ def typed_wall_clock() -> Column:
 
 def resolve(requests: DataFrame) -> DataFrame:
     """Add the ``target_ms`` and ``label`` that each request would save; impossible times and zones give null."""
-    return requests.withColumns({"_wall_ms": typed_wall_clock(), "_zone": iana_zone("zone_name")}).select(
-        *requests.columns,
-        computed_once(target_ms=later_instant(F.col("_wall_ms"), F.col("_zone"))),
-        clean_label(F.col("raw_label")).alias("label"),
-    )
+    resolved = with_costly_columns(requests, target_ms=later_instant(typed_wall_clock(), iana_zone("zone_name")))
+    return resolved.withColumn("label", clean_label(F.col("raw_label")))
 
 
 def validate(requests: DataFrame) -> DataFrame:

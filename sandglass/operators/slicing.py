@@ -31,6 +31,9 @@ UNSAMPLED_BYTES_PER_SLICE_ROW = 100
 # Slices are hashed to partitions, so they must be well below a partition's size to even out.
 SLICES_PER_PARTITION = 16
 
+# Cutting costs a further pass over the key, which a smaller one would not repay.
+MIN_SLICES_PER_KEY = 8
+
 # These two bound the sample and the number of cuts, whatever the size of the input.
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
@@ -53,7 +56,7 @@ class Slicing:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slicing:
-        """Cut each key of ``rows`` that would fill two slices and half a shuffle partition."""
+        """Cut each key of ``rows`` that would fill several slices and a whole shuffle partition."""
         uncut = cls(tuple(key), tuple(order))
         return replace(uncut, cuts=_find_cuts(rows.select(F.xxhash64(*key), *order)))
 
@@ -112,7 +115,7 @@ def _find_cuts(positions: DataFrame) -> tuple[Position, ...]:
     cuts: list[Position] = []
     for _, group in groupby(sample, key=itemgetter(0)):
         of_key = list(group)
-        if len(of_key) >= max(2 * per_slice, len(sample) / partitions / 2):
+        if len(of_key) >= max(MIN_SLICES_PER_KEY * per_slice, len(sample) / partitions):
             cuts.extend(of_key[per_slice::per_slice])
     return tuple(cuts)
 

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.clock import MINUTE_MS, date_of, hour_of, minute_of
 from sandglass.functions.display import is_configured, target_or_default, two_digits
-from sandglass.functions.zones import (
-    computed_once,
-    earlier_instant,
-    iana_zone,
-    later_instant,
-    wall_clock_at,
-    zone_as_written,
-)
+from sandglass.functions.zones import earlier_instant, iana_zone, later_instant, wall_clock_at, zone_as_written
 from sandglass.operators import intake
+from sandglass.operators.barrier import with_costly_columns
 from sandglass.operators.changes import CHANGE_ORDER, id_timeline, last_per_id
 from sandglass.operators.timeline import Timeline, first_after, last_before
 
@@ -109,12 +103,17 @@ def clock_change_findings(requests: DataFrame) -> DataFrame:
 
     ``target_ms``, which a save uses, is the later one, and ``shown_time`` is how the form would show it again.
     """
-    wall_ms, zone, target_ms = F.col("wall_ms"), F.col("zone"), F.col("target_ms")
-    read = requests.withColumns({"wall_ms": intake.typed_wall_clock(), "zone": iana_zone("zone_name")}).select(
-        "*", computed_once(earlier_ms=earlier_instant(wall_ms, zone), target_ms=later_instant(wall_ms, zone))
+    wall_ms, zone = intake.typed_wall_clock(), iana_zone("zone_name")
+    earlier_ms = earlier_instant(wall_ms, zone)
+    read = with_costly_columns(
+        requests,
+        typed_ms=wall_ms,
+        shown_ms=wall_clock_at(earlier_ms, zone),
+        earlier_ms=earlier_ms,
+        target_ms=later_instant(wall_ms, zone),
     )
-    shown_ms = wall_clock_at(target_ms, zone)
-    gap_ms = shown_ms - wall_ms
+    target_ms, shown_ms = F.col("target_ms"), F.col("shown_ms")
+    gap_ms = shown_ms - F.col("typed_ms")
     findings = read.where((gap_ms != 0) | (target_ms != F.col("earlier_ms"))).select(
         "seq",
         "deadline_id",

@@ -31,7 +31,9 @@ def spark():
 def tiny_slices(spark):
     """Make timelines cut keys of only a few rows, so that small tables take the path of a flooded key."""
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
     yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
