@@ -59,4 +59,6 @@ def within(ms: Column, start_ms: int, end_ms: int) -> Column:
 
 def next_tick(ms: Column, start_ms: int, period_ms: int) -> Column:
     """The first instant ``start_ms + k * period_ms`` at or after ``ms``."""
+    if period_ms <= 0:
+        raise ValueError(f"The period must be positive, got {period_ms}.")
     return ms + F.pmod(start_ms - ms, F.lit(period_ms))

@@ -49,8 +49,6 @@ def boards_at_ticks(
 
     Each span of an unchanged record yields its own ticks, so the many output rows are never shuffled.
     """
-    if period_ms <= 0:
-        raise ValueError(f"The period must be positive, got {period_ms}.")
     first_ms = next_tick(F.col("from_ms"), start_ms, period_ms)
     ticks = F.sequence(first_ms, F.col("to_ms") - 1, F.lit(period_ms).cast("long"))
     spans = record_spans(roster, log, start_ms, end_ms).where(first_ms < F.col("to_ms"))

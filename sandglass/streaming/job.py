@@ -34,6 +34,9 @@ class LiveJob(ABC):
         self.output = OutputFolder(self.spark, self.output_dir)
         self.sources = {name: feed_pattern(self.input_dir, name) for name in self.feeds}
         self._one_writer = threading.Lock()
+        owner = self.output.manifest().notes.get("job", type(self).__name__)
+        if owner != type(self).__name__:
+            raise ValueError(f"{self.output.path} holds the state of a {owner} job.")
 
     @abstractmethod
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
@@ -84,5 +87,5 @@ class LiveJob(ABC):
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._one_writer, self.output.commit() as commit:
             if batch_id > commit.notes.get("batch_id", -1):
-                commit.notes["batch_id"] = batch_id
+                commit.notes.update(job=type(self).__name__, batch_id=batch_id)
                 self.process(batch, commit)

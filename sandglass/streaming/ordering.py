@@ -79,10 +79,12 @@ class OrderedJob(LiveJob):
 
     Besides its own tables it writes ``late``, with each row that came more than ``lateness_ms`` after
     its event, and ``redelivered``, with any rows whose arrival time it had already passed. Where files
-    come in order of ``received_ms``, the latter are copies of rows that have been handled.
+    come in order of ``received_ms``, the latter are copies of rows that have been handled. If several
+    writers make them stray from that order, set ``arrival_slack_ms`` to how far.
     """
 
     lateness_ms: int = ALLOWED_LATENESS_MS
+    arrival_slack_ms: int = 0
     _promised_ms: int = field(default=DISTANT_PAST_MS, init=False)
 
     @abstractmethod
@@ -131,7 +133,8 @@ class OrderedJob(LiveJob):
         if any(first_ms < passed_ms for _, first_ms, _ in ranges):
             commit.append("redelivered", batch.where(is_passed))
         # More rows of the newest millisecond may follow, so the step ends just before it.
-        self._step(batch.where(~is_passed), max(passed_ms, self._promised_ms, min(newest_ms.values())), commit)
+        complete_ms = max(passed_ms, self._promised_ms, min(newest_ms.values()) - self.arrival_slack_ms)
+        self._step(batch.where(~is_passed), complete_ms, commit)
 
     def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:
         if commit.notes.setdefault("lateness_ms", self.lateness_ms) != self.lateness_ms:

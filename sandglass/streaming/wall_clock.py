@@ -51,8 +51,7 @@ class WallClockExpiries(LiveJob):
         now_ms = max(self.clock(), done_ms)
         is_due = F.col("target_ms").between(done_ms - ALARM_OFFSET_MS + 1, now_ms - ALARM_OFFSET_MS)
         table = RecordLog(commit, self.table("deadlines"))
-        due = table.rows.where(is_due)
-        concerned = batch.unionByName(due)
+        concerned = batch.unionByName(table.rows.where(is_due))
         if "announced_ms" in commit.notes and concerned.isEmpty():
             return
         commit.notes["announced_ms"] = now_ms

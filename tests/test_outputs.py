@@ -1,12 +1,13 @@
 """Published tables are replaced whole or not at all, and nothing is ever deleted."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from sandglass.sources.outputs import OutputFolder, publish, read_output
-from sandglass.sources.scratch import CHECKPOINT_SETTING, materialize
+from sandglass.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder
 from tests.support import rows_of
 
 
@@ -73,3 +74,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "example").inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in name for name in files)
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "example")

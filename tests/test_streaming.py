@@ -113,6 +113,21 @@ def test_lateness_cannot_change_under_a_running_job(spark, tmp_path):
         EditSessions(spark, job.input_dir, job.output.path, lateness_ms=0).advance_to(T + 1)
 
 
+def test_job_refuses_the_output_folder_of_another(spark, tmp_path):
+    job = DeadlineTable(spark, write_tables(tmp_path))
+    job.catch_up()
+    with pytest.raises(ValueError, match="DeadlineTable"):
+        DueLoad(spark, job.input_dir, job.output.path)
+
+
+def test_files_may_overtake_each_other_within_the_slack(spark, tmp_path):
+    job = EditSessions(spark, write_tables(tmp_path), arrival_slack_ms=MINUTE_MS)
+    feed(job, deadline_changes=[save(2, MINUTE_MS, 0)])
+    feed(job, deadline_changes=[save(1, 0, 0), save(2, MINUTE_MS, 0)])
+    job.advance_to(DISTANT_FUTURE_MS)
+    assert rows_of(job.output.read("sessions")) == [(10, T, T + MINUTE_MS, 2, 0)]
+
+
 def test_straggler_joins_two_sessions_and_only_closed_ones_are_written(spark, tmp_path):
     job = EditSessions(spark, write_tables(tmp_path))
     feed(job, deadline_changes=[save(1, 0, 0), save(2, HOUR_MS, 0), save(3, HOUR_MS + 1, 0, device_id=11)])
