@@ -10,7 +10,7 @@ from sandglass.functions.arrival import ALLOWED_LATENESS_MS
 from sandglass.operators import expiries, records
 from sandglass.operators.expiries import COMPLETION_COLUMNS
 from sandglass.period import END_MS, REPORT_MS, START_MS
-from sandglass.plans.inputs import read_change_log, read_full_log
+from sandglass.plans.inputs import read_change_log, read_full_log, read_target_log
 from sandglass.reports import alarms as alarm_reports
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish
@@ -101,7 +101,7 @@ def alarm_load_peaks(
     spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS, window_ms: int = REFRESH_PERIOD_MS
 ) -> DataFrame:
     """Find each coming day's busiest half hour of alarms across the fleet, to plan for bursts."""
-    table = records.snapshot(read_full_log(spark, input_dir), as_of_ms)
+    table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return alarm_reports.daily_load_peaks(expiries.pending(table, F.lit(as_of_ms)), window_ms)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sandglass.functions.alarms import REFRESH_PERIOD_MS
 from sandglass.operators import history, records
 from sandglass.period import END_MS, REPORT_MS, START_MS
-from sandglass.plans.inputs import read_change_log, read_full_log
+from sandglass.plans.inputs import read_change_log, read_full_log, read_target_log
 from sandglass.reports import fleet
 from sandglass.sources.inputs import read_table, read_tables
 
@@ -17,7 +17,7 @@ def status_intervals(
 ) -> DataFrame:
     """Give each live id's timeline as periods of being unconfigured, running or reached."""
     roster = read_table(spark, input_dir, "roster")
-    return history.status_periods(roster, read_full_log(spark, input_dir), start_ms, end_ms)
+    return history.status_periods(roster, read_target_log(spark, input_dir), start_ms, end_ms)
 
 
 def status_counts_by_tick(
@@ -30,7 +30,7 @@ def status_counts_by_tick(
 ) -> DataFrame:
     """Count the unconfigured, reached and running ids at every tick of a period."""
     roster = read_table(spark, input_dir, "roster")
-    return fleet.status_counts(roster, read_full_log(spark, input_dir), start_ms, end_ms, period_ms)
+    return fleet.status_counts(roster, read_target_log(spark, input_dir), start_ms, end_ms, period_ms)
 
 
 def peak_running_per_device(
@@ -38,20 +38,20 @@ def peak_running_per_device(
 ) -> DataFrame:
     """Find the most deadlines that each device had running at once, and how long it had any."""
     roster = read_table(spark, input_dir, "roster")
-    return fleet.peak_running(roster, read_full_log(spark, input_dir), start_ms, end_ms)
+    return fleet.peak_running(roster, read_target_log(spark, input_dir), start_ms, end_ms)
 
 
 def time_left_report(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS) -> DataFrame:
     """Show per time zone how many live ids are unset, reached, or due within an hour, a day, a week or later."""
     roster, devices = read_tables(spark, input_dir, "roster", "devices")
-    table = records.snapshot(read_full_log(spark, input_dir), as_of_ms)
+    table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return fleet.time_left_by_zone(roster, table, devices, as_of_ms)
 
 
 def due_calendar(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS) -> DataFrame:
     """Lay the running deadlines on a calendar of their owners' local dates, with a running total."""
     roster, devices = read_tables(spark, input_dir, "roster", "devices")
-    table = records.snapshot(read_full_log(spark, input_dir), as_of_ms)
+    table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return fleet.due_dates(roster, table, devices, as_of_ms)
 
 

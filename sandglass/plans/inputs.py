@@ -1,9 +1,11 @@
-"""The two forms in which jobs read the change feed."""
+"""The forms in which jobs read the change feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sandglass.functions.display import NO_LABEL
 from sandglass.operators.changes import change_log, full_log
 from sandglass.sources.inputs import read_table, read_tables
 
@@ -16,3 +18,8 @@ def read_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_full_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """The records of ``deadlines`` followed by the saves and deletes of ``deadline_changes``."""
     return full_log(*read_tables(spark, input_dir, "deadlines", "deadline_changes"))
+
+
+def read_target_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The full log with its labels left unread. Spark cannot prune them from a snapshot's aggregate by itself."""
+    return read_full_log(spark, input_dir).withColumn("label", F.lit(NO_LABEL))
