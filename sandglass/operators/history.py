@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.clock import within
-from sandglass.functions.display import status_at
+from sandglass.functions.display import REACHED, RUNNING, UNCONFIGURED, status_at
 from sandglass.operators.changes import id_timeline
 from sandglass.operators.records import lookup, record_left_by, snapshot
 from sandglass.operators.timeline import Timeline, first_after, last_before, sum_before
@@ -67,11 +67,13 @@ def status_phases(spans: DataFrame) -> DataFrame:
 def status_periods(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Tile ``[start_ms, end_ms)`` for each roster id with its longest periods of one status."""
     spans, timeline = _spans_on_timeline(roster, log, start_ms, end_ms)
-    turns = timeline.scan(status_phases(spans), previous=last_before(F.col("status"))).where(
-        ~F.col("status").eqNullSafe(F.col("previous"))
-    )
-    return timeline.scan(turns, next_ms=first_after(F.col("from_ms"))).select(
-        "deadline_id", "from_ms", F.coalesce("next_ms", F.lit(end_ms)).alias("to_ms"), "status"
+    status = F.col("status")
+    # A period is reported by its last phase, and began where the last phase of another status ended.
+    began = {name: last_before(F.when(status != name, F.col("to_ms"))) for name in (UNCONFIGURED, RUNNING, REACHED)}
+    scanned = timeline.scan(status_phases(spans), next_status=first_after(status), **began)
+    from_ms = F.coalesce(*(F.when(status == name, F.col(name)) for name in began), F.lit(start_ms))
+    return scanned.where(~status.eqNullSafe(F.col("next_status"))).select(
+        "deadline_id", from_ms.alias("from_ms"), "to_ms", "status"
     )
 
 

@@ -23,16 +23,16 @@ SLICE = "_slice"
 
 # Session setting: a key is not worth cutting into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.sandglass.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # Inputs below this many bytes per row of a slice, 5 MB by default, fit one task and are not sampled.
-UNSAMPLED_BYTES_PER_SLICE_ROW = 100
+UNSAMPLED_BYTES_PER_SLICE_ROW = 200
 
 # Slices are hashed to partitions, so they must be well below a partition's size to even out.
 SLICES_PER_PARTITION = 16
 
 # Cutting costs a further pass over the key, which a smaller one would not repay.
-MIN_SLICES_PER_KEY = 8
+MIN_SLICES_PER_KEY = 4
 
 # These two bound the sample and the number of cuts, whatever the size of the input.
 MAX_SLICES = 65_536
