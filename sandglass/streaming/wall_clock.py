@@ -51,12 +51,13 @@ class WallClockExpiries(LiveJob):
         now_ms = max(self.clock(), done_ms)
         is_due = F.col("target_ms").between(done_ms - ALARM_OFFSET_MS + 1, now_ms - ALARM_OFFSET_MS)
         table = RecordLog(commit, self.table("deadlines"))
-        concerned = batch.unionByName(table.rows.where(is_due))
-        if "announced_ms" in commit.notes and concerned.isEmpty():
+        due = table.rows.where(is_due)
+        if "announced_ms" not in commit.notes or not batch.isEmpty():
+            table.add(batch)
+        elif due.isEmpty():
             return
         commit.notes["announced_ms"] = now_ms
-        table.add(batch)
-        expired = _newly_expired(table.about(concerned), batch, is_due, now_ms)
+        expired = _newly_expired(table.about(batch.unionByName(due)), batch, is_due, now_ms)
         commit.append("announcements", expired.withColumn("announced_ms", F.lit(now_ms).cast("long")))
 
 
