@@ -41,6 +41,9 @@ SAMPLES_PER_SLICE = 16
 # Each of these tasks returns at most one full sample, however many tasks read the input.
 SAMPLING_TASKS = 4
 
+# A job with more shuffle partitions counts its rows first, so that no more than a sample reaches those few tasks.
+MAX_UNCOUNTED_PARTITIONS = 1_000
+
 # A place among the rows: the hash of the key, then the values of the order columns. Keys that share a
 # hash merely share their cuts.
 Position = tuple[int | None, ...]
@@ -110,8 +113,11 @@ def _find_cuts(positions: DataFrame) -> tuple[Position, ...]:
         return ()
     partitions = shuffle_partitions(spark)
     max_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
-    sample = _sample(positions, fraction=per_slice / min_slice_rows, max_size=per_slice * max_slices)
+    slice_rows = min_slice_rows
+    if partitions > MAX_UNCOUNTED_PARTITIONS:
+        slice_rows = max(slice_rows, positions.count() // max_slices)
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = _sample(positions, fraction=per_slice / slice_rows, max_size=per_slice * max_slices)
     cuts: list[Position] = []
     for _, group in groupby(sample, key=itemgetter(0)):
         of_key = list(group)

@@ -28,7 +28,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def no_rows(spark: SparkSession, name: str) -> DataFrame:
     """An empty table with the schema of an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{SCHEMAS[name]}>>)) LIMIT 0")
 
 
 def feed_pattern(folder: str, name: str) -> str:

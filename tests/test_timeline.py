@@ -1,5 +1,6 @@
 """Timelines give the results of plain loops wherever they are cut, and spread a flooded key over many tasks."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -62,10 +63,13 @@ def largest_window(scanned):
     return scanned.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
 
 
-def test_flooded_key_is_cut_even_within_one_millisecond(spark):
-    rows = flooded(spark, time=F.lit(0))
-    scanned = Timeline.fit(rows, ["key"], ["time", "id"]).scan(rows, next_id=first_after(F.col("id")))
-    assert largest_window(scanned) < 120_000
+@pytest.mark.parametrize("partitions", [8, 20_000])
+def test_flooded_key_is_cut_even_within_one_millisecond(spark, partitions):
+    sized = spark.newSession()
+    sized.conf.set("spark.sql.shuffle.partitions", partitions)
+    timeline = Timeline.fit(flooded(sized, time=F.lit(0)), ["key"], ["time", "id"])
+    scanned = timeline.scan(flooded(spark, time=F.lit(0)), next_id=first_after(F.col("id")))
+    assert largest_window(scanned) < 60_000
     unexpected = scanned.where((F.col("key") == -1) & ~F.col("next_id").eqNullSafe(F.col("id") + 3))
     assert rows_of(unexpected, "id", "next_id") == [(1_499_997, None)]
 
