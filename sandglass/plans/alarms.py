@@ -25,8 +25,9 @@ def pending_completions(
     as_of_ms: int = START_MS,
     alarm_offset_ms: int = ALARM_OFFSET_MS,
 ) -> DataFrame:
-    """List the one alarm to arm for each running deadline, and whether its device may deliver it exactly.
+    """Plan the alarms that are needed at one instant, one for each record still running.
 
+    Each row has the time at which to fire and whether the id's device can be relied on to be punctual.
     Writes ``alarms``; a rerun replaces it.
     """
     deadlines, roster, devices = read_tables(spark, input_dir, "deadlines", "roster", "devices")
@@ -45,9 +46,10 @@ def completion_events(
     until_ms: int = END_MS,
     alarm_offset_ms: int = ALARM_OFFSET_MS,
 ) -> DataFrame:
-    """Find every save whose alarm went off before an edit or delete replaced it.
+    """Extract from the change feed the saves that really ran out.
 
-    Writes ``completions``; a rerun replaces it, so none is there twice.
+    One row per save that was still in force when its alarm went off, up to ``until_ms``. Writes
+    ``completions``; a rerun replaces it, so none is there twice.
     """
     completed = expiries.completions(read_change_log(spark, input_dir), until_ms, alarm_offset_ms)
     return publish(completed.select(*COMPLETION_COLUMNS), output_dir, "completions")
@@ -61,9 +63,10 @@ def expiry_corrections(
     until_ms: int = END_MS,
     lateness_ms: int = ALLOWED_LATENESS_MS,
 ) -> DataFrame:
-    """List the expiries that the live job missed or wrongly announced because changes came late.
+    """Settle the live countdown's account once the late changes are in.
 
-    Writes the corrected ``completions`` and the ``corrections`` that lead to them.
+    One row per expiry to ``add``, or to ``retract`` because a late change had cancelled it. Writes these
+    ``corrections`` and the true ``completions``.
     """
     verdicts = materialize(
         expiries.with_lateness_verdicts(read_change_log(spark, input_dir), until_ms, lateness_ms), "verdicts"
@@ -75,18 +78,30 @@ def expiry_corrections(
 
 
 def stale_alarms(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """List the alarms that still went off after their record was deleted or stopped."""
+    """Find the alarms that woke a device for nothing, because deleting a record does not cancel them.
+
+    One row per such alarm, with the moment that it lost its purpose and the status that the device found
+    instead.
+    """
     return expiries.stale(read_change_log(spark, input_dir), until_ms)
 
 
 def expiry_display_lag(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """Find the message that first showed each expiry as reached, and how long that took."""
+    """Measure how long an expired deadline waited until a message made its device show that.
+
+    One row per completion, with the first such message and its lag behind the target; nulls if the id
+    changed first or none came.
+    """
     refreshes, roster = read_tables(spark, input_dir, "refreshes", "roster")
     return expiries.first_showings(read_change_log(spark, input_dir), refreshes, roster, until_ms)
 
 
 def alarm_delivery_report(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """Compare how reliably and how fast exact and inexact alarms arrive on each platform version."""
+    """Rate the punctuality of alarms by platform version and permission.
+
+    One row per API level and alarm mode, with how many alarms were due, how many came within the refresh
+    period, and their median and 95th percentile delay.
+    """
     refreshes, devices = read_tables(spark, input_dir, "refreshes", "devices")
     deliveries = expiries.deliveries(read_change_log(spark, input_dir), refreshes, until_ms)
     return alarm_reports.delivery_by_platform(deliveries, devices)
@@ -100,7 +115,11 @@ def alarm_message_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def alarm_load_peaks(
     spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS, window_ms: int = REFRESH_PERIOD_MS
 ) -> DataFrame:
-    """Find each coming day's busiest half hour of alarms across the fleet, to plan for bursts."""
+    """Size the bursts that the armed alarms will cause, for capacity planning.
+
+    One row per future UTC date with alarms: their number, the most within any ``window_ms``, and when that
+    window starts.
+    """
     table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return alarm_reports.daily_load_peaks(expiries.pending(table, F.lit(as_of_ms)), window_ms)
 
@@ -108,5 +127,9 @@ def alarm_load_peaks(
 def batch_expiry_wakeups(
     spark: SparkSession, input_dir: str, *, until_ms: int = END_MS, max_delay_ms: int = REFRESH_PERIOD_MS
 ) -> DataFrame:
-    """Bundle each device's expiries into the fewest wake-ups that delay none by more than the limit."""
+    """Show how few wake-ups would do if a device let nearby alarms wait for each other.
+
+    Fewer wake-ups save battery. One row per device and bundle, in which no alarm waits longer than
+    ``max_delay_ms``.
+    """
     return alarm_reports.wakeups(expiries.completions(read_change_log(spark, input_dir), until_ms), max_delay_ms)

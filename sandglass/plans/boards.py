@@ -20,9 +20,11 @@ ORDERS_AS_OF_MS = instant_ms("1998-06-01T12:34:56.789")
 def countdown_board(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of_ms: int = START_MS
 ) -> DataFrame:
-    """Publish the status, label, time left and display text of every live id at one instant.
+    """Render what every live id shows at one instant.
 
-    Writes ``board``; a rerun replaces it.
+    This is the view that the other board jobs repeat at other times. One row per roster id, with its
+    status, the label shown, and the time left as a number and as text. Writes ``board``; a rerun replaces
+    it.
     """
     roster, deadlines = read_tables(spark, input_dir, "roster", "deadlines")
     return publish(boards.board_at(roster, deadlines, as_of_ms), output_dir, "board")
@@ -31,14 +33,19 @@ def countdown_board(
 def order_deadline_board(
     spark: SparkSession, input_dir: str, *, as_of_ms: int = ORDERS_AS_OF_MS, term_days: int = PAYMENT_TERM_DAYS
 ) -> DataFrame:
-    """Show which orders have no due date, which have reached it, and how long the rest have."""
+    """Treat each order's payment term as a deadline and render its board row.
+
+    The rules are not tied to devices: any table with a due date can use them. One row per order; pending
+    and undated orders are unconfigured.
+    """
     return boards.show(order_deadlines(read_table(spark, input_dir, "orders"), term_days), as_of_ms)
 
 
 def refresh_boards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every refresh, update, alarm and restart message with the board rows in force at its time.
+    """Reconstruct what devices showed each time a message made them redraw.
 
-    Writes ``boards``; a rerun replaces it.
+    It settles questions about what a user saw and when. One row per message and id that it covers, from the
+    record in force at that moment. Writes ``boards``; a rerun replaces it.
     """
     refreshes, roster = read_tables(spark, input_dir, "refreshes", "roster")
     answers = boards.answer_refreshes(refreshes, roster, read_full_log(spark, input_dir))
@@ -48,10 +55,11 @@ def refresh_boards(spark: SparkSession, input_dir: str, output_dir: str | None =
 def boot_resync(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, alarm_offset_ms: int = ALARM_OFFSET_MS
 ) -> DataFrame:
-    """Rebuild a device's boards after each restart and arm the alarms of its running deadlines again.
+    """Work out what each restarted device has to redraw and which alarms it has to set again.
 
-    A restart loses the display and the alarms, but not the store, which this job only reads.
-    Writes ``boards`` and ``alarms``, and returns the counts per restart.
+    A restart loses the display and the alarms, but not the store, which this job only reads. Writes
+    ``boards`` and ``alarms``, and returns one row per restart with its ids counted by status and its first
+    new alarm.
     """
     refreshes, roster = read_tables(spark, input_dir, "refreshes", "roster")
     boots = messages.boots(refreshes)
@@ -72,9 +80,10 @@ def periodic_boards(
     end_ms: int = REPORT_MS + DAY_MS,
     period_ms: int = REFRESH_PERIOD_MS,
 ) -> DataFrame:
-    """Publish the board of every live id at each tick from the start up to, not including, the end.
+    """Render the whole fleet's board at regular ticks, as the devices' safety refresh does.
 
-    Writes ``boards``; a rerun replaces it, so each tick is there once.
+    One row per roster id and tick from ``start_ms`` up to, not including, ``end_ms``. Writes ``boards``; a
+    rerun replaces it, so each tick is there once.
     """
     roster = read_table(spark, input_dir, "roster")
     ticking = boards.boards_at_ticks(roster, read_full_log(spark, input_dir), start_ms, end_ms, period_ms)

@@ -14,10 +14,10 @@ from sandglass.sources.scratch import materialize
 
 
 def import_store_dumps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode each device's last store dump into deadline records.
+    """Read deadline records out of the newest key-value dump of each device.
 
-    Writes ``device_records``, with one row per device and id, and ``quarantine``, with the entries
-    whose keys are null, foreign or malformed.
+    Writes and returns ``device_records``, with one row per device and id. Entries whose keys are null,
+    foreign or malformed go to ``quarantine``.
     """
     latest = dumps.latest_per_device(read_table(spark, input_dir, "store_dumps"))
     entries = materialize(dumps.entries_of(latest), "entries")
@@ -28,10 +28,10 @@ def import_store_dumps(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode the deadline table as the key-value entries that each device's store holds.
+    """Write the deadline table in the form that devices store it, for example to restore them.
 
-    Writes ``device_stores``, with a list of entries per device, and ``unlisted_entries``, for ids
-    that no device lists. Returns all written entries, one per row.
+    Writes ``device_stores``, with a list of entries per device, and ``unlisted_entries``, for ids that no
+    device lists. Returns all written entries, two per record.
     """
     deadlines, roster = read_tables(spark, input_dir, "deadlines", "roster")
     entries = dumps.encode(deadlines, roster)
@@ -45,7 +45,11 @@ def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def reconcile_store_dumps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every store dump against the change log, to find lost writes, half records and leftovers."""
+    """Audit the devices' stores: where did a dump disagree with the change feed at its time?
+
+    One row per dump and id that is missing from the dump, only in the dump, or different there, with the
+    values of both sides.
+    """
     store_dumps, roster = read_tables(spark, input_dir, "store_dumps", "roster")
     return dumps.reconcile(store_dumps, roster, read_full_log(spark, input_dir)).drop("device_id")
 

@@ -11,20 +11,33 @@ WATCHED_FEEDS = ("deadline_changes", "requests", "refreshes")
 
 
 def change_feed_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report per day on the change feed's repeats, late rows, and writes that the form would never have made."""
+    """Monitor the change feed for redeliveries, bad clocks and values that bypassed validation.
+
+    One row per UTC day of arrival, with a count for each finding.
+    """
     return feeds.daily_audit(read_table(spark, input_dir, "deadline_changes"))
 
 
 def change_disorder_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how far out of order changes arrive, to choose how long the live jobs should wait."""
+    """Weigh candidate waits for the live jobs by the changes that each would leave behind.
+
+    One row per wait, from none to a day, with the number and share of the changes, and their ids, that
+    arrived further out of order.
+    """
     return feeds.disorder_profile(read_table(spark, input_dir, "deadline_changes"))
 
 
 def active_deadline_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how many distinct deadlines and devices were edited each day and in the trailing week."""
+    """Track daily and weekly active ids and devices, from sketches.
+
+    One row per UTC day with changes. The counts are estimates, with a standard error below one percent.
+    """
     return feeds.active_counts(read_table(spark, input_dir, "deadline_changes"))
 
 
 def busiest_deadlines(spark: SparkSession, input_dir: str, *, min_share: float = feeds.FLOOD_SHARE) -> DataFrame:
-    """Spot the few ids that flood the change, request and message feeds."""
+    """Name the ids that cause an outsized part of the load, such as scripts and stuck clients.
+
+    One row per feed and id that holds at least ``min_share`` of the feed's rows.
+    """
     return feeds.flooding_ids({name: read_table(spark, input_dir, name) for name in WATCHED_FEEDS}, min_share)

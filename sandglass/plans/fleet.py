@@ -15,7 +15,11 @@ from sandglass.sources.inputs import read_table, read_tables
 def status_intervals(
     spark: SparkSession, input_dir: str, *, start_ms: int = START_MS, end_ms: int = END_MS
 ) -> DataFrame:
-    """Give each live id's timeline as periods of being unconfigured, running or reached."""
+    """Cut the reporting period into the stretches in which each live id kept one status.
+
+    One row per id and stretch. They tile the period, so any question about time spent in a status is a sum
+    over them.
+    """
     roster = read_table(spark, input_dir, "roster")
     return history.status_periods(roster, read_target_log(spark, input_dir), start_ms, end_ms)
 
@@ -28,7 +32,10 @@ def status_counts_by_tick(
     end_ms: int = END_MS,
     period_ms: int = REFRESH_PERIOD_MS,
 ) -> DataFrame:
-    """Count the unconfigured, reached and running ids at every tick of a period."""
+    """Chart the fleet over time: the number of ids in each status at regular ticks.
+
+    One row per tick, whose counts add up to the size of the roster.
+    """
     roster = read_table(spark, input_dir, "roster")
     return fleet.status_counts(roster, read_target_log(spark, input_dir), start_ms, end_ms, period_ms)
 
@@ -36,36 +43,58 @@ def status_counts_by_tick(
 def peak_running_per_device(
     spark: SparkSession, input_dir: str, *, start_ms: int = START_MS, end_ms: int = END_MS
 ) -> DataFrame:
-    """Find the most deadlines that each device had running at once, and how long it had any."""
+    """Measure how heavily each device is used, by its simultaneous countdowns.
+
+    One row per roster device, with its highest number of running deadlines, when that was first reached,
+    and the total time with at least one.
+    """
     roster = read_table(spark, input_dir, "roster")
     return fleet.peak_running(roster, read_target_log(spark, input_dir), start_ms, end_ms)
 
 
 def time_left_report(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS) -> DataFrame:
-    """Show per time zone how many live ids are unset, reached, or due within an hour, a day, a week or later."""
+    """Break each time zone's live ids down by urgency at one instant.
+
+    One row per zone name and band, from unconfigured and reached over hour, day and week to later, with its
+    count and its share of the zone.
+    """
     roster, devices = read_tables(spark, input_dir, "roster", "devices")
     table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return fleet.time_left_by_zone(roster, table, devices, as_of_ms)
 
 
 def due_calendar(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS) -> DataFrame:
-    """Lay the running deadlines on a calendar of their owners' local dates, with a running total."""
+    """Count what falls due on each coming date, as seen in the owners' own time zones.
+
+    One row per date with running deadlines: their number, their devices, and the total due up to then.
+    """
     roster, devices = read_tables(spark, input_dir, "roster", "devices")
     table = records.snapshot(read_target_log(spark, input_dir), as_of_ms)
     return fleet.due_dates(roster, table, devices, as_of_ms)
 
 
 def next_due_per_device(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS, count: int = 3) -> DataFrame:
-    """Give each device its soonest running deadlines."""
+    """Build each device's "up next" list of the ``count`` deadlines that run out first.
+
+    One row per device and rank, with the time left and the label shown.
+    """
     table = records.snapshot(read_full_log(spark, input_dir), as_of_ms)
     return fleet.soonest_per_device(read_table(spark, input_dir, "roster"), table, as_of_ms, count)
 
 
 def top_labels_per_zone(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank what people count down to: the labels used on the most devices in each time zone."""
+    """Find the most widespread labels of each time zone.
+
+    Labels are ranked by devices before saves, so that one busy script cannot lead the list. Up to ``count``
+    rows per zone name.
+    """
     return fleet.top_labels(read_change_log(spark, input_dir), read_table(spark, input_dir, "devices"), count)
 
 
 def shared_occasion_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find groups of devices linked, directly or through others, by counting down to the same labelled instant."""
+    """Cluster the devices that share countdowns, such as those of a family or a class.
+
+    Devices that hold the same target under the same label belong together, and so do chains of them. One
+    row per roster device, with its group and the group's size.
+    """
     return fleet.occasion_groups(*read_tables(spark, input_dir, "roster", "deadlines"))

@@ -22,14 +22,19 @@ FORMS_AS_OF_MS = instant_ms("2024-10-01T13:30")
 
 
 def edit_defaults(spark: SparkSession, input_dir: str, *, as_of_ms: int = FORMS_AS_OF_MS) -> DataFrame:
-    """Give every live id's target in its device's local time, or propose a date a week ahead if none is set."""
+    """Compute the form that each live id would open with at one instant.
+
+    One row per roster id, with the local date and time fields and the label. They are in the zone of the
+    id's device, and null if that is not valid. An id without a target is offered next week's date.
+    """
     return forms.defaults_at(*read_tables(spark, input_dir, "roster", "deadlines", "devices"), as_of_ms)
 
 
 def prefill_opened_forms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill each opened form from the record in force at that moment, or propose a date a week ahead.
+    """Reconstruct the values that users were shown when they opened the form.
 
-    Writes ``forms``, and ``refused`` for the openings that name no id.
+    One row per opening, from the record and the zone of that moment. Writes ``forms``, and ``refused`` for
+    the openings that name no id.
     """
     form_opens = read_table(spark, input_dir, "form_opens")
     with OutputFolder(spark, output_dir).commit() as commit:
@@ -39,15 +44,19 @@ def prefill_opened_forms(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def resolve_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the local dates and times of submitted forms into instants, and clean their labels."""
+    """Compute the instant and the tidied label that each submitted form stands for.
+
+    One row per request. Nothing is refused yet: an impossible time or an invalid zone gives a null target.
+    """
     resolved = intake.resolve(read_table(spark, input_dir, "requests").distinct())
     return resolved.select("seq", "event_ms", "deadline_id", "target_ms", "label")
 
 
 def validate_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split submitted forms into accepted saves and rejects, and return the outcome of each.
+    """Decide for each submitted form whether it may be saved, and if not, why.
 
-    Writes ``changes``, with an upsert per accepted form, and ``rejects``, with raw fields and reason.
+    Returns one row per request with its target and outcome. Writes ``changes``, with an upsert per accepted
+    form, and ``rejects``, with the raw fields and the reason.
     """
     validated = _validate_once(spark, input_dir)
     with OutputFolder(spark, output_dir).commit() as commit:
@@ -57,10 +66,11 @@ def validate_requests(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def save_deadlines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate submitted forms and merge the accepted ones into the deadline table.
+    """Apply submitted forms to the deadline table, from validation to the new alarms.
 
-    Writes ``deadlines``, ``rejects``, and the ``board`` row and ``alarms`` of each saved id as of
-    its last save. They are published together, so a stopped run can simply be started again.
+    Returns the table, in which ``saved_seq`` names the form behind each changed record. Writes
+    ``deadlines``, ``rejects``, and the ``board`` row and ``alarms`` of each saved id as of its last save.
+    They are published together, so a stopped run can simply be started again.
     """
     validated = _validate_once(spark, input_dir)
     merged = records.upsert(read_table(spark, input_dir, "deadlines"), intake.as_upserts(validated)).withColumnsRenamed(
@@ -78,9 +88,10 @@ def save_deadlines(spark: SparkSession, input_dir: str, output_dir: str | None =
 def replay_raw_intake(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, until_ms: int = END_MS
 ) -> DataFrame:
-    """Take raw forms and removals through validation and a change log to the expiries that they lead to.
+    """Derive the expiries of devices that send raw forms and removals instead of finished changes.
 
-    Writes ``rejected_requests``, ``rejected_removals``, ``changes`` and ``completions`` together.
+    Returns one row per accepted form that ran out before another form or a removal ended it. Writes
+    ``rejected_requests``, ``rejected_removals``, ``changes`` and ``completions`` together.
     """
     validated = _validate_once(spark, input_dir)
     removals = read_table(spark, input_dir, "removals").distinct()
@@ -95,27 +106,46 @@ def replay_raw_intake(
 
 
 def rejection_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count accepted and refused forms by day, time zone and reason."""
+    """Tally the outcomes of submitted forms, so that a broken client or zone stands out.
+
+    One row per UTC day and zone name as sent, with a count for each outcome.
+    """
     return form_reports.outcomes_by_day_and_zone(read_table(spark, input_dir, "requests"))
 
 
 def request_retry_runs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each streak of refused forms for an id, and whether and when a save got through."""
+    """Trace how long users and stuck clients keep failing before a form is accepted.
+
+    One row per unbroken run of refusals of an id, with its length and, if a save ended it, that save and
+    the time until then.
+    """
     return form_reports.retry_runs(read_table(spark, input_dir, "requests"))
 
 
 def form_abandonment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure per day how many opened forms end in a save, for first set-ups and for edits."""
+    """Track how often people open the form and leave without saving.
+
+    One row per UTC day and kind of opening, first set-up or edit, with the saved and abandoned counts and
+    the mean time to save.
+    """
     return form_reports.abandonment(read_table(spark, input_dir, "form_opens"), read_full_log(spark, input_dir))
 
 
 def clock_change_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the forms whose local time a clock change skips or repeats, with both possible instants."""
+    """Flag the forms whose local time is ambiguous or does not exist because clocks change.
+
+    Their deadlines may not run out when the user expects. One row per such request, with the instant that
+    is saved, the other reading, and the time that the form would show afterwards.
+    """
     return form_reports.clock_change_findings(read_table(spark, input_dir, "requests"))
 
 
 def zone_shift_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find deadlines that no longer read as typed, because the store keeps no zone and the device has moved."""
+    """Flag the deadlines that show another local time since their device changed zone.
+
+    Only the instant is stored, not the zone that it was typed in. One row per affected roster id, with both
+    zones, the shift in minutes and whether the date moved too.
+    """
     return form_reports.zone_shifts(*read_tables(spark, input_dir, "requests", "roster", "devices"))
 
 

@@ -12,25 +12,45 @@ from sandglass.sources.inputs import read_table
 
 
 def deadline_outcomes(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """Say what became of every save: completed, pending, postponed, advanced, saved again or cancelled."""
+    """Follow each save to its end, to see how many plans hold.
+
+    One row per upsert, with the time at which it ended and its outcome: completed, pending, postponed,
+    advanced, resaved, cancelled or never_ran.
+    """
     return lifecycle.save_outcomes(read_change_log(spark, input_dir), until_ms)
 
 
 def reschedule_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per id how often and how far running deadlines were moved, and the longest streak of postponements."""
+    """Single out the deadlines that keep slipping.
+
+    One row per id whose running target was ever moved, with the moves in each direction, their net shift,
+    and the most postponements in a row.
+    """
     return lifecycle.drift(read_change_log(spark, input_dir))
 
 
 def rearm_after_expiry(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """Follow each day's expiries: how many were set again, deleted or left as reached, and how soon."""
+    """Measure retention: what do people do next with a deadline that has run out?
+
+    One row per UTC day of expiry, with its completions counted by the id's next change and the median wait
+    until a new target.
+    """
     return lifecycle.sequels_by_day(expiries.completions(read_change_log(spark, input_dir), until_ms))
 
 
 def deadline_survival(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
-    """Estimate how long new deadlines are kept before their first delete, allowing for those still alive."""
+    """Draw the survival curve of newly created ids, from first save to first delete.
+
+    One row per age in days, with the ids at risk, deleted and still alive at that age, and the Kaplan-Meier
+    estimate of the share that outlives it.
+    """
     return lifecycle.survival(read_change_log(spark, input_dir), read_table(spark, input_dir, "deadlines"), until_ms)
 
 
 def lead_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate per time zone how far ahead people set their deadlines."""
+    """Describe the planning horizon of each time zone: the distance from a save to its target.
+
+    One row per zone name, with the number of running saves and the approximate 50th, 90th and 99th
+    percentile.
+    """
     return lifecycle.lead_times_by_zone(read_change_log(spark, input_dir), read_table(spark, input_dir, "devices"))

@@ -27,9 +27,10 @@ def countdown_stream(
     until_ms: int = END_MS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
-    """Emit a board row on each save, delete and expiry, starting from the stored table.
+    """Replay the change feed through the live countdown.
 
-    Writes ``boards``, and ``late_deadline_changes`` for the rows that came too late to count.
+    Returns ``boards``, with a row for every save, delete and expiry. Changes that came too late to count
+    are in ``late``.
     """
     job = Countdown(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms)
     replay(job, min_deliveries)
@@ -39,9 +40,9 @@ def countdown_stream(
 def refresh_answers_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Answer a stream of refresh, alarm and restart messages from records that a second stream keeps changing.
+    """Replay messages and changes through the job that answers the former from the latter.
 
-    Writes ``answers``.
+    Returns ``answers``, with the status and time left for each message and id that it covers.
     """
     job = RefreshAnswers(spark, input_dir, output_dir)
     replay(job, min_deliveries)
@@ -57,7 +58,7 @@ def deadline_service_stream(
     until_ms: int = END_MS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
-    """Run saving, deleting, refreshing and expiring as one service over forms, removals and messages.
+    """Replay forms, removals and messages through the service that handles them all.
 
     Writes the deadline table, the changes, the rejects and the alarms, and returns ``boards``.
     """
@@ -69,9 +70,9 @@ def deadline_service_stream(
 def request_intake_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Validate forms as they arrive and feed the accepted ones, once each, into a change log.
+    """Replay the submitted forms through live validation.
 
-    Writes ``changes`` and ``rejects``.
+    Returns ``changes``, with one upsert per accepted form. The others are in ``rejects``.
     """
     job = RequestIntake(spark, input_dir, output_dir)
     replay(job, min_deliveries)
@@ -81,9 +82,9 @@ def request_intake_stream(
 def deadline_table_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Keep the deadline table current from the stream of saves and deletes.
+    """Replay the change feed through the job that maintains the deadline table.
 
-    Writes ``records``.
+    Writes ``records``, and returns the resulting table with the change behind each record.
     """
     job = DeadlineTable(spark, input_dir, output_dir)
     replay(job, min_deliveries)
@@ -93,9 +94,9 @@ def deadline_table_stream(
 def due_load_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Keep a count of stored deadlines per due date as edits move them and deletes remove them.
+    """Replay the change feed through the job that maintains the calendar of due dates.
 
-    Writes ``due_dates``.
+    Returns ``due_dates``, with the number of stored deadlines on each UTC date.
     """
     job = DueLoad(spark, input_dir, output_dir)
     replay(job, min_deliveries)
@@ -110,9 +111,9 @@ def missed_alarm_stream(
     until_ms: int = END_MS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
-    """Raise an alert when a deadline expires and its alarm has not arrived within the refresh period.
+    """Replay changes and messages through the watchdog for alarms that never arrive.
 
-    Writes ``alerts``.
+    Returns ``alerts``, with one row per expiry that its device did not report within the refresh period.
     """
     job = MissedAlarms(spark, input_dir, output_dir, until_ms=until_ms)
     replay(job, min_deliveries)
@@ -122,9 +123,9 @@ def missed_alarm_stream(
 def edit_sessions_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Group each device's changes into editing sessions, which exposes scripts that rewrite without pause.
+    """Replay the change feed through the job that finds each device's bursts of editing.
 
-    Writes ``sessions``.
+    Returns ``sessions``, with the span and the counts of each. A session that never ends betrays a script.
     """
     job = EditSessions(spark, input_dir, output_dir)
     replay(job, min_deliveries)

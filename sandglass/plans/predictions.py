@@ -25,9 +25,10 @@ def predict_completion(
     cutoff_ms: int = REPORT_MS,
     until_ms: int = END_MS,
 ) -> DataFrame:
-    """Learn the chance that a new save runs out undisturbed, and score the saves made from the cutoff on.
+    """Train and try out a model of whether a new save will be left to run out.
 
-    Writes ``model``, which :func:`score_running_deadlines` loads to score later saves.
+    It learns from the saves that were decided before the cutoff. Returns one row per later save, with its
+    probability and what really happened. Writes ``model``, which :func:`score_running_deadlines` loads.
     """
     decided = completion.cases(read_change_log(spark, input_dir)).where(F.col("fire_ms") <= until_ms)
     cases = materialize(decided, "cases")
@@ -58,12 +59,19 @@ def score_running_deadlines(
 def predict_alarm_delay(
     spark: SparkSession, input_dir: str, *, cutoff_ms: int = REPORT_MS, until_ms: int = END_MS
 ) -> DataFrame:
-    """Learn how late alarms arrive from their device and time, and predict it for those from the cutoff on."""
+    """Train and try out a model of how long after its time an alarm reaches the app.
+
+    It learns from the messages before the cutoff. One row per later completion, with the predicted and the
+    real delay.
+    """
     refreshes, devices = read_tables(spark, input_dir, "refreshes", "devices")
     deliveries = expiries.deliveries(read_change_log(spark, input_dir), refreshes, until_ms)
     return alarm_delay.predict(alarm_delay.with_factors(deliveries, devices), cutoff_ms)
 
 
 def forecast_expiry_load(spark: SparkSession, input_dir: str, *, start_ms: int = END_MS - WEEK_MS) -> DataFrame:
-    """Forecast a week of hourly expiries, those of deadlines not yet saved included."""
+    """Predict the expiries of each hour in the week from ``start_ms``, knowing only the time before it.
+
+    One row per hour, with the forecast and, to judge it by, the number that the log holds.
+    """
     return expiry_load.forecast(read_change_log(spark, input_dir), start_ms)

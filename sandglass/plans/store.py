@@ -19,49 +19,64 @@ from sandglass.sources.scratch import materialize
 
 
 def deadline_io(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the deadline table to a folder and load it again without loss.
+    """Copy the deadline table into an output folder, exactly as it is.
 
-    Writes ``deadlines``; a second write replaces the first.
+    This starts a folder that other jobs can keep current, or makes a backup. Writes ``deadlines``,
+    replacing an earlier copy, and returns it as read back.
     """
     return publish(read_table(spark, input_dir, "deadlines"), output_dir, "deadlines")
 
 
 def lookup_deadlines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fetch the record of every live id, with -1 and an empty label where none is stored."""
+    """Pair every live id with what the store would answer for it.
+
+    One row per roster id. An id without a record reads as target -1 with an empty label, and ``has_record``
+    tells that from a stored -1.
+    """
     return records.lookup(*read_tables(spark, input_dir, "roster", "deadlines"))
 
 
 def upsert_deadlines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert or overwrite records in bulk from the feed's upserts; the last write per id wins.
+    """Load the saves of the change feed into the deadline table, ignoring its deletes.
 
-    Writes ``deadlines``.
+    An id takes target and label together from its newest save. Writes ``deadlines`` and returns it.
     """
     merged = records.upsert(*read_tables(spark, input_dir, "deadlines", "deadline_changes"))
     return publish(merged.select(*RECORD_COLUMNS), output_dir, "deadlines")
 
 
 def delete_deadlines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove the records of all ids that hosts report as removed.
+    """Drop from the deadline table every id that a host has reported as removed.
 
-    Writes ``deadlines``; until the write is complete, readers get the table published before.
+    Writes the remaining ``deadlines`` and returns them. Until the write is complete, readers get the table
+    published before.
     """
     return publish(records.delete(*read_tables(spark, input_dir, "deadlines", "removals")), output_dir, "deadlines")
 
 
 def snapshot_as_of(spark: SparkSession, input_dir: str, *, as_of_ms: int = REPORT_MS) -> DataFrame:
-    """Give the deadline table as it stood at an instant, with the change that saved each record."""
+    """Rewind the deadline table to any instant, by event time.
+
+    One row per record then in force, with the ``last_seq`` that saved it, which is null if the record is
+    older than the feed.
+    """
     return records.snapshot(read_full_log(spark, input_dir), as_of_ms).select(*RECORD_COLUMNS, "last_seq")
 
 
 def snapshot_diff(spark: SparkSession, input_dir: str, *, old_ms: int = REPORT_MS, new_ms: int = END_MS) -> DataFrame:
-    """List what differs in the deadline table between two instants, to bring a copy up to date."""
+    """Compare the deadline table at two instants, so that a replica need take only the differences.
+
+    One row per id that was inserted, deleted, retargeted or relabelled on balance, with its old and new
+    values.
+    """
     return records.diff(read_full_log(spark, input_dir), old_ms, new_ms)
 
 
 def deadline_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the history that the store does not keep: each target and label with the period in which it held.
+    """Turn the change feed into validity periods, so that any past state is a simple filter.
 
-    Writes ``history``.
+    The store itself overwrites. One row per id and version, from the change that set its target and label
+    to the one that ended them. Writes ``history``.
     """
     return publish(history.versions(read_full_log(spark, input_dir)), output_dir, "history")
 
@@ -69,9 +84,10 @@ def deadline_history(spark: SparkSession, input_dir: str, output_dir: str | None
 def compact_change_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff_ms: int = REPORT_MS
 ) -> DataFrame:
-    """Rewrite the change feed without the rows that no snapshot from the cutoff on needs.
+    """Shrink the change feed by collapsing everything up to a cutoff to its net effect.
 
-    Writes ``compacted_changes`` and leaves the source feed as it is.
+    Snapshots from the cutoff on stay the same. Writes the kept rows, unaltered, as ``compacted_changes``
+    and leaves the source feed as it is.
     """
     feed, deadlines = read_tables(spark, input_dir, "deadline_changes", "deadlines")
     return publish(changes.compact(feed, deadlines, cutoff_ms), output_dir, "compacted_changes")
@@ -80,9 +96,10 @@ def compact_change_log(
 def purge_orphan_records(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of_ms: int = END_MS
 ) -> DataFrame:
-    """Clear the table of records whose ids are no longer live but whose delete never came.
+    """Remove the records that were left behind when an id vanished without a delete.
 
-    Writes the remaining ``deadlines`` and the ``purged`` records, and returns the latter.
+    Such records take up space and may still raise alarms. Writes the remaining ``deadlines`` and the
+    ``purged`` records, and returns the latter.
     """
     table = materialize(records.snapshot(read_full_log(spark, input_dir), as_of_ms), "snapshot")
     kept, orphans = records.split_orphans(table, read_table(spark, input_dir, "roster"))
@@ -98,11 +115,11 @@ def purge_orphan_records(
 
 
 def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a written table current by merging each week's arrivals into it, and report every merge.
+    """Bring a written deadline table up to date, one week of arrivals at a time.
 
-    Each week is one commit of ``records`` together with a note of the merge. So a rerun skips what is
-    done and resumes with the rest, which may be the remainder of a week that was still under way.
-    ``records`` keeps deleted ids, marked ``is_delete``. The notes are published as ``merges``.
+    Each week is one commit of ``records`` together with a note of the merge. So a rerun skips what is done
+    and resumes with the rest, which may be the remainder of a week that was still under way. ``records``
+    keeps deleted ids, marked ``is_delete``. Returns ``merges``, with the counts of each merge.
     """
     log = read_change_log(spark, input_dir)
     stored = changes.stored_as_log(read_table(spark, input_dir, "deadlines"))

@@ -11,7 +11,6 @@ from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.merging import before_and_after
 from sandglass.sources.outputs import Commit
-from sandglass.sources.scratch import materialize
 from sandglass.streaming.job import LiveJob
 from sandglass.streaming.record_log import RecordLog, read_records
 
@@ -29,7 +28,7 @@ class RequestIntake(LiveJob):
         return streams["requests"]
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        validated = materialize(intake.validate(self._unseen(batch, commit)), "validated")
+        validated = commit.replace("last_batch", intake.validate(self._unseen(batch, commit))).result()
         commit.append("changes", intake.as_upserts(validated))
         commit.append("rejects", intake.rejected_requests(validated))
 
