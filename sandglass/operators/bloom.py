@@ -1,0 +1,22 @@
+"""Thinning a large table to roughly the keys of another, without shuffling it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast has at most this many rows of two integers, however many keys there are. It lets about
+# one other key in twenty through at 30 million keys.
+MAX_WORDS = 2**22
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_WORDS) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and all rows of a few other keys.
+
+    This is a blocked Bloom filter: a key's hash picks one 64-bit word and two bits within it.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(max_words))
+    bits = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63)) | shiftleft(1L, int((xxhash64(`{key}`) >> 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -79,5 +79,5 @@ def expiry_rows(completions: DataFrame) -> DataFrame:
 def answer_settled(step: Step, roster: DataFrame, table: RecordLog, settled: DataFrame) -> DataFrame:
     """The board rows for the messages of a step, from the table before it and the changes ``settled`` in it."""
     refreshes = step.settled("refreshes")
-    log = table.about(messages.covered_ids(refreshes, roster)).unionByName(settled)
+    log = table.about(messages.covered_ids(refreshes, roster), refreshes).unionByName(settled)
     return answer_refreshes(refreshes, roster, log)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
+from sandglass.operators.bloom import probably_in
 from sandglass.operators.changes import LOG_COLUMNS, last_per_id, stored_as_log
 from sandglass.operators.expiries import arms_alarm, completions
 from sandglass.operators.records import current
@@ -22,9 +23,7 @@ from sandglass.streaming.ordering import Step
 TABLE = "records"
 UPDATES_PER_FOLD = 16
 
-# At eight bytes an id, a broadcast of this many stays small.
-MAX_BROADCAST_IDS = 1_000_000
-# A table below this size is shuffled in less time than it takes to count and broadcast ids.
+# A table below this size is shuffled in less time than it takes to build a filter for it.
 SMALL_TABLE_BYTES = 64 * 2**20
 
 
@@ -36,11 +35,12 @@ class RecordLog:
         self._table = commit.previous(TABLE, default=stored_as_log(deadlines).withColumn("folded", F.lit(True)))
         self.rows = self._table.drop("folded")
 
-    def about(self, ids: DataFrame) -> DataFrame:
-        """A log that is right at least for ``ids``. If these are few, the rest of the table is not shuffled."""
-        if estimated_bytes(self.rows) < SMALL_TABLE_BYTES or ids.count() > MAX_BROADCAST_IDS:
-            return self.rows
-        return self.rows.join(F.broadcast(ids.select("deadline_id")), "deadline_id", "left_semi")
+    def about(self, ids: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+        """A log that is right at least for ``ids``; others may go before any shuffle.
+
+        Name the ``batch`` that the ids come from if it may be so large that it touches most ids anyway.
+        """
+        return probably_in(self.rows, ids, "deadline_id") if is_worth_filtering(self.rows, batch) else self.rows
 
     def expiring(self, step: Step, settled: DataFrame, until_ms: int) -> DataFrame:
         """The saves that complete within a step whose changes are ``settled``.
@@ -65,6 +65,11 @@ class RecordLog:
             self._commit.replace(TABLE, kept.withColumn("folded", F.lit(True)).sortWithinPartitions("target_ms"))
 
 
+def is_worth_filtering(table: DataFrame, batch: DataFrame | None) -> bool:
+    """Whether a table is large, and larger than the batch."""
+    return estimated_bytes(table) > max(SMALL_TABLE_BYTES, 0 if batch is None else estimated_bytes(batch))
+
+
 def still_armed(step: Step) -> Column:
     """Whether a log row has an alarm that goes off after a step."""
     return arms_alarm() & (F.col("target_ms") >= step.settled_ms - ALARM_OFFSET_MS)

@@ -81,7 +81,7 @@ class DueLoad(LiveJob):
         stored = deadlines.select(_due_date(F.col("target_ms")).alias("due_date"), F.lit(1).alias("n_deadlines"))
         counts = (
             commit.previous("due_dates", default=stored)
-            .unionByName(_moves(table.about(batch), batch))
+            .unionByName(_moves(table.about(ids=batch, batch=batch), batch))
             .where(F.col("due_date").isNotNull())
             .groupBy("due_date")
             .agg(F.sum("n_deadlines").alias("n_deadlines"))

@@ -1,14 +1,15 @@
-"""Percentiles, bundles and connected components against brute force."""
+"""Percentiles, bundles, key filters and connected components against brute force."""
 
 import random
 from collections import Counter
 
 import pytest
 
+from sandglass.operators.bloom import probably_in
 from sandglass.operators.bundles import bundle
 from sandglass.operators.components import component_roots
 from sandglass.operators.percentiles import exact_percentiles
-from tests.support import integers, rows_of
+from tests.support import integers, plan_of, rows_of
 
 
 @pytest.mark.usefixtures("tiny_slices")
@@ -38,6 +39,14 @@ def test_bundles_equal_a_greedy_loop(spark, max_swept):
     assert rows_of(bundle(integers(spark, "key at", [*events, (None, 5)]), "key", "at", 10, max_swept)) == expected
 
 
+def test_key_filter_keeps_every_wanted_key_and_few_others_without_shuffling_the_table(spark):
+    table, wanted = spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 25)
+    kept = probably_in(table, wanted, "id", max_words=1_024)
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() < wanted.count() + 0.07 * table.count()
+    assert "hashpartitioning(id" not in plan_of(kept)
+
+
 def smallest_connected(links):
     smallest = {node: node for link in links for node in link}
     while uneven := [(a, b) for a, b in links if smallest[a] != smallest[b]]:

@@ -27,9 +27,9 @@ ONE_AM = (2024, 10, 10, 1, 0)
 
 @pytest.fixture
 def eager_housekeeping(monkeypatch):
-    """Fold the record table at every other batch and look ids up by broadcast, as a long, large run would."""
+    """Fold the record table at every other batch and filter it by the wanted ids, as a long, large run would."""
     monkeypatch.setattr(record_log, "UPDATES_PER_FOLD", 1)
-    monkeypatch.setattr(record_log, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(record_log, "is_worth_filtering", lambda table, batch: True)
 
 
 def feed(job, **tables):
