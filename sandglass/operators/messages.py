@@ -33,6 +33,8 @@ def delivered_alarms(refreshes: DataFrame) -> DataFrame:
 
 
 def covered_ids(refreshes: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per message and ``deadline_id`` that it covers."""
-    fanned_out = for_whole_device(refreshes).join(roster.select("device_id", "deadline_id"), "device_id")
-    return for_one_id(refreshes).unionByName(fanned_out)
+    """One row per message and ``deadline_id`` that it covers. Messages for one id may still come in copies."""
+    messages = refreshes.select("refresh_id", "as_of_ms", "kind", "device_id", "deadline_id")
+    # Copies go before the join, which would multiply them by the size of the device's roster.
+    fanned_out = for_whole_device(messages).distinct().join(roster.select("device_id", "deadline_id"), "device_id")
+    return for_one_id(messages).unionByName(fanned_out)

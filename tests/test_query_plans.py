@@ -2,11 +2,11 @@
 
 import re
 
-from sandglass.operators import expiries, history
+from sandglass.operators import expiries, history, messages
 from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans import fleet, store
 from sandglass.plans.inputs import read_change_log, read_full_log
-from tests.support import plan_of
+from tests.support import frame, message, plan_of
 
 
 def test_ordering_a_log_takes_one_shuffle_however_many_scans_follow(spark, sample_dir):
@@ -23,3 +23,8 @@ def test_snapshot_filters_in_the_scan_and_aggregates_before_the_shuffle(spark, s
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(fleet.next_due_per_device(spark, sample_dir)))
+
+
+def test_copies_of_a_message_are_not_multiplied_by_the_roster(spark):
+    refreshes = frame(spark, "refreshes", [message(1, 0, "boot")] * 50)
+    assert messages.covered_ids(refreshes, frame(spark, "roster", [(i, 10) for i in range(30)])).count() == 30
