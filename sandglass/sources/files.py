@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark itself reads and writes."""
+"""Small files on whatever file system Spark itself reads and writes."""
 
 from __future__ import annotations
 
@@ -35,10 +35,14 @@ class SharedFiles:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a file of UTF-8 text; see :meth:`create_bytes`."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear with its whole content at once; raise if it is already there."""
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"Another writer has created {self._root}/{name}.")
 
