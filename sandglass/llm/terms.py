@@ -19,6 +19,10 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # The G statistic that one unrelated term in 100,000 reaches by chance.
 MIN_EVIDENCE = 19.5
 
+# A term must be this many times as common among the marked texts. Harmless words that merely share a stem
+# with an insult would otherwise crowd the insults out of the vectors.
+MIN_LIFT = 20
+
 _FOLDED_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
 _FOLDED_BYTES[list(string.punctuation.encode())] = ord(" ")
 
@@ -50,7 +54,8 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         partial.groupBy("term")
         .agg(F.sum(having).alias("having"), F.sum(marked).alias("marked"))
         .withColumn("evidence", _g_statistic(marked, having, F.lit(n_marked), F.lit(n_all)))
-        .where((marked * n_all > having * n_marked) & (F.col("evidence") >= MIN_EVIDENCE))
+        .where(marked * (n_all - n_marked) > MIN_LIFT * (having - marked) * n_marked)
+        .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
     )
     return [row.term for row in chosen.take(max_terms)]
