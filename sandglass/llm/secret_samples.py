@@ -53,6 +53,8 @@ def _identifier(words: Column) -> Column:
         F.concat_ws("/", words),
         F.concat_ws("-", words, number),
         F.upper(F.concat_ws("_", words)),
+        F.concat(F.lit("--"), F.concat_ws("-", words)),
+        F.concat(F.lit("__"), F.concat_ws("_", words), F.lit("__")),
         camel_case,
         F.concat(camel_case, number),
     ]
