@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 from typing import Literal
 
@@ -18,21 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from sandglass.llm.batches import lists_of, offsets_of, ship_library, sizes_of, slices, words_of
+from sandglass.llm.batches import offsets_of, ship_library, sizes_of, slices
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.id_ranges import IdRanges
-from sandglass.llm.word_cache import COMPUTED_BYTES, WordCache
+from sandglass.llm.word_encoder import encoder_for
 from sandglass.sources.outputs import OutputFolder
 
 TOKENS, SHARDS = "tokens", "shards"
 
 _ROW_TYPE = "shard int, doc_id bigint, shard_offset bigint, n_tokens bigint, ids array<int>"
-_ID_LISTS = pa.list_(pa.int32())
-
-# A tokenizer that gives this text the same ids as its words one by one is taken to ignore white space.
-_SPACING_PROBE = " One  two,\tthree\r\n4 5\x0b. it 's\x0cend "
 
 
 @dataclass(frozen=True)
@@ -111,7 +105,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _encoder(definition.value), 0
+        encoder, written = encoder_for(definition.value), 0
         for batch in batches:
             for run in slices(sizes_of(batch["text"])):
                 rows = batch[run]
@@ -138,35 +132,3 @@ def write_token_files(
 def _index_shards(tokens: DataFrame) -> DataFrame:
     sizes = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"), F.max("n_tokens").alias("longest"))
     return sizes.withColumn("shard_start", F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens"))
-
-
-class _Encoder:
-    """A tokenizer that, if it ignores white space, is asked only once about each distinct word."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, by_word = (self._ask(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._cache = WordCache(self._ask, _ID_LISTS) if whole == by_word else None
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        if self._cache is None:
-            ids = pa.concat_arrays([self._ask(texts[run]) for run in slices(sizes_of(texts), COMPUTED_BYTES)])
-            offsets = ids.offsets.to_numpy()
-        else:
-            words, word_offsets = words_of(texts)
-            distinct_ids, indices = self._cache.look_up(words)
-            ids = distinct_ids.take(indices)
-            offsets = ids.offsets.to_numpy()[word_offsets]
-        return lists_of(offsets + np.arange(len(offsets)), np.insert(ids.flatten().to_numpy(), offsets[1:], end_id))
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """The worker's encoder, which keeps its cache from one task to the next."""
-    return _Encoder(definition)

@@ -17,37 +17,37 @@ COMPUTED_BYTES = 2**16
 
 
 class WordCache:
-    """Remembers, in two Arrow arrays of bounded size, what ``compute`` gives for an array of words."""
+    """Remembers, in Arrow arrays of bounded size, what ``compute`` gives for an array of words.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, max_bytes=MAX_CACHE_BYTES):
+    Frequent words turn up early, so a full cache keeps what it has and takes no more.
+    """
+
+    def __init__(
+        self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, max_bytes: int = MAX_CACHE_BYTES
+    ):
         self._compute = compute
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._values = pa.array([], value_type)
+        self._free_bytes = max_bytes
+        self._words = [pa.array([], pa.string())]
+        self._values = [pa.array([], value_type)]
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for each of ``words`` the index of its value."""
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary
         # Probing with the cache builds the hash table on the smaller side.
-        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_at >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[wanted_at[hits]] = hits
+        wanted_as = pc.index_in(pa.chunked_array(self._words), value_set=encoded.dictionary)
+        known_values = pa.chunked_array(self._values).filter(wanted_as.is_valid())
+        slots = np.full(len(encoded.dictionary), -1, np.int32)
+        slots[wanted_as.drop_null().to_numpy()] = np.arange(len(known_values))
         misses = np.flatnonzero(slots < 0)
-        slots[misses] = len(self._words) + np.arange(len(misses))
-        self._add(distinct.take(misses))
-        values = self._values.take(slots)
-        self._shrink()
-        return values, encoded.indices.to_numpy()
-
-    def _add(self, words: pa.Array) -> None:
-        computed = [self._compute(words[run]) for run in slices(sizes_of(words), COMPUTED_BYTES)]
-        self._words = pa.concat_arrays([self._words, words])
-        self._values = pa.concat_arrays([self._values, *computed])
-
-    def _shrink(self) -> None:
-        """Forget the newest words. Frequent words turn up early, so the oldest are the ones worth keeping."""
-        while self._words.nbytes + self._values.nbytes > self._max_bytes and len(self._words):
-            kept = len(self._words) * 3 // 4
-            self._words, self._values = self._words[:kept], self._values[:kept]
+        slots[misses] = len(known_values) + np.arange(len(misses))
+        new_values = self._learn(encoded.dictionary.take(misses))
+        return pa.concat_arrays([*known_values.chunks, new_values]), slots[encoded.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        computed = (self._compute(words[run]) for run in slices(sizes_of(words), COMPUTED_BYTES))
+        values = pa.concat_arrays([self._values[0], *computed])
+        if len(words) and words.nbytes + values.nbytes <= self._free_bytes:
+            self._free_bytes -= words.nbytes + values.nbytes
+            self._words.append(words)
+            self._values.append(values)
+        return values
