@@ -22,7 +22,7 @@ def versions(log: DataFrame) -> DataFrame:
     timeline = id_timeline(log)
     event_ms, is_save = F.col("event_ms"), ~F.col("is_delete")
     change = F.struct("is_delete", "target_ms", "label")
-    lasting = timeline.scan(log, next_ms=first_after(event_ms)).where(
+    lasting = timeline.scan(timeline.for_several_scans(log), next_ms=first_after(event_ms)).where(
         F.col("next_ms").isNull() | ~F.col("next_ms").eqNullSafe(event_ms)
     )
     turns = timeline.scan(lasting, previous=last_before(change)).where(
@@ -45,7 +45,7 @@ def record_spans(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int)
     Each span has the id's ``device_id``, ``target_ms`` and ``label``, with the store's defaults
     while there is no record. The work grows with the changes, not with the length of the period.
     """
-    spans, _ = _spans_on_timeline(roster, log, start_ms, end_ms)
+    spans = _spans(*_starts_on_timeline(roster, log, start_ms, end_ms), end_ms)
     return spans.select("deadline_id", "device_id", "from_ms", "to_ms", "target_ms", "label")
 
 
@@ -66,8 +66,8 @@ def status_phases(spans: DataFrame) -> DataFrame:
 
 def status_periods(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Tile ``[start_ms, end_ms)`` for each roster id with its longest periods of one status."""
-    spans, timeline = _spans_on_timeline(roster, log, start_ms, end_ms)
-    status = F.col("status")
+    starts, timeline = _starts_on_timeline(roster, log, start_ms, end_ms)
+    spans, status = _spans(timeline.for_several_scans(starts), timeline, end_ms), F.col("status")
     # A period is reported by its last phase, and began where the last phase of another status ended.
     began = {name: last_before(F.when(status != name, F.col("to_ms"))) for name in (UNCONFIGURED, RUNNING, REACHED)}
     scanned = timeline.scan(status_phases(spans), next_status=first_after(status), **began)
@@ -77,7 +77,8 @@ def status_periods(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int
     )
 
 
-def _spans_on_timeline(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int) -> tuple[DataFrame, Timeline]:
+def _starts_on_timeline(roster: DataFrame, log: DataFrame, start_ms: int, end_ms: int) -> tuple[DataFrame, Timeline]:
+    """Each roster id's opening record and all later changes, and the timeline that orders them."""
     if end_ms <= start_ms:
         raise ValueError(f"The period must end after it starts, got {start_ms} to {end_ms}.")
     opening = lookup(roster, snapshot(log, start_ms)).select(
@@ -86,15 +87,15 @@ def _spans_on_timeline(roster: DataFrame, log: DataFrame, start_ms: int, end_ms:
     later = log.where(within(F.col("event_ms"), start_ms + 1, end_ms)).select(
         "deadline_id", F.col("event_ms").alias("from_ms"), "seq", "target_ms", "label"
     )
-    timeline = Timeline.fit(later, ["deadline_id"], ["from_ms", "seq"])
+    starts = opening.unionByName(later, allowMissingColumns=True)
+    return starts, Timeline.fit(later, ["deadline_id"], ["from_ms", "seq"])
+
+
+def _spans(starts: DataFrame, timeline: Timeline, end_ms: int) -> DataFrame:
     # The opening row hands its device on to the changes behind it. This stands in for a join with
     # the roster, which would shuffle the log a second time.
-    linked = timeline.scan(
-        opening.unionByName(later, allowMissingColumns=True),
-        listed_on=last_before(F.col("device_id")),
-        next_ms=first_after(F.col("from_ms")),
-    )
+    linked = timeline.scan(starts, listed_on=last_before(F.col("device_id")), next_ms=first_after(F.col("from_ms")))
     spans = linked.withColumns(
         {"device_id": F.coalesce("device_id", "listed_on"), "to_ms": F.coalesce("next_ms", F.lit(end_ms))}
     )
-    return spans.where(F.col("device_id").isNotNull() & (F.col("from_ms") < F.col("to_ms"))), timeline
+    return spans.where(F.col("device_id").isNotNull() & (F.col("from_ms") < F.col("to_ms")))

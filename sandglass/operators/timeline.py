@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sandglass.operators.slicing import SLICE, Slicing
+from sandglass.sources.scratch import materialize
+
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,15 @@ class Timeline:
         """
         return cls(Slicing.fit(rows, key, order))
 
+    def for_several_scans(self, rows: DataFrame) -> DataFrame:
+        """The rows, with those of cut keys written out once, so that no scan reads the input again for its summaries."""
+        if not self.slicing.cuts:
+            return rows
+        is_cut = self.slicing.is_cut()
+        cut = materialize(self._sliced(rows.where(is_cut)), "cut-keys").withColumn(_IS_CUT, F.lit(True))
+        # A filter on this constant passes through the windows, and removes the other side of the union from the plan.
+        return rows.where(~is_cut).withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)}).unionByName(cut)
+
     def scan(self, rows: DataFrame, *, keep: Literal["all", "first", "last"] = "all", **scans: Scan) -> DataFrame:
         """Add a column for each scan, named by its keyword.
 
@@ -121,7 +133,7 @@ class Timeline:
         look ahead, and drop copies in an earlier call before taking sums.
         """
         values = self._sliced(rows).withColumns({name: scan.value for name, scan in scans.items()})
-        window = Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
+        window = Window.partitionBy(*self.key, SLICE, *{_IS_CUT}.intersection(rows.columns)).orderBy(*self.order)
         inside = {name: scan.over(name, window) for name, scan in scans.items()}
         if keep == "all":
             scanned = values.withColumns(inside)
@@ -156,8 +168,9 @@ class Timeline:
         """One row per slice of each cut key that has any value to pass on."""
         # This filter lets the optimizer skip whole inputs that only receive values, such as the probes of a join.
         has_value = reduce(or_, (F.col(name).isNotNull() for name in scans))
+        is_cut = F.col(_IS_CUT) if _IS_CUT in values.columns else self.slicing.is_cut()
         given = (
-            values.where(self.slicing.is_cut() & has_value)
+            values.where(is_cut & has_value)
             .groupBy(*self.key, SLICE)
             .agg(*(scan.summarise(F.col(name), F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         )

@@ -47,7 +47,7 @@ def drift(log: DataFrame) -> DataFrame:
     """Per id that had a running target moved: how often each way, how far in all, and its longest postponing streak."""
     timeline = id_timeline(log)
     target_ms, old_ms, shift_ms = F.col("target_ms"), F.col("old_ms"), F.col("shift_ms")
-    changes = timeline.scan(log, keep="first", old_ms=last_before(target_ms))
+    changes = timeline.scan(timeline.for_several_scans(log.drop("label")), keep="first", old_ms=last_before(target_ms))
     is_move = is_configured(target_ms) & is_running(old_ms, F.col("event_ms"))
     shifts = changes.withColumn("shift_ms", F.when(is_move, target_ms - old_ms).otherwise(0))
     # Postponements belong to one streak if equally many other changes precede them.
