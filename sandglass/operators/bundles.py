@@ -17,6 +17,9 @@ from sandglass.sources.scratch import materialize
 # The most distinct instants of one key that are gathered in an array.
 MAX_SWEPT_INSTANTS = 200_000
 
+# Appending to an array copies it, so the bundles of this many instants are gathered before they join the rest.
+_CHUNK = 64
+
 _BUNDLE_TYPE = "struct<first_ms: bigint, last_ms: bigint, count: bigint>"
 
 
@@ -52,10 +55,23 @@ def _sweep(instants: DataFrame, key: str, window_ms: int) -> DataFrame:
         opened = state(all_bundles(so_far), new_bundle(at_ms, at_ms, count))
         return F.when(at_ms - current["first_ms"] <= window_ms, grown).otherwise(opened)
 
+    def take_chunk(so_far: Column, first: Column) -> Column:
+        start = state(F.array().cast(f"array<{_BUNDLE_TYPE}>"), so_far["current"])
+        return F.aggregate(
+            F.slice("instants", first, _CHUNK),
+            start,
+            take,
+            lambda chunk: state(F.concat(so_far["closed"], F.array(chunk["closed"])), chunk["current"]),
+        )
+
+    def all_chunks(so_far: Column) -> Column:
+        return all_bundles(state(F.flatten(so_far["closed"]), so_far["current"]))
+
     ordered = instants.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at_ms", "count"))).alias("instants"))
     earliest_ms = F.col("instants")[0]["at_ms"]
-    start = state(F.array().cast(f"array<{_BUNDLE_TYPE}>"), new_bundle(earliest_ms, earliest_ms, F.lit(0)))
-    return ordered.select(key, F.inline_outer(F.aggregate("instants", start, take, all_bundles)))
+    nothing = state(F.array().cast(f"array<array<{_BUNDLE_TYPE}>>"), new_bundle(earliest_ms, earliest_ms, F.lit(0)))
+    firsts = F.sequence(F.lit(1), F.size("instants"), F.lit(_CHUNK))
+    return ordered.select(key, F.inline_outer(F.aggregate(firsts, nothing, take_chunk, all_chunks)))
 
 
 def _chain(instants: DataFrame, key: str, window_ms: int) -> DataFrame:
