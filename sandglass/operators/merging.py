@@ -38,9 +38,9 @@ def before_and_after(table: DataFrame, batch: DataFrame, change: Column) -> Data
 
 
 def count_changes(table: DataFrame, batch: DataFrame) -> dict[str, int]:
-    """The distinct changes of a batch, and the outdated ones among them, which the table has already overtaken."""
+    """The changes of a batch without copies, and the outdated ones among them, which the table has overtaken."""
     place = F.struct(*CHANGE_ORDER)
-    changes = batch.select("deadline_id", *CHANGE_ORDER).distinct()
+    changes = batch.select("deadline_id", *CHANGE_ORDER)
     compared = changes.join(table.select("deadline_id", place.alias("held")), "deadline_id", "left")
     counts = compared.agg(F.count("*").alias("n_changes"), F.count_if(place < F.col("held")).alias("n_outdated"))
     return counts.first().asDict()

@@ -121,16 +121,12 @@ def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str |
     and resumes with the rest, which may be the remainder of a week that was still under way. ``records``
     keeps deleted ids, marked ``is_delete``. Returns ``merges``, with the counts of each merge.
     """
-    log = read_change_log(spark, input_dir)
     stored = changes.stored_as_log(read_table(spark, input_dir, "deadlines"))
     output = OutputFolder(spark, output_dir)
     merges = output.manifest().notes.get("merges", [])
-    received_ms = F.col("received_ms")
-    for week_ms, last_ms in sorted(log.groupBy(week_start(received_ms)).agg(F.max(received_ms)).collect()):
-        done_ms = max((done["last_ms"] for done in merges if done["week_ms"] == week_ms), default=week_ms - 1)
-        if done_ms >= last_ms:
-            continue
-        batch, effects = log.where(received_ms.between(done_ms + 1, last_ms)), Observation()
+    weekly = _unmerged_by_week(read_change_log(spark, input_dir), merges)
+    for week_ms, last_ms in sorted(weekly.groupBy("week_ms").agg(F.max("received_ms")).collect()):
+        batch, effects = weekly.where(F.col("week_ms") == week_ms), Observation()
         with output.commit() as commit:
             table = commit.previous("records", default=stored)
             commit.replace("records", merging.merge(table, batch, effects))
@@ -141,6 +137,15 @@ def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str |
     return publish(_merge_report(spark, merges), output.path, "merges")
 
 
+def _unmerged_by_week(log: DataFrame, merges: list[dict[str, int]]) -> DataFrame:
+    """The distinct changes that no merge has covered, written in a folder per ``week_ms``: the feed is read once."""
+    merged_to = F.from_json(F.lit(json.dumps({m["week_ms"]: m["last_ms"] for m in merges})), "map<string, bigint>")
+    week_ms = week_start(F.col("received_ms"))
+    unmerged = log.where(F.col("received_ms") > F.coalesce(merged_to[week_ms.cast("string")], week_ms - 1))
+    distinct = unmerged.select(*changes.LOG_COLUMNS, "received_ms", week_ms.alias("week_ms")).distinct()
+    return materialize(distinct, "weekly-changes", partition_by="week_ms")
+
+
 def _merge_report(spark: SparkSession, merges: list[dict[str, int]]) -> DataFrame:
     notes = F.from_json(F.lit(json.dumps(merges)), "array<map<string, bigint>>")
     note = F.col("col")

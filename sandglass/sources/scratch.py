@@ -15,14 +15,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/sandglass/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and it tells the
-    optimizer the true size of the rows.
+    optimizer the true size of the rows. A filter on ``partition_by``, which must be the last column,
+    then reads only the files that match.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.save(path, "parquet")
+    rows.write.save(path, "parquet", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
