@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.store_keys import LABEL_PREFIX, TARGET_PREFIX, entry_key, id_in_key, key_fault
 from sandglass.operators.as_of import Timed
+from sandglass.operators.fan_out import to_device_ids
 from sandglass.operators.records import in_force, with_store_defaults
 from sandglass.sources.scratch import materialize
 
 DUMP_COLUMNS = ("dump_id", "dumped_ms", "device_id")
 ENTRY_COLUMNS = ("entry_key", "long_value", "text_value")
 
-# A list has to fit in one row. A device with more records than this gets several lists.
-RECORDS_PER_LIST = 50_000
+# A list has to fit in one row, which Spark limits to 2 GiB. An entry takes this many bytes besides its texts.
+MAX_LIST_BYTES = 2**31
+ENTRY_OVERHEAD_BYTES = 56
 
 
 def latest_per_device(store_dumps: DataFrame) -> DataFrame:
@@ -55,11 +57,22 @@ def encode(deadlines: DataFrame, roster: DataFrame) -> DataFrame:
     return placed.select("deadline_id", "device_id", _both_entries(F.col("target_ms"), F.col("label")))
 
 
-def device_lists(entries: DataFrame, roster: DataFrame, records_per_list: int = RECORDS_PER_LIST) -> DataFrame:
+def device_lists(entries: DataFrame) -> DataFrame:
     """Gather encoded entries into one sorted list per device.
 
-    A device with more than ``records_per_list`` live ids is spread over several lists, told apart
-    by ``part``, with both halves of a record in the same one. Every other device has only part 0.
+    Raises ``ValueError``, naming the device, if a list could not fit in a row; see :func:`split_device_lists`.
+    """
+    by_device = entries.where(F.col("device_id").isNotNull()).groupBy("device_id")
+    size = F.octet_length("entry_key") + F.zeroifnull(F.octet_length("text_value")) + ENTRY_OVERHEAD_BYTES
+    if too_large := by_device.agg(F.sum(size).alias("size")).where(F.col("size") > MAX_LIST_BYTES).first():
+        raise ValueError(f"The store of device {too_large.device_id} does not fit in one row; set records_per_list.")
+    return by_device.agg(_sorted_entries())
+
+
+def split_device_lists(entries: DataFrame, roster: DataFrame, records_per_list: int) -> DataFrame:
+    """Like :func:`device_lists`, but spread a device with over ``records_per_list`` live ids over several lists.
+
+    They are told apart by ``part``, with both halves of a record in the same one. Other devices have only part 0.
     """
     parts_needed = roster.groupBy("device_id").agg(F.ceil(F.count("*") / records_per_list).alias("n_parts"))
     # Written out so that Spark sees how few they are, and does not shuffle the entries by device to join them.
@@ -69,7 +82,7 @@ def device_lists(entries: DataFrame, roster: DataFrame, records_per_list: int =
         entries.where(F.col("device_id").isNotNull())
         .join(oversized, "device_id", "left")
         .groupBy("device_id", part.cast("int").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ENTRY_COLUMNS))).alias("entries"))
+        .agg(_sorted_entries())
     )
 
 
@@ -82,9 +95,9 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
     entries = entries_of(dumps)
     subject = [*DUMP_COLUMNS, "deadline_id"]
     held = decode(entries).select(*subject, F.struct("target_ms", "label").alias("held"))
-    listed = dumps.select(*DUMP_COLUMNS).distinct().join(roster, "device_id").select(*subject)
-    subjects = held.join(listed, subject, "full")
-    compared = in_force(Timed(subjects, "dumped_ms", "dump_id", entries.select(*subject).union(listed)), log)
+    listed = to_device_ids(dumps.select(*DUMP_COLUMNS).distinct(), roster)
+    spread_like = entries.select(*subject).unionByName(listed.crowded)
+    compared = in_force(Timed(held.join(listed.rows, subject, "full"), "dumped_ms", "dump_id", spread_like), log)
     is_held, is_logged = F.col("held").isNotNull(), F.col("has_record")
     finding = (
         F.when(is_logged & ~is_held, "missing")
@@ -103,14 +116,31 @@ def reconcile(store_dumps: DataFrame, roster: DataFrame, log: DataFrame) -> Data
     ).where(F.col("finding").isNotNull())
 
 
-def repairs(findings: DataFrame) -> DataFrame:
-    """The entries to ``put`` or ``remove`` so that the stores with :func:`reconcile` findings agree with the log."""
-    action = F.when(F.col("finding") == "extra", "remove").otherwise("put")
-    return findings.select(
-        "device_id", "dump_id", action.alias("action"), _both_entries(F.col("log_target_ms"), F.col("log_label"))
+def repairs(latest_dumps: DataFrame, roster: DataFrame, records: DataFrame) -> DataFrame:
+    """The entries to ``put`` or ``remove`` so that each device's dumped store holds what ``records`` does.
+
+    This covers the ids that a store holds and those that the roster gives to its device. An id that the
+    roster gives to another device is removed. Dumps without a list say nothing, and get no repairs.
+    """
+    dumps = latest_dumps.where(F.col("entries").isNotNull())
+    record, subject = F.struct("target_ms", "label"), ["device_id", "dump_id", "deadline_id"]
+    held = decode(entries_of(dumps)).select(*subject, record.alias("held"))
+    compared = (
+        held.join(dumps.join(roster, "device_id").select(*subject), subject, "full")
+        .join(roster.withColumnRenamed("device_id", "owner_id"), "deadline_id", "left")
+        .join(records.select("deadline_id", record.alias("record")), "deadline_id", "left")
+    )
+    wanted = F.when(F.coalesce("owner_id", "device_id") == F.col("device_id"), F.col("record"))
+    action = F.when(wanted.isNull(), "remove").otherwise("put")
+    return compared.where(~wanted.eqNullSafe(F.col("held"))).select(
+        "device_id", "dump_id", action.alias("action"), _both_entries(wanted["target_ms"], wanted["label"])
     )
 
 
+def _sorted_entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*ENTRY_COLUMNS))).alias("entries")
+
+
 def _both_entries(target_ms: Column, label: Column) -> Column:
     """Two rows of entry columns for the record of ``deadline_id``."""
     target_key, label_key = (entry_key(prefix, F.col("deadline_id")) for prefix in (TARGET_PREFIX, LABEL_PREFIX))

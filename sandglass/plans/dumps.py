@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandglass.functions.clock import DISTANT_FUTURE_MS
 from sandglass.operators import dumps
-from sandglass.operators.records import RECORD_COLUMNS
+from sandglass.operators.records import RECORD_COLUMNS, snapshot
 from sandglass.plans.inputs import read_full_log
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish
@@ -27,17 +28,22 @@ def import_store_dumps(spark: SparkSession, input_dir: str, output_dir: str | No
     return decoded.result()
 
 
-def export_store_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_store_entries(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, records_per_list: int = 0
+) -> DataFrame:
     """Write the deadline table in the form that devices store it, for example to restore them.
 
-    Writes ``device_stores``, with a list of entries per device, and ``unlisted_entries``, for ids that no
-    device lists. Returns all written entries, two per record.
+    Writes ``device_stores``, with one list of entries per device, and ``unlisted_entries``, for ids that no
+    device lists. Returns all written entries, two per record. Only if ``records_per_list`` is set, a device
+    with more ids than that gets several numbered lists.
     """
     deadlines, roster = read_tables(spark, input_dir, "deadlines", "roster")
     entries = dumps.encode(deadlines, roster)
+    split = records_per_list > 0
+    lists = dumps.split_device_lists(entries, roster, records_per_list) if split else dumps.device_lists(entries)
     output = OutputFolder(spark, output_dir)
     with output.commit() as commit:
-        commit.replace("device_stores", dumps.device_lists(entries, roster))
+        commit.replace("device_stores", lists)
         commit.replace("unlisted_entries", entries.where(F.col("device_id").isNull()).select(*dumps.ENTRY_COLUMNS))
     listed = output.read("device_stores").select("device_id", F.inline("entries"))
     written = listed.unionByName(output.read("unlisted_entries"), allowMissingColumns=True)
@@ -54,12 +60,15 @@ def reconcile_store_dumps(spark: SparkSession, input_dir: str) -> DataFrame:
     return dumps.reconcile(store_dumps, roster, read_full_log(spark, input_dir)).drop("device_id")
 
 
-def repair_device_stores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_device_stores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of_ms: int = DISTANT_FUTURE_MS
+) -> DataFrame:
     """List the entries to put or remove that bring each device's last dumped store in line with the change log.
 
-    The edits hold for the moment of the dump, which ``dump_id`` names. Writes ``repairs``.
+    The edits lead to the records as of ``as_of_ms``, by default the end of the log, so none undoes a
+    change made since the dump. Ids that belong to another device are removed. Writes ``repairs``.
     """
     store_dumps, roster = read_tables(spark, input_dir, "store_dumps", "roster")
-    latest = materialize(dumps.latest_per_device(store_dumps), "latest-dumps")
-    findings = dumps.reconcile(latest, roster, read_full_log(spark, input_dir))
-    return publish(dumps.repairs(findings), output_dir, "repairs")
+    latest = materialize(dumps.latest_per_device(store_dumps.where(F.col("dumped_ms") <= as_of_ms)), "latest-dumps")
+    records = snapshot(read_full_log(spark, input_dir), as_of_ms)
+    return publish(dumps.repairs(latest, roster, records), output_dir, "repairs")

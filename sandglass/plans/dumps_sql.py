@@ -51,7 +51,19 @@ FROM {with_record("subjects", "dumped_ms")}
 WHERE dump_target_ms IS DISTINCT FROM log_target_ms OR dump_label IS DISTINCT FROM log_label"""
 
 REPAIR_DEVICE_STORES = f"""
-SELECT device_id, dump_id, CASE finding WHEN 'extra' THEN 'remove' ELSE 'put' END AS action,
-    unnest(['target_millis_', 'label_']) || deadline_id AS entry_key,
-    unnest([log_target_ms, NULL]) AS long_value, unnest([NULL, log_label]) AS text_value
-FROM ({RECONCILE_STORE_DUMPS}) JOIN (FROM store_dumps QUALIFY {_IS_LATEST}) USING (dump_id)"""
+WITH {writes()}, {_HELD},
+latest AS (FROM (FROM dumps QUALIFY {_IS_LATEST}) WHERE entries IS NOT NULL),
+ids AS (
+    SELECT device_id, dump_id, deadline_id FROM latest JOIN held USING (dump_id) ANTI JOIN roster USING (deadline_id)
+    UNION
+    SELECT device_id, dump_id, deadline_id FROM latest JOIN roster USING (device_id)
+),
+wanted AS (SELECT dump_id, deadline_id, target_ms, label FROM {with_record("ids", 10**18)} WHERE has_record),
+edits AS (
+    SELECT 'put' AS action, * FROM (FROM wanted EXCEPT FROM held)
+    UNION ALL
+    SELECT 'remove', dump_id, deadline_id, NULL, NULL FROM held ANTI JOIN wanted USING (dump_id, deadline_id)
+)
+SELECT device_id, dump_id, action, unnest(['target_millis_', 'label_']) || deadline_id AS entry_key,
+    unnest([target_ms, NULL]) AS long_value, unnest([NULL, label]) AS text_value
+FROM edits JOIN latest USING (dump_id)"""
