@@ -1,12 +1,14 @@
-"""The chance that a new save runs out instead of being edited or deleted first.
+"""The chance that a deadline runs out instead of being edited or deleted first.
 
 A save completes if its lead is shorter than the wait for the id's next change. So the model is a
-logistic regression on the lead and on how restless the id has been so far.
+logistic regression on the lead and on how restless the id has been so far. For a deadline that has
+already been running, the time left takes the place of the lead, and the time survived counts too.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,26 +17,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import is_undisturbed
+from sandglass.functions.clock import HOUR_MS, MINUTE_MS, next_tick
 from sandglass.operators.changes import id_timeline
 from sandglass.operators.expiries import arms_alarm, with_fire_ms
 from sandglass.operators.timeline import first_after, last_before, sum_before
 
 FEATURES = ("log_lead", "log_lead_squared", "usual_slack", "last_slack", "completion_odds", "log_history", "is_new")
+RUNNING_FEATURES = (*FEATURES, "log_age", "log_stretch", "is_stored", "stored_log_lead")
 
-MAX_ITERATIONS = 15
 RIDGE = 1e-4
 
+# The fit ends when the loss improves by less than this share, however many iterations that takes.
+TOLERANCE = 1e-6
+
+# The model of running deadlines learns from the table as it stood at this many instants, spread over the whole log.
+LANDMARKS = 32
+
 
 def cases(log: DataFrame) -> DataFrame:
     """Each running save once, with ``completed`` and with features that rest only on it and on earlier changes.
 
     ``completed`` is final only where the log is complete up to the save's ``fire_ms``.
     """
+    features = _features(F.col("event_ms"))
+    return _saves_with_history(log, F.col("event_ms")).select(
+        "seq", "deadline_id", "event_ms", "fire_ms", "completed", *(features[n].cast("float").alias(n) for n in FEATURES)
+    )
+
+
+def running_cases(log: DataFrame, stored_ms: int, as_of_ms: int) -> DataFrame:
+    """A row per record and instant ``at_ms`` at which it was running, for ``as_of_ms`` and earlier landmarks.
+
+    The log holds the records stored at ``stored_ms`` and the changes up to ``as_of_ms``. Rows of earlier
+    instants are those whose ``fire_ms`` has passed, so their ``completed`` is final. Choosing them by that
+    alone, and not by whether a change has decided them, keeps the share of completions unbiased.
+    """
+    since_ms, fire_ms, at_ms = F.coalesce("event_ms", F.lit(stored_ms)), F.col("fire_ms"), F.col("at_ms")
+    period_ms = max((as_of_ms - stored_ms) // LANDMARKS, 1)
+    from_ms = F.when(fire_ms <= as_of_ms, F.greatest(since_ms, F.lit(stored_ms))).otherwise(as_of_ms)
+    first_ms = next_tick(from_ms, as_of_ms, period_ms)
+    last_ms = F.least(F.col("target_ms") - 1, F.col("next_ms") - 1, F.lit(as_of_ms))
+    instants = F.explode(F.when(first_ms <= last_ms, F.sequence(first_ms, last_ms, F.lit(period_ms).cast("long"))))
+    age_ms = F.greatest(at_ms - since_ms, F.lit(0)) + MINUTE_MS
+    features = _features(at_ms) | {
+        "log_age": F.log(age_ms / HOUR_MS),
+        "log_stretch": F.log1p((fire_ms - at_ms) / age_ms),
+        "is_stored": F.isnull("event_ms").cast("double"),
+    }
+    features["stored_log_lead"] = features["is_stored"] * features["log_lead"]
+    running = _saves_with_history(log, since_ms).withColumn("at_ms", instants)
+    columns = (features[name].cast("float").alias(name) for name in RUNNING_FEATURES)
+    return running.select("seq", "deadline_id", "at_ms", "fire_ms", "completed", *columns)
+
+
+def _saves_with_history(log: DataFrame, since_ms: Column) -> DataFrame:
+    """Each running save once, with ``completed`` and with sums over the earlier changes of its id."""
     timeline = id_timeline(log)
-    followed = with_fire_ms(timeline.scan(log, keep="last", next_ms=first_after(F.col("event_ms"))))
+    changes = timeline.for_several_scans(log.drop("label"))
+    followed = with_fire_ms(timeline.scan(changes, keep="last", next_ms=first_after(F.col("event_ms"))))
     # How an earlier change ended is known by the time of the next one, so these look no further than the save.
     completed = is_undisturbed(F.col("fire_ms"), F.col("next_ms"))
-    log_gap = F.log1p(F.col("next_ms") - F.col("event_ms"))
+    log_gap = F.log1p(F.col("next_ms") - since_ms)
     history = timeline.scan(
         followed,
         n_changes=sum_before(F.lit(1)),
@@ -43,25 +86,20 @@ def cases(log: DataFrame) -> DataFrame:
         log_gaps=sum_before(log_gap),
         last_log_gap=last_before(log_gap),
     )
-    log_lead = F.log(F.col("fire_ms") - F.col("event_ms"))
-    log_of_an_hour = math.log(3_600_000)
-    features = {
-        "log_lead": log_lead - log_of_an_hour,
-        "log_lead_squared": (log_lead - log_of_an_hour) ** 2,
+    return history.where(arms_alarm()).withColumn("completed", completed)
+
+
+def _features(at_ms: Column) -> dict[str, Column]:
+    log_lead = F.log(F.col("fire_ms") - at_ms)
+    return {
+        "log_lead": log_lead - math.log(HOUR_MS),
+        "log_lead_squared": (log_lead - math.log(HOUR_MS)) ** 2,
         "usual_slack": F.zeroifnull(F.try_divide("log_gaps", "n_changes") - log_lead),
         "last_slack": F.zeroifnull(F.col("last_log_gap") - log_lead),
         "completion_odds": F.log((F.col("n_completed") + 2) / (F.col("n_replaced") + 2)),
         "log_history": F.log1p(F.log1p("n_changes")),
         "is_new": (F.col("n_changes") == 0).cast("double"),
     }
-    return history.where(arms_alarm()).select(
-        "seq",
-        "deadline_id",
-        "event_ms",
-        "fire_ms",
-        completed.alias("completed"),
-        *(features[name].cast("float").alias(name) for name in FEATURES),
-    )
 
 
 @dataclass(frozen=True)
@@ -72,16 +110,16 @@ class CompletionModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, training: DataFrame) -> CompletionModel:
-        """Learn from rows of :func:`cases`. Unless both outcomes occur, every save gets their smoothed share."""
+    def fit(cls, training: DataFrame, features: Sequence[str] = FEATURES) -> CompletionModel:
+        """Learn from decided cases. Unless both outcomes occur, every case gets their smoothed share."""
         n_completed, n_replaced = training.agg(F.count_if("completed"), F.count_if(~F.col("completed"))).first()
         if not (n_completed and n_replaced):
-            return cls(math.log((n_completed + 1) / (n_replaced + 1)), dict.fromkeys(FEATURES, 0.0))
+            return cls(math.log((n_completed + 1) / (n_replaced + 1)), dict.fromkeys(features, 0.0))
         examples = training.select(
-            array_to_vector(F.array(*FEATURES)).alias("features"), F.col("completed").cast("double").alias("label")
+            array_to_vector(F.array(*features)).alias("features"), F.col("completed").cast("double").alias("label")
         )
-        fitted = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=RIDGE).fit(examples)
-        return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
+        fitted = LogisticRegression(maxIter=2**31 - 1, tol=TOLERANCE, regParam=RIDGE).fit(examples)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CompletionModel:
@@ -95,6 +133,6 @@ class CompletionModel:
         return spark.range(1, numPartitions=1).select(*(F.lit(w).alias(name) for name, w in coefficients.items()))
 
     def probability(self) -> Column:
-        """The chance of completing, for rows of :func:`cases`."""
+        """The chance of completing, for cases of the kind that the model has learnt from."""
         log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))

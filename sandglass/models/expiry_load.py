@@ -1,8 +1,8 @@
 """How many deadlines will expire in each hour of the coming week.
 
 Part of that week is known: the alarms armed at its start, of which some will be edited away. The
-rest comes from saves not yet made. Both parts are learnt by looking at each of the last few weeks
-as it appeared at its own start.
+rest comes from saves not yet made. Both parts are learnt by looking at each earlier week as it
+appeared at its own start. All weeks count, the older ones less.
 """
 
 from __future__ import annotations
@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import is_undisturbed
-from sandglass.functions.clock import HOUR_MS, WEEK_MS, whole, within
+from sandglass.functions.clock import HOUR_MS, WEEK_MS, whole
 from sandglass.operators.changes import with_next_change
 from sandglass.operators.expiries import arms_alarm, with_fire_ms
 
-HISTORY_WEEKS = 4
+# The age at which a week counts half as much as the last one.
+HALF_LIFE_WEEKS = 2.0
 
 # The weekly growth of the unknown part is carried forward, but no further than by this factor either way.
 MAX_GROWTH = 1.25
 
 
-def forecast(log: DataFrame, start_ms: int, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+def forecast(log: DataFrame, start_ms: int, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """For each hour of the week from ``start_ms``: ``n_forecast``, from earlier changes only, and ``n_actual``."""
     # These windows see the 168 rows of one week.
     day, week = Window.partitionBy(whole(F.col("hour"), 24)), Window.partitionBy()
@@ -30,21 +31,21 @@ def forecast(log: DataFrame, start_ms: int, history_weeks: int = HISTORY_WEEKS)
     growth = F.coalesce(F.try_divide(last_week, week_before), F.lit(1.0))
     new_total = last_week * F.least(F.greatest(growth, F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
     new_share = F.zeroifnull(F.try_divide("past_new", F.sum("past_new").over(week)))
-    return _hourly_counts(log, start_ms, history_weeks).select(
+    return _hourly_counts(log, start_ms, half_life_weeks).select(
         (start_ms + F.col("hour") * HOUR_MS).alias("hour_ms"),
         "n_actual",
         (F.col("armed") * kept_share + new_total * new_share).alias("n_forecast"),
     )
 
 
-def _hourly_counts(log: DataFrame, start_ms: int, history_weeks: int) -> DataFrame:
+def _hourly_counts(log: DataFrame, start_ms: int, half_life_weeks: float) -> DataFrame:
     """One row per hour of the week, with counts of the alarms set for that hour in the coming and the past weeks."""
     fire_ms, next_ms = F.col("fire_ms"), F.col("next_ms")
     into_week_ms = F.pmod(fire_ms - start_ms, F.lit(WEEK_MS))
     eve_ms = fire_ms - into_week_ms - 1
     alarms = (
         with_fire_ms(with_next_change(log))
-        .where(arms_alarm() & within(fire_ms, start_ms - history_weeks * WEEK_MS, start_ms + WEEK_MS))
+        .where(arms_alarm() & (fire_ms < start_ms + WEEK_MS))
         .select(
             whole(into_week_ms, HOUR_MS).alias("hour"),
             (-whole(fire_ms - start_ms, WEEK_MS)).alias("weeks_ago"),
@@ -56,15 +57,18 @@ def _hourly_counts(log: DataFrame, start_ms: int, history_weeks: int) -> DataFra
     counted: dict[str, Column] = {
         "n_actual": (weeks_ago == 0) & completed,
         "armed": (weeks_ago == 0) & was_armed,
-        "past_armed": (weeks_ago > 0) & was_armed,
-        "past_armed_kept": (weeks_ago > 0) & was_armed & completed,
-        "past_new": (weeks_ago > 0) & ~was_armed & completed,
         "new_last_week": (weeks_ago == 1) & ~was_armed & completed,
         "new_week_before": (weeks_ago == 2) & ~was_armed & completed,
     }
+    weighed = {"past_armed": was_armed, "past_armed_kept": was_armed & completed, "past_new": ~was_armed & completed}
+    # Decimals add up to the same in any order, so that a rerun gives the same forecast.
+    weight = F.when(weeks_ago > 0, 0.5 ** ((weeks_ago - 1) / half_life_weeks)).cast("decimal(18, 17)")
     every_hour = log.sparkSession.range(WEEK_MS // HOUR_MS).toDF("hour")
     return (
         alarms.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("hour")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            *(F.zeroifnull(F.sum(F.when(c, weight)).cast("double")).alias(name) for name, c in weighed.items()),
+        )
     )

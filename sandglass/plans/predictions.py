@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.functions.clock import WEEK_MS
 from sandglass.models import alarm_delay, completion, expiry_load
 from sandglass.operators import expiries
 from sandglass.operators.changes import made_by
-from sandglass.period import END_MS, REPORT_MS
-from sandglass.plans.inputs import read_change_log
+from sandglass.period import END_MS, REPORT_MS, START_MS
+from sandglass.plans.inputs import read_change_log, read_target_log
 from sandglass.sources.inputs import read_tables
-from sandglass.sources.outputs import publish, read_output
+from sandglass.sources.outputs import OutputFolder, publish, read_output
 from sandglass.sources.scratch import materialize
 
 
@@ -28,7 +27,7 @@ def predict_completion(
     """Train and try out a model of whether a new save will be left to run out.
 
     It learns from the saves that were decided before the cutoff. Returns one row per later save, with its
-    probability and what really happened. Writes ``model``, which :func:`score_running_deadlines` loads.
+    probability and what really happened. Writes ``model``.
     """
     decided = completion.cases(read_change_log(spark, input_dir)).where(F.col("fire_ms") <= until_ms)
     cases = materialize(decided, "cases")
@@ -39,21 +38,31 @@ def predict_completion(
 
 
 def score_running_deadlines(
-    spark: SparkSession, input_dir: str, *, as_of_ms: int = END_MS, model_dir: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of_ms: int = END_MS,
+    stored_ms: int = START_MS,
+    model_dir: str = "",
 ) -> DataFrame:
-    """Give each save that is still running the chance of running out undisturbed that it had when it was made.
+    """Give each running deadline its chance of running out undisturbed, given how long it has lasted already.
 
-    Uses the model that :func:`predict_completion` published in ``model_dir``. Without one, it learns
-    from all saves whose alarm time has passed.
+    It learns from the records that were running at earlier instants, or takes the model that an earlier run
+    published in ``model_dir``. Writes ``running_model`` and ``scores``, where ``seq`` is null for a record
+    that has not changed since ``deadlines`` was taken at ``stored_ms``.
     """
-    cases = materialize(completion.cases(made_by(read_change_log(spark, input_dir), as_of_ms)), "cases")
+    log = made_by(read_target_log(spark, input_dir), as_of_ms)
+    cases = materialize(completion.running_cases(log, stored_ms, as_of_ms), "cases")
     if model_dir:
-        model = completion.CompletionModel.from_table(read_output(spark, model_dir, "model"))
+        model = completion.CompletionModel.from_table(read_output(spark, model_dir, "running_model"))
     else:
-        model = completion.CompletionModel.fit(cases.where(F.col("fire_ms") <= as_of_ms))
-    # With the later changes cut off, a save that is not yet due counts as completed if nothing has replaced it.
-    running = cases.where(F.col("completed") & (F.col("fire_ms") > as_of_ms + ALARM_OFFSET_MS))
-    return running.select("deadline_id", "seq", "fire_ms", model.probability().alias("probability"))
+        model = completion.CompletionModel.fit(cases.where(F.col("at_ms") < as_of_ms), completion.RUNNING_FEATURES)
+    running = cases.where(F.col("at_ms") == as_of_ms).withColumn("probability", model.probability())
+    with OutputFolder(spark, output_dir).commit() as commit:
+        commit.replace("running_model", model.to_table(spark))
+        scores = commit.replace("scores", running.select("deadline_id", "seq", "fire_ms", "probability"))
+    return scores.result()
 
 
 def predict_alarm_delay(
@@ -69,9 +78,16 @@ def predict_alarm_delay(
     return alarm_delay.predict(alarm_delay.with_factors(deliveries, devices), cutoff_ms)
 
 
-def forecast_expiry_load(spark: SparkSession, input_dir: str, *, start_ms: int = END_MS - WEEK_MS) -> DataFrame:
+def forecast_expiry_load(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    start_ms: int = END_MS - WEEK_MS,
+    half_life_weeks: float = expiry_load.HALF_LIFE_WEEKS,
+) -> DataFrame:
     """Predict the expiries of each hour in the week from ``start_ms``, knowing only the time before it.
 
-    One row per hour, with the forecast and, to judge it by, the number that the log holds.
+    One row per hour, with the forecast and, to judge it by, the number that the log holds. All earlier weeks
+    count, each ``half_life_weeks`` further back half as much.
     """
-    return expiry_load.forecast(read_change_log(spark, input_dir), start_ms)
+    return expiry_load.forecast(read_change_log(spark, input_dir), start_ms, half_life_weeks)
