@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sandglass.functions.clock import instant_ms
+from sandglass.functions.display import BoardTexts
 from sandglass.plans import alarms, boards, dumps, feeds, fleet, forms, lifecycle, live, predictions, store
 from sandglass.session import build_session
 from sandglass.sources.outputs import OutputFolder, publish
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import EditSessions, MissedAlarms
+from sandglass.streaming.replay import replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
@@ -62,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(live_commands, name, job)
         command.add_argument("--every", help="trigger interval, such as '5 minutes'; without it, catch up and end")
         command.add_argument("--max-files-per-batch", type=int)
+        command.add_argument("--backfill", action="store_true", help="first take the files there in order of arrival")
         command.set_defaults(action=follow)
     return parser
 
@@ -81,11 +85,14 @@ def follow(
     output_dir: str,
     every: str | None,
     max_files_per_batch: int | None,
-    **options: int,
+    backfill: bool,
+    **options: object,
 ) -> None:
     """Run a live job on the feeds of the input folder."""
-    query = job(spark, input_dir, output_dir, **options).start(every=every, max_files_per_batch=max_files_per_batch)
-    query.awaitTermination()
+    live_job = job(spark, input_dir, output_dir, **options)
+    if backfill:
+        replay(live_job)
+    live_job.start(every=every, max_files_per_batch=max_files_per_batch).awaitTermination()
 
 
 def milliseconds(text: str) -> int:
@@ -93,15 +100,26 @@ def milliseconds(text: str) -> int:
     return int(text) if text.lstrip("-").isdigit() else instant_ms(text)
 
 
+def board_texts(text: str) -> BoardTexts:
+    """The wording of a board from a JSON object, such as ``{"reached_text": "DONE"}``."""
+    return BoardTexts(**json.loads(text))
+
+
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
     command.add_argument("--output", dest="output_dir", required=True, help="folder to publish tables in")
     for option in inspect.signature(job).parameters.values():
-        if option.kind is option.KEYWORD_ONLY and isinstance(option.default, int | float | str):
+        if option.kind is not option.KEYWORD_ONLY:
+            continue
+        flag, shared = "--" + option.name.replace("_", "-"), {"default": option.default, "help": "default: %(default)s"}
+        if isinstance(option.default, bool):
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
+        elif isinstance(option.default, BoardTexts):
+            command.add_argument(flag, type=board_texts, metavar="JSON", **shared)
+        elif isinstance(option.default, int | float | str):
             parse = milliseconds if option.name.endswith("_ms") else type(option.default)
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            command.add_argument(flag, type=parse, **shared)
     command.set_defaults(job=job)
     return command

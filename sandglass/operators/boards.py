@@ -9,7 +9,6 @@ from sandglass.functions.alarms import REFRESH_PERIOD_MS
 from sandglass.functions.clock import next_tick
 from sandglass.functions.display import DEFAULT_TEXTS, REACHED, RUNNING, UNCONFIGURED, BoardTexts, board_columns
 from sandglass.operators import messages
-from sandglass.operators.as_of import Timed
 from sandglass.operators.history import record_spans
 from sandglass.operators.records import in_force, lookup
 from sandglass.session import shuffle_partitions
@@ -33,7 +32,7 @@ def answer_refreshes(
     The row follows from the record in force at the message's time and never from the kind of
     message, so an alarm that comes early cannot make a deadline look reached.
     """
-    asked = Timed(messages.covered_ids(refreshes, roster), "as_of_ms", "refresh_id")
+    asked = messages.covered_ids(refreshes, roster)
     return in_force(asked, log).select("refresh_id", "kind", "device_id", *board_columns(texts))
 
 

@@ -53,10 +53,10 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def as_upserts(validated: DataFrame) -> DataFrame:
-    """The accepted requests as rows of a change feed."""
+def as_upserts(validated: DataFrame, *carried: str) -> DataFrame:
+    """The accepted requests as rows of a change feed, with any ``carried`` columns."""
     return validated.where(is_accepted()).select(
-        "seq", "event_ms", "deadline_id", F.lit(UPSERT).alias("op"), "target_ms", "label"
+        "seq", "event_ms", "deadline_id", F.lit(UPSERT).alias("op"), "target_ms", "label", *carried
     )
 
 
@@ -65,10 +65,10 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     return validated.where(~is_accepted()).drop("target_ms", "label").withColumnRenamed("outcome", "reason")
 
 
-def as_deletes(removals: DataFrame) -> DataFrame:
-    """The removals that name an id as rows of a change feed."""
+def as_deletes(removals: DataFrame, *carried: str) -> DataFrame:
+    """The removals that name an id as rows of a change feed, with any ``carried`` columns."""
     return removals.where(F.col("deadline_id").isNotNull()).select(
-        F.lit(REMOVAL_SEQ).alias("seq"), "event_ms", "deadline_id", F.lit(DELETE).alias("op"), "removal_id"
+        F.lit(REMOVAL_SEQ).alias("seq"), "event_ms", "deadline_id", F.lit(DELETE).alias("op"), "removal_id", *carried
     )
 
 
@@ -77,6 +77,6 @@ def rejected_removals(removals: DataFrame) -> DataFrame:
     return removals.where(F.col("deadline_id").isNull()).withColumn("reason", F.lit(INVALID_ID))
 
 
-def as_changes(validated: DataFrame, removals: DataFrame) -> DataFrame:
+def as_changes(validated: DataFrame, removals: DataFrame, *carried: str) -> DataFrame:
     """Accepted requests and removals as one change feed. ``removal_id`` names the source of a delete."""
-    return as_upserts(validated).unionByName(as_deletes(removals), allowMissingColumns=True)
+    return as_upserts(validated, *carried).unionByName(as_deletes(removals, *carried), allowMissingColumns=True)

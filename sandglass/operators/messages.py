@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sandglass.operators.as_of import Timed
+from sandglass.operators.fan_out import to_device_ids
+
 # Message kinds, as exact text. Every other kind is ignored.
 ALARM = "target_reached"
 BOOT = "boot"
@@ -32,9 +35,10 @@ def delivered_alarms(refreshes: DataFrame) -> DataFrame:
     return refreshes.where((F.col("kind") == ALARM) & F.col("deadline_id").isNotNull())
 
 
-def covered_ids(refreshes: DataFrame, roster: DataFrame) -> DataFrame:
+def covered_ids(refreshes: DataFrame, roster: DataFrame) -> Timed:
     """One row per message and ``deadline_id`` that it covers. Messages for one id may still come in copies."""
-    messages = refreshes.select("refresh_id", "as_of_ms", "kind", "device_id", "deadline_id")
+    messages = refreshes.drop("received_ms")
     # Copies go before the join, which would multiply them by the size of the device's roster.
-    fanned_out = for_whole_device(messages).distinct().join(roster.select("device_id", "deadline_id"), "device_id")
-    return for_one_id(messages).unionByName(fanned_out)
+    fanned_out, of_crowded_devices = to_device_ids(for_whole_device(messages).distinct(), roster)
+    named = for_one_id(messages)
+    return Timed(named.unionByName(fanned_out), "as_of_ms", "refresh_id", named.unionByName(of_crowded_devices))

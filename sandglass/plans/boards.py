@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS, REFRESH_PERIOD_MS
 from sandglass.functions.clock import DAY_MS, instant_ms
+from sandglass.functions.display import DEFAULT_TEXTS, BoardTexts
 from sandglass.operators import boards, expiries, messages
 from sandglass.period import REPORT_MS, START_MS
 from sandglass.plans.inputs import read_full_log
@@ -18,7 +19,12 @@ ORDERS_AS_OF_MS = instant_ms("1998-06-01T12:34:56.789")
 
 
 def countdown_board(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of_ms: int = START_MS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of_ms: int = START_MS,
+    texts: BoardTexts = DEFAULT_TEXTS,
 ) -> DataFrame:
     """Render what every live id shows at one instant.
 
@@ -27,7 +33,7 @@ def countdown_board(
     it.
     """
     roster, deadlines = read_tables(spark, input_dir, "roster", "deadlines")
-    return publish(boards.board_at(roster, deadlines, as_of_ms), output_dir, "board")
+    return publish(boards.board_at(roster, deadlines, as_of_ms, texts), output_dir, "board")
 
 
 def order_deadline_board(
@@ -41,14 +47,16 @@ def order_deadline_board(
     return boards.show(order_deadlines(read_table(spark, input_dir, "orders"), term_days), as_of_ms)
 
 
-def refresh_boards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_boards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, texts: BoardTexts = DEFAULT_TEXTS
+) -> DataFrame:
     """Reconstruct what devices showed each time a message made them redraw.
 
     It settles questions about what a user saw and when. One row per message and id that it covers, from the
     record in force at that moment. Writes ``boards``; a rerun replaces it.
     """
     refreshes, roster = read_tables(spark, input_dir, "refreshes", "roster")
-    answers = boards.answer_refreshes(refreshes, roster, read_full_log(spark, input_dir))
+    answers = boards.answer_refreshes(refreshes, roster, read_full_log(spark, input_dir), texts)
     return publish(answers.drop("kind", "device_id"), output_dir, "boards")
 
 
@@ -79,6 +87,7 @@ def periodic_boards(
     start_ms: int = REPORT_MS,
     end_ms: int = REPORT_MS + DAY_MS,
     period_ms: int = REFRESH_PERIOD_MS,
+    texts: BoardTexts = DEFAULT_TEXTS,
 ) -> DataFrame:
     """Render the whole fleet's board at regular ticks, as the devices' safety refresh does.
 
@@ -86,5 +95,5 @@ def periodic_boards(
     rerun replaces it, so each tick is there once.
     """
     roster = read_table(spark, input_dir, "roster")
-    ticking = boards.boards_at_ticks(roster, read_full_log(spark, input_dir), start_ms, end_ms, period_ms)
+    ticking = boards.boards_at_ticks(roster, read_full_log(spark, input_dir), start_ms, end_ms, period_ms, texts)
     return publish(ticking, output_dir, "boards")

@@ -1,21 +1,25 @@
 """Jobs that replay the archived feeds through a live job and return the table that it has written.
 
 Each takes the feeds in at least ``min_deliveries`` parts, and restarts the streaming query from its
-checkpoint between them. To follow feeds that are still growing, start the classes of
-:mod:`sandglass.streaming` instead.
+checkpoint between them. The archive is taken to be all there is, so nothing is held back at its end.
+To backfill and then follow feeds that are still growing, use the classes of :mod:`sandglass.streaming`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sandglass.functions.alarms import ALARM_OFFSET_MS
+from sandglass.functions.display import DEFAULT_TEXTS, BoardTexts
 from sandglass.period import END_MS, START_MS
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import EditSessions, MissedAlarms
 from sandglass.streaming.replay import MIN_DELIVERIES, replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
-from sandglass.streaming.wall_clock import WallClockExpiries
+from sandglass.streaming.wall_clock import WallClockExpiries, system_clock_ms
 
 
 def countdown_stream(
@@ -25,6 +29,8 @@ def countdown_stream(
     *,
     stored_ms: int = START_MS,
     until_ms: int = END_MS,
+    alarm_offset_ms: int = ALARM_OFFSET_MS,
+    texts: BoardTexts = DEFAULT_TEXTS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Replay the change feed through the live countdown.
@@ -32,8 +38,9 @@ def countdown_stream(
     Returns ``boards``, with a row for every save, delete and expiry. Changes that came too late to count
     are in ``late``.
     """
-    job = Countdown(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms)
-    replay(job, min_deliveries)
+    options = {"alarm_offset_ms": alarm_offset_ms, "texts": texts}
+    job = Countdown(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms, **options)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("boards")
 
 
@@ -45,7 +52,7 @@ def refresh_answers_stream(
     Returns ``answers``, with the status and time left for each message and id that it covers.
     """
     job = RefreshAnswers(spark, input_dir, output_dir)
-    replay(job, min_deliveries)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("answers")
 
 
@@ -56,14 +63,18 @@ def deadline_service_stream(
     *,
     stored_ms: int = START_MS,
     until_ms: int = END_MS,
+    alarm_offset_ms: int = ALARM_OFFSET_MS,
+    texts: BoardTexts = DEFAULT_TEXTS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Replay forms, removals and messages through the service that handles them all.
 
-    Writes the deadline table, the changes, the rejects and the alarms, and returns ``boards``.
+    Writes the deadline table, the changes, the rejects and the alarms, and returns ``boards``. Every row
+    counts, however late. Removals are read from ``removal_feed``, which has their arrival times.
     """
-    job = DeadlineService(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms)
-    replay(job, min_deliveries)
+    options = {"alarm_offset_ms": alarm_offset_ms, "texts": texts}
+    job = DeadlineService(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms, **options)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("boards")
 
 
@@ -75,7 +86,7 @@ def request_intake_stream(
     Returns ``changes``, with one upsert per accepted form. The others are in ``rejects``.
     """
     job = RequestIntake(spark, input_dir, output_dir)
-    replay(job, min_deliveries)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("changes")
 
 
@@ -87,7 +98,7 @@ def deadline_table_stream(
     Writes ``records``, and returns the resulting table with the change behind each record.
     """
     job = DeadlineTable(spark, input_dir, output_dir)
-    replay(job, min_deliveries)
+    replay(job, min_deliveries, is_final=True)
     return job.read()
 
 
@@ -99,7 +110,7 @@ def due_load_stream(
     Returns ``due_dates``, with the number of stored deadlines on each UTC date.
     """
     job = DueLoad(spark, input_dir, output_dir)
-    replay(job, min_deliveries)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("due_dates")
 
 
@@ -109,14 +120,15 @@ def missed_alarm_stream(
     output_dir: str | None = None,
     *,
     until_ms: int = END_MS,
+    alarm_offset_ms: int = ALARM_OFFSET_MS,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Replay changes and messages through the watchdog for alarms that never arrive.
 
     Returns ``alerts``, with one row per expiry that its device did not report within the refresh period.
     """
-    job = MissedAlarms(spark, input_dir, output_dir, until_ms=until_ms)
-    replay(job, min_deliveries)
+    job = MissedAlarms(spark, input_dir, output_dir, until_ms=until_ms, alarm_offset_ms=alarm_offset_ms)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("alerts")
 
 
@@ -128,18 +140,25 @@ def edit_sessions_stream(
     Returns ``sessions``, with the span and the counts of each. A session that never ends betrays a script.
     """
     job = EditSessions(spark, input_dir, output_dir)
-    replay(job, min_deliveries)
+    replay(job, min_deliveries, is_final=True)
     return job.output.read("sessions")
 
 
 def wall_clock_expiry_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, stored_ms: int = START_MS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    stored_ms: int = START_MS,
+    alarm_offset_ms: int = ALARM_OFFSET_MS,
+    clock: Callable[[], int] = system_clock_ms,
 ) -> DataFrame:
     """Announce every expiry that is due by the real clock and has not been announced from this output folder.
 
     The archive is not replayed in parts but taken as the backlog after a long stop. Writes
     ``announcements``, which also records when each was made.
     """
-    job = WallClockExpiries(spark, input_dir, output_dir, stored_ms=stored_ms)
+    options = {"alarm_offset_ms": alarm_offset_ms, "clock": clock}
+    job = WallClockExpiries(spark, input_dir, output_dir, stored_ms=stored_ms, **options)
     job.catch_up()
     return job.output.read("announcements").drop("announced_ms")

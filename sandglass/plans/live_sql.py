@@ -17,20 +17,23 @@ _EVER = 10**18
 
 _MESSAGE_ON_TIME = "received_ms - as_of_ms <= 3600000"
 
-_EXPIRIES = f"""
-    SELECT 'expiry', seq, deadline_id, fire_ms, target_ms, label FROM writes WHERE completes
-    UNION ALL
-    SELECT 'expiry', -1, deadline_id, target_ms + 500, target_ms, label
+_EXPIRING_STORED = f"""
     FROM deadlines d ANTI JOIN writes w ON w.deadline_id = d.deadline_id AND w.event_ms <= d.target_ms + 500
     WHERE target_ms > {START} AND target_ms + 500 <= {END}"""
 
+# The reading of the clock for which the announcements are stated: 2026-01-01T00:00Z.
+CLOCK_MS = 1767225600000
+
 COUNTDOWN_STREAM = f"""
 WITH {writes(ON_TIME)}
 SELECT cause, seq, {BOARD} FROM (
     SELECT op AS cause, seq, deadline_id, event_ms AS as_of_ms,
         coalesce(CASE WHEN op = 'upsert' THEN target_ms END, -1) AS target_ms, label
     FROM writes
-    UNION ALL {_EXPIRIES}
+    UNION ALL
+    SELECT 'expiry', seq, deadline_id, fire_ms, target_ms, label FROM writes WHERE completes
+    UNION ALL
+    SELECT 'expiry', -1, deadline_id, target_ms + 500, target_ms, label {_EXPIRING_STORED}
 )"""
 
 REFRESH_ANSWERS_STREAM = f"""
@@ -40,18 +43,36 @@ FROM (SELECT refresh_id, {BOARD} FROM {with_record("covered", "as_of_ms")})"""
 
 DEADLINE_SERVICE_STREAM = f"""
 WITH {VALIDATED},
+offered AS (
+    SELECT * RENAME (event_ms AS made_ms), greatest(event_ms, received_ms - 3600000) AS event_ms FROM (
+        SELECT 'requests' AS feed, seq AS source_id, seq, event_ms, received_ms, deadline_id, 'upsert' AS op,
+            target_ms, label
+        FROM accepted
+        UNION
+        SELECT 'removal_feed', removal_id, 9223372036854775807, event_ms, received_ms, deadline_id, 'delete', -1, ''
+        FROM removal_feed WHERE deadline_id IS NOT NULL
+    )
+),
 deadline_changes AS (
-    SELECT seq AS source_id, seq, event_ms, deadline_id, 'upsert' AS op, target_ms, label FROM accepted WHERE {ON_TIME}
-    UNION ALL
-    SELECT removal_id, 9223372036854775807, event_ms, deadline_id, 'delete', -1, ''
-    FROM removals WHERE deadline_id IS NOT NULL
+    FROM offered o ANTI JOIN offered newer
+        ON newer.deadline_id = o.deadline_id AND (newer.made_ms, newer.seq) > (o.made_ms, o.seq)
+        AND (newer.event_ms, newer.seq) < (o.event_ms, o.seq)
+),
+both_feeds AS (SELECT 'refreshes' AS feed, * FROM refreshes UNION ALL SELECT 'host_messages', * FROM host_messages),
+refreshes AS (
+    SELECT * REPLACE ({{feed: feed, id: refresh_id}} AS refresh_id, greatest(as_of_ms, received_ms - 3600000) AS as_of_ms)
+    FROM both_feeds
 ),
-{writes()}, {covered(_MESSAGE_ON_TIME)}
-SELECT cause, source_id, {BOARD} FROM (
-    SELECT op AS cause, source_id, deadline_id, event_ms AS as_of_ms, target_ms, label FROM writes
-    UNION ALL {_EXPIRIES}
+{writes()}, {covered()}
+SELECT cause, feed, source_id, {BOARD} FROM (
+    SELECT op AS cause, feed, source_id, deadline_id, event_ms AS as_of_ms, target_ms, label FROM writes
+    UNION ALL
+    SELECT 'expiry', feed, source_id, deadline_id, fire_ms, target_ms, label FROM writes WHERE completes
+    UNION ALL
+    SELECT 'expiry', 'deadlines', NULL, deadline_id, target_ms + 500, target_ms, label {_EXPIRING_STORED}
     UNION ALL
-    SELECT kind, refresh_id, deadline_id, as_of_ms, target_ms, label FROM {with_record("covered", "as_of_ms")}
+    SELECT kind, refresh_id.feed, refresh_id.id, deadline_id, as_of_ms, target_ms, label
+    FROM {with_record("covered", "as_of_ms")}
 )"""
 
 REQUEST_INTAKE_STREAM = f"""
@@ -95,4 +116,4 @@ FROM (
     FROM deadlines d ANTI JOIN writes w ON w.deadline_id = d.deadline_id AND w.event_ms <= d.target_ms + 500
     WHERE target_ms > {START}
 )
-WHERE fire_ms <= epoch_ms(now())"""
+WHERE fire_ms <= {CLOCK_MS}"""

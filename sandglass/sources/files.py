@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from contextlib import closing
 
@@ -22,12 +21,13 @@ class SharedFiles:
         """The names directly inside a folder, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last file, in name order, that matches ``folder/glob``."""
-        matches = self._fs.globStatus(self._path(pattern))
-        if not matches:
-            return None
-        return posixpath.join(posixpath.dirname(pattern), matches[-1].getPath().getName())
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(name))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a file."""

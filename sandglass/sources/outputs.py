@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sandglass.sources.files import SharedFiles
@@ -29,6 +31,12 @@ from sandglass.sources.scratch import new_folder
 
 CONCURRENT_WRITES = 8
 
+# A table that is appended to has its newer folders merged when it reaches this many.
+MAX_FOLDERS = 16
+
+# The column by which the folders of a bucketed table are split.
+BUCKET = "bucket"
+
 
 @dataclass
 class Manifest:
@@ -51,8 +59,13 @@ class OutputFolder:
 
     def manifest(self) -> Manifest:
         """The state published last; version 0, without tables, before the first commit."""
-        latest = self._files.last_match("_commits/*.json")
-        return Manifest(**json.loads(self._files.read_text(latest))) if latest else Manifest()
+        # Versions have no gaps, so the last is found by doubling and halving a step, without listing them all.
+        version, step = 0, 1
+        while self._files.exists(_manifest_name(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._files.exists(_manifest_name(version + step))
+        return Manifest(**json.loads(self._files.read_text(_manifest_name(version)))) if version else Manifest()
 
     def read(self, table: str, manifest: Manifest | None = None) -> DataFrame:
         """A table as published last, or as of ``manifest`` to read several tables consistently."""
@@ -71,18 +84,19 @@ class OutputFolder:
     def commit(self) -> Iterator[Commit]:
         """Publish everything written inside the block at once, or nothing if it fails or writes no table."""
         with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-            commit = Commit(self, writers)
+            commit = Commit(self, self._files, writers)
             yield commit
             commit.wait()
         if commit.has_writes:
-            self._files.create_text(f"_commits/{commit.draft.version:010d}.json", json.dumps(asdict(commit.draft)))
+            self._files.create_text(_manifest_name(commit.draft.version), json.dumps(asdict(commit.draft)))
 
     def superseded(self) -> list[str]:
         """Folders of replaced tables and of stopped runs. Those of a commit in progress are not listed."""
         manifest = self.manifest()
+        current = {folder.partition(f"/{BUCKET}=")[0] for folders in manifest.folders.values() for folder in folders}
         return [
             f"{self.path}/{name}/{child}"
-            for name, current in manifest.folders.items()
+            for name in manifest.folders
             for child in self._files.children(name)
             if f"{name}/{child}" not in current and child[:10].isdigit() and int(child[:10]) <= manifest.version
         ]
@@ -91,8 +105,9 @@ class OutputFolder:
 class Commit:
     """Tables on their way to being published together. Their Spark jobs run side by side."""
 
-    def __init__(self, output: OutputFolder, writers: ThreadPoolExecutor):
+    def __init__(self, output: OutputFolder, files: SharedFiles, writers: ThreadPoolExecutor):
         self._output = output
+        self._files = files
         self._writers = writers
         self._writes: list[Future] = []
         self._base = output.manifest()
@@ -109,37 +124,84 @@ class Commit:
         return bool(self._writes)
 
     def replace(self, table: str, rows: DataFrame, **write_options: Any) -> Future[DataFrame]:
-        """Start writing ``rows`` as the whole content of a table; see :meth:`append`."""
+        """Start writing ``rows`` as the whole content of a table. The future gives them as read back."""
         self.draft.folders[table] = []
-        return self.append(table, rows, **write_options)
+        return self._write(table, rows, lambda folder: [folder], **write_options)
 
-    def append(self, table: str, rows: DataFrame, **write_options: Any) -> Future[DataFrame]:
+    def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Start adding ``rows`` to a table. The future gives them as read back, for further tables to build on."""
-        path = self._new_path(table)
+        self._merge_folders(table)
+        counted = Observation()
+        observed = rows.observe(counted, F.count("*").alias("rows"))
+        return self._write(table, observed, lambda folder: [folder] if counted.get["rows"] else [])
+
+    def update_buckets(self, table: str, rows: DataFrame, replaced: set[int]) -> None:
+        """Start adding ``rows`` to the buckets that their column ``bucket`` names, after emptying those ``replaced``."""
+        self.draft.folders[table] = [f for f in self.draft.folders.get(table, []) if _bucket_of(f) not in replaced]
+
+        def of_buckets(folder: str) -> list[str]:
+            return [f"{folder}/{child}" for child in self._files.children(folder) if child.startswith(f"{BUCKET}=")]
+
+        self._write(table, rows, of_buckets, partitionBy=BUCKET)
+        self.draft.schemas[table] = rows.drop(BUCKET).schema.jsonValue()
+
+    def had(self, table: str) -> bool:
+        """Whether a table existed before this commit."""
+        return table in self._base.folders
+
+    def previous(self, table: str, default: DataFrame, buckets: set[int] | None = None) -> DataFrame:
+        """A table, or only some of its ``buckets``, as it was before this commit; ``default`` if it did not exist."""
+        if not self.had(table):
+            return default
+        return self._read(table, [f for f in self._base.folders[table] if buckets is None or _bucket_of(f) in buckets])
+
+    def folders_per_bucket(self, table: str) -> Counter[int]:
+        """How many folders each bucket of a table had before this commit."""
+        return Counter(map(_bucket_of, self._base.folders[table]))
+
+    def wait(self) -> None:
+        """Block until all tables are written, and raise the first failure."""
+        for write in self._writes:
+            write.result()
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        return self._output.read(table, Manifest(folders={table: folders}, schemas=self._base.schemas))
+
+    def _write(
+        self, table: str, rows: DataFrame, to_list: Callable[[str], list[str]], **write_options: Any
+    ) -> Future[DataFrame]:
+        """Write rows to a new folder, and then add to the table the folders that ``to_list`` names for it."""
+        folder = f"{table}/{self.draft.version:010d}-{uuid.uuid4().hex[:8]}"
+        listed = self.draft.folders.setdefault(table, [])
         self.draft.schemas[table] = rows.schema.jsonValue()
-        spark = self._output.spark
+        spark, path = self._output.spark, f"{self._output.path}/{folder}"
 
         @inheritable_thread_target(spark)
         def write() -> DataFrame:
             rows.write.save(path, "parquet", **write_options)
+            listed.extend(to_list(folder))
             return spark.read.schema(rows.schema).parquet(path)
 
         self._writes.append(self._writers.submit(write))
         return self._writes[-1]
 
-    def previous(self, table: str, default: DataFrame) -> DataFrame:
-        """A table as it was before this commit, or ``default`` if it did not exist."""
-        return self._output.read(table, self._base) if table in self._base.folders else default
+    def _merge_folders(self, table: str) -> None:
+        """Merge from the first folder that is no larger than all newer ones together, so old rows seldom move."""
+        folders = self._base.folders.get(table, [])
+        if len(folders) < MAX_FOLDERS or self.draft.folders[table] != folders:
+            return
+        sizes = [self._files.size(folder) for folder in folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(folders) // 2)
+        self.draft.folders[table] = folders[:first]
+        self._write(table, self._read(table, folders[first:]), lambda folder: [folder])
+
+
+def _manifest_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
 
-    def wait(self) -> None:
-        """Block until all tables are written, and raise the first failure."""
-        for write in self._writes:
-            write.result()
 
-    def _new_path(self, name: str) -> str:
-        folder = f"{name}/{self.draft.version:010d}-{uuid.uuid4().hex[:8]}"
-        self.draft.folders.setdefault(name, []).append(folder)
-        return f"{self._output.path}/{folder}"
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def publish(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:

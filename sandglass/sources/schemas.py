@@ -27,10 +27,16 @@ SCHEMAS = {
     ),
     # Feed of ids that a host reports as removed.
     "removals": "removal_id bigint, event_ms bigint, deadline_id bigint, device_id bigint",
+    # The same feed with the arrival times that a live job needs.
+    "removal_feed": "removal_id bigint, event_ms bigint, deadline_id bigint, device_id bigint, received_ms bigint",
     # Feed of messages that ask a device to show its deadlines anew.
     "refreshes": (
         "refresh_id bigint, as_of_ms bigint, deadline_id bigint, kind string, device_id bigint, received_ms bigint"
     ),
+    # Feed of such messages on the devices that send requests and removals.
+    "host_messages": (
+        "message_id bigint, as_of_ms bigint, deadline_id bigint, kind string, device_id bigint, received_ms bigint"
+    ),
     # Feed of openings of the edit form.
     "form_opens": "open_id bigint, event_ms bigint, deadline_id bigint, zone_name string",
     # Feed of copies of one device's key-value store.
@@ -50,16 +56,18 @@ def column_names(table: str) -> list[str]:
 
 
 class Clocks(NamedTuple):
-    """The columns that say when a feed row's event happened and when the row arrived."""
+    """The columns that name a feed row, and say when its event happened and when it arrived."""
 
+    key: str
     event: str
-    arrival: str
+    arrival: str = "received_ms"
 
 
-# The feeds that live jobs follow. Removals carry no arrival time and are taken to arrive at once.
+# The feeds that live jobs follow.
 FEED_CLOCKS = {
-    "deadline_changes": Clocks("event_ms", "received_ms"),
-    "requests": Clocks("event_ms", "received_ms"),
-    "removals": Clocks("event_ms", "event_ms"),
-    "refreshes": Clocks("as_of_ms", "received_ms"),
+    "deadline_changes": Clocks("seq", "event_ms"),
+    "requests": Clocks("seq", "event_ms"),
+    "removal_feed": Clocks("removal_id", "event_ms"),
+    "refreshes": Clocks("refresh_id", "as_of_ms"),
+    "host_messages": Clocks("message_id", "as_of_ms"),
 }

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.functions.clock import DISTANT_FUTURE_MS
-from sandglass.functions.display import board_columns, is_running
+from sandglass.functions.display import DEFAULT_TEXTS, BoardTexts, board_columns, is_running
 from sandglass.operators import messages
-from sandglass.operators.boards import answer_refreshes
 from sandglass.operators.changes import DELETE, LOG_COLUMNS, UPSERT, change_log
+from sandglass.operators.records import in_force
 from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.ordering import OrderedJob, Step
@@ -19,9 +20,21 @@ from sandglass.streaming.record_log import RecordLog, still_armed
 
 EXPIRY = "expiry"
 
+# Stands in the expiry of a record that no change has saved.
+STORED_SEQ = -1
+
 
 @dataclass(kw_only=True)
-class Countdown(OrderedJob):
+class BoardJob(OrderedJob):
+    """The options of the jobs that start from the stored table and show expiries."""
+
+    stored_ms: int = START_MS
+    until_ms: int = DISTANT_FUTURE_MS
+    alarm_offset_ms: int = ALARM_OFFSET_MS
+    texts: BoardTexts = DEFAULT_TEXTS
+
+
+class Countdown(BoardJob):
     """Appends a row to ``boards`` for each save, delete and expiry.
 
     Saves and deletes are shown as soon as they arrive. An expiry is shown once no change that could
@@ -31,16 +44,18 @@ class Countdown(OrderedJob):
 
     feeds = ("deadline_changes",)
 
-    stored_ms: int = START_MS
-    until_ms: int = DISTANT_FUTURE_MS
-
     def advance(self, step: Step, commit: Commit) -> None:
         running = self.table("deadlines").where(is_running(F.col("target_ms"), F.lit(self.stored_ms)))
         armed = RecordLog(commit, running)
         settled = change_log(step.settled("deadline_changes")).select(*LOG_COLUMNS)
-        commit.append("boards", change_rows(change_log(step.arrived("deadline_changes"))))
-        armed.add(settled, keep=still_armed(step))
-        commit.append("boards", expiry_rows(armed.expiring(step, settled, self.until_ms)))
+        armed.add(settled, keep=still_armed(step, self.alarm_offset_ms))
+        changes = change_log(step.arrived("deadline_changes")).select(*LOG_COLUMNS).distinct()
+        shown = changes.withColumnRenamed("event_ms", "as_of_ms").select(
+            cause_of_change().alias("cause"), "seq", *board_columns(self.texts)
+        )
+        expired = armed.expiring(step, settled, self.until_ms, self.alarm_offset_ms)
+        seq = F.coalesce("seq", F.lit(STORED_SEQ)).alias("seq")
+        commit.append("boards", shown.union(expiry_rows(expired, self.texts, seq)))
 
 
 class RefreshAnswers(OrderedJob):
@@ -55,29 +70,19 @@ class RefreshAnswers(OrderedJob):
         table = RecordLog(commit, self.table("deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(*LOG_COLUMNS)
         table.add(settled, keep=~F.col("is_delete"))
-        answers = answer_settled(step, self.table("roster"), table, settled)
+        asked = messages.covered_ids(step.settled("refreshes"), self.table("roster"))
+        answers = in_force(asked, table.about(asked.rows).unionByName(settled)).select("refresh_id", *board_columns())
         commit.append(
             "answers", answers.select("refresh_id", "deadline_id", "as_of_ms", "target_ms", "status", "remaining_ms")
         )
 
 
-def change_rows(log: DataFrame) -> DataFrame:
-    """The board row that each distinct change shows when it is made, with its ``cause`` and ``seq``."""
-    cause = F.when(F.col("is_delete"), DELETE).otherwise(UPSERT)
-    changes = log.select(*LOG_COLUMNS).distinct().withColumnRenamed("event_ms", "as_of_ms")
-    return changes.select(cause.alias("cause"), "seq", *board_columns())
-
-
-def expiry_rows(completions: DataFrame) -> DataFrame:
-    """The board row that each completion shows when its alarm goes off; ``seq`` is -1 for a stored record."""
-    seq = F.coalesce("seq", F.lit(-1))
-    return completions.withColumnRenamed("fire_ms", "as_of_ms").select(
-        F.lit(EXPIRY).alias("cause"), seq.alias("seq"), *board_columns()
-    )
+def cause_of_change() -> Column:
+    """The ``cause`` of the board row that a log row shows when it is made."""
+    return F.when(F.col("is_delete"), DELETE).otherwise(UPSERT)
 
 
-def answer_settled(step: Step, roster: DataFrame, table: RecordLog, settled: DataFrame) -> DataFrame:
-    """The board rows for the messages of a step, from the table before it and the changes ``settled`` in it."""
-    refreshes = step.settled("refreshes")
-    log = table.about(messages.covered_ids(refreshes, roster), refreshes).unionByName(settled)
-    return answer_refreshes(refreshes, roster, log)
+def expiry_rows(completions: DataFrame, texts: BoardTexts, *origin: Column) -> DataFrame:
+    """The board row that each completion shows when its alarm goes off, after its ``cause`` and ``origin``."""
+    fired = completions.withColumnRenamed("fire_ms", "as_of_ms")
+    return fired.select(F.lit(EXPIRY).alias("cause"), *origin, *board_columns(texts))

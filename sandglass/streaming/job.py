@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sandglass.sources.inputs import feed_pattern, no_rows, read_feed, read_table
 from sandglass.sources.outputs import Commit, OutputFolder
 
+# Options that are built into a job's state, and so cannot change once it has begun.
+FIXED_OPTIONS = ("lateness_ms", "alarm_offset_ms")
+
 
 @dataclass
 class LiveJob(ABC):
@@ -65,7 +70,7 @@ class LiveJob(ABC):
     def catch_up(self) -> None:
         """Handle the files that are there now. Afterwards the job's tables exist, even if there were none."""
         self.start().awaitTermination()
-        with self._one_writer, self.output.commit() as commit:
+        with self._commit() as commit:
             if "batch_id" not in commit.notes:
                 self.process(self._empty_batch(), commit)
 
@@ -74,18 +79,30 @@ class LiveJob(ABC):
 
         No earlier delivery may be outstanding. Jobs that wait for stragglers use the promise to stop waiting.
         """
-        self.sources = sources
-        self.catch_up()
+        followed, self.sources = self.sources, sources
+        try:
+            self.catch_up()
+        finally:
+            self.sources = followed
 
     def table(self, name: str) -> DataFrame:
         """A table of the input folder, read as a whole."""
         return read_table(self.spark, self.input_dir, name)
 
+    @contextmanager
+    def _commit(self) -> Iterator[Commit]:
+        with self._one_writer, self.output.commit() as commit:
+            commit.notes["job"] = type(self).__name__
+            for name in vars(self).keys() & FIXED_OPTIONS:
+                if commit.notes.setdefault(name, getattr(self, name)) != getattr(self, name):
+                    raise ValueError(f"{self.output.path} was begun with {name}={commit.notes[name]}.")
+            yield commit
+
     def _empty_batch(self) -> DataFrame:
         return self.combine({name: no_rows(self.spark, name) for name in self.feeds})
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self._one_writer, self.output.commit() as commit:
+        with self._commit() as commit:
             if batch_id > commit.notes.get("batch_id", -1):
-                commit.notes.update(job=type(self).__name__, batch_id=batch_id)
+                commit.notes["batch_id"] = batch_id
                 self.process(batch, commit)

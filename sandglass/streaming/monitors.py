@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from sandglass.functions.alarms import REFRESH_PERIOD_MS
+from sandglass.functions.alarms import ALARM_OFFSET_MS, REFRESH_PERIOD_MS
 from sandglass.functions.clock import DISTANT_FUTURE_MS, MINUTE_MS, whole
 from sandglass.operators import expiries
 from sandglass.operators.changes import CHANGE_ORDER, change_log
@@ -27,14 +27,15 @@ class MissedAlarms(OrderedJob):
     feeds = ("deadline_changes", "refreshes")
 
     until_ms: int = DISTANT_FUTURE_MS
+    alarm_offset_ms: int = ALARM_OFFSET_MS
 
     def advance(self, step: Step, commit: Commit) -> None:
         armed = RecordLog(commit, no_rows(self.spark, "deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(
             "deadline_id", *CHANGE_ORDER, "is_delete", "target_ms", "device_id"
         )
-        armed.add(settled, keep=still_armed(step))
-        expired = armed.expiring(step, settled, self.until_ms - REFRESH_PERIOD_MS).select(
+        armed.add(settled, keep=still_armed(step, self.alarm_offset_ms))
+        expired = armed.expiring(step, settled, self.until_ms - REFRESH_PERIOD_MS, self.alarm_offset_ms).select(
             "seq", "deadline_id", "device_id", "fire_ms", (F.col("fire_ms") + REFRESH_PERIOD_MS).alias("alert_ms")
         )
         awaited = _with_carried(commit, "unheard", expired)

@@ -7,7 +7,8 @@ up to that instant minus the allowed lateness. Rows wait in a table until then.
 
 Each step covers a half-open range of arrival time and one of event time. Copies of a row have the
 same times and so fall into the same step, which is why results do not depend on how the feeds are
-split into batches, and why no list of seen rows has to be kept.
+split into batches. Only a row whose arrival time has been passed is looked up among the keys of the
+rows taken in so far, to tell a copy from a straggler.
 """
 
 from __future__ import annotations
@@ -15,17 +16,22 @@ from __future__ import annotations
 from abc import abstractmethod
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
-from sandglass.functions.clock import DISTANT_PAST_MS, within
+from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
 from sandglass.sources.outputs import Commit
 from sandglass.sources.schemas import FEED_CLOCKS, column_names
 from sandglass.streaming.job import LiveJob
 
 
+class OutOfOrderError(RuntimeError):
+    """A feed holds a new row that should have counted in results which are already published."""
+
+
 @dataclass(frozen=True)
 class Step:
     """One advance of a job over its feeds, from ``from_received_ms`` up to ``to_received_ms``.
@@ -49,15 +55,15 @@ class Step:
 
     def arrived(self, feed: str) -> DataFrame:
         """A feed's rows that came in time during this step, for work that needs no order."""
-        return self._of(feed, self._arrives() & ~self._is_late())
+        return self._of(feed, self._arrives())
 
-    def settled(self, feed: str) -> DataFrame:
-        """A feed's rows whose event time is passed in this step. No earlier row can follow."""
-        return self._of(feed, self.settles(F.col("happened_ms")) & ~self._is_late())
+    def settled(self, feed: str, *extras: Column) -> DataFrame:
+        """A feed's rows whose event time, ``happened_ms``, is passed in this step. No earlier row can follow."""
+        return self._of(feed, self.settles(F.col("happened_ms")), *extras)
 
     def late(self) -> DataFrame:
         """The rows of all feeds that came during this step, too late to count."""
-        return self.rows.where(self._arrives() & self._is_late())
+        return self.rows.where(self._arrives() & F.col("is_late"))
 
     def waiting(self) -> DataFrame:
         """The rows of all feeds that a later step still has to hand out."""
@@ -66,11 +72,9 @@ class Step:
     def _arrives(self) -> Column:
         return within(F.col("arrived_ms"), self.from_received_ms, self.to_received_ms)
 
-    def _is_late(self) -> Column:
-        return is_late(F.col("happened_ms"), F.col("arrived_ms"), self.lateness_ms)
-
-    def _of(self, feed: str, condition: Column) -> DataFrame:
-        return self.rows.where((F.col("feed") == feed) & condition).select(*column_names(feed))
+    def _of(self, feed: str, condition: Column, *extras: Column) -> DataFrame:
+        counting = self.rows.where((F.col("feed") == feed) & ~F.col("is_late"))
+        return counting.where(condition).select(*column_names(feed), *extras)
 
 
 @dataclass(kw_only=True)
@@ -78,13 +82,18 @@ class OrderedJob(LiveJob):
     """A live job that works through its feeds in steps of event time.
 
     Besides its own tables it writes ``late``, with each row that came more than ``lateness_ms`` after
-    its event, and ``redelivered``, with any rows whose arrival time it had already passed. Where files
-    come in order of ``received_ms``, the latter are copies of rows that have been handled. If several
-    writers make them stray from that order, set ``arrival_slack_ms`` to how far.
+    its event. Files should come in order of ``received_ms``; if several writers make them stray from
+    that order, set ``arrival_slack_ms`` to how far. A new row from further back still counts as long as
+    its event time has not been passed. After that the job stops with an :class:`OutOfOrderError` and
+    publishes nothing of the batch, unless ``set_aside_overdue`` allows it to put such rows in ``late``.
     """
 
+    # A job that takes late rows sees each as happening ``lateness_ms`` before it was taken in, so none is left out.
+    takes_late_rows: ClassVar[bool] = False
+
     lateness_ms: int = ALLOWED_LATENESS_MS
     arrival_slack_ms: int = 0
+    set_aside_overdue: bool = False
     _promised_ms: int = field(default=DISTANT_PAST_MS, init=False)
 
     @abstractmethod
@@ -96,10 +105,9 @@ class OrderedJob(LiveJob):
 
         ``DISTANT_FUTURE_MS`` declares that the feeds have ended, and publishes everything still held back.
         """
-        with self._one_writer:
-            if received_ms > self.output.manifest().notes.get("received_ms", DISTANT_PAST_MS):
-                with self.output.commit() as commit:
-                    self._step(self._empty_batch(), received_ms, commit)
+        with self._commit() as commit:
+            if received_ms > commit.notes.get("received_ms", DISTANT_PAST_MS):
+                self._step(self._empty_batch(), received_ms, commit)
 
     def take_delivery(self, sources: dict[str, str], complete_ms: int) -> None:
         # A delivery comes as one batch, which can step to its end at once. Only an empty one needs a step of its own.
@@ -111,16 +119,18 @@ class OrderedJob(LiveJob):
         self.advance_to(complete_ms)
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
-        tagged = (
-            rows.select(
+        def tag(feed: str, rows: DataFrame) -> DataFrame:
+            key, event_ms, arrival_ms = map(F.col, FEED_CLOCKS[feed])
+            return rows.select(
                 F.lit(feed).alias("feed"),
-                F.col(FEED_CLOCKS[feed].event).alias("happened_ms"),
-                F.col(FEED_CLOCKS[feed].arrival).alias("arrived_ms"),
+                key.alias("row_key"),
+                event_ms.alias("happened_ms"),
+                arrival_ms.alias("arrived_ms"),
+                (is_late(event_ms, arrival_ms, self.lateness_ms) & (not self.takes_late_rows)).alias("is_late"),
                 "*",
             )
-            for feed, rows in streams.items()
-        )
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tag, streams, streams.values()))
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
         # The batch is not cached: reading its Parquet files again is as fast, and takes no memory.
@@ -129,19 +139,46 @@ class OrderedJob(LiveJob):
         ranges = batch.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms")).collect()
         for feed, _, last_ms in ranges:
             newest_ms[feed] = max(newest_ms[feed], last_ms)
-        is_passed = F.col("arrived_ms") < passed_ms
-        if any(first_ms < passed_ms for _, first_ms, _ in ranges):
-            commit.append("redelivered", batch.where(is_passed))
+        if ranges:
+            oldest_ms = min(first_ms for _, first_ms, _ in ranges)
+            if oldest_ms < passed_ms:
+                stragglers = self._stragglers(batch, oldest_ms, passed_ms, commit)
+                batch = batch.where(F.col("arrived_ms") >= passed_ms).unionByName(stragglers)
+            commit.append("taken", batch.select("feed", "row_key", "arrived_ms"))
         # More rows of the newest millisecond may follow, so the step ends just before it.
-        complete_ms = max(passed_ms, self._promised_ms, min(newest_ms.values()) - self.arrival_slack_ms)
-        self._step(batch.where(~is_passed), complete_ms, commit)
+        self._step(batch, max(passed_ms, self._promised_ms, min(newest_ms.values()) - self.arrival_slack_ms), commit)
+
+    def _stragglers(self, batch: DataFrame, oldest_ms: int, passed_ms: int, commit: Commit) -> DataFrame:
+        """The rows of a batch that are new although their arrival time has been passed."""
+        # A copy has the arrival time of its original, so the lookup skips the files outside this range.
+        is_passed = within(F.col("arrived_ms"), oldest_ms, passed_ms)
+        taken = commit.previous("taken", default=batch.limit(0)).where(is_passed).select("feed", "row_key").distinct()
+        unseen = batch.where(is_passed).distinct().join(taken, ["feed", "row_key"], "left_anti")
+        stragglers = commit.replace("last_stragglers", unseen).result()
+        if self.takes_late_rows and passed_ms < DISTANT_FUTURE_MS:
+            return stragglers
+        is_overdue = ~F.col("is_late") & (F.col("happened_ms") < passed_ms - self.lateness_ms)
+        if passed_ms >= DISTANT_FUTURE_MS:
+            fault, advice = stragglers.first(), "the feeds were declared ended. Backfill into a new output folder"
+        else:
+            fault = None if self.set_aside_overdue else stragglers.where(is_overdue).first()
+            advice = (
+                f"the job has passed the arrival time {passed_ms}. Backfill into a new output folder and allow more "
+                "arrival_slack_ms, or start again with set_aside_overdue to go on without such rows"
+            )
+        if fault:
+            raise OutOfOrderError(f"Row {fault.row_key} of {fault.feed}, from {fault.arrived_ms}, is new, but {advice}.")
+        return stragglers.withColumn("is_late", F.col("is_late") | is_overdue)
 
     def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:
-        if commit.notes.setdefault("lateness_ms", self.lateness_ms) != self.lateness_ms:
-            raise ValueError(f"{self.output.path} was begun with a lateness of {commit.notes['lateness_ms']} ms.")
-        rows = commit.previous("waiting", default=self._empty_batch()).unionByName(batch)
-        step = Step(rows, commit.notes.get("received_ms", DISTANT_PAST_MS), received_ms, self.lateness_ms)
+        passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
+        batch = batch.withColumn("arrived_ms", F.greatest("arrived_ms", F.lit(passed_ms)))
+        if self.takes_late_rows:
+            batch = batch.withColumn("happened_ms", F.greatest("happened_ms", F.col("arrived_ms") - self.lateness_ms))
+        rows = commit.previous("waiting", default=batch.limit(0)).unionByName(batch)
+        step = Step(rows, passed_ms, received_ms, self.lateness_ms)
         commit.notes["received_ms"] = received_ms
         commit.replace("waiting", step.waiting())
-        commit.append("late", step.late().distinct())
+        if not self.takes_late_rows:
+            commit.append("late", step.late().distinct())
         self.advance(step, commit)

@@ -1,9 +1,9 @@
-"""The deadline table of a live job, kept as a short change log.
+"""The deadline table of a live job, kept as a short change log in buckets of ids.
 
-Rewriting the whole table would make every micro-batch cost as much as the table. Instead a batch
-appends the last change of each id that it touches, and every few batches these updates are folded
-into the rest. At all times the table is a log in the sense of :mod:`sandglass.operators.changes`,
-so the batch operators read it as it is.
+Reading or rewriting the whole table would make every micro-batch cost as much as the table. Instead a
+batch reads only the buckets of its ids, and appends to them the last change of each id. A bucket that
+has had a number of such updates is folded. At all times the table is a log in the sense of
+:mod:`sandglass.operators.changes`, so the batch operators read it as it is.
 """
 
 from __future__ import annotations
@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.alarms import ALARM_OFFSET_MS
-from sandglass.operators.bloom import probably_in
 from sandglass.operators.changes import LOG_COLUMNS, last_per_id, stored_as_log
 from sandglass.operators.expiries import arms_alarm, completions
 from sandglass.operators.records import current
-from sandglass.session import estimated_bytes
-from sandglass.sources.outputs import Commit, OutputFolder
+from sandglass.session import shuffle_partitions
+from sandglass.sources.outputs import BUCKET, Commit, OutputFolder
 from sandglass.streaming.ordering import Step
 
 TABLE = "records"
-UPDATES_PER_FOLD = 16
+UPDATES_PER_FOLD = 8
 
-# A table below this size is shuffled in less time than it takes to build a filter for it.
-SMALL_TABLE_BYTES = 64 * 2**20
+# A table gets one bucket per shuffle partition when it is begun, but no more than this, which bounds the manifest.
+MAX_BUCKETS = 8_192
 
 
 class RecordLog:
@@ -32,47 +30,48 @@ class RecordLog:
 
     def __init__(self, commit: Commit, deadlines: DataFrame):
         self._commit = commit
-        self._table = commit.previous(TABLE, default=stored_as_log(deadlines).withColumn("folded", F.lit(True)))
-        self.rows = self._table.drop("folded")
+        self._stored = stored_as_log(deadlines).withColumn("folded", F.lit(True))
+        wanted = min(shuffle_partitions(deadlines.sparkSession), MAX_BUCKETS)
+        self._n_buckets = commit.notes.setdefault("record_buckets", wanted)
+        self._bucket = F.pmod(F.xxhash64("deadline_id"), F.lit(self._n_buckets))
 
-    def about(self, ids: DataFrame, batch: DataFrame | None = None) -> DataFrame:
-        """A log that is right at least for ``ids``; others may go before any shuffle.
+    def rows(self) -> DataFrame:
+        """The whole log. Its files are sorted by ``target_ms``, so a filter on that skips most of each."""
+        return self._read().drop("folded")
 
-        Name the ``batch`` that the ids come from if it may be so large that it touches most ids anyway.
-        """
-        return probably_in(self.rows, ids, "deadline_id") if is_worth_filtering(self.rows, batch) else self.rows
+    def about(self, ids: DataFrame) -> DataFrame:
+        """The log of the buckets that hold any of ``ids``."""
+        return self._read({bucket for (bucket,) in ids.select(self._bucket).distinct().collect()}).drop("folded")
 
-    def expiring(self, step: Step, settled: DataFrame, until_ms: int) -> DataFrame:
+    def expiring(self, step: Step, settled: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
         """The saves that complete within a step whose changes are ``settled``.
 
         Settled changes come in order, so a folded row cannot cancel a later update. Only the folded
         rows that fall due in the step are needed, and that filter reaches the Parquet scan.
         """
-        is_due = step.settles(F.col("target_ms"), offset_ms=ALARM_OFFSET_MS)
-        candidates = self._table.where(~F.col("folded") | is_due).drop("folded")
-        return completions(_combined(candidates, settled), until_ms).where(is_due)
+        is_due = step.settles(F.col("target_ms"), offset_ms=alarm_offset_ms)
+        candidates = self._read().where(~F.col("folded") | is_due)
+        return completions(combined(candidates, settled), until_ms, alarm_offset_ms).where(is_due)
 
     def add(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Merge a log of changes into the table. When folding, forget the ids whose last row fails ``keep``."""
-        notes = self._commit.notes
-        if notes.get("record_updates", UPDATES_PER_FOLD) < UPDATES_PER_FOLD:
-            notes["record_updates"] += 1
-            self._commit.append(TABLE, last_per_id(changes).withColumn("folded", F.lit(False)))
+        if self._commit.had(TABLE):
+            folding = {bucket for bucket, n in self._commit.folders_per_bucket(TABLE).items() if n > UPDATES_PER_FOLD}
+            is_folded = self._bucket.isin(folding)
         else:
-            notes["record_updates"] = 0
-            folded = last_per_id(_combined(self.rows, changes))
-            kept = folded if keep is None else folded.where(keep)
-            self._commit.replace(TABLE, kept.withColumn("folded", F.lit(True)).sortWithinPartitions("target_ms"))
-
+            folding, is_folded = set(), F.lit(True)
+        latest = last_per_id(combined(self._read(folding), changes)).withColumn("folded", is_folded)
+        kept = latest if keep is None else latest.where(keep | ~F.col("folded"))
+        in_buckets = kept.withColumn(BUCKET, self._bucket).repartitionById(self._n_buckets, F.col(BUCKET).cast("int"))
+        self._commit.update_buckets(TABLE, in_buckets.sortWithinPartitions(BUCKET, "target_ms"), replaced=folding)
 
-def is_worth_filtering(table: DataFrame, batch: DataFrame | None) -> bool:
-    """Whether a table is large, and larger than the batch."""
-    return estimated_bytes(table) > max(SMALL_TABLE_BYTES, 0 if batch is None else estimated_bytes(batch))
+    def _read(self, buckets: set[int] | None = None) -> DataFrame:
+        return self._commit.previous(TABLE, default=self._stored, buckets=buckets)
 
 
-def still_armed(step: Step) -> Column:
+def still_armed(step: Step, alarm_offset_ms: int) -> Column:
     """Whether a log row has an alarm that goes off after a step."""
-    return arms_alarm() & (F.col("target_ms") >= step.settled_ms - ALARM_OFFSET_MS)
+    return arms_alarm() & (F.col("target_ms") >= step.settled_ms - alarm_offset_ms)
 
 
 def read_records(output: OutputFolder) -> DataFrame:
@@ -80,6 +79,6 @@ def read_records(output: OutputFolder) -> DataFrame:
     return current(output.read(TABLE).select(*LOG_COLUMNS))
 
 
-def _combined(rows: DataFrame, changes: DataFrame) -> DataFrame:
+def combined(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Both logs with the columns of ``changes``; stored records have nulls for any beyond the usual ones."""
     return rows.unionByName(changes, allowMissingColumns=True).select(*changes.columns)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DISTANT_FUTURE_MS, whole
+from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, whole
 from sandglass.session import shuffle_partitions
 from sandglass.sources.outputs import OutputFolder
 from sandglass.sources.schemas import FEED_CLOCKS
@@ -20,8 +20,11 @@ DELIVERED_ROWS_PER_PARTITION = 2_000_000
 MIN_ROWS_PER_FILE = 40_000
 
 
-def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
-    """Feed a job every row of its feeds in the input folder, in order of arrival, up to the end of the feeds.
+def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES, *, is_final: bool = False) -> None:
+    """Feed a job every row of its feeds in the input folder, in order of arrival.
+
+    The job is left at the last arrival, ready to follow the feeds from there. With ``is_final`` the feeds
+    are declared ended instead: everything that waits for stragglers is published, and no row can follow.
 
     An archive's files are in no particular order. So one pass sorts its rows into deliveries of equal
     spans of arrival time, and the job is shown the next of these each time it has caught up. Its
@@ -31,13 +34,14 @@ def replay(job: LiveJob, min_deliveries: int = MIN_DELIVERIES) -> None:
     if not inbox.manifest().version:
         _sort_into_deliveries({feed: job.table(feed) for feed in job.feeds}, inbox, min_deliveries)
     folders = {feed: inbox.locate(feed)[0] for feed in job.feeds}
-    for number, end_ms in enumerate(inbox.manifest().notes["ends_ms"]):
+    last_end_ms = DISTANT_FUTURE_MS if is_final else DISTANT_PAST_MS
+    for number, end_ms in enumerate([*inbox.manifest().notes["ends_ms"], last_end_ms]):
         # The braces make a pattern, which may match nothing if a feed has no rows in this delivery.
         job.take_delivery({feed: f"{folder}/delivery={{{number}}}" for feed, folder in folders.items()}, end_ms)
 
 
 def _sort_into_deliveries(archives: dict[str, DataFrame], inbox: OutputFolder, min_deliveries: int) -> None:
-    """Write each feed partitioned by ``delivery``, and note the arrival time before which each of them ends."""
+    """Write each feed partitioned by ``delivery``, and note the arrival time at which each but the last ends."""
     arrivals = reduce(DataFrame.union, (rows.select(_arrival(feed).alias("ms")) for feed, rows in archives.items()))
     first_ms, last_ms, n_rows = arrivals.agg(F.min("ms"), F.max("ms"), F.count("ms")).fillna(0).first()
     rows_per_partition = n_rows // shuffle_partitions(inbox.spark)
@@ -46,7 +50,7 @@ def _sort_into_deliveries(archives: dict[str, DataFrame], inbox: OutputFolder, m
     # Files of this size give every task a part of each delivery.
     rows_per_file = max(rows_per_partition // deliveries, MIN_ROWS_PER_FILE)
     with inbox.commit() as commit:
-        commit.notes["ends_ms"] = [*(first_ms + n * span_ms for n in range(1, deliveries)), DISTANT_FUTURE_MS]
+        commit.notes["ends_ms"] = [first_ms + n * span_ms for n in range(1, deliveries)]
         for feed, rows in archives.items():
             numbered = rows.withColumn("delivery", whole(_arrival(feed) - first_ms, span_ms))
             commit.replace(feed, numbered, partitionBy="delivery", maxRecordsPerFile=rows_per_file)

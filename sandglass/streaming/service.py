@@ -2,69 +2,113 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DISTANT_FUTURE_MS
-from sandglass.functions.display import BOARD_COLUMNS, is_running
+from sandglass.functions.display import BOARD_COLUMNS, board_columns, is_running
 from sandglass.operators import expiries, intake, messages
-from sandglass.operators.changes import LOG_COLUMNS, UPSERT, change_log
-from sandglass.period import START_MS
+from sandglass.operators.changes import LOG_COLUMNS, change_log
+from sandglass.operators.records import current, in_force
+from sandglass.operators.timeline import Timeline, max_before
 from sandglass.sources.outputs import Commit
-from sandglass.streaming.boards import answer_settled, change_rows, expiry_rows
-from sandglass.streaming.ordering import OrderedJob, Step
-from sandglass.streaming.record_log import RecordLog, read_records
+from sandglass.streaming import record_log
+from sandglass.streaming.boards import BoardJob, cause_of_change, expiry_rows
+from sandglass.streaming.ordering import Step
+from sandglass.streaming.record_log import RecordLog, combined
+
+STORED = "stored"
+
+MESSAGE_FEEDS = ("refreshes", "host_messages")
 
 
 @dataclass(kw_only=True)
-class DeadlineService(OrderedJob):
+class DeadlineService(BoardJob):
     """Takes forms, removals and messages, and keeps everything that follows from them.
 
-    * ``changes``: the accepted saves and the deletes.
+    * ``changes``: the accepted saves and the deletes, with the ``applied_ms`` at which each took effect.
     * ``rejected_requests`` and ``rejected_removals``: the rest, with reasons.
     * ``records``: the deadline table.
-    * ``boards``: a row per save, delete, expiry and answered id. ``cause`` says which, with the kind
-      of message for an answer, and ``source_id`` names the request, removal or message behind it.
-    * ``alarms``: each arming of an alarm, by a save or by a restart.
-
-    All are published together, so they always tell of the same moment. The table starts from
-    ``deadlines`` as taken at ``stored_ms``, and nothing expires after ``until_ms``.
+    * ``boards``: a row per applied save or delete, expiry and answered id. ``cause`` says which, with the
+      kind of message for an answer, and ``feed`` and ``source_id`` name the row behind it.
+    * ``alarms``: each arming of an alarm, which every showing of a running deadline does.
+
+    No row is too late. One that arrives more than ``lateness_ms`` after its event is handled as of
+    ``lateness_ms`` before its arrival. It never undoes a change that was made after it: then it has no
+    ``applied_ms``. All tables are published together, so they always tell of the same moment. The table
+    starts from ``deadlines``, shown at ``stored_ms``, and nothing expires after ``until_ms``.
     """
 
-    feeds = ("requests", "removals", "refreshes")
-
-    stored_ms: int = START_MS
-    until_ms: int = DISTANT_FUTURE_MS
+    feeds = ("requests", "removal_feed", *MESSAGE_FEEDS)
+    takes_late_rows = True
 
     def advance(self, step: Step, commit: Commit) -> None:
-        validated = intake.validate(step.settled("requests").distinct())
-        removals = step.settled("removals").distinct()
-        written = commit.append("changes", intake.as_changes(validated, removals))
-        commit.append("rejected_requests", intake.rejected_requests(validated))
-        commit.append("rejected_removals", intake.rejected_removals(removals))
-
-        changes = change_log(written.result())
-        settled = changes.select(*LOG_COLUMNS)
-        table = RecordLog(commit, self.table("deadlines"))
-        table.add(settled, keep=~F.col("is_delete"))
-
-        saves = _show(commit, change_rows(changes.withColumn("seq", F.coalesce("removal_id", "seq"))))
-        answers = answer_settled(step, self.table("roster"), table, settled)
-        answered = _show(commit, answers.withColumnsRenamed({"kind": "cause", "refresh_id": "seq"}))
-        was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
-        _show(commit, expiry_rows(table.expiring(step, settled, self.until_ms).where(was_armed)))
+        deadlines = self.table("deadlines")
+        table = RecordLog(commit, deadlines)
+        changes = commit.append("changes", _with_applied_ms(_take_in(step, commit), table)).result()
+        # In the table and on the boards, a change has the time at which it took effect.
+        retimed = changes.withColumns({"made_ms": F.col("event_ms"), "event_ms": F.col("applied_ms")})
+        applied = retimed.where(F.col("applied_ms").isNotNull())
+        log = applied.select(*LOG_COLUMNS, "made_ms")
+        table.add(log)
 
-        arming = saves.result().union(answered.result()).where(F.col("cause").isin(UPSERT, messages.BOOT))
-        alarms = expiries.pending(arming, F.col("as_of_ms"))
-        commit.append("alarms", alarms.select("cause", "source_id", "deadline_id", "as_of_ms", "fire_ms"))
+        was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
+        expired = table.expiring(step, log, self.until_ms, self.alarm_offset_ms).where(was_armed)
+        shown = self._show_changes(applied), self._show_expiries(expired), self._answer(step, table, log)
+        parts = (rows.select("cause", "feed", "source_id", *BOARD_COLUMNS) for rows in shown)
+        showings = commit.append("boards", reduce(DataFrame.union, parts)).result()
+        if not commit.had("alarms"):
+            at_start = {"cause": F.lit(STORED), "feed": F.lit("deadlines"), "as_of_ms": F.lit(self.stored_ms)}
+            showings = showings.unionByName(deadlines.withColumns(at_start), allowMissingColumns=True)
+        alarms = expiries.pending(showings, F.col("as_of_ms"), self.alarm_offset_ms)
+        commit.append("alarms", alarms.select("cause", "feed", "source_id", "deadline_id", "as_of_ms", "fire_ms"))
 
     def read(self) -> DataFrame:
         """The deadline table as of the last step."""
-        return read_records(self.output)
-
-
-def _show(commit: Commit, rows: DataFrame) -> Future[DataFrame]:
-    return commit.append("boards", rows.select("cause", F.col("seq").alias("source_id"), *BOARD_COLUMNS))
+        return current(self.output.read(record_log.TABLE).withColumn("event_ms", F.col("made_ms")).select(*LOG_COLUMNS))
+
+    def _show_changes(self, applied: DataFrame) -> DataFrame:
+        made = applied.withColumnRenamed("event_ms", "as_of_ms")
+        return made.select(cause_of_change().alias("cause"), "feed", "source_id", *board_columns(self.texts))
+
+    def _show_expiries(self, expired: DataFrame) -> DataFrame:
+        feed = F.when(F.col("seq").isNull(), "deadlines").otherwise("requests")
+        return expiry_rows(expired, self.texts, feed.alias("feed"), F.col("seq").alias("source_id"))
+
+    def _answer(self, step: Step, table: RecordLog, log: DataFrame) -> DataFrame:
+        def of_feed(feed: str) -> DataFrame:
+            return step.settled(feed, *_origin()).select(
+                # The two feeds number their messages apart.
+                F.xxhash64("feed", "source_id").alias("refresh_id"),
+                F.col("applied_ms").alias("as_of_ms"),
+                *("kind", "device_id", "deadline_id", "feed", "source_id"),
+            )
+
+        asked = messages.covered_ids(reduce(DataFrame.union, map(of_feed, MESSAGE_FEEDS)), self.table("roster"))
+        found = in_force(asked, combined(table.about(asked.rows), log))
+        return found.select(F.col("kind").alias("cause"), "feed", "source_id", *board_columns(self.texts))
+
+
+def _origin() -> tuple[Column, ...]:
+    return F.col("feed"), F.col("row_key").alias("source_id"), F.col("happened_ms").alias("applied_ms")
+
+
+def _take_in(step: Step, commit: Commit) -> DataFrame:
+    """Write the rejects among a step's forms and removals, and return the rest as a log."""
+    forms = commit.replace("last_forms", intake.validate(step.settled("requests", *_origin()).distinct())).result()
+    removals, carried = step.settled("removal_feed", *_origin()).distinct(), ("feed", "source_id", "applied_ms")
+    commit.append("rejected_requests", intake.rejected_requests(forms).drop(*carried))
+    commit.append("rejected_removals", intake.rejected_removals(removals).drop(*carried))
+    return change_log(intake.as_changes(forms, removals, *carried)).select(*LOG_COLUMNS, *carried)
+
+
+def _with_applied_ms(changes: DataFrame, table: RecordLog) -> DataFrame:
+    """Clear the ``applied_ms`` of each change that comes after a change of its id that was made later."""
+    held = table.about(changes).withColumnRenamed("event_ms", "applied_ms")
+    rows, made = combined(held, changes.withColumn("made_ms", F.col("event_ms"))), F.struct("made_ms", "seq")
+    scanned = Timeline.fit(rows, ["deadline_id"], ["applied_ms", "seq", "made_ms"]).scan(rows, newest=max_before(made))
+    is_overtaken = F.coalesce(F.col("newest") > made, F.lit(False))
+    fresh = scanned.where(F.col("feed").isNotNull())
+    return fresh.withColumn("applied_ms", F.when(~is_overtaken, F.col("applied_ms"))).select(*changes.columns)

@@ -37,6 +37,7 @@ class WallClockExpiries(LiveJob):
     feeds = ("deadline_changes",)
 
     stored_ms: int = START_MS
+    alarm_offset_ms: int = ALARM_OFFSET_MS
     clock: Callable[[], int] = system_clock_ms
 
     def combine(self, streams: dict[str, DataFrame]) -> DataFrame:
@@ -47,21 +48,21 @@ class WallClockExpiries(LiveJob):
         return change_log(ticking).select(*LOG_COLUMNS)
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        done_ms = commit.notes.get("announced_ms", self.stored_ms + ALARM_OFFSET_MS)
+        done_ms = commit.notes.get("announced_ms", self.stored_ms + self.alarm_offset_ms)
         now_ms = max(self.clock(), done_ms)
-        is_due = F.col("target_ms").between(done_ms - ALARM_OFFSET_MS + 1, now_ms - ALARM_OFFSET_MS)
+        is_due = F.col("target_ms").between(done_ms - self.alarm_offset_ms + 1, now_ms - self.alarm_offset_ms)
         table = RecordLog(commit, self.table("deadlines"))
-        due = table.rows.where(is_due)
+        due = table.rows().where(is_due)
         if "announced_ms" not in commit.notes or not batch.isEmpty():
             table.add(batch)
         elif due.isEmpty():
             return
         commit.notes["announced_ms"] = now_ms
-        expired = _newly_expired(table.about(batch.unionByName(due)), batch, is_due, now_ms)
+        expired = _newly_expired(table.about(batch.unionByName(due)), batch, is_due, now_ms, self.alarm_offset_ms)
         commit.append("announcements", expired.withColumn("announced_ms", F.lit(now_ms).cast("long")))
 
 
-def _newly_expired(held: DataFrame, batch: DataFrame, is_due: Column, now_ms: int) -> DataFrame:
+def _newly_expired(held: DataFrame, batch: DataFrame, is_due: Column, now_ms: int, alarm_offset_ms: int) -> DataFrame:
     """The held records that have fallen due, and the saves of the batch that are new and already over."""
     is_held = F.col("is_held") == 1
     rows = held.withColumn("is_held", F.lit(1)).unionByName(batch.withColumn("is_held", F.lit(0)))
@@ -70,4 +71,5 @@ def _newly_expired(held: DataFrame, batch: DataFrame, is_due: Column, now_ms: in
         rows, overtaken=first_after(F.when(is_held, True)), next_ms=first_after(F.col("event_ms"))
     )
     is_news = F.col("overtaken").isNull() & (~is_held | is_due)
-    return with_fire_ms(scanned).where(is_news & completes_by(now_ms, F.col("next_ms"))).select(*COMPLETION_COLUMNS)
+    alarms = with_fire_ms(scanned, alarm_offset_ms)
+    return alarms.where(is_news & completes_by(now_ms, F.col("next_ms"))).select(*COMPLETION_COLUMNS)
