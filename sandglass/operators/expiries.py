@@ -15,6 +15,7 @@ from sandglass.functions.display import is_running, status_at
 from sandglass.operators import messages
 from sandglass.operators.as_of import Timed, with_next
 from sandglass.operators.changes import CHANGE_ORDER, id_timeline, with_next_change
+from sandglass.operators.records import in_force
 from sandglass.operators.timeline import first_after, last_before
 from sandglass.sources.scratch import materialize
 
@@ -36,6 +37,17 @@ def pending(records: DataFrame, as_of_ms: Column, alarm_offset_ms: int = ALARM_O
     return with_fire_ms(records.where(is_running(F.col("target_ms"), as_of_ms)), alarm_offset_ms)
 
 
+def armings(log: DataFrame, refreshes: DataFrame, roster: DataFrame, stored_ms: int, alarm_offset_ms: int) -> DataFrame:
+    """``deadline_id``, ``as_of_ms`` and ``fire_ms`` for each time that a running deadline is shown.
+
+    A record is shown when it is saved, or at ``stored_ms`` if it was stored, and by each message that covers it.
+    """
+    saves = log.where(arms_alarm()).select("deadline_id", *CHANGE_ORDER, "target_ms").distinct()
+    saved = saves.select("deadline_id", F.coalesce("event_ms", F.lit(stored_ms)).alias("as_of_ms"), "target_ms")
+    asked = in_force(messages.covered_ids(refreshes, roster), log).select(*saved.columns)
+    return pending(saved.union(asked), F.col("as_of_ms"), alarm_offset_ms).drop("target_ms")
+
+
 def with_alarm_mode(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Add the columns of each row's device and its ``alarm_mode``, which is ``unknown`` without a device."""
     return rows.join(devices, "device_id", "left").withColumn(

@@ -38,6 +38,31 @@ def pending_completions(
     return publish(alarms, output_dir, "alarms")
 
 
+def alarm_ledger(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    stored_ms: int = START_MS,
+    alarm_offset_ms: int = ALARM_OFFSET_MS,
+) -> DataFrame:
+    """Account for every alarm that devices have asked their platform for, and how often they asked.
+
+    A device sets the alarm anew whenever it draws a running deadline, be it after a save, a message or a
+    restart. One row per id and alarm time, also if it was replaced later, with the number of armings, the
+    first and the last, and how punctual the device is. Writes ``ledger``; a rerun replaces it.
+    """
+    refreshes, roster, devices = read_tables(spark, input_dir, "refreshes", "roster", "devices")
+    armings = expiries.armings(read_target_log(spark, input_dir), refreshes, roster, stored_ms, alarm_offset_ms)
+    alarms = armings.groupBy("deadline_id", "fire_ms").agg(
+        F.count("*").alias("n_armings"),
+        F.min("as_of_ms").alias("first_armed_ms"),
+        F.max("as_of_ms").alias("last_armed_ms"),
+    )
+    ledger = expiries.with_alarm_mode(alarms.join(roster, "deadline_id", "left"), devices)
+    return publish(ledger.select(*alarms.columns, "device_id", "alarm_mode"), output_dir, "ledger")
+
+
 def completion_events(
     spark: SparkSession,
     input_dir: str,

@@ -18,6 +18,21 @@ SELECT deadline_id, target_ms, target_ms + 500 AS fire_ms, label, device_id, {AL
 FROM deadlines LEFT JOIN roster USING (deadline_id) LEFT JOIN devices USING (device_id)
 WHERE target_ms > {START}"""
 
+ALARM_LEDGER = f"""
+WITH {writes()}, {covered()},
+showings AS (
+    SELECT deadline_id, {START} AS as_of_ms, target_ms FROM deadlines
+    UNION ALL
+    SELECT deadline_id, event_ms, target_ms FROM writes WHERE op = 'upsert'
+    UNION ALL
+    SELECT deadline_id, as_of_ms, target_ms FROM {with_record("covered", "as_of_ms")}
+)
+SELECT deadline_id, target_ms + 500 AS fire_ms, count(*) AS n_armings, min(as_of_ms) AS first_armed_ms,
+    max(as_of_ms) AS last_armed_ms, device_id, {ALARM_MODE} AS alarm_mode
+FROM showings LEFT JOIN roster USING (deadline_id) LEFT JOIN devices USING (device_id)
+WHERE target_ms > 0 AND target_ms > as_of_ms
+GROUP BY ALL"""
+
 COMPLETION_EVENTS = f"""
 WITH {writes()}
 SELECT seq, deadline_id, target_ms, fire_ms, coalesce(label, '') AS label FROM writes WHERE completes"""
@@ -76,7 +91,7 @@ ALARM_MESSAGE_AUDIT = f"""
 WITH {writes()},
 alarms AS (SELECT DISTINCT * FROM refreshes WHERE kind = 'target_reached' AND deadline_id IS NOT NULL)
 SELECT refresh_id, deadline_id, as_of_ms, target_ms,
-    CASE WHEN target_ms <= 0 THEN 'orphaned' WHEN target_ms > as_of_ms THEN 'early'
+    CASE WHEN target_ms <= 0 OR target_ms <= last_event_ms THEN 'orphaned' WHEN target_ms > as_of_ms THEN 'early'
          WHEN target_ms = lag(CASE WHEN target_ms <= as_of_ms THEN target_ms END)
              OVER (PARTITION BY deadline_id ORDER BY as_of_ms, refresh_id) THEN 'repeated'
          ELSE 'useful' END AS verdict

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import REFRESH_PERIOD_MS
 from sandglass.functions.clock import date_of, whole
-from sandglass.functions.display import is_configured, is_running
-from sandglass.operators.as_of import Timed
+from sandglass.functions.display import is_running, target_or_default
+from sandglass.operators.as_of import Timed, with_latest
 from sandglass.operators.bundles import bundle
-from sandglass.operators.expiries import with_alarm_mode
+from sandglass.operators.changes import CHANGE_ORDER
+from sandglass.operators.expiries import arms_alarm, with_alarm_mode
 from sandglass.operators.messages import delivered_alarms
 from sandglass.operators.percentiles import exact_percentiles
-from sandglass.operators.records import in_force
 from sandglass.operators.timeline import Timeline, last_before
 from sandglass.sources.scratch import materialize
 
@@ -64,17 +64,21 @@ def wakeups(completions: DataFrame, max_delay_ms: int = REFRESH_PERIOD_MS) -> Da
 def message_verdicts(refreshes: DataFrame, log: DataFrame) -> DataFrame:
     """Each alarm message with the ``target_ms`` it found and a ``verdict`` on whether waking the device was of use.
 
-    It is ``orphaned`` if the id had no target, ``early`` if the target was still ahead, ``repeated``
-    if the id's previous alarm message had found the same target reached, and otherwise ``useful``.
+    It is ``orphaned`` if the record it found never needed an alarm, being deleted, unset or already past
+    when it was saved. Otherwise it is ``early`` if the target was still ahead, ``repeated`` if the id's
+    previous alarm message had found the same target reached, and else ``useful``.
     """
     order = ("as_of_ms", "refresh_id")
     alarms = delivered_alarms(refreshes).select("deadline_id", *order)
     target_ms, as_of_ms = F.col("target_ms"), F.col("as_of_ms")
+    found = with_latest(
+        Timed(alarms, *order), Timed(log, *CHANGE_ORDER), "deadline_id", target_ms=target_ms, was_armed=arms_alarm()
+    ).withColumn("target_ms", target_or_default(target_ms))
     scanned = Timeline.fit(alarms, ["deadline_id"], order).scan(
-        in_force(Timed(alarms, *order), log), found_before_ms=last_before(target_ms), previous_ms=last_before(as_of_ms)
+        found.fillna({"was_armed": False}), found_before_ms=last_before(target_ms), previous_ms=last_before(as_of_ms)
     )
     verdict = (
-        F.when(~is_configured(target_ms), "orphaned")
+        F.when(~F.col("was_armed"), "orphaned")
         .when(is_running(target_ms, as_of_ms), "early")
         .when((F.col("found_before_ms") == target_ms) & (F.col("previous_ms") >= target_ms), "repeated")
         .otherwise("useful")
