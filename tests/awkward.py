@@ -76,6 +76,9 @@ class _Dice(random.Random):
         label = self.or_null(self.choice(LABELS))
         return event_ms, self.or_null(self.deadline_id()), *local, zone, label, self.arrival(event_ms)
 
+    def removal(self, event_ms):
+        return event_ms, self.or_null(self.deadline_id()), self.choice(DEVICES), self.arrival(event_ms)
+
     def message(self, as_of_ms):
         deadline_id = self.or_null(self.deadline_id(), share=0.15)
         return as_of_ms, deadline_id, self.choice(KINDS), self.choice(DEVICES), self.arrival(as_of_ms)
@@ -114,4 +117,6 @@ def awkward_tables(seed):
             (key, dice.choice(["O", "P", "p", None]), dice.choice(order_dates), dice.or_null(dice.choice(LABELS)))
             for key in range(40)
         ],
+        "removal_feed": dice.feed(60, dice.removal),
+        "host_messages": dice.feed(200, dice.message),
     }

@@ -1,5 +1,6 @@
 """Building small tables and comparing results. All rows that the tests build are made up."""
 
+import inspect
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -8,7 +9,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from sandglass.cli import JOBS
 from sandglass.functions.clock import instant_ms
+from sandglass.plans.live_sql import CLOCK_MS
 
 T = instant_ms("2024-10-10")
 
@@ -30,6 +33,11 @@ COLUMNS = {
         **{"zone_name": TEXT, "raw_label": TEXT, "received_ms": LONG},
     },
     "removals": {"removal_id": LONG, "event_ms": LONG, "deadline_id": LONG, "device_id": LONG},
+    "removal_feed": {"removal_id": LONG, "event_ms": LONG, "deadline_id": LONG, "device_id": LONG, "received_ms": LONG},
+    "host_messages": {
+        **{"message_id": LONG, "as_of_ms": LONG, "deadline_id": LONG},
+        **{"kind": TEXT, "device_id": LONG, "received_ms": LONG},
+    },
     "refreshes": {
         **{"refresh_id": LONG, "as_of_ms": LONG, "deadline_id": LONG},
         **{"kind": TEXT, "device_id": LONG, "received_ms": LONG},
@@ -88,6 +96,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def run_job(name, *arguments):
+    """Run a job with its defaults. One that reads the clock gets the instant that its statement assumes."""
+    has_clock = "clock" in inspect.signature(JOBS[name]).parameters
+    return JOBS[name](*arguments, **({"clock": lambda: CLOCK_MS} if has_clock else {}))
+
+
 def rows_of(result, *columns):
     """A DataFrame's rows as sorted tuples, nulls first."""
     chosen = result.select(*columns) if columns else result

@@ -4,7 +4,7 @@ import pytest
 
 from sandglass.cli import main
 from sandglass.sources.outputs import read_output
-from tests.support import T, rows_of, save, write_tables
+from tests.support import T, deliver, rows_of, save, write_tables
 
 
 @pytest.fixture
@@ -30,6 +30,12 @@ def test_follow_catches_up_with_a_feed(spark, folders):
     assert rows_of(read_output(spark, folders[-1], "due_dates"), "n_deadlines") == [(1,)]
 
 
+def test_follow_backfills_and_takes_board_texts(spark, folders):
+    deliver(folders[1], "deadline_changes", [save(2, 0, 9, label="")])
+    main(["follow", "countdown", *folders, "--backfill", "--set-aside-overdue", "--texts", '{"blank_label": "?"}'])
+    assert rows_of(read_output(spark, folders[-1], "boards"), "seq", "display_label") == [(2, "?")]
+
+
 def test_unreadable_instant_is_a_usage_error(folders, capsys):
     with pytest.raises(SystemExit):
         main(["countdown_board", *folders, "--as-of-ms", "tomorrow"])

@@ -1,15 +1,17 @@
-"""Percentiles, bundles, key filters and connected components against brute force."""
+"""Percentiles, bundles, fan-outs and connected components against brute force."""
 
 import random
+import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from sandglass.operators.bloom import probably_in
 from sandglass.operators.bundles import bundle
 from sandglass.operators.components import component_roots
+from sandglass.operators.fan_out import to_device_ids
 from sandglass.operators.percentiles import exact_percentiles
-from tests.support import integers, plan_of, rows_of
+from tests.support import integers, rows_of
 
 
 @pytest.mark.usefixtures("tiny_slices")
@@ -39,12 +41,21 @@ def test_bundles_equal_a_greedy_loop(spark, max_swept):
     assert rows_of(bundle(integers(spark, "key at", [*events, (None, 5)]), "key", "at", 10, max_swept)) == expected
 
 
-def test_key_filter_keeps_every_wanted_key_and_few_others_without_shuffling_the_table(spark):
-    table, wanted = spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 25)
-    kept = probably_in(table, wanted, "id", max_words=1_024)
-    assert wanted.subtract(kept).isEmpty()
-    assert kept.count() < wanted.count() + 0.07 * table.count()
-    assert "hashpartitioning(id" not in plan_of(kept)
+def test_many_bundles_of_one_key_take_seconds(spark):
+    events = spark.range(80_000).selectExpr("1L AS key", "6 * id AS at")
+    started = time.perf_counter()
+    assert rows_of(bundle(events, "key", "at", 10)) == [(1, 12 * n, 12 * n + 6, 2) for n in range(40_000)]
+    assert time.perf_counter() - started < 25
+
+
+def test_device_with_a_third_of_ids_and_messages_is_paired_by_all_tasks(spark):
+    messages = [(n, 0 if n % 3 == 0 else n % 200) for n in range(900)]
+    roster = [(n, 0 if n % 3 == 0 else n % 250) for n in range(1_200)]
+    pairs = to_device_ids(integers(spark, "n device_id", messages), integers(spark, "deadline_id device_id", roster), 20)
+    assert rows_of(pairs.rows, "n", "deadline_id") == [(n, i) for n, a in messages for i, b in roster if a == b]
+    rows_by_task = [pq.read_metadata(name.removeprefix("file://")).num_rows for name in pairs.crowded.inputFiles()]
+    assert len(rows_by_task) == 8 and max(rows_by_task) < 2 * sum(rows_by_task) / 8
+    assert sum(rows_by_task) > 0.95 * pairs.rows.count()
 
 
 def smallest_connected(links):

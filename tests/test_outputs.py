@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sandglass.sources.outputs import OutputFolder, publish, read_output
+from sandglass.sources.outputs import MAX_FOLDERS, OutputFolder, publish, read_output
 from sandglass.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder
 from tests.support import rows_of
 
@@ -47,6 +47,18 @@ def test_readers_see_the_old_table_until_the_commit_ends(spark, tmp_path):
     assert rows_of(output.read("numbers")) == [(0,), (1,)]
 
 
+def test_manifest_stops_growing_and_leaves_out_empty_appends(spark, tmp_path):
+    output, most_folders = OutputFolder(spark, tmp_path), 0
+    for number in range(50):
+        with output.commit() as commit:
+            commit.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            commit.append("nothing", spark.range(0))
+        assert output.manifest().version == number + 1
+        most_folders = max(most_folders, len(output.locate("numbers")))
+    assert most_folders == MAX_FOLDERS and rows_of(output.read("numbers")) == [(number,) for number in range(50)]
+    assert output.locate("nothing") == [] and rows_of(output.read("nothing"), "id") == []
+
+
 def test_table_can_be_rewritten_from_itself(spark, tmp_path):
     publish(publish(spark.range(3), tmp_path, "numbers").where("id > 0"), tmp_path, "numbers")
     assert rows_of(read_output(spark, tmp_path, "numbers")) == [(1,), (2,)]

@@ -2,11 +2,54 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from sandglass.functions.clock import WEEK_MS
 from sandglass.operators import expiries, history, messages
 from sandglass.period import END_MS, REPORT_MS
-from sandglass.plans import fleet, store
+from sandglass.plans import alarms, fleet, lifecycle, predictions, store
 from sandglass.plans.inputs import read_change_log, read_full_log
-from tests.support import frame, message, plan_of
+from tests.support import frame, message, plan_of, save, write_tables
+
+
+@pytest.fixture
+def plans_of_job(spark, monkeypatch):
+    """Run a job, and give the plans of its result and of all that it writes."""
+    plans, write = [], DataFrameWriter.save
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan_and_write)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield lambda job, folder: plan_of(job(spark, folder)) + "".join(plans)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        (alarms.completion_events, 2),
+        (store.deadline_history, 2),
+        (lifecycle.reschedule_drift, 2),
+        (predictions.predict_completion, 2),
+        (fleet.status_intervals, 4),
+    ],
+)
+def test_cutting_flooded_keys_at_most_doubles_the_scans_of_the_log(plans_of_job, sample_dir, job, most_scans):
+    plans = plans_of_job(job, sample_dir)
+    assert "_outside_" in plans and 0 < plans.count("deadline_changes.parquet") <= most_scans
+
+
+@pytest.mark.parametrize("weeks", [1, 4])
+def test_weekly_merge_reads_the_feed_once(plans_of_job, tmp_path, weeks):
+    folder = write_tables(tmp_path, deadline_changes=[save(week, week * WEEK_MS, 0) for week in range(weeks)])
+    plans = plans_of_job(store.merge_change_batches, folder)
+    assert plans.count("deadline_changes.parquet") == 1
+    assert len(re.findall(r"PartitionFilters: \[isnotnull\(week_ms", plans)) == weeks
 
 
 def test_ordering_a_log_takes_one_shuffle_however_many_scans_follow(spark, sample_dir):
@@ -27,4 +70,4 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir):
 
 def test_copies_of_a_message_are_not_multiplied_by_the_roster(spark):
     refreshes = frame(spark, "refreshes", [message(1, 0, "boot")] * 50)
-    assert messages.covered_ids(refreshes, frame(spark, "roster", [(i, 10) for i in range(30)])).count() == 30
+    assert messages.covered_ids(refreshes, frame(spark, "roster", [(i, 10) for i in range(30)])).rows.count() == 30

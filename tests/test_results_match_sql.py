@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sandglass.cli import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, run_job
 
 STATEMENTS = {
     name: sql
@@ -40,7 +40,7 @@ def test_on_the_sample_fleet_within_the_jvm_and_joining_only_on_keys(spark, samp
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", note_plan_and_write)
-    result = JOBS[name](spark, sample_dir)
+    result = run_job(name, spark, sample_dir)
     assert not UNWANTED_OPERATORS.findall("".join([*plans, plan_of(result)]))
     if name in STATEMENTS:
         assert_matches_sql(result, sample_dir, STATEMENTS[name])
@@ -49,10 +49,10 @@ def test_on_the_sample_fleet_within_the_jvm_and_joining_only_on_keys(spark, samp
 @each_job
 @pytest.mark.usefixtures("tiny_slices")
 def test_on_awkward_rows_with_flooded_keys_cut(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
+    result = run_job(name, spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, STATEMENTS[name], may_be_empty=False)
 
 
 @each_job
 def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+    assert_matches_sql(run_job(name, spark, empty_dir), empty_dir, STATEMENTS[name])

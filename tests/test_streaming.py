@@ -8,17 +8,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS
+from sandglass.functions.display import BoardTexts
+from sandglass.operators import intake, records
+from sandglass.operators.changes import full_log
 from sandglass.period import END_MS
 from sandglass.plans import live, live_sql
+from sandglass.sources import outputs
 from sandglass.sources.files import SharedFiles
+from sandglass.sources.inputs import read_tables
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import EditSessions, MissedAlarms
+from sandglass.streaming.ordering import OutOfOrderError
+from sandglass.streaming.replay import replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries, system_clock_ms
 from tests.awkward import awkward_tables
-from tests.support import T, assert_matches_sql, deliver, drop, message, request, rows_of, save, write_tables
+from tests.support import T, assert_matches_sql, deliver, drop, message, request, rows_of, run_job, save, write_tables
 
 REPLAYS = [name for name, job in inspect.getmembers(live, inspect.isfunction) if job.__module__ == live.__name__]
 
@@ -27,9 +34,9 @@ ONE_AM = (2024, 10, 10, 1, 0)
 
 @pytest.fixture
 def eager_housekeeping(monkeypatch):
-    """Fold the record table at every other batch and filter it by the wanted ids, as a long, large run would."""
+    """Fold buckets and merge folders at every other batch, as a long run would now and then."""
     monkeypatch.setattr(record_log, "UPDATES_PER_FOLD", 1)
-    monkeypatch.setattr(record_log, "is_worth_filtering", lambda table, batch: True)
+    monkeypatch.setattr(outputs, "MAX_FOLDERS", 2)
 
 
 def feed(job, **tables):
@@ -53,9 +60,9 @@ def test_replay_survives_stops_before_and_after_publishing(spark, awkward_dir, t
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(SharedFiles, "create_text", stop_at_last_commit)
-            getattr(live, name)(spark, awkward_dir, tmp_path)
+            run_job(name, spark, awkward_dir, tmp_path)
 
-    assert_matches_sql(getattr(live, name)(spark, awkward_dir, tmp_path), awkward_dir, getattr(live_sql, name.upper()))
+    assert_matches_sql(run_job(name, spark, awkward_dir, tmp_path), awkward_dir, getattr(live_sql, name.upper()))
 
 
 @pytest.mark.usefixtures("eager_housekeeping")
@@ -74,11 +81,11 @@ def test_feeds_cut_anywhere_and_out_of_step_give_the_same_rows(spark, tmp_path,
     tables = awkward_tables(seed=11)
     folder = write_tables(tmp_path, roster=tables["roster"], deadlines=tables["deadlines"])
     job = make_job(spark, folder)
-    percent_delivered = [(0, 12, 31, 70, 100), (0, 28, 29, 88, 100), (0, 50, 50, 75, 100)]
+    percent_delivered = [(0, 12, 31, 70, 100), (0, 28, 29, 88, 100), (0, 50, 50, 75, 100), (0, 9, 60, 95, 100)]
     for batch in range(4):
         parts = {}
         for name, percents in zip(job.feeds, percent_delivered, strict=False):
-            rows = sorted(tables[name], key=lambda row, name=name: row[1 if name == "removals" else -1])
+            rows = sorted(tables[name], key=lambda row: row[-1])
             parts[name] = rows[len(rows) * percents[batch] // 100 : len(rows) * percents[batch + 1] // 100]
         feed(job, **parts)
     assert not job.output.read(table).isEmpty()
@@ -103,7 +110,66 @@ def test_countdown_waits_for_stragglers_and_sets_late_rows_aside(spark, tmp_path
         *(("upsert", seq) for seq in (1, 2, 3)),
     ]
     assert rows_of(job.output.read("late"), "seq") == [(5,)]
-    assert rows_of(job.output.read("redelivered"), "seq") == [(1,)]
+
+
+def test_straggler_behind_the_newest_arrival_counts_once(spark, tmp_path):
+    job = Countdown(spark, write_tables(tmp_path))
+    feed(job, deadline_changes=[save(1, 0, MINUTE_MS), save(3, 2_000, 0, deadline_id=2)])
+    for _ in range(2):
+        feed(job, deadline_changes=[drop(2, 1_000), save(1, 0, MINUTE_MS)])
+    job.advance_to(DISTANT_FUTURE_MS)
+    assert rows_of(job.output.read("boards"), "cause", "seq") == [("delete", 2), ("upsert", 1), ("upsert", 3)]
+
+
+def test_row_that_can_no_longer_count_stops_the_job_unless_it_may_be_set_aside(spark, tmp_path):
+    job = Countdown(spark, write_tables(tmp_path))
+    feed(job, deadline_changes=[save(2, DAY_MS, 0)])
+    published = job.output.manifest()
+    with pytest.raises(StreamingQueryException, match=f"{OutOfOrderError.__name__}: Row 1 of deadline_changes"):
+        feed(job, deadline_changes=[save(1, 0, 0)])
+    assert job.output.manifest() == published
+    Countdown(spark, job.input_dir, job.output.path, set_aside_overdue=True).catch_up()
+    job.advance_to(DISTANT_FUTURE_MS)
+    assert (rows_of(job.output.read("boards"), "seq"), rows_of(job.output.read("late"), "seq")) == ([(2,)], [(1,)])
+
+
+def test_unsorted_files_are_refused_one_by_one_but_can_be_backfilled_and_followed(spark, tmp_path):
+    changes = sorted(awkward_tables(seed=11)["deadline_changes"], key=lambda row: row[-1])
+    archived, folder = changes[: len(changes) * 3 // 4], write_tables(tmp_path)
+    for first in range(4):
+        deliver(folder, "deadline_changes", archived[first::4])
+    with pytest.raises(StreamingQueryException, match=OutOfOrderError.__name__):
+        Countdown(spark, folder).start(max_files_per_batch=1).awaitTermination()
+
+    job = Countdown(spark, folder, until_ms=END_MS)
+    replay(job)
+    feed(job, deadline_changes=changes[len(archived) :])
+    job.advance_to(DISTANT_FUTURE_MS)
+    assert_matches_sql(job.output.read("boards"), folder, live_sql.COUNTDOWN_STREAM)
+    with pytest.raises(StreamingQueryException, match="declared ended"):
+        feed(job, deadline_changes=[save(10**6, 400 * DAY_MS, 0)])
+
+
+def test_alarm_offset_and_texts_are_options(spark, tmp_path):
+    folder = write_tables(tmp_path, deadline_changes=[save(1, 0, 1_000), drop(2, 1_200)])
+    boards = live.countdown_stream(spark, folder, alarm_offset_ms=199, texts=BoardTexts(reached_text="DONE"))
+    assert rows_of(boards.where("cause = 'expiry'"), "as_of_ms", "display_text") == [(T + 1_199, "DONE")]
+    for job in (live.missed_alarm_stream, live.wall_clock_expiry_stream):
+        assert rows_of(job(spark, folder, alarm_offset_ms=199), "fire_ms") == [(T + 1_199,)]
+
+
+def test_batch_of_one_id_reads_and_writes_one_bucket(spark, tmp_path):
+    job = DueLoad(spark, write_tables(tmp_path, deadlines=[(n, T, "") for n in range(200)]))
+    job.catch_up()
+    first_folders = set(job.output.locate("records"))
+    for seq in range(record_log.UPDATES_PER_FOLD + 1):
+        feed(job, deadline_changes=[save(seq, seq, DAY_MS)])
+    folders = set(job.output.locate("records"))
+    assert len(folders) == len(first_folders) == 8 and len(folders - first_folders) == 1
+    assert rows_of(job.output.read("due_dates"), "n_deadlines") == [(1,), (199,)]
+    with job.output.commit() as commit:
+        deadlines = job.table("deadlines")
+        assert len(record_log.RecordLog(commit, deadlines).about(deadlines.limit(1)).inputFiles()) == 1
 
 
 def test_lateness_cannot_change_under_a_running_job(spark, tmp_path):
@@ -166,16 +232,49 @@ def test_service_keeps_table_rejects_and_alarms(spark, tmp_path):
     feed(
         job,
         requests=[request(1, ONE_AM), request(2, ONE_AM, at=HOUR_MS)],
-        removals=[(3, T + 5, 2, 10), (4, T + 5, None, 10)],
+        removal_feed=[(3, T + 5, 2, 10, T + 5), (4, T + 5, None, 10, T + 5)],
+        host_messages=[message(7, 9, "refresh", deadline_id=1)],
         refreshes=[message(7, 9, "boot")],
     )
     job.advance_to(T + DAY_MS)
     assert rows_of(job.read(), "deadline_id", "target_ms") == [(1, T + HOUR_MS), (3, 5)]
-    assert rows_of(job.output.read("alarms"), "cause", "source_id", "deadline_id") == [("boot", 7, 1), ("upsert", 1, 1)]
+    armings = rows_of(job.output.read("alarms"), "cause", "source_id", "deadline_id")
+    assert armings == [("boot", 7, 1), ("refresh", 7, 1), ("stored", None, 2), ("upsert", 1, 1)]
     assert rows_of(job.output.read("rejected_requests"), "seq", "reason") == [(2, "NOT_FUTURE")]
     assert rows_of(job.output.read("rejected_removals"), "removal_id", "reason") == [(4, "INVALID_ID")]
 
 
+def test_service_accounts_for_every_form_and_arms_every_expiry(spark, data_root):
+    job = DeadlineService(spark, str(data_root / "sf0.01"), until_ms=END_MS)
+    replay(job, is_final=True)
+    requests, removals, deadlines = read_tables(spark, job.input_dir, "requests", "removals", "deadlines")
+    accepted, rejected = job.output.read("changes").where("NOT is_delete"), job.output.read("rejected_requests")
+    assert sorted(rows_of(accepted, "seq") + rows_of(rejected, "seq")) == rows_of(requests.select("seq").distinct())
+    in_one_batch = records.current(full_log(deadlines, intake.as_changes(intake.validate(requests), removals)))
+    assert rows_of(job.read()) == rows_of(in_one_batch)
+    expiries = set(rows_of(job.output.read("boards").where("cause = 'expiry'"), "deadline_id", "as_of_ms"))
+    assert expiries and expiries <= set(rows_of(job.output.read("alarms"), "deadline_id", "fire_ms"))
+
+
+@pytest.mark.usefixtures("eager_housekeeping")
+def test_service_takes_rows_however_late_or_out_of_order(spark, tmp_path):
+    job = DeadlineService(spark, write_tables(tmp_path))
+    feed(job, requests=[request(1, ONE_AM)])
+    job.advance_to(T + 2_000)
+    feed(job, removal_feed=[(5, T + 1_000, 1, 10, T + 1_000)])
+    job.advance_to(T + DAY_MS)
+    made_before_the_removal, for_another_id = request(2, ONE_AM, at=500), request(3, ONE_AM, deadline_id=2)
+    feed(job, requests=[made_before_the_removal, for_another_id])
+    job.advance_to(DISTANT_FUTURE_MS)
+    assert rows_of(job.read(), "deadline_id", "last_seq", "last_event_ms") == [(2, 3, T)]
+    assert rows_of(job.output.read("boards"), "as_of_ms", "cause", "source_id", "status") == [
+        (T, "upsert", 1, "RUNNING"),
+        (T + 1_000, "delete", 5, "UNCONFIGURED"),
+        (T + DAY_MS - HOUR_MS, "upsert", 3, "REACHED"),
+    ]
+    assert rows_of(job.output.read("changes").where("applied_ms IS NULL"), "seq") == [(2,)]
+
+
 @pytest.mark.usefixtures("eager_housekeeping")
 def test_wall_clock_announces_each_expiry_once_across_restarts(spark, tmp_path):
     folder = write_tables(tmp_path / "input", deadlines=[(8, T + 5_000, "running"), (9, T, "reached")])

@@ -10,7 +10,7 @@ from sandglass.functions.clock import DAY_MS, HOUR_MS, WEEK_MS
 from sandglass.operators import dumps as dump_operators
 from sandglass.operators import merging
 from sandglass.plans import alarms, boards, dumps, forms, live, store
-from sandglass.sources.inputs import read_table, read_tables
+from sandglass.sources.inputs import read_table
 from sandglass.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
 from tests.support import T, deliver, drop, message, request, rows_of, save, write_tables
@@ -144,27 +144,83 @@ def test_exported_entries_decode_to_the_table(spark, awkward_dir, output):
     assert rows_of(decoded) == rows_of(read_table(spark, awkward_dir, "deadlines"))
 
 
-def test_repaired_stores_agree_with_the_log(spark, tmp_path):
+def entries_for(deadline_id, target, label):
+    return [(f"label_{deadline_id}", None, label), (f"target_millis_{deadline_id}", T + target, None)]
+
+
+def test_repairs_undo_no_later_change_and_remove_the_ids_of_other_devices(spark, tmp_path):
+    stale, foreign, right = entries_for(1, 10, "lost write"), entries_for(2, 20, "TRIP"), entries_for(3, 30, "TRIP")
+    folder = write_tables(
+        tmp_path,
+        roster=[(1, 10), (2, 11), (3, 10)],
+        deadline_changes=[save(1, 0, 11), save(2, 0, 20, deadline_id=2), save(3, 0, 30, deadline_id=3), save(4, 9, 12)],
+        store_dumps=[(7, T + 5, 10, stale + foreign + right)],
+    )
+    removed = [(10, 7, "remove", key, None, None) for key, _, _ in foreign]
+    for options, target in (({}, 12), ({"as_of_ms": T + 8}, 11)):
+        put = [(10, 7, "put", *entry) for entry in entries_for(1, target, "TRIP")]
+        assert rows_of(dumps.repair_device_stores(spark, folder, **options)) == put + removed
+
+
+def test_repaired_stores_agree_with_the_end_of_the_log(spark, tmp_path):
     tables = awkward_tables(seed=7)
     folder = write_tables(tmp_path / "before", **tables)
     repaired = {}
-    for _, dump_id, action, *entry in dumps.repair_device_stores(spark, folder).collect():
-        *dump, entries = repaired.get(dump_id) or next(row for row in tables["store_dumps"] if row[0] == dump_id)
+    for device_id, dump_id, action, *entry in dumps.repair_device_stores(spark, folder).collect():
+        *_, entries = repaired.get(dump_id) or next(row for row in tables["store_dumps"] if row[0] == dump_id)
         others = [other for other in entries if other and other[0] != entry[0]]
-        repaired[dump_id] = (*dump, [*others, tuple(entry)] if action == "put" else others)
+        mended = [*others, tuple(entry)] if action == "put" else others
+        repaired[dump_id] = (dump_id, T + 52 * WEEK_MS, device_id, mended)
     after = write_tables(tmp_path / "after", **tables | {"store_dumps": list(repaired.values())})
     assert repaired and dumps.reconcile_store_dumps(spark, after).isEmpty()
 
 
-def test_oversized_device_gets_several_lists_of_whole_records(spark, tmp_path):
-    folder = write_tables(tmp_path, deadlines=[(i, i, "") for i in range(60)], roster=[(i, 10) for i in range(60)])
-    deadlines, roster = read_tables(spark, folder, "deadlines", "roster")
-    lists = dump_operators.device_lists(dump_operators.encode(deadlines, roster), roster, records_per_list=20).collect()
+def one_device_with(folder, n_ids):
+    return write_tables(folder, deadlines=[(i, i, "") for i in range(n_ids)], roster=[(i, 10) for i in range(n_ids)])
+
+
+def test_large_device_gets_one_list_or_is_named_in_an_error(spark, tmp_path, output, monkeypatch):
+    folder = one_device_with(tmp_path, 60_000)
+    dumps.export_store_entries(spark, folder, output.path)
+    assert output.read("device_stores").columns == ["device_id", "entries"]
+    assert rows_of(output.read("device_stores"), "device_id", F.size("entries")) == [(10, 120_000)]
+    monkeypatch.setattr(dump_operators, "MAX_LIST_BYTES", 10**6)
+    with pytest.raises(ValueError, match="device 10"):
+        dumps.export_store_entries(spark, folder)
+
+
+def test_device_gets_several_lists_of_whole_records_on_request(spark, tmp_path, output):
+    dumps.export_store_entries(spark, one_device_with(tmp_path, 60), output.path, records_per_list=20)
+    lists = output.read("device_stores").collect()
     ids = [{entry.entry_key.rpartition("_")[2] for entry in row.entries} for row in lists]
     assert len(lists) == 3 and sum(map(len, ids)) == 60
     assert [len(row.entries) for row in lists] == [2 * len(held) for held in ids]
 
 
+def test_ledger_counts_each_showing_of_a_running_deadline(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        devices=[(10, "UTC", 33, False)],
+        roster=[(1, 10)],
+        deadlines=[(1, T + 50, "stored"), (2, T + 70, "unlisted"), (3, T, "reached")],
+        deadline_changes=[save(1, 10, 90), save(2, 20, 50), drop(3, 40)] * 2,
+        refreshes=[message(1, 10, "boot"), message(2, 30, "update", 1), message(3, 40, "refresh"), message(4, 5, "BOOT")] * 2,
+    )
+    assert rows_of(alarms.alarm_ledger(spark, folder, stored_ms=T, alarm_offset_ms=1)) == [
+        (1, T + 51, 3, T, T + 30, 10, "inexact"),
+        (1, T + 91, 2, T + 10, T + 10, 10, "inexact"),
+        (2, T + 71, 1, T, T, None, "unknown"),
+    ]
+
+
+def test_alarm_for_a_deadline_that_was_overwritten_with_a_past_one_is_not_useful(spark, tmp_path):
+    changes = [save(1, 0, 60_000), save(2, 30_000, 10_000), save(3, 0, 60_000, deadline_id=2)]
+    woken = [(60_500, 1), (59_000, 2), (60_500, 2), (61_000, 2), (60_500, 3)]
+    refreshes = [message(n, at, "target_reached", deadline_id) for n, (at, deadline_id) in enumerate(woken)]
+    audit = alarms.alarm_message_audit(spark, write_tables(tmp_path, deadline_changes=changes, refreshes=refreshes))
+    assert rows_of(audit, "refresh_id", "verdict") == [*enumerate(["orphaned", "early", "useful", "repeated", "orphaned"])]
+
+
 WEEKLY_FEED = [
     save(1, 0, 50),
     save(2, 0, 50, deadline_id=2),
