@@ -21,6 +21,7 @@ from sandglass.sources.scratch import new_folder
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a worker at a few hundred MB.
 SLICE_SIZE = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -41,8 +42,8 @@ def sliced_udf(
 
 
 def slices(sizes: np.ndarray, slice_size: int = SLICE_SIZE) -> list[slice]:
-    """Consecutive runs of rows. Apart from its first row, no run is larger than ``slice_size``."""
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_size, prepend=-1))
+    """Consecutive runs of rows. Apart from its last row, no run is larger than ``slice_size``."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_size, prepend=-1))
     return [slice(*run) for run in pairwise([*firsts.tolist(), len(sizes)])]
 
 
@@ -85,8 +86,13 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library even if it is not installed on their machines."""
+    """Let the session's Python workers import this library even if it is not installed on their machines.
+
+    This also lowers the session's Arrow batches to one slice. A batch and its results are held several
+    times over, outside the heap, and at Spark's default size that can end an executor.
+    """
     context = spark.sparkContext
+    spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_SIZE))
     if context in _shipped_to or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()

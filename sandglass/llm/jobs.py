@@ -14,7 +14,7 @@ from sandglass.llm.corpus import in_fold, read_corpus, tokenizer_file
 from sandglass.llm.language import LanguageModel, identify_languages
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.mixing import cyclic_weights, plan_mix
-from sandglass.llm.pieces import decode_pieces, encode_pieces
+from sandglass.llm.pieces import round_trip_pieces
 from sandglass.llm.quality import QualityModel, judge_quality
 from sandglass.llm.sampling import sample_texts
 from sandglass.llm.secret_samples import labelled_tokens
@@ -70,11 +70,11 @@ def piece_digests(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | N
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``.
     """
     model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(read_corpus(spark, input_dir), model_path), model_path).select(
+    return round_trip_pieces(read_corpus(spark, input_dir), model_path).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from sandglass.llm.backtracking import BacktrackingEncoder
-from sandglass.llm.batches import lists_of, offsets_of, sizes_of, sliced_udf, slices, utf8_of
+from sandglass.llm.batches import lists_of, offsets_of, sizes_of, sliced_udf, slices, struct_of, utf8_of
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.word_cache import WordCache
 
@@ -30,7 +30,7 @@ SPACE_MARK = "▁"
 _NORMAL, _BYTE = ModelProto.SentencePiece.NORMAL, ModelProto.SentencePiece.BYTE
 _UNSUPPORTED_TYPES = (ModelProto.SentencePiece.USER_DEFINED, ModelProto.SentencePiece.UNUSED)
 _ID_LISTS = pa.list_(pa.int32())
-_DECODED_IDS = 2**20
+_DECODED_IDS = 2**18
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -48,6 +48,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("text", decode(F.coalesce(F.col("ids").cast("array<int>"), F.array())))
 
 
+def round_trip_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``decoded`` text. Unlike the two steps in a row, it needs one worker per task."""
+    both = _codec_udf(docs.sparkSession, model_path, PieceCodec.round_trip, "ids array<int>, decoded string")
+    return docs.select("doc_id", both(or_empty("text")).alias("both")).select("doc_id", "both.*")
+
+
 def text_pieces(model: bytes) -> list[str]:
     """The pieces of a serialized model that stand for text, with real spaces."""
     return [_text_of(piece) for piece in ModelProto.FromString(model).pieces if piece.type == _NORMAL]
@@ -77,6 +83,11 @@ class PieceCodec:
         """The text of each list of ids."""
         return pa.concat_arrays([self._decode(id_lists[run]) for run in slices(sizes_of(id_lists), _DECODED_IDS)])
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ``ids`` of each text, and the text ``decoded`` from them."""
+        ids = self.encode(texts)
+        return struct_of(ids=ids, decoded=self.decode(ids))
+
     def _decode(self, id_lists: pa.ListArray) -> pa.Array:
         flat = id_lists.flatten()
         ids = flat.drop_null().to_numpy()
