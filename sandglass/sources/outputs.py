@@ -22,8 +22,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sandglass.sources.files import SharedFiles
@@ -131,12 +130,10 @@ class Commit:
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Start adding ``rows`` to a table. The future gives them as read back, for further tables to build on."""
         self._merge_folders(table)
-        counted = Observation()
-        observed = rows.observe(counted, F.count("*").alias("rows"))
-        return self._write(table, observed, lambda folder: [folder] if counted.get["rows"] else [])
+        return self._write(table, rows, lambda folder: [] if self._is_empty(folder) else [folder])
 
     def update_buckets(self, table: str, rows: DataFrame, replaced: set[int]) -> None:
-        """Start adding ``rows`` to the buckets that their column ``bucket`` names, after emptying those ``replaced``."""
+        """Start adding ``rows`` to the buckets in their column ``bucket``, after emptying those ``replaced``."""
         self.draft.folders[table] = [f for f in self.draft.folders.get(table, []) if _bucket_of(f) not in replaced]
 
         def of_buckets(folder: str) -> list[str]:
@@ -185,6 +182,12 @@ class Commit:
         self._writes.append(self._writers.submit(write))
         return self._writes[-1]
 
+    def _is_empty(self, folder: str) -> bool:
+        """Whether no row was written. Spark then leaves a single file, with just the schema."""
+        if sum(name.startswith("part-") for name in self._files.children(folder)) > 1:
+            return False
+        return self._output.spark.read.schema(StructType()).parquet(f"{self._output.path}/{folder}").isEmpty()
+
     def _merge_folders(self, table: str) -> None:
         """Merge from the first folder that is no larger than all newer ones together, so old rows seldom move."""
         folders = self._base.folders.get(table, [])
