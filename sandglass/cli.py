@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,22 @@ from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (boards, forms, store, dumps, alarms, fleet, lifecycle, feeds, predictions, live)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that take a session and an input folder, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
+JOBS = jobs_in(boards, forms, store, dumps, alarms, fleet, lifecycle, feeds, predictions, live)
 
 LIVE_JOBS = {
     "countdown": Countdown,
@@ -41,9 +52,9 @@ LIVE_JOBS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command, then list the tables in its output folder."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the command, which names one of ``jobs``, then list the tables in its output folder."""
+    options = vars(build_parser(jobs).parse_args(argv))
     action = options.pop("action")
     spark = build_session()
     action(spark, **options)
@@ -52,12 +63,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(table, *output.locate(table), sep="\n  ")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="sandglass", description="Deadline jobs on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="sandglass", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        _add_command(commands, name, job).set_defaults(action=run)
+    for name, job in jobs.items():
+        _add_command(commands, name, job).set_defaults(action=run, name=name)
+    if jobs is JOBS:
+        _add_live_commands(commands)
+    return parser
+
+
+def _add_live_commands(commands: argparse._SubParsersAction) -> None:
     live_commands = commands.add_parser("follow", help="Run a live job on growing feeds.").add_subparsers(
         required=True, metavar="LIVE_JOB"
     )
@@ -67,15 +84,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--max-files-per-batch", type=int)
         command.add_argument("--backfill", action="store_true", help="first take the files there in order of arrival")
         command.set_defaults(action=follow)
-    return parser
 
 
-def run(spark: SparkSession, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **options: object) -> None:
+def run(
+    spark: SparkSession, name: str, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **options: object
+) -> None:
     """Run a job to its end. One that only returns a result has it published under the job's name."""
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, input_dir, output_dir, **options)
     else:
-        publish(job(spark, input_dir, **options), output_dir, job.__name__)
+        publish(job(spark, input_dir, **options), output_dir, name)
 
 
 def follow(
