@@ -39,10 +39,9 @@ def cases(log: DataFrame) -> DataFrame:
 
     ``completed`` is final only where the log is complete up to the save's ``fire_ms``.
     """
-    features = _features(F.col("event_ms"))
-    return _saves_with_history(log, F.col("event_ms")).select(
-        "seq", "deadline_id", "event_ms", "fire_ms", "completed", *(features[n].cast("float").alias(n) for n in FEATURES)
-    )
+    event_ms = F.col("event_ms")
+    features = (value.cast("float").alias(name) for name, value in _features(event_ms).items())
+    return _saves_with_history(log, event_ms).select("seq", "deadline_id", event_ms, "fire_ms", "completed", *features)
 
 
 def running_cases(log: DataFrame, stored_ms: int, as_of_ms: int) -> DataFrame:

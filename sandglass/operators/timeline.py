@@ -117,7 +117,7 @@ class Timeline:
         return cls(Slicing.fit(rows, key, order))
 
     def for_several_scans(self, rows: DataFrame) -> DataFrame:
-        """The rows, with those of cut keys written out once, so that no scan reads the input again for its summaries."""
+        """The rows, with those of cut keys written out once, so that no scan rereads the input for its summaries."""
         if not self.slicing.cuts:
             return rows
         is_cut = self.slicing.is_cut()

@@ -60,7 +60,9 @@ deadline_changes AS (
 ),
 both_feeds AS (SELECT 'refreshes' AS feed, * FROM refreshes UNION ALL SELECT 'host_messages', * FROM host_messages),
 refreshes AS (
-    SELECT * REPLACE ({{feed: feed, id: refresh_id}} AS refresh_id, greatest(as_of_ms, received_ms - 3600000) AS as_of_ms)
+    SELECT * REPLACE (
+        {{feed: feed, id: refresh_id}} AS refresh_id, greatest(as_of_ms, received_ms - 3600000) AS as_of_ms
+    )
     FROM both_feeds
 ),
 {writes()}, {covered()}

@@ -167,7 +167,7 @@ class OrderedJob(LiveJob):
                 "arrival_slack_ms, or start again with set_aside_overdue to go on without such rows"
             )
         if fault:
-            raise OutOfOrderError(f"Row {fault.row_key} of {fault.feed}, from {fault.arrived_ms}, is new, but {advice}.")
+            raise OutOfOrderError(f"Row {fault.row_key} of {fault.feed} ({fault.arrived_ms}) is new, but {advice}.")
         return stragglers.withColumn("is_late", F.col("is_late") | is_overdue)
 
     def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:

@@ -51,7 +51,8 @@ def test_many_bundles_of_one_key_take_seconds(spark):
 def test_device_with_a_third_of_ids_and_messages_is_paired_by_all_tasks(spark):
     messages = [(n, 0 if n % 3 == 0 else n % 200) for n in range(900)]
     roster = [(n, 0 if n % 3 == 0 else n % 250) for n in range(1_200)]
-    pairs = to_device_ids(integers(spark, "n device_id", messages), integers(spark, "deadline_id device_id", roster), 20)
+    sides = integers(spark, "n device_id", messages), integers(spark, "deadline_id device_id", roster)
+    pairs = to_device_ids(*sides, block_rows=20)
     assert rows_of(pairs.rows, "n", "deadline_id") == [(n, i) for n, a in messages for i, b in roster if a == b]
     rows_by_task = [pq.read_metadata(name.removeprefix("file://")).num_rows for name in pairs.crowded.inputFiles()]
     assert len(rows_by_task) == 8 and max(rows_by_task) < 2 * sum(rows_by_task) / 8

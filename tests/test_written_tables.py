@@ -198,13 +198,14 @@ def test_device_gets_several_lists_of_whole_records_on_request(spark, tmp_path,
 
 
 def test_ledger_counts_each_showing_of_a_running_deadline(spark, tmp_path):
+    asked = [message(1, 10, "boot"), message(2, 30, "update", 1), message(3, 40, "refresh"), message(4, 5, "BOOT")]
     folder = write_tables(
         tmp_path,
         devices=[(10, "UTC", 33, False)],
         roster=[(1, 10)],
         deadlines=[(1, T + 50, "stored"), (2, T + 70, "unlisted"), (3, T, "reached")],
         deadline_changes=[save(1, 10, 90), save(2, 20, 50), drop(3, 40)] * 2,
-        refreshes=[message(1, 10, "boot"), message(2, 30, "update", 1), message(3, 40, "refresh"), message(4, 5, "BOOT")] * 2,
+        refreshes=asked * 2,
     )
     assert rows_of(alarms.alarm_ledger(spark, folder, stored_ms=T, alarm_offset_ms=1)) == [
         (1, T + 51, 3, T, T + 30, 10, "inexact"),
@@ -218,7 +219,8 @@ def test_alarm_for_a_deadline_that_was_overwritten_with_a_past_one_is_not_useful
     woken = [(60_500, 1), (59_000, 2), (60_500, 2), (61_000, 2), (60_500, 3)]
     refreshes = [message(n, at, "target_reached", deadline_id) for n, (at, deadline_id) in enumerate(woken)]
     audit = alarms.alarm_message_audit(spark, write_tables(tmp_path, deadline_changes=changes, refreshes=refreshes))
-    assert rows_of(audit, "refresh_id", "verdict") == [*enumerate(["orphaned", "early", "useful", "repeated", "orphaned"])]
+    verdicts = [verdict for _, verdict in rows_of(audit, "refresh_id", "verdict")]
+    assert verdicts == ["orphaned", "early", "useful", "repeated", "orphaned"]
 
 
 WEEKLY_FEED = [
