@@ -31,7 +31,7 @@ def sliced_udf(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_size: int = SLICE_SIZE
 ) -> Callable[[Column], Column]:
     """A function of a string or list column without nulls, which ``compute`` gets in slices of whole values."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
@@ -85,14 +85,15 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), offsets_of(is_word)[split.offsets.to_numpy()]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let the session's Python workers import this library even if it is not installed on their machines.
 
-    This also lowers the session's Arrow batches to one slice. A batch and its results are held several
-    times over, outside the heap, and at Spark's default size that can end an executor.
+    Unless the session sets a size for Arrow batches, this also lowers them to one slice. A batch and its
+    results are held several times over, outside the heap, and at Spark's default size that can end an executor.
     """
     context = spark.sparkContext
-    spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_SIZE))
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_SIZE))
     if context in _shipped_to or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()

@@ -49,7 +49,9 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] + _ROUNDING >= best_scores[-1]]
         return best, best_scores
 
-    def _score_blocks(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score_blocks(
+        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         cells = (terms.astype(np.int64)[:, None] * self._n_blocks + blocks).ravel()
         starts, ends = self._cell_starts[cells], self._cell_starts[cells + 1]
         cell = np.repeat(np.arange(len(cells)), ends - starts)

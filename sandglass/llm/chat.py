@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sandglass.llm.batches import lists_of, offsets_of, ship_library, sizes_of, slices, struct_of, utf8_of
+from sandglass.llm.batches import lists_of, offsets_of, prepare_workers, sizes_of, slices, struct_of, utf8_of
 from sandglass.llm.corpus import or_empty
 
 TURNS_PER_SECTION = 1024
@@ -123,7 +123,7 @@ def format_conversations(
         F.sum("size").alias("size"),
         F.sort_array(F.collect_list(F.struct("offset", "role", "text", "has_loss"))).alias("turns"),
     )
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     return parts.mapInArrow(assemble, _ROW_TYPE)
 
 

@@ -39,7 +39,7 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
+def tokenizer_file(name: str, folder: str = "") -> str:
     """The path of a vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get(TOKENIZER_DIR_VARIABLE)
     if not folder:

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.llm.arrays import constant
+from sandglass.llm.sampling import lot
 from sandglass.session import shuffle_partitions
 
 # The first ids are literals in the plan, so their number is bounded whatever the session's settings.
 MAX_RANGES = 2**18
 
+# The cuts are percentiles of this many ids per range. They decide only how work is spread, never a result.
+SAMPLED_IDS_PER_RANGE = 100
+
 
 @dataclass(frozen=True)
 class IdRanges:
@@ -30,7 +34,8 @@ class IdRanges:
         count = min(count or shuffle_partitions(docs.sparkSession), MAX_RANGES)
         ids = docs.select("doc_id").dropna()
         shares = constant([number / count for number in range(count)], "array<double>")
-        cuts = ids.agg(F.percentile_approx("doc_id", shares, 20 * count)).first()[0] or []
+        sample = ids.where(lot() * docs.count() < SAMPLED_IDS_PER_RANGE * count)
+        cuts = sample.agg(F.percentile_approx("doc_id", shares, 20 * count)).first()[0] or []
         # Percentiles are taken in floating point, so the cuts between very large ids are not ids themselves.
         firsts = ids.groupBy(cls(tuple(cuts)).number(F.col("doc_id"))).agg(F.min("doc_id").alias("first_id"))
         return cls(tuple(sorted(row.first_id for row in firsts.collect())))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandglass.llm.batches import offsets_of, sizes_of, sliced_udf
+from sandglass.llm.chat import format_conversations
 from sandglass.llm.corpus import in_fold, read_corpus, tokenizer_file
 from sandglass.llm.language import LanguageModel, identify_languages
 from sandglass.llm.markov import CharacterModel
@@ -20,6 +21,7 @@ from sandglass.llm.sampling import sample_texts
 from sandglass.llm.secret_samples import labelled_tokens
 from sandglass.llm.secret_scan import find_secrets
 from sandglass.llm.simhash import simhash_components
+from sandglass.llm.syncmers import fingerprint_documents
 from sandglass.llm.token_files import write_token_files
 from sandglass.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -47,7 +49,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_file_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str = ""
 ) -> DataFrame:
     """Write the corpus as token files, and list from these each document's place and checksum.
 
@@ -64,7 +66,17 @@ def token_file_index(
     return files.documents().withColumn("ids_crc32", sliced_udf(spark, checksums, "bigint")("ids")).drop("ids")
 
 
-def piece_digests(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fingerprint each document, to find copied passages by. Returns ``doc_id``, ``anchors`` and ``fingerprint``."""
+    return fingerprint_documents(read_corpus(spark, input_dir))
+
+
+def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the conversations into training texts with a loss mask; see :func:`format_conversations` for the columns."""
+    return format_conversations(read_corpus(spark, input_dir, "conversations"))
+
+
+def piece_digests(spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Encode each document with SentencePiece and decode it again, to compare both with any other encoder.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``.
@@ -105,12 +117,15 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group copies and near copies. Returns ``doc_id``, its SimHash as hexadecimal ``fingerprint``, ``component_id``."""
+    """Group the documents that are copies or near copies of each other.
+
+    Returns ``doc_id``, its SimHash in hexadecimal as ``fingerprint``, and ``component_id``, the group's least id.
+    """
     groups = simhash_components(read_corpus(spark, input_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def predicted_languages(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def predicted_languages(spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Learn the languages from three quarters of the documents, and name that of every document.
 
     Returns ``doc_id``, ``held_out`` (true for the quarter on which accuracy can be measured), ``lang_pred``

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.batches import ship_library, sizes_of, sliced_udf, slices, struct_of, words_of
+from sandglass.llm.batches import prepare_workers, sizes_of, sliced_udf, slices, struct_of, words_of
 from sandglass.llm.corpus import WORD, or_empty
 from sandglass.llm.lattice import Lattice, Vocabulary
 from sandglass.llm.pieces import text_pieces
@@ -61,7 +61,7 @@ class LanguageModel:
             fitted = _fit_pieces(words["word"].combine_chunks(), words["count"].to_numpy(), _vocabulary(piece_model))
             return pa.table({"label": words["label"][:1], "pieces": [fitted.astype(np.float32).tobytes()]})
 
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         fitted = dict(
             sample_texts(docs, labels, per_language, max(len(sizes), 1))
             .select("label", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))

@@ -15,9 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sandglass.llm.batches import ship_library, sizes_of, sliced_udf, slices, struct_of
+from sandglass.llm.batches import prepare_workers, sizes_of, sliced_udf, slices, struct_of
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.ngram_hashes import hashed_ngrams
 
@@ -124,7 +123,7 @@ def _count_buckets(docs: DataFrame, bucket_bits: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(or_empty("text")).mapInArrow(count, "bucket bigint, count bigint")
     totals = np.zeros(2**bucket_bits)
     for bucket, total in partial.groupBy("bucket").sum("count").collect():

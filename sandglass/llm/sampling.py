@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOTS = 2**53
+
+
+def lot() -> Column:
+    """A number from 0 to 1 that looks random but depends only on ``doc_id``."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
+
 
 def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_labels: int = 1) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` for the ``per_label`` ids of each label that have the lowest hash.
+    """``doc_id``, ``label`` and ``text`` for up to ``per_label`` ids of each of the ``max_labels`` commonest labels.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, label or text are left out, and of
-    several labels of an id the greatest counts. The ids are drawn before any text is read, and no more
-    than ``per_label * max_labels`` of them are broadcast; more labels share that number evenly.
+    several labels or texts of an id the greatest counts. The ids, those with the lowest lots, are drawn
+    before any text is read, and the two limits bound all that is broadcast.
     """
-    lot = F.xxhash64("doc_id")
+    labels = labels.select("doc_id", "label").dropna()
+    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
     drawn = (
-        labels.select("doc_id", "label")
-        .dropna()
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(lot, "doc_id")))
-        # Spark applies this limit in every task before the shuffle, so a frequent label floods no task.
+        labels.join(F.broadcast(sizes), "label")
+        # Only a few times the sample reaches the task that ranks a label, however common that is.
+        .where(lot() * F.col("count") < 2 * per_label + 100)
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(lot(), "doc_id")))
         .where(F.col("place") <= per_label)
-        .orderBy("place", "label")
-        .limit(per_label * max_labels)
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
     )
-    return docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
+    found = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text"))

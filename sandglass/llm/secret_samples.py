@@ -17,7 +17,7 @@ from sandglass.llm.secret_scan import ACCESS_KEY, HEX_KEY
 SAMPLED_DOCUMENTS = 200
 RANDOM_STRINGS = 2_000
 
-# Words that are frequent in source code. They are read as one more document, so that even an empty corpus gives a model.
+# Words that are frequent in source code. They count as one more document, so even an empty corpus gives a model.
 CODE_WORDS = (
     "get set value from index list item name type file path read write buffer string number count size length "
     "create update delete request response server client config default error message handler manager factory "

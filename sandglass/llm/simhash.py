@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sandglass.llm.batches import offsets_of, ship_library, sizes_of, sliced_udf, slices
+from sandglass.llm.batches import offsets_of, prepare_workers, sizes_of, sliced_udf, slices
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.hamming_trie import BITS, group_close_values
 from sandglass.operators.components import component_roots
@@ -120,7 +120,7 @@ def _linked_leaves(fingerprints: DataFrame, max_distance: int, max_subtree: int)
                 peers = values[group_close_values(values.view(np.uint64), offsets_of(sizes[run]), max_distance)]
                 yield pa.record_batch({"node": values[values != peers], "peer": peers[values != peers]})
 
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     leaves = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "leaves")
     links = _subtrees(leaves, max_distance, max_subtree).mapInArrow(link, "node bigint, peer bigint")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.batches import ship_library, sizes_of, slices, utf8_of, words_of
+from sandglass.llm.batches import prepare_workers, sizes_of, slices, utf8_of, words_of
 
 # A word also counts as its first so many characters, which joins the forms of a word in any language.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -46,7 +46,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
                 marked = np.bincount(terms, batch["label"][run].to_numpy()[rows]).astype(np.int64)
                 yield pa.record_batch({"term": encoded.dictionary, "having": np.bincount(terms), "marked": marked})
 
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     n_all, n_marked = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     partial = examples.select("text", "label").mapInArrow(count_documents, "term string, having bigint, marked bigint")
     having, marked = F.col("having"), F.col("marked")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sandglass.llm.batches import offsets_of, ship_library, sizes_of, slices
+from sandglass.llm.batches import offsets_of, prepare_workers, sizes_of, slices
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.id_ranges import IdRanges
 from sandglass.llm.word_encoder import encoder_for
@@ -101,7 +101,7 @@ def write_token_files(
     empty text has the end id alone. Null ids come first, and rows of one id are ordered by text.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

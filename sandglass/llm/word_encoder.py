@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from sandglass.llm.batches import lists_of, sizes_of, words_of
+from sandglass.llm.batches import lists_of, words_of
 from sandglass.llm.word_cache import WordCache
 
 _ID_LISTS = pa.list_(pa.int32())
@@ -59,7 +59,8 @@ class WordEncoder:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._ask(word)
         letters, ending = plain.groups()
-        return [token.id for token in self._tokenize(letters.translate(self._spellings))] + self._ask_about_ending(ending)
+        tokens = self._tokenize(letters.translate(self._spellings))
+        return [token.id for token in tokens] + self._ask_about_ending(ending)
 
     def _prepare(self, letter: str) -> str:
         """A letter as the tokenizer hands it to its model."""

@@ -15,8 +15,8 @@ OTHER_TEMPLATE = Template("[start]", "[$1.*]", "[end]", loss_roles=("assistant",
 def read_back(formatted, template):
     """Per conversation, its turns and its texts under the loss mask."""
     text, found = F.col("text"), {}
-    parts = formatted.select("conv_id", "section", "part", template.turns(text), template.loss_texts(text, F.col("loss_spans")))
-    for conv_id, _, _, turns, loss in rows_of(parts):
+    contents = template.turns(text), template.loss_texts(text, F.col("loss_spans"))
+    for conv_id, _, _, turns, loss in rows_of(formatted, "conv_id", "section", "part", *contents):
         so_far = found.setdefault(conv_id, ([], []))
         so_far[0].extend(map(tuple, turns))
         so_far[1].extend(loss)
@@ -43,18 +43,20 @@ def test_control_strings_in_roles_and_texts_survive(spark, template):
     def junk():
         return "".join(dice.choices(fragments, k=dice.randrange(8)))
 
-    conversations = {n: [(dice.choice(["user", "assistant", "tool", junk()]), junk()) for _ in range(6)] for n in range(150)}
+    roles = ["user", "assistant", "tool"]
+    conversations = {n: [(dice.choice([*roles, junk()]), junk()) for _ in range(6)] for n in range(150)}
     conversations[-1] = [("assistant", text or "") for text in ODD_TEXTS]
     rows = [(n, number, *turn) for n, turns in conversations.items() for number, turn in enumerate(turns)]
     formatted = format_conversations(with_clashing_columns(table(spark, "conversations", rows)), template)
     assert read_back(formatted, template) == {
         n: (turns, [text for role, text in turns if role in template.loss_roles]) for n, turns in conversations.items()
     }
-    assert all(text.count(marker) == len(conversations[n]) for n, text in rows_of(formatted, "conv_id", "text") for marker in markers)
+    for conv_id, text in rows_of(formatted, "conv_id", "text"):
+        assert {*map(text.count, markers)} == {len(conversations[conv_id])}
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     formatted = format_conversations(table(spark, "conversations", [*rows, (None, 0, "assistant", "x")]))
     assert read_back(formatted, Template()) == {
         1: ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], []),
@@ -75,7 +77,7 @@ def test_no_turns_give_no_rows(spark):
     assert format_conversations(table(spark, "conversations", [])).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<a>", "[b]", "<c>"), ("<<a", "<b>", "<c>"), ("<a", "<ab", "<c"), ("<a", "<\\", "<c")])
+@pytest.mark.parametrize("markers", ["<a> [b] <c>", "<<a <b> <c>", "<a <ab <c", "<a <\\ <c"])
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError, match="Markers"):
-        Template(*markers)
+        Template(*markers.split())

@@ -65,7 +65,7 @@ def test_id_ranges_are_even_and_start_at_real_ids(spark):
 
 
 def test_sample_is_bounded_per_label_and_ignores_partitioning(spark):
-    docs = documents(spark, [(n, "text") for n in range(300)])
+    docs = documents(spark, [(n, text) for n in range(300) for text in ("text", "same id")])
     labels = integers(spark, "doc_id label", [(n, None if n == 0 else int(n > 3)) for n in range(300)])
     sample = rows_of(sample_texts(docs, labels, 20, 2), "label", "doc_id")
     assert [label for label, _ in sample] == [0] * 3 + [1] * 20

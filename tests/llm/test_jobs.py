@@ -2,7 +2,9 @@
 
 import pytest
 
+from sandglass.cli import jobs_in, main
 from sandglass.llm import jobs
+from sandglass.sources.outputs import read_output
 from tests.llm.support import write_corpus
 
 COLUMNS = {
@@ -12,7 +14,9 @@ COLUMNS = {
     ),
     jobs.token_file_index: "start bigint, n_tokens bigint, ids_crc32 bigint",
     jobs.piece_digests: "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
-    jobs.secret_findings: "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint",
+    jobs.secret_findings: (
+        "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint"
+    ),
     jobs.near_duplicate_groups: "fingerprint string, component_id bigint",
     jobs.predicted_languages: "held_out boolean, lang_pred string, score double",
     jobs.toxicity_scores: "held_out boolean, score double, predicted int, evidence string",
@@ -27,3 +31,9 @@ def test_corpus_without_a_word(spark, tmp_path, job, rows):
     assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {COLUMNS[job]}"
     found = result.collect()
     assert len(found) == len(rows) and not any(None in row for row in found)
+
+
+@pytest.mark.parametrize(("name", "count"), [("document_fingerprints", 200), ("formatted_conversations", 20)])
+def test_command_line_publishes_a_result(spark, sample_dir, tmp_path, name, count):
+    main([name, "--input", sample_dir, "--output", str(tmp_path)], jobs_in(jobs))
+    assert read_output(spark, tmp_path, name).count() == count

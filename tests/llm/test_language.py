@@ -71,7 +71,8 @@ def test_odd_rows(spark, odd_docs, piece_model):
     model = LanguageModel.fit(documents(spark, training), piece_model)
     assert model.languages == ("aa", "bb")
     found = rows_of(identify_languages(odd_docs, model))
-    assert [(i, lang != "und") for i, lang, _ in found] == in_order((i, any(map(str.isalpha, t or ""))) for i, t in ODD_ROWS)
+    has_letter = in_order((doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in ODD_ROWS)
+    assert [(doc_id, lang != "und") for doc_id, lang, _ in found] == has_letter
     assert all(score == 0 if lang == "und" else 0.5 <= score <= 1 for _, lang, score in found)
 
 

@@ -1,5 +1,6 @@
 """Targets against sharing out by hand in exact fractions, and the sample against its promises."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -61,7 +62,8 @@ def test_job_clamps_over_several_passes_and_comes_within_half_a_document(spark,
 def test_other_shares_caps_and_weights(spark, mix):
     rows, weights = skewed_rows(), {"": 5, "B": 1, "a": 0, "src10": 2, "src2": -1, None: 7, "unknown": 3}
     plan = plan_mix(documents(spark, rows), weight_table(spark, weights), mix)
-    assert_follows_targets(plan, rows, targets_by_hand(sizes_of(rows), weights, mix.share, mix.epochs), mix.epochs + 0.5)
+    targets = targets_by_hand(sizes_of(rows), weights, mix.share, mix.epochs)
+    assert_follows_targets(plan, rows, targets, math.ceil(mix.epochs))
 
 
 def test_sample_depends_on_the_seed_but_not_on_partitions(spark, request):

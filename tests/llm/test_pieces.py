@@ -19,6 +19,7 @@ from tests.support import plan_of, rows_of
 
 FRAGMENTS = [*" \n\r\t\x00.,;)=-_*aeinrst", "  ", " " * 7, "the", "ing", "tion", "é", "語", "\U0001fae0", "▁"]
 TEXTS = st.one_of(st.text(max_size=30), st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
+RANKS = st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4))
 ID_LISTS = st.lists(st.one_of(st.integers(0, 300), st.integers(0, 31_999), st.just(28_705)), max_size=8)
 
 
@@ -33,7 +34,7 @@ def codec(piece_model):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4)), st.text("ab", min_size=1, max_size=40))
+@given(RANKS, st.text("ab", min_size=1, max_size=40))
 def test_backtracking_equals_merging_for_any_ranks_and_ties(ranks, text):
     parts = list(text)
     while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:

@@ -69,7 +69,7 @@ def test_equal_ngrams_and_only_they_share_a_wide_hash():
 
 def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     trusted, junk = ["good words here.", "more good words"], ["$$$ good ### ###"]
-    raw_counts, trusted_counts = (Counter(g for text in texts for g in ngrams(text)) for texts in (trusted + junk, trusted))
+    raw_counts, trusted_counts = (Counter(sum(map(ngrams, texts), [])) for texts in (trusted + junk, trusted))
     scale = trusted_counts.total() / raw_counts.total()
 
     def score(text):
@@ -84,7 +84,7 @@ def test_verdicts_match_held_out_labels(spark, corpus_dir):
     docs, labels = read_corpus(spark, corpus_dir), read_corpus(spark, corpus_dir, "labels")
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
     judged = judge_quality(docs, QualityModel.fit(docs, trusted)).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept_share = dict(judged.where(~F.col("base_failed")).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    kept_share = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.1
 
 

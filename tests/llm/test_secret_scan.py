@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_lowercase, digits
 
 import pyarrow as pa
 import pytest
@@ -50,7 +50,7 @@ def tricky_texts(count):
 
 
 def tokens_frame(spark, tokens, labels):
-    return spark.createDataFrame(pa.table({"token": pa.array(tokens, pa.string()), "is_secret": pa.array(labels, pa.bool_())}))
+    return spark.createDataFrame(pa.table({"token": tokens, "is_secret": labels}))
 
 
 @pytest.fixture(scope="module")
@@ -79,12 +79,9 @@ def test_redaction_replaces_each_run_of_spans_once(spark, indifferent):
     assert rows_of(result, "doc_id", "text") == [(number, redacted(text)) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(
-    "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_lowercase + string.digits],
-)
-def test_models_find_keys_that_no_pattern_knows(spark, model, alphabet):
-    dice = random.Random(2)
+@pytest.mark.parametrize("others", [ascii_letters + "+/", ascii_letters, "ABCDEF", ascii_lowercase], ids=len)
+def test_models_find_keys_that_no_pattern_knows(spark, model, others):
+    dice, alphabet = random.Random(2), digits + others
     texts = [f"use {''.join(dice.choices(alphabet, k=32))}, please" for _ in range(300)]
     found = rows_of(find_secrets(documents(spark, list(enumerate(texts))), model), "secrets")
     assert sum(("random", 4, 36) in secrets for (secrets,) in found) >= 0.95 * len(texts)

@@ -21,7 +21,8 @@ def corpus():
     """Documents of which every fifth is toxic, and their labels."""
     dice = random.Random(1)
     insults = [" ".join(dice.choices(INSULTS, k=3)) if n % 5 == 0 else "" for n in range(400)]
-    return [(n, f"{prose(n, 60)} {own}") for n, own in enumerate(insults)], [(n, 1, int(n % 5 == 0)) for n in range(400)]
+    docs = [(n, f"{prose(n, 60)} {own}") for n, own in enumerate(insults)]
+    return docs, [(n, 1, int(n % 5 == 0)) for n in range(400)]
 
 
 def is_held_out(doc_id):
@@ -49,8 +50,8 @@ def test_search_is_exact_with_ties(k):
 def test_search_skips_blocks_that_cannot_win(monkeypatch):
     weights = np.linspace(0.1, 1, 6_400)
     index, scored = BlockMaxIndex(np.arange(6_400), np.zeros(6_400, int), weights, n_terms=1), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda blocks, *query: scored.extend(blocks) or score_blocks(blocks, *query))
+    score = index._score_blocks
+    monkeypatch.setattr(index, "_score_blocks", lambda blocks, *query: scored.extend(blocks) or score(blocks, *query))
     assert list(index.search(np.array([0]), np.array([1.0]), 2)[0]) == [6_399, 6_398]
     assert len(scored) <= 4
 
@@ -95,7 +96,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_roo
     folder = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels") if is_held_out(row["doc_id"])}
     rows = rows_of(toxicity_scores(spark, folder))
-    assert all(held_out == is_held_out(doc_id) and predicted == (score >= 0.5) for doc_id, held_out, score, predicted, _ in rows)
+    for doc_id, held_out, score, predicted, _ in rows:
+        assert (held_out, predicted) == (is_held_out(doc_id), score >= 0.5)
     toxic, scores = np.array([(truth[row[0]], row[2]) for row in rows if row[0] in truth]).T
     assert np.mean(scores[toxic == 1] >= 0.5) >= 0.85 and np.mean(scores[toxic == 0] >= 0.5) <= 0.01
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
