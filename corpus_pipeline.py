@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandglass.cli import main
 from sandglass.llm.corpus import read_corpus, tokenizer_file
 from sandglass.llm.jobs import PIECE_MODEL, SOURCE_WEIGHTS, fit_quality_model
 from sandglass.llm.markov import CharacterModel
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"training_tokens": run})
