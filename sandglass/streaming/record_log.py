@@ -40,7 +40,9 @@ class RecordLog:
         return self._read().drop("folded")
 
     def about(self, ids: DataFrame) -> DataFrame:
-        """The log of the buckets that hold any of ``ids``."""
+        """The log of the buckets that hold any of ``ids``; all of it before it has been put in buckets."""
+        if not self._commit.had(TABLE):
+            return self.rows()
         return self._read({bucket for (bucket,) in ids.select(self._bucket).distinct().collect()}).drop("folded")
 
     def expiring(self, step: Step, settled: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
