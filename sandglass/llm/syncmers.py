@@ -9,6 +9,7 @@ every passage of ``2k - s - 1`` symbols holds at least one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,6 @@ _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
-_ANCHORS_TYPE = "array<struct<position: int, hash: bigint>>"
-
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -34,36 +33,37 @@ class Syncmers:
     symbol: str = WORDS
 
     def __post_init__(self) -> None:
-        if not 0 < self.s < self.k:
-            raise ValueError("The inner length s must lie between 0 and k.")
+        if not 0 < self.s < self.k - 2:
+            raise ValueError("The inner length s must lie between 0 and k - 2, or most runs would be anchors.")
 
     def anchors(self, text: Column | str) -> Column:
         """The ``position`` (in symbols, from 0) and ``hash`` of each closed syncmer of a text, in order.
 
         A text too short to hold one, even a null or empty text, is its own single anchor.
         """
-        symbols = F.transform(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), lambda one: F.xxhash64(one))
-        return let(symbols, self._anchors_of).cast(_ANCHORS_TYPE)
+        symbols = F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0)
+        return let(symbols, lambda each: let(self._inner_hashes(each), self._anchors_of))
 
-    def _anchors_of(self, symbols: Column) -> Column:
-        def anchor(position: Column) -> Column:
-            return F.struct(position.alias("position"), F.xxhash64(F.slice(symbols, position + 1, self.k)).alias("hash"))
+    def _inner_hashes(self, symbols: Column) -> Column:
+        """The hash of the ``s`` symbols from each position, or of as many as are left."""
+        return F.transform(symbols, lambda first, at: F.xxhash64(first, *_from(symbols, at, range(1, self.s))))
 
-        def or_whole(chosen: Column) -> Column:
-            whole = F.struct(F.lit(0).alias("position"), F.xxhash64(symbols).alias("hash"))
-            return F.when(F.size(chosen) > 0, F.transform(chosen, anchor)).otherwise(F.array(whole))
+    def _anchors_of(self, inner: Column) -> Column:
+        last = self.k - self.s
 
-        positions = let(windows(symbols, self.s, F.xxhash64), self._closed_positions)
-        return let(F.when(F.size(symbols) >= self.k, positions), or_whole)
+        def is_closed(at: Column) -> Column:
+            return F.least(*_from(inner, at, (0, last))) <= F.least(*_from(inner, at, range(1, last)))
 
-    def _closed_positions(self, inner: Column) -> Column:
-        width = self.k - self.s + 1
+        def anchor(at: Column) -> Column:
+            covering = _from(inner, at, (*range(0, last, self.s), last))
+            return F.struct(at.alias("position"), F.xxhash64(*covering).alias("hash"))
 
-        def is_closed(position: Column) -> Column:
-            least_at_edges = F.least(F.get(inner, position), F.get(inner, position + (width - 1)))
-            return least_at_edges == F.array_min(F.slice(inner, position + 1, width))
+        def or_whole(chosen: Column) -> Column:
+            whole = F.struct(F.lit(0).alias("position"), F.xxhash64(inner).alias("hash"))
+            return F.when(F.size(chosen) > 0, F.transform(chosen, anchor)).otherwise(F.array(whole))
 
-        return F.filter(F.sequence(F.lit(0), F.size(inner) - width), is_closed)
+        closed = F.filter(F.sequence(F.lit(0), F.size(inner) - self.k), is_closed)
+        return let(F.when(F.size(inner) >= self.k, closed), or_whole)
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -104,3 +104,8 @@ def matching_positions(left: Column, right: Column) -> Column:
     # Sorted like this, the first occurrences of a hash on either side are neighbours.
     merged = F.sort_array(F.concat(tagged(left, 0, -1), tagged(right, 1, 1)))
     return F.sort_array(F.array_compact(let(merged, lambda anchors: windows(anchors, 2, meeting))))
+
+
+def _from(values: Column, at: Column, steps: Iterable[int]) -> list[Column]:
+    """The elements some steps after a position. Spark takes several times as long to hash or search a slice."""
+    return [F.get(values, at + step if step else at) for step in steps]

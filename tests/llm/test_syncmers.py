@@ -21,11 +21,11 @@ def spark_hash(*parts):
 
 
 def closed_syncmers(symbols, k, s):
-    hashes, anchors = [*map(spark_hash, symbols)], []
+    hashes, anchors = [spark_hash(*symbols[start : start + s]) for start in range(len(symbols))], []
     for position in range(len(symbols) - k + 1):
-        inner = [spark_hash(*hashes[start : start + s]) for start in range(position, position + k - s + 1)]
+        inner = hashes[position : position + k - s + 1]
         if min(inner) in (inner[0], inner[-1]):
-            anchors.append((position, spark_hash(*hashes[position : position + k])))
+            anchors.append((position, spark_hash(*inner[:-1:s], inner[-1])))
     return anchors or [(0, spark_hash(*hashes))]
 
 
