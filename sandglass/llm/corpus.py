@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandglass.session import estimated_bytes
 from sandglass.sources.inputs import table_path
+from sandglass.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,12 +25,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
+_LEAST_BYTES_PER_FILE = 2**20
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the tables in ``SCHEMAS``, from ``<folder>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. A small corpus in few files, which Spark cannot split, is first copied into a file per core."""
+    docs, cores = read_corpus(spark, folder), spark.sparkContext.defaultParallelism
+    size = estimated_bytes(docs)
+    files = min(cores, size // _LEAST_BYTES_PER_FILE)
+    if size < cores * _SMALL_BYTES_PER_CORE and len(docs.inputFiles()) < files:
+        return materialize(docs.repartition(files, "doc_id"), "documents")
+    return docs
+
+
 def or_empty(text: Column | str) -> Column:
     """A text with null read as empty."""
     return F.coalesce(text, F.lit(""))

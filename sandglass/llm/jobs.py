@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sandglass.llm.batches import offsets_of, sizes_of, sliced_udf
 from sandglass.llm.chat import format_conversations
-from sandglass.llm.corpus import in_fold, read_corpus, tokenizer_file
+from sandglass.llm.corpus import in_fold, read_corpus, read_documents, tokenizer_file
 from sandglass.llm.language import LanguageModel, identify_languages
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.mixing import cyclic_weights, plan_mix
@@ -44,7 +44,7 @@ def fit_quality_model(docs: DataFrame, input_dir: str) -> QualityModel:
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decide for each document whether it is good enough to train on; see :func:`judge_quality` for the columns."""
-    docs = read_corpus(spark, input_dir)
+    docs = read_documents(spark, input_dir)
     return judge_quality(docs, fit_quality_model(docs, input_dir))
 
 
@@ -62,13 +62,13 @@ def token_file_index(
         return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())
 
     tokenizer_path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    files = write_token_files(read_corpus(spark, input_dir), tokenizer_path, END_ID, output_dir)
+    files = write_token_files(read_documents(spark, input_dir), tokenizer_path, END_ID, output_dir)
     return files.documents().withColumn("ids_crc32", sliced_udf(spark, checksums, "bigint")("ids")).drop("ids")
 
 
 def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fingerprint each document, to find copied passages by. Returns ``doc_id``, ``anchors`` and ``fingerprint``."""
-    return fingerprint_documents(read_corpus(spark, input_dir))
+    return fingerprint_documents(read_documents(spark, input_dir))
 
 
 def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def piece_digests(spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``.
     """
     model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return round_trip_pieces(read_corpus(spark, input_dir), model_path).select(
+    return round_trip_pieces(read_documents(spark, input_dir), model_path).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -106,7 +106,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    docs, by_pattern = read_corpus(spark, input_dir), ("assign", "access", "hex")
+    docs, by_pattern = read_documents(spark, input_dir), ("assign", "access", "hex")
     return find_secrets(docs, CharacterModel.fit(labelled_tokens(docs))).select(
         "doc_id",
         *map(count, by_pattern),
@@ -121,7 +121,7 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns ``doc_id``, its SimHash in hexadecimal as ``fingerprint``, and ``component_id``, the group's least id.
     """
-    groups = simhash_components(read_corpus(spark, input_dir))
+    groups = simhash_components(read_documents(spark, input_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -131,7 +131,7 @@ def predicted_languages(spark: SparkSession, input_dir: str, *, tokenizer_dir: s
     Returns ``doc_id``, ``held_out`` (true for the quarter on which accuracy can be measured), ``lang_pred``
     and ``score``.
     """
-    docs, held_out = read_corpus(spark, input_dir), in_fold(2, 4)
+    docs, held_out = read_documents(spark, input_dir), in_fold(2, 4)
     model = LanguageModel.fit(docs.where(~held_out), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -142,7 +142,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     Returns ``doc_id``, ``held_out`` (true for the fifth on which accuracy can be measured), ``score``,
     ``predicted`` (1 from a score of 0.5) and ``evidence``, the ids of the nearest examples joined by commas.
     """
-    docs, held_out = read_corpus(spark, input_dir), in_fold(0, 5)
+    docs, held_out = read_documents(spark, input_dir), in_fold(0, 5)
     model = ToxicityModel.fit(docs, read_corpus(spark, input_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
@@ -155,5 +155,5 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus that repeats no text over three times; see :func:`plan_mix` for the columns."""
-    docs = read_corpus(spark, input_dir)
+    docs = read_documents(spark, input_dir)
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sandglass.llm.arrays import running
 from sandglass.llm.batches import slices, words_of
+from sandglass.llm.corpus import read_corpus, read_documents
 from sandglass.llm.id_ranges import IdRanges
 from sandglass.llm.sampling import sample_texts
 from sandglass.llm.word_cache import WordCache
@@ -70,3 +71,10 @@ def test_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     sample = rows_of(sample_texts(docs, labels, 20, 2), "label", "doc_id")
     assert [label for label, _ in sample] == [0] * 3 + [1] * 20
     assert rows_of(sample_texts(docs.repartition(5), labels.repartition(3), 20, 2), "label", "doc_id") == sample
+
+
+def test_small_corpus_in_one_file_is_spread_over_the_cores(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = read_documents(spark, folder)
+    assert len(docs.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8)
+    assert rows_of(docs, F.xxhash64("*")) == rows_of(read_corpus(spark, folder), F.xxhash64("*"))
