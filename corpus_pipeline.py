@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandglass.cli import main
-from sandglass.llm.corpus import read_corpus, tokenizer_file
+from sandglass.llm.corpus import read_documents, tokenizer_file
 from sandglass.llm.jobs import PIECE_MODEL, SOURCE_WEIGHTS, fit_quality_model
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.mixing import cyclic_weights, mix_documents
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return the last result as read back."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
