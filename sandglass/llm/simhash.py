@@ -63,15 +63,15 @@ def drop_near_duplicates(
     A null id loses to any other. Between rows of one id the choice is arbitrary but repeatable.
     """
     # Ids alone do not tell rows apart if they are null or repeated.
-    identity = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    fingerprints = docs.select(identity.alias("doc_id"), _fingerprint(docs, shingle_words).alias("fingerprint"))
-    leaves = _linked_leaves(fingerprints, max_distance, max_subtree)
-    keepers = leaves.groupBy("root").agg(F.min("first_id").alias("identity"))
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    identity = {"lacks_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
+    columns = [value.alias(name) for name, value in identity.items()]
+    named = docs.select(F.struct(*columns).alias("doc_id"), _fingerprint(docs, shingle_words).alias("fingerprint"))
+    firsts = _linked_leaves(named, max_distance, max_subtree).groupBy("root").agg(F.min("first_id").alias("first"))
     # Spark applies a limit on the rank before the shuffle too, so a flood of equal rows fills no task.
-    place = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    distinct_rows = rows.withColumn("place", place).where(F.col("place") == 1)
-    return distinct_rows.join(keepers, "identity", "left_semi").select("row.*")
+    # The join then finds the rows in place, and the texts are shuffled only once.
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    rows = docs.select(*columns, F.struct("*").alias("row")).withColumn("place", place).where(F.col("place") == 1)
+    return rows.join(firsts.select("first.*"), list(identity)).select("row.*")
 
 
 def with_components(

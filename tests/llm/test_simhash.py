@@ -8,10 +8,11 @@ import pytest
 import xxhash
 
 from sandglass.llm import hamming_trie
+from sandglass.llm.corpus import read_corpus
 from sandglass.llm.jobs import near_duplicate_groups
 from sandglass.llm.simhash import drop_near_duplicates, simhash_components, with_components
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, read_rows, words
-from tests.support import integers, rows_of
+from tests.support import integers, plan_of, rows_of
 
 
 def simhash(text):
@@ -96,3 +97,12 @@ def test_impossible_settings_are_refused(no_docs):
     for options in ({"shingle_words": 0}, {"max_distance": -1}, {"max_distance": 8}, {"max_subtree": 3}):
         with pytest.raises(ValueError):
             simhash_components(no_docs, **options)
+
+
+def test_texts_are_shuffled_once(spark, sample_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(drop_near_duplicates(read_corpus(spark, sample_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning(lacks_id") == 2
