@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK_LENGTH = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Named inside a lambda, it would be computed per element."""
@@ -25,6 +27,22 @@ def windows(values: Column, width: int, measure: Callable[[Column], Column]) ->
     return F.transform(starts, lambda start: measure(F.slice(values, start, width)))
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The part of a text that each span covers, from its ``start`` up to its ``end``, in code points from 0.
+
+    Spark finds a substring by walking from the start of the text, which is quadratic for many of them.
+    So the text is cut once into chunks of equal length, and each span reads only those that it touches.
+    """
+
+    def covered(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = ((place / _CHUNK_LENGTH).cast("int") for place in (start, end))
+        touched = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+        return touched.substr(start % _CHUNK_LENGTH + 1, end - start)
+
+    in_chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_LENGTH}}}"), 0)
+    return let(in_chunks, lambda chunks: F.transform(spans, lambda span: covered(chunks, span["start"], span["end"])))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of non-negative integers, by an associative ``combine``.
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sandglass.llm.arrays import substrings
 from sandglass.llm.batches import lists_of, offsets_of, prepare_workers, sizes_of, slices, struct_of, utf8_of
 from sandglass.llm.corpus import or_empty
 
@@ -64,9 +65,7 @@ class Template:
 
     def loss_texts(self, formatted: Column, spans: Column) -> Column:
         """The texts under the loss mask, as they were given."""
-        return F.transform(
-            spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-        )
+        return F.transform(substrings(formatted, spans), self.unescape)
 
     @property
     def _markers(self) -> tuple[str, str, str]:

@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.arrays import let, running
+from sandglass.llm.arrays import let, running, substrings
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.markov import CharacterModel
 
@@ -94,20 +94,16 @@ def _spans(text: Column, rank: int, pattern: str, is_secret: Callable[[Column],
 def _replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with one ``replacement`` for each run of overlapping or touching spans, which come ordered by start."""
 
-    def rebuild(given: Column) -> Column:
-        characters, reach = given["characters"], given["reach"]
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-        def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, start + 1, end - start))
-
-        def up_to(span: Column, index: Column) -> Column:
+    def gaps(reach: Column) -> Column:
+        def before(span: Column, index: Column) -> Column:
             covered = F.zeroifnull(F.get(reach, index - 1))
-            kept_and_replaced = F.concat(between(covered, span["start"]), F.lit(replacement))
-            return F.when((index == 0) | (span["start"] > covered), kept_and_replaced)
+            return F.when((index == 0) | (span["start"] > covered), gap(covered, span["start"]))
 
-        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reach, -1), F.size(characters)))
+        after_all = gap(F.element_at(reach, -1), F.length(text))
+        return F.concat(F.array_compact(F.transform(spans, before)), F.array(after_all))
 
-    # A substring is found by walking from the start of the text, but a slice of an array at once.
-    characters = F.split(text, "")
-    reach = running(spans["end"], lambda so_far, end: F.greatest(so_far, end))
-    return let(F.struct(characters.alias("characters"), reach.alias("reach")), rebuild)
+    kept = let(running(spans["end"], lambda so_far, end: F.greatest(so_far, end)), gaps)
+    return F.array_join(substrings(text, kept), replacement)

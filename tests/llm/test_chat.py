@@ -73,6 +73,12 @@ def test_huge_conversation_is_cut_into_bounded_parts_with_one_shuffle(spark):
     assert tuple(formatted.agg(F.count_distinct("section"), F.max(F.length("text")) < 1_100).first()) == (5, True)
 
 
+def test_tens_of_thousands_of_unnumbered_turns_read_back(spark):
+    texts = [f"é{number:05}" for number in range(60_000)]
+    formatted = format_conversations(table(spark, "conversations", [(1, None, "assistant", text) for text in texts]))
+    assert read_back(formatted, Template()) == {1: ([("assistant", text) for text in texts], texts)}
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(table(spark, "conversations", [])).isEmpty()
 

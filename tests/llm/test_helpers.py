@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sandglass.llm.arrays import running
+from sandglass.llm.arrays import running, substrings
 from sandglass.llm.batches import slices, words_of
 from sandglass.llm.corpus import read_corpus, read_documents
 from sandglass.llm.id_ranges import IdRanges
@@ -57,6 +57,15 @@ def test_running_sums_and_maxima(spark):
     assert [tuple(row) for row in scans.collect()] == [([*accumulate(v)], [*accumulate(v, max)]) for v in lists]
 
 
+def test_substrings_are_slices_by_code_point(spark):
+    places = [0, 1, 255, 256, 257, 511, 512, 700, 768]
+    spans = [{"start": start, "end": end} for start in places for end in places if start <= end]
+    texts = ["", "short", "".join(random.Random(1).choices("ab \né語\N{PARTY POPPER}", k=768))]
+    rows = spark.createDataFrame(pa.table({"text": texts, "spans": [spans] * len(texts)}))
+    found = [parts for (parts,) in rows.select(substrings(F.col("text"), F.col("spans"))).collect()]
+    assert found == [[text[span["start"] : span["end"]] for span in spans] for text in texts]
+
+
 def test_id_ranges_are_even_and_start_at_real_ids(spark):
     ids = [2**62 + 1_001 * n for n in range(800)]
     docs = integers(spark, "doc_id", [(doc_id,) for doc_id in [*ids, None]])
