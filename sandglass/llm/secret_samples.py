@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.arrays import let, windows
+from sandglass.llm.arrays import let
 from sandglass.llm.sampling import sample_texts
 from sandglass.llm.secret_scan import ACCESS_KEY, HEX_KEY
 
 SAMPLED_DOCUMENTS = 200
 RANDOM_STRINGS = 2_000
 
+# The most tokens of either label that one document gives, so that no long text outweighs all the others.
+TOKENS_PER_DOCUMENT = 2_000
+
 # Words that are frequent in source code. They count as one more document, so even an empty corpus gives a model.
 CODE_WORDS = (
     "get set value from index list item name type file path read write buffer string number count size length "
@@ -27,21 +30,39 @@ CODE_WORDS = (
 )
 
 _PLAIN_WORD = r"\b[A-Za-z]{2,24}\b"
+_IDENTIFIER_WORDS = 3
+
+
+def labelled_tokens(
+    docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS, per_document: int = TOKENS_PER_DOCUMENT
+) -> DataFrame:
+    """``token`` and ``is_secret``, from at most ``sampled_documents`` of the documents.
+
+    Each gives up to ``per_document`` identifiers and as many keys, from places spread evenly over its whole text.
+    """
 
+    def identifiers_of(words: Column) -> Column:
+        starts = _spread(F.greatest(F.size(words) - _IDENTIFIER_WORDS + 1, F.lit(1)), per_document)
+        return F.transform(starts, lambda start: _identifier(F.slice(words, start + 1, _IDENTIFIER_WORDS)))
+
+    def some_of(keys: Column) -> Column:
+        return F.transform(_spread(F.size(keys), per_document), lambda index: F.get(keys, index))
 
-def labelled_tokens(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
-    """``token`` and ``is_secret``, from at most ``sampled_documents`` of the documents."""
     spark = docs.sparkSession
     sample = sample_texts(docs, docs.select("doc_id", F.lit(0).alias("label")), sampled_documents).select("text")
     texts = sample.union(spark.range(1).select(F.lit(CODE_WORDS)))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), 0)
-    identifiers = let(words, lambda each: windows(each, 3, _identifier))
-    found_keys = F.regexp_extract_all("text", F.lit(f"{ACCESS_KEY}|{HEX_KEY}"), 0)
+    identifiers = let(F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), 0), identifiers_of)
+    found_keys = let(F.regexp_extract_all("text", F.lit(f"{ACCESS_KEY}|{HEX_KEY}"), 0), some_of)
     of_texts = texts.select(F.stack(F.lit(2), identifiers, F.lit(False), found_keys, F.lit(True)))
     made_up = spark.range(RANDOM_STRINGS).select(_random_strings(F.col("id")), F.lit(True))
     return of_texts.union(made_up).toDF("tokens", "is_secret").select(F.explode("tokens").alias("token"), "is_secret")
 
 
+def _spread(count: Column, most: int) -> Column:
+    """Up to ``most`` of the indices below ``count``, at equal distances; null if there are none."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.ceil(count / most).cast("int")))
+
+
 def _identifier(words: Column) -> Column:
     """The words joined in one of the usual styles, which their hash picks."""
     lot = F.xxhash64(words)

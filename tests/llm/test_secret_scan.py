@@ -14,7 +14,7 @@ from sandglass.llm.jobs import secret_findings
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.secret_samples import labelled_tokens
 from sandglass.llm.secret_scan import find_secrets, redact_secrets
-from tests.llm.support import ODD_ROWS, PYTHON_OPERATORS, documents, in_order, read_rows
+from tests.llm.support import ODD_ROWS, PYTHON_OPERATORS, documents, in_order, prose, read_rows
 from tests.support import plan_of, rows_of
 
 PATTERNS = [
@@ -93,6 +93,15 @@ def test_models_leave_ordinary_identifiers_alone(spark, model, no_docs):
         assert [IDENTIFIERS[number] for number, secrets in rows_of(find_secrets(docs, fitted)) if secrets] == []
 
 
+def test_long_text_gives_a_bounded_sample_from_all_its_parts(spark, no_docs):
+    keys = [f"{number:030}" for number in range(1_000)]
+    long_text = documents(spark, [(1, " ".join([prose(1, 5_000), *keys, *["finale"] * 1_000]))])
+    added = rows_of(labelled_tokens(long_text, per_document=50).exceptAll(labelled_tokens(no_docs, per_document=50)))
+    identifiers = [token.lower() for token, is_secret in added if not is_secret]
+    assert len(identifiers) == 50 and any("finale" in token for token in identifiers)
+    assert [token for token, is_secret in added if is_secret] == keys[::20]
+
+
 def test_model_follows_the_labels_it_is_given(spark):
     samples = tokens_frame(spark, ["abab" * 50, "cdcd" * 50, "", "é"], [True, False, True, True])
     scores = [row[0] for row in samples.select(CharacterModel.fit(samples).score(F.col("token"))).collect()]
