@@ -42,8 +42,12 @@ class CharacterModel:
 
     def score(self, token: Column) -> Column:
         """The mean log-likelihood ratio of a token's pairs; 0 if it has none. Other characters are skipped."""
-        table = constant(self.log_ratios, "array<double>")
-        ratios = F.transform(_pairs(token), lambda pair: F.zeroifnull(F.get(table, pair)))
+
+        def look_up(table: Column) -> Column:
+            return F.transform(_pairs(token), lambda pair: F.zeroifnull(F.get(table, pair)))
+
+        # Spark evaluates in-memory rows before it folds constants, and would then build the table for every pair.
+        ratios = let(constant(self.log_ratios, "array<double>"), look_up)
         return let(ratios, lambda each: F.aggregate(each, F.lit(0.0), lambda total, one: total + one) / F.size(each))
 
 
