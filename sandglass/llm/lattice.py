@@ -1,8 +1,10 @@
 """Sums over all ways of cutting words into the pieces of a vocabulary, by the forward algorithm.
 
 The positions between the bytes of a word are the nodes of a lattice, and each occurrence of a piece is
-an edge. The lattices of many words are swept together, one byte of depth at a time, in log space. See
-Kudo, "Subword Regularization" (ACL 2018), for the unigram model and its training.
+an edge. Every segmentation passes through a position that no piece spans, so the lattice falls apart
+there into stretches whose sums multiply. These are short even in text without spaces, and those of many
+words are swept together, one byte of depth at a time, in log space. See Kudo, "Subword Regularization"
+(ACL 2018), for the unigram model and its training.
 """
 
 from __future__ import annotations
@@ -41,19 +43,24 @@ class Lattice:
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, offsets = utf8_of(words)
         last_bytes, pieces = vocabulary.find(data)
-        word = np.repeat(np.arange(len(words)), np.diff(offsets))[last_bytes]
         first_bytes = last_bytes + 1 - vocabulary.lengths[pieces]
-        inside = first_bytes >= offsets[word]
-        self._pieces, self._word = pieces[inside], word[inside]
-        # Each word has one node more than bytes.
-        self._tails, self._heads = first_bytes[inside] + self._word, last_bytes[inside] + 1 + self._word
-        self._first_nodes = offsets[:-1] + np.arange(len(words))
-        self._last_nodes = offsets[1:] + np.arange(len(words))
-        self._n_nodes = len(data) + len(words)
+        word_of_byte = np.repeat(np.arange(len(words)), np.diff(offsets))
+        inside = word_of_byte[first_bytes] == word_of_byte[last_bytes]
+        self._pieces, starts, ends = pieces[inside], first_bytes[inside], last_bytes[inside] + 1
+        is_cut = np.cumsum(np.bincount(starts + 1) - np.bincount(ends)) == 0
+        cuts = np.flatnonzero(is_cut)
+        self._word, self._stretch = word_of_byte[starts], np.cumsum(is_cut)[starts] - 1
+        self._first_stretches = np.searchsorted(cuts, offsets[:-1])
+        # Each stretch has one node more than bytes.
+        stretches = np.arange(len(cuts) - 1)
+        self._tails, self._heads = starts + self._stretch, ends + self._stretch
+        self._first_nodes, self._last_nodes = cuts[:-1] + stretches, cuts[1:] + stretches
+        self._n_nodes = len(data) + len(stretches)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """From a row per piece and a column per model, the log probability of each word under each model."""
-        return self._sweep(self._tails, self._heads, self._first_nodes, log_probabilities)[self._last_nodes]
+        forward = self._sweep(self._tails, self._heads, self._first_nodes, log_probabilities)
+        return np.add.reduceat(forward[self._last_nodes], self._first_stretches)
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if each word occurs as often as given."""
@@ -61,12 +68,12 @@ class Lattice:
         forward = self._sweep(self._tails, self._heads, self._first_nodes, column)[:, 0]
         backward = self._sweep(self._heads, self._tails, self._last_nodes, column)[:, 0]
         through_edge = forward[self._tails] + log_probabilities[self._pieces] + backward[self._heads]
-        shares = np.exp(through_edge - forward[self._last_nodes][self._word])
+        shares = np.exp(through_edge - forward[self._last_nodes][self._stretch])
         return np.bincount(self._pieces, shares * word_counts[self._word], len(log_probabilities))
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The log of the summed weight of all paths from its word's origin to each node."""
-        depths = np.abs(targets - origins[self._word])
+        """The log of the summed weight of all paths from its stretch's origin to each node."""
+        depths = np.abs(targets - origins[self._stretch])
         order = np.argsort(depths * self._n_nodes + targets)
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]
         sums = np.zeros((self._n_nodes, weights.shape[1]))

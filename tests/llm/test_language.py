@@ -14,7 +14,7 @@ from tests.llm.support import ODD_ROWS, documents, in_order, prose, read_rows, s
 from tests.support import rows_of
 
 VOCABULARY = Vocabulary(["ab", "ba", "aba", "abab", "bb", "é", "aé"])
-WORDS = ["abab", "a", "babba", "aéb", "z"]
+WORDS = ["abab", "a", "babba", "aéb", "z", "abzbaaébb"]
 
 # Two made-up languages, one of them in a script that the vocabulary knows only as bytes.
 SYLLABLES = {"aa": "ka lo mi ra te".split(), "bb": "ᚠᚢ ᚦᚨ ᚱᚲ ᚷᚹ".split()}
@@ -42,6 +42,12 @@ def test_forward_algorithm_sums_all_segmentations():
     assert Lattice(strings(WORDS), VOCABULARY).log_likelihoods(np.log(probabilities)) == pytest.approx(np.log(expected))
 
 
+def test_long_text_without_spaces_is_the_product_of_its_stretches():
+    log_probabilities = np.log(np.random.default_rng(3).dirichlet(np.ones(len(VOCABULARY.pieces)), 2).T)
+    once, repeated = Lattice(strings(["ababé", "ababé" * 200_000]), VOCABULARY).log_likelihoods(log_probabilities)
+    assert repeated == pytest.approx(200_000 * once)
+
+
 def test_expected_counts_weigh_all_segmentations():
     probabilities, expected = np.random.default_rng(2).dirichlet(np.ones(len(VOCABULARY.pieces))), Counter()
     for count, word in enumerate(WORDS, 1):
