@@ -19,23 +19,27 @@ COMPUTED_BYTES = 2**16
 class WordCache:
     """Remembers, in Arrow arrays of bounded size, what ``compute`` gives for an array of words.
 
-    Frequent words turn up early, so a full cache keeps what it has and takes no more.
+    A full cache forgets the words that have not come again since it was last full. So it keeps the frequent
+    words, and follows them as a worker moves on to the files of another language or source.
     """
 
     def __init__(
         self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, max_bytes: int = MAX_CACHE_BYTES
     ):
         self._compute = compute
-        self._free_bytes = max_bytes
+        self._max_bytes = self._free_bytes = max_bytes
         self._words = [pa.array([], pa.string())]
         self._values = [pa.array([], value_type)]
+        self._came_again = np.zeros(0, bool)
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for each of ``words`` the index of its value."""
         encoded = words.dictionary_encode()
         # Probing with the cache builds the hash table on the smaller side.
         wanted_as = pc.index_in(pa.chunked_array(self._words), value_set=encoded.dictionary)
-        known_values = pa.chunked_array(self._values).filter(wanted_as.is_valid())
+        is_wanted = wanted_as.is_valid()
+        self._came_again |= is_wanted.to_numpy()
+        known_values = pa.chunked_array(self._values).filter(is_wanted)
         slots = np.full(len(encoded.dictionary), -1, np.int32)
         slots[wanted_as.drop_null().to_numpy()] = np.arange(len(known_values))
         misses = np.flatnonzero(slots < 0)
@@ -46,8 +50,20 @@ class WordCache:
     def _learn(self, words: pa.Array) -> pa.Array:
         computed = (self._compute(words[run]) for run in slices(sizes_of(words), COMPUTED_BYTES))
         values = pa.concat_arrays([self._values[0], *computed])
+        if words.nbytes + values.nbytes > self._free_bytes:
+            self._forget_rare_words()
+        self._remember(words, values)
+        return values
+
+    def _forget_rare_words(self) -> None:
+        kept = [pa.concat_arrays(chunks).filter(self._came_again) for chunks in (self._words, self._values)]
+        del self._words[1:], self._values[1:]
+        self._free_bytes, self._came_again = self._max_bytes, np.zeros(0, bool)
+        self._remember(*kept)
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
         if len(words) and words.nbytes + values.nbytes <= self._free_bytes:
             self._free_bytes -= words.nbytes + values.nbytes
             self._words.append(words)
             self._values.append(values)
-        return values
+            self._came_again = np.pad(self._came_again, (0, len(words)))
