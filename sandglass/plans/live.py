@@ -65,14 +65,16 @@ def deadline_service_stream(
     until_ms: int = END_MS,
     alarm_offset_ms: int = ALARM_OFFSET_MS,
     texts: BoardTexts = DEFAULT_TEXTS,
+    with_alarm_modes: bool = False,
     min_deliveries: int = MIN_DELIVERIES,
 ) -> DataFrame:
     """Replay forms, removals and messages through the service that handles them all.
 
     Writes the deadline table, the changes, the rejects and the alarms, and returns ``boards``. Every row
     counts, however late. Removals are read from ``removal_feed``, which has their arrival times.
+    ``with_alarm_modes`` looks up in ``devices`` whether each alarm may be delivered exactly.
     """
-    options = {"alarm_offset_ms": alarm_offset_ms, "texts": texts}
+    options = {"alarm_offset_ms": alarm_offset_ms, "texts": texts, "with_alarm_modes": with_alarm_modes}
     job = DeadlineService(spark, input_dir, output_dir, stored_ms=stored_ms, until_ms=until_ms, **options)
     replay(job, min_deliveries, is_final=True)
     return job.output.read("boards")

@@ -33,7 +33,8 @@ class DeadlineService(BoardJob):
     * ``records``: the deadline table.
     * ``boards``: a row per applied save or delete, expiry and answered id. ``cause`` says which, with the
       kind of message for an answer, and ``feed`` and ``source_id`` name the row behind it.
-    * ``alarms``: each arming of an alarm, which every showing of a running deadline does.
+    * ``alarms``: each arming of an alarm, which every showing of a running deadline does. If
+      ``with_alarm_modes`` is set, ``devices`` is read too, and each gets its ``device_id`` and ``alarm_mode``.
 
     No row is too late. One that arrives more than ``lateness_ms`` after its event is handled as of
     ``lateness_ms`` before its arrival. It never undoes a change that was made after it: then it has no
@@ -44,6 +45,8 @@ class DeadlineService(BoardJob):
     feeds = ("requests", "removal_feed", *MESSAGE_FEEDS)
     takes_late_rows = True
 
+    with_alarm_modes: bool = False
+
     def advance(self, step: Step, commit: Commit) -> None:
         deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
@@ -62,13 +65,20 @@ class DeadlineService(BoardJob):
         if not commit.had("alarms"):
             at_start = {"cause": F.lit(STORED), "feed": F.lit("deadlines"), "as_of_ms": F.lit(self.stored_ms)}
             showings = showings.unionByName(deadlines.withColumns(at_start), allowMissingColumns=True)
-        alarms = expiries.pending(showings, F.col("as_of_ms"), self.alarm_offset_ms)
-        commit.append("alarms", alarms.select("cause", "feed", "source_id", "deadline_id", "as_of_ms", "fire_ms"))
+        commit.append("alarms", self._arm(showings))
 
     def read(self) -> DataFrame:
         """The deadline table as of the last step."""
         return current(self.output.read(record_log.TABLE).withColumn("event_ms", F.col("made_ms")).select(*LOG_COLUMNS))
 
+    def _arm(self, showings: DataFrame) -> DataFrame:
+        pending = expiries.pending(showings, F.col("as_of_ms"), self.alarm_offset_ms)
+        alarms = pending.select("cause", "feed", "source_id", "deadline_id", "as_of_ms", "fire_ms")
+        if not self.with_alarm_modes:
+            return alarms
+        placed = alarms.join(self.table("roster"), "deadline_id", "left").select(*alarms.columns, "device_id")
+        return expiries.with_alarm_mode(placed, self.table("devices")).select(*placed.columns, "alarm_mode")
+
     def _show_changes(self, applied: DataFrame) -> DataFrame:
         made = applied.withColumnRenamed("event_ms", "as_of_ms")
         return made.select(cause_of_change().alias("cause"), "feed", "source_id", *board_columns(self.texts))

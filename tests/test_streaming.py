@@ -244,6 +244,20 @@ def test_service_keeps_table_rejects_and_alarms(spark, tmp_path):
     assert rows_of(job.output.read("rejected_removals"), "removal_id", "reason") == [(4, "INVALID_ID")]
 
 
+def test_service_can_say_how_punctual_each_alarm_will_be(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "input",
+        devices=[(10, "UTC", 30, None), (11, "UTC", 31, False), (12, "UTC", 31, None)],
+        roster=[(1, 10), (2, 11), (3, 12)],
+        deadlines=[(deadline_id, T + DAY_MS, "") for deadline_id in (2, 3, 4)],
+        requests=[request(1, ONE_AM)],
+    )
+    live.deadline_service_stream(spark, folder, tmp_path / "output", with_alarm_modes=True, min_deliveries=1)
+    alarms = outputs.read_output(spark, tmp_path / "output", "alarms")
+    modes = rows_of(alarms, "deadline_id", "device_id", "alarm_mode")
+    assert modes == [(1, 10, "exact"), (2, 11, "inexact"), (3, 12, "unknown"), (4, None, "unknown")]
+
+
 def test_service_accounts_for_every_form_and_arms_every_expiry(spark, data_root):
     job = DeadlineService(spark, str(data_root / "sf0.01"), until_ms=END_MS)
     replay(job, is_final=True)
