@@ -21,6 +21,10 @@ from sandglass.sources.scratch import materialize
 
 STRATA_PER_PARTITION = 4
 
+# The sources' cuts are sent to every task if they take no more than this. Each is a name and a few numbers.
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_CUT = 128
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -44,14 +48,30 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     and weights given twice add up. If the caps together fall short of the share, all sources stop at theirs.
     """
     sized = materialize(_sized(docs, mix), "sizes")
-    planned = _with_copies(sized, sized, weights, mix)
+    planned = _with_copies(sized, _placed_strata(sized, weights, mix))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "origin.source")
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Every row, with all its columns, as often as :func:`plan_mix` says."""
-    planned = _with_copies(_sized(docs, mix, F.struct("*").alias("row")), _sized(docs, mix), weights, mix)
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Every row, with all its columns, as often as :func:`plan_mix` says.
+
+    A row need only know where its source's order is cut, so the texts stay where they are. They are shuffled,
+    with the same result, only if the cuts exceed ``max_broadcast_bytes`` or one falls between repeated rows.
+    """
+    sized = materialize(_sized(docs, mix), "sizes")
+    strata = _placed_strata(sized, weights, mix)
+    cuts = materialize(_cuts(_with_copies(sized, strata)), "cuts")
+    rows = _sized(docs, mix, F.struct("*").alias("row"))
+    cut_bytes = F.octet_length(or_empty("origin.source")) + _BYTES_PER_CUT
+    n_bytes, n_ties = cuts.agg(F.zeroifnull(F.sum(cut_bytes)), F.count_if("is_tie")).first()
+    if n_bytes <= max_broadcast_bytes and not n_ties:
+        side = F.when(F.col("lot") <= F.col("before.lot"), F.col("before")).otherwise(F.col("after"))
+        planned = rows.join(F.broadcast(cuts), "origin").withColumn("copies", side["copies"])
+    else:
+        planned = _with_copies(rows, strata)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -93,20 +113,33 @@ def _sized(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
     return sized.withColumn("stratum", F.shiftright("lot", 64 - stratum_bits))
 
 
-def _with_copies(rows: DataFrame, sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Add ``copies`` to the result of :func:`_sized`. ``sizes`` has the same rows, but need carry nothing."""
-    strata = materialize(sizes.groupBy("origin", "stratum").agg(F.sum("size").alias("stratum_size")), "strata")
+def _placed_strata(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Each stratum of each source, with the source's size and ``target`` and the words in its ``earlier_strata``."""
+    strata = materialize(sized.groupBy("origin", "stratum").agg(F.sum("size").alias("stratum_size")), "strata")
     by_origin = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = strata.groupBy("origin").agg(F.sum("stratum_size").alias("source_size")).join(by_origin, "origin", "left")
     targets = water_fill(materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "weights"), mix)
-
     earlier_strata = _sum_before("stratum_size", Window.partitionBy("origin").orderBy("stratum"))
-    placed = strata.withColumn("earlier_strata", earlier_strata).join(targets, "origin")
+    return strata.withColumn("earlier_strata", earlier_strata).join(targets, "origin")
+
+
+def _with_copies(sized: DataFrame, strata: DataFrame) -> DataFrame:
+    """Add ``copies`` to the result of :func:`_sized`, by putting each stratum in order."""
     in_stratum = Window.partitionBy("origin", "stratum").orderBy("lot", "doc_id", "size")
     middle = F.col("earlier_strata") + _sum_before("size", in_stratum) + F.col("size") / 2
     whole_epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     is_selected = middle < F.col("target") - whole_epochs * F.col("source_size")
-    return rows.join(placed, ["origin", "stratum"]).withColumn("copies", whole_epochs + is_selected.cast("int"))
+    return sized.join(strata, ["origin", "stratum"]).withColumn("copies", whole_epochs + is_selected.cast("int"))
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Per source, the ``copies`` and ``lot`` of the rows just ``before`` and ``after`` the end of its selection.
+
+    If all rows of a source have equally many copies, ``before`` is its last row.
+    """
+    place = F.struct("copies", "lot")
+    cuts = planned.groupBy("origin").agg(F.max(place).alias("before"), F.min(place).alias("after"))
+    return cuts.withColumn("is_tie", (F.col("before") != F.col("after")) & (F.col("before.lot") == F.col("after.lot")))
 
 
 def _sum_before(column: str, window: WindowSpec) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sandglass.llm.jobs import source_mix
-from sandglass.llm.mixing import Mix, cyclic_weights, mix_documents, plan_mix
+from sandglass.llm.mixing import MAX_BROADCAST_BYTES, Mix, cyclic_weights, mix_documents, plan_mix
 from tests.llm.support import ODD_ROWS, PYTHON_OPERATORS, documents, in_order, words, write_corpus
 from tests.support import plan_of, rows_of
 
@@ -75,13 +75,21 @@ def test_sample_depends_on_the_seed_but_not_on_partitions(spark, request):
     assert rows_of(plan_mix(docs.repartition(5), weights)) == first
 
 
-def test_mixed_documents_are_the_planned_copies(spark):
+@pytest.mark.parametrize(("max_broadcast_bytes", "is_shuffled"), [(MAX_BROADCAST_BYTES, False), (100, True)])
+def test_mixed_documents_are_the_planned_copies(spark, max_broadcast_bytes, is_shuffled):
     docs = documents(spark, skewed_rows())
     weights = cyclic_weights(docs, [1, 2, 3])
-    copies = Counter(doc_id for (doc_id,) in rows_of(mix_documents(docs, weights), "doc_id"))
+    mixed = mix_documents(docs, weights, max_broadcast_bytes=max_broadcast_bytes)
+    assert ("hashpartitioning" in plan_of(mixed)) == is_shuffled
+    copies = Counter(doc_id for (doc_id,) in rows_of(mixed, "doc_id"))
     assert copies == Counter(dict(rows_of(plan_mix(docs, weights), "doc_id", "copies")))
 
 
+def test_selection_can_end_between_repeated_rows(spark):
+    docs = documents(spark, [(1, "the same row", None, "web")] * 10)
+    assert mix_documents(docs, weight_table(spark, {"web": 1}), Mix(share=1.3)).count() == 13
+
+
 def test_odd_rows_of_a_single_source_are_each_taken_as_often_as_the_share(odd_docs):
     weights = cyclic_weights(odd_docs, [1])
     taken = rows_of(plan_mix(odd_docs, weights, Mix(share=2)), "doc_id", "taken")
