@@ -18,14 +18,14 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_labels:
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, label or text are left out, and of
     several labels or texts of an id the greatest counts. The ids, those with the lowest lots, are drawn
-    before any text is read, and the two limits bound all that is broadcast.
+    before any text is read, and the two limits bound all that is collected or broadcast.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
+    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_labels)
+    size = F.coalesce(*(F.when(F.col("label") == label, count) for label, count in sizes), F.lit(None).cast("bigint"))
     drawn = (
-        labels.join(F.broadcast(sizes), "label")
         # Only a few times the sample reaches the task that ranks a label, however common that is.
-        .where(lot() * F.col("count") < 2 * per_label + 100)
+        labels.where(lot() * size < 2 * per_label + 100)
         .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(lot(), "doc_id")))
         .where(F.col("place") <= per_label)
     )

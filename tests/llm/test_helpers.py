@@ -18,7 +18,7 @@ from sandglass.llm.id_ranges import IdRanges
 from sandglass.llm.sampling import sample_texts
 from sandglass.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, documents, prose, strings, words
-from tests.support import integers, rows_of
+from tests.support import integers, plan_of, rows_of
 
 
 @given(st.lists(st.integers(0, 30)))
@@ -82,6 +82,18 @@ def test_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     assert rows_of(sample_texts(docs.repartition(5), labels.repartition(3), 20, 2), "label", "doc_id") == sample
 
 
+def test_sample_leaves_out_rarer_labels(spark):
+    docs = documents(spark, [(n, "text") for n in range(10)])
+    labels = integers(spark, "doc_id label", [(n, min(n // 2, 2)) for n in range(10)])
+    assert rows_of(sample_texts(docs, labels, 1, 2), "label") == [(0,), (2,)]
+
+
+def test_sample_of_a_constant_label_needs_no_cross_join(spark):
+    docs = documents(spark, [(n, "text") for n in range(10)])
+    sample = sample_texts(docs, docs.select("doc_id", F.lit(0).alias("label")), 3)
+    assert "NestedLoop" not in plan_of(sample) and sample.count() == 3
+
+
 def test_small_corpus_in_one_file_is_spread_over_the_cores(spark, data_root):
     folder = str(data_root / "sf0.1")
     docs = read_documents(spark, folder)
