@@ -16,7 +16,7 @@ from sandglass.sources.inputs import feed_pattern, no_rows, read_feed, read_tabl
 from sandglass.sources.outputs import Commit, OutputFolder
 
 # Options that are built into a job's state, and so cannot change once it has begun.
-FIXED_OPTIONS = ("lateness_ms", "alarm_offset_ms", "with_alarm_modes")
+FIXED_OPTIONS = ("stored_ms", "lateness_ms", "alarm_offset_ms", "with_alarm_modes")
 
 
 @dataclass

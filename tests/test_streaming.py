@@ -318,3 +318,10 @@ def test_wall_clock_fires_on_an_idle_feed(spark, tmp_path):
         query.stop()
     [(fire_ms, announced_ms)] = rows_of(job.output.read("announcements"), "fire_ms", "announced_ms")
     assert announced_ms >= fire_ms == target_ms + 500
+
+
+def test_job_refuses_to_resume_with_options_that_contradict_its_state(spark, empty_dir, tmp_path):
+    Countdown(spark, empty_dir, tmp_path).advance_to(T)
+    for option in ("stored_ms", "lateness_ms", "alarm_offset_ms"):
+        with pytest.raises(ValueError, match=f"was begun with {option}"):
+            Countdown(spark, empty_dir, tmp_path, **{option: 1}).advance_to(T + 1)
