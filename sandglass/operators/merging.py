@@ -1,4 +1,4 @@
-"""Merging a batch of changes into a table, in whatever order the batches arrive.
+"""Merging batches of changes into a table, in whatever order the batches arrive.
 
 The table is a log with one row per id. It keeps each id's last ``(event_ms, seq)``, also after a
 delete, so that a change that arrives late neither overwrites a newer one nor revives a deleted id.
@@ -6,27 +6,19 @@ delete, so that a change that arrives late neither overwrites a newer one nor re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sandglass.operators.changes import CHANGE_ORDER
+from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, last_per_id
 from sandglass.operators.records import difference_between, record_left_by
+from sandglass.sources.scratch import materialize
 
-MERGE_COUNTS = ("n_changes", "n_outdated", "n_inserted", "n_updated", "n_deleted", "n_records")
+EFFECTS = ("n_changes", "n_outdated", "n_inserted", "n_updated", "n_deleted")
 
 
-def merge(table: DataFrame, batch: DataFrame, effects: Observation) -> DataFrame:
-    """The table after a batch. Writing it also counts, in ``effects``, the records it changed and now holds."""
-    change = F.struct(*CHANGE_ORDER, "is_delete", "target_ms", "label")
-    difference = difference_between(record_left_by(F.col("old")), record_left_by(F.col("new")))
-    observed = before_and_after(table, batch, change).observe(
-        effects,
-        F.count_if(difference == "inserted").alias("n_inserted"),
-        F.count_if(difference.isin("retargeted", "relabelled")).alias("n_updated"),
-        F.count_if(difference == "deleted").alias("n_deleted"),
-        F.count_if(~F.col("new.is_delete")).alias("n_records"),
-    )
-    return observed.select("deadline_id", "new.*")
+def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The table after a batch. Neither the order of batches nor merging a change twice makes a difference."""
+    return last_per_id(table.unionByName(batch.select(*LOG_COLUMNS)))
 
 
 def before_and_after(table: DataFrame, batch: DataFrame, change: Column) -> DataFrame:
@@ -37,10 +29,34 @@ def before_and_after(table: DataFrame, batch: DataFrame, change: Column) -> Data
     return rows.groupBy("deadline_id").agg(F.max("old").alias("old"), F.max(F.coalesce("offered", "old")).alias("new"))
 
 
-def count_changes(table: DataFrame, batch: DataFrame) -> dict[str, int]:
-    """The changes of a batch without copies, and the outdated ones among them, which the table has overtaken."""
-    place = F.struct(*CHANGE_ORDER)
-    changes = batch.select("deadline_id", *CHANGE_ORDER)
-    compared = changes.join(table.select("deadline_id", place.alias("held")), "deadline_id", "left")
-    counts = compared.agg(F.count("*").alias("n_changes"), F.count_if(place < F.col("held")).alias("n_outdated"))
-    return counts.first().asDict()
+def effects_by_batch(table: DataFrame, changes: DataFrame, batch: str) -> DataFrame:
+    """What merging distinct changes into a table, one value of the column ``batch`` after the other, does each time.
+
+    Gives ``batch`` and the ``EFFECTS``. A change is outdated if its id holds a later one from before its batch.
+    Each count is a sum over ids, so it can be taken for some ids alone, and ``table`` need hold only those.
+    """
+    place, change = F.struct(*CHANGE_ORDER), F.struct(*CHANGE_ORDER, "is_delete", "target_ms", "label")
+    # The rows of the table have no batch, which sorts first. A flooded id is down to one row per batch in the window.
+    earlier = Window.partitionBy("deadline_id").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.struct(*(F.col("old")[name].alias(name) for name in CHANGE_ORDER))
+    difference = difference_between(record_left_by(F.col("old")), record_left_by(F.greatest("old", "last")))
+    per_id = materialize(
+        changes.unionByName(table, allowMissingColumns=True)
+        .groupBy("deadline_id", batch)
+        .agg(F.count("*").alias("n_changes"), F.min(place).alias("first"), F.max(change).alias("last"))
+        .withColumn("old", F.max("last").over(earlier))
+        .where(F.col(batch).isNotNull())
+        .withColumns({"difference": difference, "overtaking": F.when(F.col("first") < held, held)})
+        .drop("first", "last", "old"),
+        "merge-effects",
+    )
+    overtaken = per_id.where(F.col("overtaking").isNotNull()).select("deadline_id", batch, "overtaking")
+    outdated = changes.join(overtaken, ["deadline_id", batch]).where(place < F.col("overtaking"))
+    both = per_id.unionByName(outdated.select(batch, F.lit(True).alias("is_outdated")), allowMissingColumns=True)
+    return both.groupBy(batch).agg(
+        F.sum("n_changes").alias("n_changes"),
+        F.count("is_outdated").alias("n_outdated"),
+        F.count_if(F.col("difference") == "inserted").alias("n_inserted"),
+        F.count_if(F.col("difference").isin("retargeted", "relabelled")).alias("n_updated"),
+        F.count_if(F.col("difference") == "deleted").alias("n_deleted"),
+    )

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import date_of, week_start
 from sandglass.functions.display import is_running
-from sandglass.operators import changes, history, merging, records
+from sandglass.operators import changes, history, records
 from sandglass.operators.records import RECORD_COLUMNS
 from sandglass.period import END_MS, REPORT_MS
 from sandglass.plans.inputs import read_change_log, read_full_log
+from sandglass.plans.weekly_merge import merge_report, merge_weeks
 from sandglass.sources.inputs import read_table, read_tables
 from sandglass.sources.outputs import OutputFolder, publish
 from sandglass.sources.scratch import materialize
@@ -117,38 +115,11 @@ def purge_orphan_records(
 def merge_change_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a written deadline table up to date, one week of arrivals at a time.
 
-    Each week is one commit of ``records`` together with a note of the merge. So a rerun skips what is done
-    and resumes with the rest, which may be the remainder of a week that was still under way. ``records``
-    keeps deleted ids, marked ``is_delete``. Returns ``merges``, with the counts of each merge.
+    Each week is one commit of ``records``, which keeps deleted ids marked ``is_delete``, and of the week's rows in
+    ``merged_changes``. A rerun skips what is done and takes in the rest, also rows that have turned up for a week
+    merged long ago. So any series of runs and stops leaves what one run over the whole feed would.
+    Returns ``merges``, with one row of counts per week.
     """
-    stored = changes.stored_as_log(read_table(spark, input_dir, "deadlines"))
     output = OutputFolder(spark, output_dir)
-    merges = output.manifest().notes.get("merges", [])
-    weekly = _unmerged_by_week(read_change_log(spark, input_dir), merges)
-    for week_ms, last_ms in sorted(weekly.groupBy("week_ms").agg(F.max("received_ms")).collect()):
-        batch, effects = weekly.where(F.col("week_ms") == week_ms), Observation()
-        with output.commit() as commit:
-            table = commit.previous("records", default=stored)
-            commit.replace("records", merging.merge(table, batch, effects))
-            offered = merging.count_changes(table, batch)
-            commit.wait()
-            merges.append({"week_ms": week_ms, "last_ms": last_ms, **offered, **effects.get})
-            commit.notes["merges"] = merges
-    return publish(_merge_report(spark, merges), output.path, "merges")
-
-
-def _unmerged_by_week(log: DataFrame, merges: list[dict[str, int]]) -> DataFrame:
-    """The distinct changes that no merge has covered, written in a folder per ``week_ms``: the feed is read once."""
-    merged_to = F.from_json(F.lit(json.dumps({m["week_ms"]: m["last_ms"] for m in merges})), "map<string, bigint>")
-    week_ms = week_start(F.col("received_ms"))
-    unmerged = log.where(F.col("received_ms") > F.coalesce(merged_to[week_ms.cast("string")], week_ms - 1))
-    distinct = unmerged.select(*changes.LOG_COLUMNS, "received_ms", week_ms.alias("week_ms")).distinct()
-    return materialize(distinct, "weekly-changes", partition_by="week_ms")
-
-
-def _merge_report(spark: SparkSession, merges: list[dict[str, int]]) -> DataFrame:
-    notes = F.from_json(F.lit(json.dumps(merges)), "array<map<string, bigint>>")
-    note = F.col("col")
-    return spark.tvf.explode(notes).select(
-        date_of(note["week_ms"]).alias("week_start"), *(note[name].alias(name) for name in merging.MERGE_COUNTS)
-    )
+    merge_weeks(read_change_log(spark, input_dir), read_table(spark, input_dir, "deadlines"), output)
+    return publish(merge_report(output), output.path, "merges")

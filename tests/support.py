@@ -1,6 +1,7 @@
 """Building small tables and comparing results. All rows that the tests build are made up."""
 
 import inspect
+import json
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -113,6 +114,25 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, folder, work):
+    """How many rows the Spark jobs of ``work`` write to shuffles, from an event log that is kept in ``folder``."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), f"events-{uuid.uuid4().hex}"
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(Path(folder).as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, settings)
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in Path(folder, name).read_bytes().splitlines())
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+
+
 def duckdb_result(folder, sql):
     """Run a statement over the tables of an input folder."""
     with duckdb.connect() as connection:

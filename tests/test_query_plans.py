@@ -49,7 +49,7 @@ def test_weekly_merge_reads_the_feed_once(plans_of_job, tmp_path, weeks):
     folder = write_tables(tmp_path, deadline_changes=[save(week, week * WEEK_MS, 0) for week in range(weeks)])
     plans = plans_of_job(store.merge_change_batches, folder)
     assert plans.count("deadline_changes.parquet") == 1
-    assert len(re.findall(r"PartitionFilters: \[isnotnull\(week_ms", plans)) == weeks
+    assert len(set(re.findall(r"PartitionFilters: \[isnotnull\(week_ms\S+ \(week_ms\S+ = (\d+)", plans))) == weeks
 
 
 def test_ordering_a_log_takes_one_shuffle_however_many_scans_follow(spark, sample_dir):

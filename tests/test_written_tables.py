@@ -257,4 +257,5 @@ def test_weekly_merge_picks_up_the_rest_of_a_week(spark, tmp_path, output):
     store.merge_change_batches(spark, folder, output.path)
     deliver(folder, "deadline_changes", [save(1, 0, 50), save(2, DAY_MS, 60)])
     merges = store.merge_change_batches(spark, folder, output.path)
-    assert rows_of(merges, "n_changes", "n_inserted", "n_updated") == [(1, 0, 1), (1, 1, 0)]
+    assert rows_of(merges, "n_changes", "n_inserted", "n_updated") == [(2, 1, 0)]
+    assert rows_of(merges) == rows_of(store.merge_change_batches(spark, folder))
