@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sandglass.operators import expiries
 from sandglass.period import END_MS
 from sandglass.plans.inputs import read_change_log
-from sandglass.reports import lifecycle
-from sandglass.sources.inputs import read_table
+from sandglass.reports import lifecycle, series
+from sandglass.sources.inputs import read_table, read_tables
 
 
 def deadline_outcomes(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
@@ -38,6 +38,18 @@ def rearm_after_expiry(spark: SparkSession, input_dir: str, *, until_ms: int = E
     return lifecycle.sequels_by_day(expiries.completions(read_change_log(spark, input_dir), until_ms))
 
 
+def recurring_deadline_series(
+    spark: SparkSession, input_dir: str, *, until_ms: int = END_MS, min_completions: int = series.MIN_COMPLETIONS
+) -> DataFrame:
+    """Spot the deadlines that people renew by hand every so many days, and propose the next target of each.
+
+    One row per run of a live id's completions at the same local time of day and at equal distances in calendar
+    days, with its first and last target, its period and its length.
+    """
+    completed = expiries.completions(read_change_log(spark, input_dir), until_ms)
+    return series.recurring_series(completed, *read_tables(spark, input_dir, "roster", "devices"), min_completions)
+
+
 def deadline_survival(spark: SparkSession, input_dir: str, *, until_ms: int = END_MS) -> DataFrame:
     """Draw the survival curve of newly created ids, from first save to first delete.
 

@@ -1,6 +1,6 @@
 """The results of the life cycle reports as DuckDB SQL."""
 
-from sandglass.plans.shared_sql import END, utc_date, writes
+from sandglass.plans.shared_sql import END, ZONES, local_time, utc_date, writes
 
 DEADLINE_OUTCOMES = f"""
 WITH {writes(f"event_ms <= {END}")}
@@ -47,6 +47,27 @@ SELECT {utc_date("fire_ms")} AS fire_date, count(*) AS n_completions, count(*) F
     quantile_disc(next_ms - fire_ms, 0.5) FILTER (rearmed) AS median_rearm_ms
 FROM classed WHERE completes GROUP BY ALL"""
 
+RECURRING_DEADLINE_SERIES = f"""
+WITH {writes()}, {ZONES},
+zoned AS (
+    SELECT deadline_id, event_ms, seq, target_ms, coalesce(zone, 'UTC') AS zone
+    FROM writes JOIN roster USING (deadline_id) LEFT JOIN devices ON devices.device_id = roster.device_id
+        LEFT JOIN zones ON zone = zone_name
+    WHERE completes
+),
+steps AS (
+    SELECT *, lag(target_ms) OVER id AS from_ms, row_number() OVER id AS place,
+        CASE WHEN shown::TIME = (lag(shown) OVER id)::TIME THEN shown::DATE - (lag(shown) OVER id)::DATE END AS days
+    FROM (SELECT *, date_trunc('minute', {local_time("target_ms", "zone")}) AS shown FROM zoned)
+    WINDOW id AS (PARTITION BY deadline_id ORDER BY event_ms, seq)
+)
+SELECT deadline_id, min(from_ms) AS first_target_ms, max(target_ms) AS last_target_ms, days::INT AS period_days,
+    count(*) + 1 AS n_completions, epoch_ms(timezone(zone, max(shown) + to_days(days::INT))) AS next_target_ms
+FROM (
+    SELECT *, place - row_number() OVER (PARTITION BY deadline_id, days ORDER BY place) AS run FROM steps WHERE days > 0
+)
+GROUP BY deadline_id, zone, days, run HAVING n_completions >= 3"""
+
 DEADLINE_SURVIVAL = f"""
 WITH {writes(f"event_ms <= {END}")},
 births AS (

@@ -97,7 +97,7 @@ def awkward_tables(seed):
     dice = _Dice(seed)
     shared_targets = [dice.instant() for _ in range(3)]
     order_dates = [None, datetime(1969, 12, 2), datetime(1998, 5, 2, 12, 34, 56, 789_999), datetime(1999, 3, 21, 3)]
-    return {
+    tables = {
         "devices": [
             (device, dice.choice(ZONES[:9]), dice.choice([None, 30, 31, 34]), dice.choice([None, True, False]))
             for device in DEVICES[:-1]
@@ -120,3 +120,8 @@ def awkward_tables(seed):
         "removal_feed": dice.feed(60, dice.removal),
         "host_messages": dice.feed(200, dice.message),
     }
+    # Chance alone would not make an id that is renewed day after day.
+    renewed_id, days = 99, [REPORT_MS + n * DAY_MS for n in range(8)]
+    tables["roster"].append((renewed_id, DEVICES[-1]))
+    tables["deadline_changes"] += [(ms, ms, renewed_id, "upsert", ms + HOUR_MS, "PILL", None, ms) for ms in days]
+    return tables
