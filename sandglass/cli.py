@@ -110,7 +110,7 @@ def follow(
     live_job = job(spark, input_dir, output_dir, **options)
     if backfill:
         replay(live_job)
-    live_job.start(every=every, max_files_per_batch=max_files_per_batch).awaitTermination()
+    live_job.follow(every=every, max_files_per_batch=max_files_per_batch)
 
 
 def milliseconds(text: str) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -16,6 +17,12 @@ WEEK_MS = 7 * DAY_MS
 # Open ends of a period: outside the years 1 to 9999, yet safe to add durations to.
 DISTANT_PAST_MS = -(2**60)
 DISTANT_FUTURE_MS = 2**60
+FOREVER_MS = DISTANT_FUTURE_MS - DISTANT_PAST_MS
+
+
+def system_clock_ms() -> int:
+    """The present instant."""
+    return time.time_ns() // 1_000_000
 
 
 def instant_ms(text: str) -> int:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
+from sandglass.functions.clock import system_clock_ms
 from sandglass.functions.display import DEFAULT_TEXTS, BoardTexts
 from sandglass.period import END_MS, START_MS
 from sandglass.streaming.boards import Countdown, RefreshAnswers
@@ -19,7 +20,7 @@ from sandglass.streaming.monitors import EditSessions, MissedAlarms
 from sandglass.streaming.replay import MIN_DELIVERIES, replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
-from sandglass.streaming.wall_clock import WallClockExpiries, system_clock_ms
+from sandglass.streaming.wall_clock import WallClockExpiries
 
 
 def countdown_stream(

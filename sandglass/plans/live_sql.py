@@ -44,18 +44,20 @@ FROM (SELECT refresh_id, {BOARD} FROM {with_record("covered", "as_of_ms")})"""
 DEADLINE_SERVICE_STREAM = f"""
 WITH {VALIDATED},
 offered AS (
-    SELECT * RENAME (event_ms AS made_ms), greatest(event_ms, received_ms - 3600000) AS event_ms FROM (
-        SELECT 'requests' AS feed, seq AS source_id, seq, event_ms, received_ms, deadline_id, 'upsert' AS op,
+    SELECT * RENAME (event_ms AS made_ms), greatest(event_ms, received_ms - 3600000) AS event_ms,
+        (op = 'delete', source_id) AS seq
+    FROM (
+        SELECT 'requests' AS feed, seq AS source_id, event_ms, received_ms, deadline_id, 'upsert' AS op,
             target_ms, label
         FROM accepted
         UNION
-        SELECT 'removal_feed', removal_id, 9223372036854775807, event_ms, received_ms, deadline_id, 'delete', -1, ''
+        SELECT 'removal_feed', removal_id, event_ms, received_ms, deadline_id, 'delete', -1, ''
         FROM removal_feed WHERE deadline_id IS NOT NULL
     )
 ),
 deadline_changes AS (
     FROM offered o ANTI JOIN offered newer
-        ON newer.deadline_id = o.deadline_id AND (newer.made_ms, newer.seq) > (o.made_ms, o.seq)
+        ON newer.deadline_id = o.deadline_id AND newer.made_ms > o.made_ms
         AND (newer.event_ms, newer.seq) < (o.event_ms, o.seq)
 ),
 both_feeds AS (SELECT 'refreshes' AS feed, * FROM refreshes UNION ALL SELECT 'host_messages', * FROM host_messages),
@@ -71,9 +73,9 @@ SELECT cause, feed, source_id, {BOARD} FROM (
     UNION ALL
     SELECT 'expiry', feed, source_id, deadline_id, fire_ms, target_ms, label FROM writes WHERE completes
     UNION ALL
-    SELECT 'expiry', 'deadlines', NULL, deadline_id, target_ms + 500, target_ms, label {_EXPIRING_STORED}
+    SELECT 'expiry', 'deadlines', deadline_id, deadline_id, target_ms + 500, target_ms, label {_EXPIRING_STORED}
     UNION ALL
-    SELECT kind, refresh_id.feed, refresh_id.id, deadline_id, as_of_ms, target_ms, label
+    SELECT 'message', refresh_id.feed, refresh_id.id, deadline_id, as_of_ms, target_ms, label
     FROM {with_record("covered", "as_of_ms")}
 )"""
 

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,8 @@ MAX_FOLDERS = 16
 # The column by which the folders of a bucketed table are split.
 BUCKET = "bucket"
 
+_Result = TypeVar("_Result")
+
 
 @dataclass
 class Manifest:
@@ -132,9 +133,9 @@ class Commit:
         self._merge_folders(table)
         return self._write(table, rows, lambda folder: [] if self._is_empty(folder) else [folder])
 
-    def update_buckets(self, table: str, rows: DataFrame, replaced: set[int]) -> None:
-        """Start adding ``rows`` to the buckets in their column ``bucket``, after emptying those ``replaced``."""
-        self.draft.folders[table] = [f for f in self.draft.folders.get(table, []) if _bucket_of(f) not in replaced]
+    def update_buckets(self, table: str, rows: DataFrame, replaced: set[str]) -> None:
+        """Start adding ``rows`` to the buckets in their column ``bucket``, in place of the folders ``replaced``."""
+        self.draft.folders[table] = [folder for folder in self.draft.folders.get(table, []) if folder not in replaced]
 
         def of_buckets(folder: str) -> list[str]:
             return [f"{folder}/{child}" for child in self._files.children(folder) if child.startswith(f"{BUCKET}=")]
@@ -146,15 +147,27 @@ class Commit:
         """Whether a table existed before this commit."""
         return table in self._base.folders
 
-    def previous(self, table: str, default: DataFrame, buckets: set[int] | None = None) -> DataFrame:
-        """A table, or only some of its ``buckets``, as it was before this commit; ``default`` if it did not exist."""
+    def previous(self, table: str, default: DataFrame, folders: list[str] | None = None) -> DataFrame:
+        """A table, or only some of its ``folders``, as it was before this commit; ``default`` if it did not exist."""
         if not self.had(table):
             return default
-        return self._read(table, [f for f in self._base.folders[table] if buckets is None or _bucket_of(f) in buckets])
+        return self._read(table, self._base.folders[table] if folders is None else folders)
+
+    def buckets(self, table: str) -> dict[int, list[str]]:
+        """The folders that each bucket of a table had before this commit, oldest first."""
+        buckets: dict[int, list[str]] = {}
+        for folder in self._base.folders.get(table, []):
+            buckets.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
+        return buckets
+
+    def worth_merging(self, folders: list[str]) -> list[str]:
+        """The folders from the first that is no larger than all newer ones together, so that old rows seldom move."""
+        sizes = [self._files.size(folder) for folder in folders]
+        return folders[next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(folders) // 2) :]
 
-    def folders_per_bucket(self, table: str) -> Counter[int]:
-        """How many folders each bucket of a table had before this commit."""
-        return Counter(map(_bucket_of, self._base.folders[table]))
+    def alongside(self, work: Callable[[], _Result]) -> Future[_Result]:
+        """Start work whose Spark jobs need not wait for those of the caller, who must ask for its result."""
+        return self._writers.submit(inheritable_thread_target(self._output.spark)(work))
 
     def wait(self) -> None:
         """Block until all tables are written, and raise the first failure."""
@@ -173,13 +186,12 @@ class Commit:
         self.draft.schemas[table] = rows.schema.jsonValue()
         spark, path = self._output.spark, f"{self._output.path}/{folder}"
 
-        @inheritable_thread_target(spark)
         def write() -> DataFrame:
             rows.write.save(path, "parquet", **write_options)
             listed.extend(to_list(folder))
             return spark.read.schema(rows.schema).parquet(path)
 
-        self._writes.append(self._writers.submit(write))
+        self._writes.append(self.alongside(write))
         return self._writes[-1]
 
     def _is_empty(self, folder: str) -> bool:
@@ -189,24 +201,18 @@ class Commit:
         return self._output.spark.read.schema(StructType()).parquet(f"{self._output.path}/{folder}").isEmpty()
 
     def _merge_folders(self, table: str) -> None:
-        """Merge from the first folder that is no larger than all newer ones together, so old rows seldom move."""
         folders = self._base.folders.get(table, [])
         if len(folders) < MAX_FOLDERS or self.draft.folders[table] != folders:
             return
-        sizes = [self._files.size(folder) for folder in folders]
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(folders) // 2)
-        self.draft.folders[table] = folders[:first]
-        self._write(table, self._read(table, folders[first:]), lambda folder: [folder])
+        merged = self.worth_merging(folders)
+        self.draft.folders[table] = folders[: -len(merged)]
+        self._write(table, self._read(table, merged), lambda folder: [folder])
 
 
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _bucket_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
 def publish(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
     """Replace one table of an output folder and return it as read back from there."""
     with OutputFolder(rows.sparkSession, output_dir).commit() as commit:

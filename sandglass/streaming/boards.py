@@ -11,12 +11,14 @@ from sandglass.functions.alarms import ALARM_OFFSET_MS
 from sandglass.functions.clock import DISTANT_FUTURE_MS
 from sandglass.functions.display import DEFAULT_TEXTS, BoardTexts, board_columns, is_running
 from sandglass.operators import messages
+from sandglass.operators.as_of import Timed
 from sandglass.operators.changes import DELETE, LOG_COLUMNS, UPSERT, change_log
 from sandglass.operators.records import in_force
+from sandglass.operators.semi_join import rows_of_keys
 from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.ordering import OrderedJob, Step
-from sandglass.streaming.record_log import RecordLog, still_armed
+from sandglass.streaming.record_log import RecordLog, combined, still_armed
 
 EXPIRY = "expiry"
 
@@ -70,13 +72,23 @@ class RefreshAnswers(OrderedJob):
         table = RecordLog(commit, self.table("deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(*LOG_COLUMNS)
         table.add(settled, keep=~F.col("is_delete"))
-        asked = messages.covered_ids(step.settled("refreshes"), self.table("roster"))
-        answers = in_force(asked, table.about(asked.rows).unionByName(settled)).select("refresh_id", *board_columns())
+        asked, held = asked_and_held(step.settled("refreshes"), self.table("roster"), table, commit)
+        answers = in_force(asked, combined(held, settled)).select("refresh_id", *board_columns())
         commit.append(
             "answers", answers.select("refresh_id", "deadline_id", "as_of_ms", "target_ms", "status", "remaining_ms")
         )
 
 
+def asked_and_held(
+    refreshes: DataFrame, roster: DataFrame, table: RecordLog, commit: Commit
+) -> tuple[Timed, DataFrame]:
+    """The ids that a step's messages cover, and their rows in the table. No other id of the roster is shuffled."""
+    of_devices = rows_of_keys(roster, messages.for_whole_device(refreshes), "device_id")
+    listed = commit.replace("last_listed_ids", of_devices).result()
+    holding = commit.alongside(lambda: table.about(messages.for_one_id(refreshes), listed))
+    return messages.covered_ids(refreshes, listed), holding.result()
+
+
 def cause_of_change() -> Column:
     """The ``cause`` of the board row that a log row shows when it is made."""
     return F.when(F.col("is_delete"), DELETE).otherwise(UPSERT)

@@ -12,12 +12,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sandglass.functions.clock import instant_ms, system_clock_ms
 from sandglass.sources.inputs import feed_pattern, no_rows, read_feed, read_table
 from sandglass.sources.outputs import Commit, OutputFolder
 
 # Options that are built into a job's state, and so cannot change once it has begun.
 FIXED_OPTIONS = ("stored_ms", "lateness_ms", "alarm_offset_ms", "with_alarm_modes")
 
+POLL_SECONDS = 5
+
 
 @dataclass
 class LiveJob(ABC):
@@ -67,6 +70,26 @@ class LiveJob(ABC):
             .start()
         )
 
+    def follow(self, *, every: str | None = None, max_files_per_batch: int | None = None) -> None:
+        """Run the query of :meth:`start` to its end, and let time pass while it finds no new rows."""
+        started_ms = system_clock_ms()
+        query = self.start(every=every, max_files_per_batch=max_files_per_batch)
+        try:
+            while not query.awaitTermination(POLL_SECONDS):
+                # Progress is reported after a trigger, also an idle one, with the time at which that began.
+                if progress := query.lastProgress:
+                    self.pass_idle_time(instant_ms(progress["timestamp"]))
+        finally:
+            query.stop()
+        if not every:
+            self.pass_idle_time(started_ms)
+
+    def pass_idle_time(self, looked_ms: int) -> None:
+        """Learn that every file which had landed by ``looked_ms``, on the real clock, is handled.
+
+        This matters only to jobs that hold rows back.
+        """
+
     def catch_up(self) -> None:
         """Handle the files that are there now. Afterwards the job's tables exist, even if there were none."""
         self.start().awaitTermination()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
-from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, within
+from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, FOREVER_MS, system_clock_ms, within
 from sandglass.sources.outputs import Commit
 from sandglass.sources.schemas import FEED_CLOCKS, column_names
 from sandglass.streaming.job import LiveJob
@@ -86,6 +86,10 @@ class OrderedJob(LiveJob):
     that order, set ``arrival_slack_ms`` to how far. A new row from further back still counts as long as
     its event time has not been passed. After that the job stops with an :class:`OutOfOrderError` and
     publishes nothing of the batch, unless ``set_aside_overdue`` allows it to put such rows in ``late``.
+
+    Time moves with the slowest of the feeds that are delivering. One that brings nothing new to a batch is
+    waited for until the others are ``max_silence_ms`` ahead of it, and holds them back by that much from then
+    on. If all are silent for that long on the real clock, :meth:`follow` moves time on by that clock.
     """
 
     # A job that takes late rows sees each as happening ``lateness_ms`` before it was taken in, so none is left out.
@@ -93,6 +97,7 @@ class OrderedJob(LiveJob):
 
     lateness_ms: int = ALLOWED_LATENESS_MS
     arrival_slack_ms: int = 0
+    max_silence_ms: int = FOREVER_MS
     set_aside_overdue: bool = False
     _promised_ms: int = field(default=DISTANT_PAST_MS, init=False)
 
@@ -109,6 +114,12 @@ class OrderedJob(LiveJob):
             if received_ms > commit.notes.get("received_ms", DISTANT_PAST_MS):
                 self._step(self._empty_batch(), received_ms, commit)
 
+    def pass_idle_time(self, looked_ms: int) -> None:
+        notes = self.output.manifest().notes
+        overdue_ms = looked_ms - notes.get("heard_ms", looked_ms) - self.max_silence_ms
+        if overdue_ms > 0:
+            self.advance_to(max(notes["newest_ms"].values()) + overdue_ms - self.arrival_slack_ms)
+
     def take_delivery(self, sources: dict[str, str], complete_ms: int) -> None:
         # A delivery comes as one batch, which can step to its end at once. Only an empty one needs a step of its own.
         self._promised_ms = complete_ms
@@ -135,10 +146,8 @@ class OrderedJob(LiveJob):
     def process(self, batch: DataFrame, commit: Commit) -> None:
         # The batch is not cached: reading its Parquet files again is as fast, and takes no memory.
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
-        newest_ms = commit.notes.setdefault("newest_ms", dict.fromkeys(self.feeds, DISTANT_PAST_MS))
         ranges = batch.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms")).collect()
-        for feed, _, last_ms in ranges:
-            newest_ms[feed] = max(newest_ms[feed], last_ms)
+        reached_ms = self._reached_ms({feed: last_ms for feed, _, last_ms in ranges}, commit)
         if ranges:
             oldest_ms = min(first_ms for _, first_ms, _ in ranges)
             if oldest_ms < passed_ms:
@@ -146,7 +155,17 @@ class OrderedJob(LiveJob):
                 batch = batch.where(F.col("arrived_ms") >= passed_ms).unionByName(stragglers)
             commit.append("taken", batch.select("feed", "row_key", "arrived_ms"))
         # More rows of the newest millisecond may follow, so the step ends just before it.
-        self._step(batch, max(passed_ms, self._promised_ms, min(newest_ms.values()) - self.arrival_slack_ms), commit)
+        self._step(batch, max(passed_ms, self._promised_ms, reached_ms - self.arrival_slack_ms), commit)
+
+    def _reached_ms(self, last_arrivals: dict[str, int], commit: Commit) -> int:
+        """Note the last arrival of each feed in a batch, and return how far all feeds are taken to have got."""
+        newest_ms = commit.notes.setdefault("newest_ms", dict.fromkeys(self.feeds, DISTANT_PAST_MS))
+        delivering = {feed: last_ms for feed, last_ms in last_arrivals.items() if last_ms > newest_ms[feed]}
+        if not delivering:
+            return min(newest_ms.values())
+        newest_ms |= delivering
+        commit.notes["heard_ms"] = system_clock_ms()
+        return max(min(newest_ms.values()), min(delivering.values()) - self.max_silence_ms)
 
     def _stragglers(self, batch: DataFrame, oldest_ms: int, passed_ms: int, commit: Commit) -> DataFrame:
         """The rows of a batch that are new although their arrival time has been passed."""

@@ -1,24 +1,32 @@
 """The deadline table of a live job, kept as a short change log in buckets of ids.
 
-Reading or rewriting the whole table would make every micro-batch cost as much as the table. Instead a
-batch reads only the buckets of its ids, and appends to them the last change of each id. A bucket that
-has had a number of such updates is folded. At all times the table is a log in the sense of
-:mod:`sandglass.operators.changes`, so the batch operators read it as it is.
+Shuffling or rewriting the whole table would make every micro-batch cost as much as the table. Instead a
+batch scans only the buckets of its ids, keeps only the rows of those ids, and appends the last change of each.
+A bucket's updates are merged among themselves until they are as large as the rest of it, and only then is
+the whole bucket folded. At all times the table is a log in the sense of :mod:`sandglass.operators.changes`,
+so the batch operators read it as it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial, reduce
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.operators.changes import LOG_COLUMNS, last_per_id, stored_as_log
 from sandglass.operators.expiries import arms_alarm, completions
 from sandglass.operators.records import current
+from sandglass.operators.semi_join import rows_of_keys
 from sandglass.session import shuffle_partitions
 from sandglass.sources.outputs import BUCKET, Commit, OutputFolder
 from sandglass.streaming.ordering import Step
 
 TABLE = "records"
+
+# A bucket with this many folders of updates has some of its folders merged.
 UPDATES_PER_FOLD = 8
 
 # A table gets one bucket per shuffle partition when it is begun, but no more than this, which bounds the manifest.
@@ -30,45 +38,53 @@ class RecordLog:
 
     def __init__(self, commit: Commit, deadlines: DataFrame):
         self._commit = commit
-        self._stored = stored_as_log(deadlines).withColumn("folded", F.lit(True))
+        self._stored = stored_as_log(deadlines)
+        self._folders = commit.buckets(TABLE)
         wanted = min(shuffle_partitions(deadlines.sparkSession), MAX_BUCKETS)
         self._n_buckets = commit.notes.setdefault("record_buckets", wanted)
         self._bucket = F.pmod(F.xxhash64("deadline_id"), F.lit(self._n_buckets))
 
     def rows(self) -> DataFrame:
         """The whole log. Its files are sorted by ``target_ms``, so a filter on that skips most of each."""
-        return self._read().drop("folded")
+        return self._read(self._folders.values())
 
-    def about(self, ids: DataFrame) -> DataFrame:
-        """The log of the buckets that hold any of ``ids``; all of it before it has been put in buckets."""
-        if not self._commit.had(TABLE):
-            return self.rows()
-        return self._read({bucket for (bucket,) in ids.select(self._bucket).distinct().collect()}).drop("folded")
+    def about(self, *batches: DataFrame) -> DataFrame:
+        """The rows of the ids that occur in any of ``batches``. All others are dropped in the scan."""
+        ids = combined(*(batch.select("deadline_id") for batch in batches))
+        per_bucket = dict(ids.groupBy(self._bucket).count().collect())
+        buckets = self._read(self._folders.get(bucket, []) for bucket in per_bucket)
+        return rows_of_keys(buckets, ids, "deadline_id", sum(per_bucket.values()))
 
     def expiring(self, step: Step, settled: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
         """The saves that complete within a step whose changes are ``settled``.
 
-        Settled changes come in order, so a folded row cannot cancel a later update. Only the folded
-        rows that fall due in the step are needed, and that filter reaches the Parquet scan.
+        Only the ids of the rows that fall due in the step are needed, and that filter reaches the Parquet scan.
         """
         is_due = step.settles(F.col("target_ms"), offset_ms=alarm_offset_ms)
-        candidates = self._read().where(~F.col("folded") | is_due)
-        return completions(combined(candidates, settled), until_ms, alarm_offset_ms).where(is_due)
+        due = self.rows().where(is_due)
+        # A folder has one row per id, so only a row in another folder can have replaced one that is due.
+        if any(len(folders) > 1 for folders in self._folders.values()):
+            due = self.about(due)
+        return completions(combined(due, settled), until_ms, alarm_offset_ms).where(is_due)
 
     def add(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Merge a log of changes into the table. When folding, forget the ids whose last row fails ``keep``."""
-        if self._commit.had(TABLE):
-            folding = {bucket for bucket, n in self._commit.folders_per_bucket(TABLE).items() if n > UPDATES_PER_FOLD}
-            is_folded = self._bucket.isin(folding)
-        else:
-            folding, is_folded = set(), F.lit(True)
-        latest = last_per_id(combined(self._read(folding), changes)).withColumn("folded", is_folded)
-        kept = latest if keep is None else latest.where(keep | ~F.col("folded"))
-        in_buckets = kept.withColumn(BUCKET, self._bucket).repartitionById(self._n_buckets, F.col(BUCKET).cast("int"))
-        self._commit.update_buckets(TABLE, in_buckets.sortWithinPartitions(BUCKET, "target_ms"), replaced=folding)
-
-    def _read(self, buckets: set[int] | None = None) -> DataFrame:
-        return self._commit.previous(TABLE, default=self._stored, buckets=buckets)
+        merged = {
+            bucket: self._commit.worth_merging(folders)
+            for bucket, folders in self._folders.items()
+            if len(folders) > UPDATES_PER_FOLD
+        }
+        latest = last_per_id(combined(self._read(merged.values()), changes))
+        if keep is not None:
+            # Where a bucket keeps older folders, an id's last row must stay to hide its rows in those.
+            layered = [bucket for bucket, folders in self._folders.items() if merged.get(bucket) != folders]
+            latest = latest.where(keep | self._bucket.isin(layered))
+        in_buckets = latest.withColumn(BUCKET, self._bucket).repartitionById(self._n_buckets, F.col(BUCKET).cast("int"))
+        in_order = in_buckets.sortWithinPartitions(BUCKET, "target_ms")
+        self._commit.update_buckets(TABLE, in_order, replaced={*chain(*merged.values())})
+
+    def _read(self, folders_of_buckets: Iterable[list[str]]) -> DataFrame:
+        return self._commit.previous(TABLE, default=self._stored, folders=[*chain(*folders_of_buckets)])
 
 
 def still_armed(step: Step, alarm_offset_ms: int) -> Column:
@@ -81,6 +97,6 @@ def read_records(output: OutputFolder) -> DataFrame:
     return current(output.read(TABLE).select(*LOG_COLUMNS))
 
 
-def combined(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both logs with the columns of ``changes``; stored records have nulls for any beyond the usual ones."""
-    return rows.unionByName(changes, allowMissingColumns=True).select(*changes.columns)
+def combined(*logs: DataFrame) -> DataFrame:
+    """Several logs with the columns of the last; stored records have nulls for any beyond the usual ones."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), logs).select(*logs[-1].columns)

@@ -8,21 +8,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.functions.display import BOARD_COLUMNS, board_columns, is_running
-from sandglass.operators import expiries, intake, messages
+from sandglass.functions.clock import HOUR_MS
+from sandglass.functions.display import board_columns, is_running
+from sandglass.operators import expiries, intake
 from sandglass.operators.changes import LOG_COLUMNS, change_log
 from sandglass.operators.records import current, in_force
+from sandglass.operators.semi_join import rows_of_keys
 from sandglass.operators.timeline import Timeline, max_before
 from sandglass.sources.outputs import Commit
 from sandglass.streaming import record_log
-from sandglass.streaming.boards import BoardJob, cause_of_change, expiry_rows
+from sandglass.streaming.boards import EXPIRY, BoardJob, asked_and_held, cause_of_change
 from sandglass.streaming.ordering import Step
 from sandglass.streaming.record_log import RecordLog, combined
 
+MESSAGE = "message"
 STORED = "stored"
 
 MESSAGE_FEEDS = ("refreshes", "host_messages")
 
+_ORIGIN = ("cause", "feed", "source_id")
+
 
 @dataclass(kw_only=True)
 class DeadlineService(BoardJob):
@@ -31,26 +36,31 @@ class DeadlineService(BoardJob):
     * ``changes``: the accepted saves and the deletes, with the ``applied_ms`` at which each took effect.
     * ``rejected_requests`` and ``rejected_removals``: the rest, with reasons.
     * ``records``: the deadline table.
-    * ``boards``: a row per applied save or delete, expiry and answered id. ``cause`` says which, with the
-      kind of message for an answer, and ``feed`` and ``source_id`` name the row behind it.
+    * ``boards``: a row per applied ``upsert`` or ``delete``, per ``expiry``, and per id that a ``message`` covers.
+      ``cause`` says which, and ``feed`` and ``source_id`` are the table and the first column of the row behind it.
     * ``alarms``: each arming of an alarm, which every showing of a running deadline does. If
       ``with_alarm_modes`` is set, ``devices`` is read too, and each gets its ``device_id`` and ``alarm_mode``.
 
     No row is too late. One that arrives more than ``lateness_ms`` after its event is handled as of
     ``lateness_ms`` before its arrival. It never undoes a change that was made after it: then it has no
-    ``applied_ms``. All tables are published together, so they always tell of the same moment. The table
-    starts from ``deadlines``, shown at ``stored_ms``, and nothing expires after ``until_ms``.
+    ``applied_ms``. Within a millisecond, forms come first, then removals, expiries and messages, each by
+    ``source_id``. Removals are rare, so a silent feed is waited for only an hour, unless ``max_silence_ms`` is set.
+
+    All tables are published together, so they always tell of the same moment. The table starts from
+    ``deadlines``, shown at ``stored_ms``, and nothing expires after ``until_ms``.
     """
 
     feeds = ("requests", "removal_feed", *MESSAGE_FEEDS)
     takes_late_rows = True
 
+    max_silence_ms: int = HOUR_MS
     with_alarm_modes: bool = False
 
     def advance(self, step: Step, commit: Commit) -> None:
         deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
-        changes = commit.append("changes", _with_applied_ms(_take_in(step, commit), table)).result()
+        asking = commit.alongside(lambda: asked_and_held(_messages(step), self.table("roster"), table, commit))
+        changes = commit.append("changes", _take_in(step, table, commit)).result()
         # In the table and on the boards, a change has the time at which it took effect.
         retimed = changes.withColumns({"made_ms": F.col("event_ms"), "event_ms": F.col("applied_ms")})
         applied = retimed.where(F.col("applied_ms").isNotNull())
@@ -59,66 +69,81 @@ class DeadlineService(BoardJob):
 
         was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
         expired = table.expiring(step, log, self.until_ms, self.alarm_offset_ms).where(was_armed)
-        shown = self._show_changes(applied), self._show_expiries(expired), self._answer(step, table, log)
-        parts = (rows.select("cause", "feed", "source_id", *BOARD_COLUMNS) for rows in shown)
-        showings = commit.append("boards", reduce(DataFrame.union, parts)).result()
+        asked, held = asking.result()
+        showings = commit.append("boards", self._show(applied, expired, in_force(asked, combined(held, log)))).result()
         if not commit.had("alarms"):
-            at_start = {"cause": F.lit(STORED), "feed": F.lit("deadlines"), "as_of_ms": F.lit(self.stored_ms)}
-            showings = showings.unionByName(deadlines.withColumns(at_start), allowMissingColumns=True)
+            origin = {"cause": F.lit(STORED), "feed": F.lit("deadlines"), "source_id": F.col("deadline_id")}
+            at_start = deadlines.withColumns({**origin, "as_of_ms": F.lit(self.stored_ms)})
+            showings = showings.unionByName(at_start, allowMissingColumns=True)
         commit.append("alarms", self._arm(showings))
 
     def read(self) -> DataFrame:
         """The deadline table as of the last step."""
-        return current(self.output.read(record_log.TABLE).withColumn("event_ms", F.col("made_ms")).select(*LOG_COLUMNS))
+        # Of changes that were made in one millisecond, the one that took effect last must win.
+        log = self.output.read(record_log.TABLE).withColumn("seq", F.struct("seq", "made_ms"))
+        found = current(log.select(*LOG_COLUMNS))
+        return found.withColumns({"last_seq": F.col("last_seq.seq"), "last_event_ms": F.col("last_seq.made_ms")})
+
+    def _show(self, applied: DataFrame, expired: DataFrame, answered: DataFrame) -> DataFrame:
+        of_expiry = {
+            "cause": F.lit(EXPIRY),
+            "feed": F.when(F.col("seq").isNull(), "deadlines").otherwise("requests"),
+            "source_id": F.coalesce("seq", "deadline_id"),
+            "as_of_ms": F.col("fire_ms"),
+        }
+        parts = (
+            applied.withColumns({"cause": cause_of_change(), "as_of_ms": F.col("event_ms")}),
+            expired.withColumns(of_expiry),
+            answered.withColumn("cause", F.lit(MESSAGE)),
+        )
+        shown = (rows.select(*_ORIGIN, "deadline_id", "as_of_ms", "target_ms", "label") for rows in parts)
+        return reduce(DataFrame.union, shown).select(*_ORIGIN, *board_columns(self.texts))
 
     def _arm(self, showings: DataFrame) -> DataFrame:
         pending = expiries.pending(showings, F.col("as_of_ms"), self.alarm_offset_ms)
-        alarms = pending.select("cause", "feed", "source_id", "deadline_id", "as_of_ms", "fire_ms")
+        alarms = pending.select(*_ORIGIN, "deadline_id", "as_of_ms", "fire_ms")
         if not self.with_alarm_modes:
             return alarms
-        placed = alarms.join(self.table("roster"), "deadline_id", "left").select(*alarms.columns, "device_id")
-        return expiries.with_alarm_mode(placed, self.table("devices")).select(*placed.columns, "alarm_mode")
+        listed = rows_of_keys(self.table("roster"), alarms, "deadline_id")
+        placed = alarms.join(listed, "deadline_id", "left").select(*alarms.columns, "device_id")
+        devices = rows_of_keys(self.table("devices"), listed, "device_id")
+        return expiries.with_alarm_mode(placed, devices).select(*placed.columns, "alarm_mode")
 
-    def _show_changes(self, applied: DataFrame) -> DataFrame:
-        made = applied.withColumnRenamed("event_ms", "as_of_ms")
-        return made.select(cause_of_change().alias("cause"), "feed", "source_id", *board_columns(self.texts))
 
-    def _show_expiries(self, expired: DataFrame) -> DataFrame:
-        feed = F.when(F.col("seq").isNull(), "deadlines").otherwise("requests")
-        return expiry_rows(expired, self.texts, feed.alias("feed"), F.col("seq").alias("source_id"))
+def _origin() -> tuple[Column, ...]:
+    return F.col("feed"), F.col("row_key").alias("source_id"), F.col("happened_ms").alias("applied_ms")
 
-    def _answer(self, step: Step, table: RecordLog, log: DataFrame) -> DataFrame:
-        def of_feed(feed: str) -> DataFrame:
-            return step.settled(feed, *_origin()).select(
-                # The two feeds number their messages apart.
-                F.xxhash64("feed", "source_id").alias("refresh_id"),
-                F.col("applied_ms").alias("as_of_ms"),
-                *("kind", "device_id", "deadline_id", "feed", "source_id"),
-            )
 
-        asked = messages.covered_ids(reduce(DataFrame.union, map(of_feed, MESSAGE_FEEDS)), self.table("roster"))
-        found = in_force(asked, combined(table.about(asked.rows), log))
-        return found.select(F.col("kind").alias("cause"), "feed", "source_id", *board_columns(self.texts))
+def _messages(step: Step) -> DataFrame:
+    """A step's messages from both feeds, at the times at which they are handled."""
 
+    def of_feed(feed: str) -> DataFrame:
+        return step.settled(feed, *_origin()).select(
+            # The two feeds number their messages apart.
+            F.xxhash64("feed", "source_id").alias("refresh_id"),
+            F.col("applied_ms").alias("as_of_ms"),
+            *("kind", "device_id", "deadline_id", "feed", "source_id"),
+        )
 
-def _origin() -> tuple[Column, ...]:
-    return F.col("feed"), F.col("row_key").alias("source_id"), F.col("happened_ms").alias("applied_ms")
+    return reduce(DataFrame.union, map(of_feed, MESSAGE_FEEDS))
 
 
-def _take_in(step: Step, commit: Commit) -> DataFrame:
-    """Write the rejects among a step's forms and removals, and return the rest as a log."""
-    forms = commit.replace("last_forms", intake.validate(step.settled("requests", *_origin()).distinct())).result()
-    removals, carried = step.settled("removal_feed", *_origin()).distinct(), ("feed", "source_id", "applied_ms")
+def _take_in(step: Step, table: RecordLog, commit: Commit) -> DataFrame:
+    """Write the rejects among a step's forms and removals, and return the rest as a log with ``applied_ms``."""
+    requests, removals = (step.settled(feed, *_origin()) for feed in ("requests", "removal_feed"))
+    holding = commit.alongside(lambda: table.about(requests, removals))
+    forms = commit.replace("last_forms", intake.validate(requests.distinct())).result()
+    carried = ("feed", "source_id", "applied_ms")
     commit.append("rejected_requests", intake.rejected_requests(forms).drop(*carried))
-    commit.append("rejected_removals", intake.rejected_removals(removals).drop(*carried))
-    return change_log(intake.as_changes(forms, removals, *carried)).select(*LOG_COLUMNS, *carried)
+    commit.append("rejected_removals", intake.rejected_removals(removals).distinct().drop(*carried))
+    changes = change_log(intake.as_changes(forms, removals, *carried)).select(*LOG_COLUMNS, *carried)
+    return _unless_overtaken(changes, holding.result())
 
 
-def _with_applied_ms(changes: DataFrame, table: RecordLog) -> DataFrame:
-    """Clear the ``applied_ms`` of each change that comes after a change of its id that was made later."""
-    held = table.about(changes).withColumnRenamed("event_ms", "applied_ms")
-    rows, made = combined(held, changes.withColumn("made_ms", F.col("event_ms"))), F.struct("made_ms", "seq")
-    scanned = Timeline.fit(rows, ["deadline_id"], ["applied_ms", "seq", "made_ms"]).scan(rows, newest=max_before(made))
-    is_overtaken = F.coalesce(F.col("newest") > made, F.lit(False))
-    fresh = scanned.where(F.col("feed").isNotNull())
+def _unless_overtaken(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """Each change once, without its ``applied_ms`` if it comes after a change of its id that was made later."""
+    rows = combined(held.withColumnRenamed("event_ms", "applied_ms"), changes.withColumn("made_ms", F.col("event_ms")))
+    timeline = Timeline.fit(rows, ["deadline_id"], ["applied_ms", "seq", "source_id"])
+    fresh = timeline.scan(rows, keep="first", newest_ms=max_before(F.col("made_ms"))).where(F.col("feed").isNotNull())
+    is_overtaken = F.coalesce(F.col("newest_ms") > F.col("made_ms"), F.lit(False))
     return fresh.withColumn("applied_ms", F.when(~is_overtaken, F.col("applied_ms"))).select(*changes.columns)

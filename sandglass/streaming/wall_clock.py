@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,18 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.functions.alarms import ALARM_OFFSET_MS
+from sandglass.functions.clock import system_clock_ms
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.expiries import COMPLETION_COLUMNS, completes_by, with_fire_ms
 from sandglass.operators.timeline import Timeline, first_after
 from sandglass.period import START_MS
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.job import LiveJob
-from sandglass.streaming.record_log import RecordLog
-
-
-def system_clock_ms() -> int:
-    """The present instant."""
-    return time.time_ns() // 1_000_000
+from sandglass.streaming.record_log import RecordLog, combined
 
 
 @dataclass(kw_only=True)
@@ -58,14 +53,14 @@ class WallClockExpiries(LiveJob):
         elif due.isEmpty():
             return
         commit.notes["announced_ms"] = now_ms
-        expired = _newly_expired(table.about(batch.unionByName(due)), batch, is_due, now_ms, self.alarm_offset_ms)
+        expired = _newly_expired(table.about(batch, due), batch, is_due, now_ms, self.alarm_offset_ms)
         commit.append("announcements", expired.withColumn("announced_ms", F.lit(now_ms).cast("long")))
 
 
 def _newly_expired(held: DataFrame, batch: DataFrame, is_due: Column, now_ms: int, alarm_offset_ms: int) -> DataFrame:
     """The held records that have fallen due, and the saves of the batch that are new and already over."""
     is_held = F.col("is_held") == 1
-    rows = held.withColumn("is_held", F.lit(1)).unionByName(batch.withColumn("is_held", F.lit(0)))
+    rows = combined(held.withColumn("is_held", F.lit(1)), batch.withColumn("is_held", F.lit(0)))
     # A held row sorts after its own redelivered copy, and so overtakes it like any older change.
     scanned = Timeline.fit(rows, ["deadline_id"], [*CHANGE_ORDER, "is_held"]).scan(
         rows, overtaken=first_after(F.when(is_held, True)), next_ms=first_after(F.col("event_ms"))

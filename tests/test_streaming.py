@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS
+from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS, system_clock_ms
 from sandglass.functions.display import BoardTexts
 from sandglass.operators import intake, records
 from sandglass.operators.changes import full_log
@@ -23,9 +23,21 @@ from sandglass.streaming.ordering import OutOfOrderError
 from sandglass.streaming.replay import replay
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DeadlineTable, DueLoad, RequestIntake
-from sandglass.streaming.wall_clock import WallClockExpiries, system_clock_ms
+from sandglass.streaming.wall_clock import WallClockExpiries
 from tests.awkward import awkward_tables
-from tests.support import T, assert_matches_sql, deliver, drop, message, request, rows_of, run_job, save, write_tables
+from tests.support import (
+    T,
+    assert_matches_sql,
+    deliver,
+    drop,
+    frame,
+    message,
+    request,
+    rows_of,
+    run_job,
+    save,
+    write_tables,
+)
 
 REPLAYS = [name for name, job in inspect.getmembers(live, inspect.isfunction) if job.__module__ == live.__name__]
 
@@ -169,7 +181,7 @@ def test_batch_of_one_id_reads_and_writes_one_bucket(spark, tmp_path):
     assert rows_of(job.output.read("due_dates"), "n_deadlines") == [(1,), (199,)]
     with job.output.commit() as commit:
         deadlines = job.table("deadlines")
-        assert len(record_log.RecordLog(commit, deadlines).about(deadlines.limit(1)).inputFiles()) == 1
+        assert len(record_log.RecordLog(commit, deadlines).about(frame(spark, "roster", [(1, 10)])).inputFiles()) == 1
 
 
 def test_lateness_cannot_change_under_a_running_job(spark, tmp_path):
@@ -239,7 +251,7 @@ def test_service_keeps_table_rejects_and_alarms(spark, tmp_path):
     job.advance_to(T + DAY_MS)
     assert rows_of(job.read(), "deadline_id", "target_ms") == [(1, T + HOUR_MS), (3, 5)]
     armings = rows_of(job.output.read("alarms"), "cause", "source_id", "deadline_id")
-    assert armings == [("boot", 7, 1), ("refresh", 7, 1), ("stored", None, 2), ("upsert", 1, 1)]
+    assert armings == [("message", 7, 1), ("message", 7, 1), ("stored", 2, 2), ("upsert", 1, 1)]
     assert rows_of(job.output.read("rejected_requests"), "seq", "reason") == [(2, "NOT_FUTURE")]
     assert rows_of(job.output.read("rejected_removals"), "removal_id", "reason") == [(4, "INVALID_ID")]
 
@@ -289,6 +301,23 @@ def test_service_takes_rows_however_late_or_out_of_order(spark, tmp_path):
     assert rows_of(job.output.read("changes").where("applied_ms IS NULL"), "seq") == [(2,)]
 
 
+def test_service_applies_changes_of_one_millisecond_in_the_order_of_their_arrival(spark, tmp_path):
+    tomorrow = (2024, 10, 11, 0, 0)
+    forms = [request(2, ONE_AM), request(1, tomorrow, label="LATE", delay=3 * HOUR_MS)]
+    removals, stored = [(8, T, 1, 10, T), (7, T, 1, 10, T)], [(5, T + 9, "STORED")]
+    job = DeadlineService(spark, write_tables(tmp_path, requests=forms, removal_feed=removals, deadlines=stored))
+    replay(job, is_final=True)
+    assert rows_of(job.output.read("boards"), "as_of_ms", "cause", "feed", "source_id") == [
+        (T, "delete", "removal_feed", 7),
+        (T, "delete", "removal_feed", 8),
+        (T, "upsert", "requests", 2),
+        (T + 509, "expiry", "deadlines", 5),
+        (T + 2 * HOUR_MS, "upsert", "requests", 1),
+        (T + DAY_MS + 500, "expiry", "requests", 1),
+    ]
+    assert rows_of(job.read(), "label", "last_seq", "last_event_ms") == [("LATE", 1, T), ("STORED", None, None)]
+
+
 @pytest.mark.usefixtures("eager_housekeeping")
 def test_wall_clock_announces_each_expiry_once_across_restarts(spark, tmp_path):
     folder = write_tables(tmp_path / "input", deadlines=[(8, T + 5_000, "running"), (9, T, "reached")])
