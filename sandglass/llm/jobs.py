@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sandglass.llm.batches import offsets_of, sizes_of, sliced_udf
 from sandglass.llm.chat import format_conversations
 from sandglass.llm.corpus import in_fold, read_corpus, read_documents, tokenizer_file
+from sandglass.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, audit_sources
+from sandglass.llm.filter_audit import audit_filters
 from sandglass.llm.language import LanguageModel, identify_languages
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.mixing import cyclic_weights, plan_mix
@@ -22,12 +24,15 @@ from sandglass.llm.secret_samples import labelled_tokens
 from sandglass.llm.secret_scan import find_secrets
 from sandglass.llm.simhash import simhash_components
 from sandglass.llm.syncmers import fingerprint_documents
+from sandglass.llm.text_filters import FLAWS, find_flaws
+from sandglass.llm.token_counts import TokenCounter, count_tokens
 from sandglass.llm.token_files import write_token_files
 from sandglass.llm.toxicity import ToxicityModel, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+CONTEXT_TOKENS = 4_096
 
 # The most documents of good quality that the trusted model is counted on.
 TRUSTED_DOCUMENTS = 50_000
@@ -157,3 +162,38 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus that repeats no text over three times; see :func:`plan_mix` for the columns."""
     docs = read_documents(spark, input_dir)
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def source_divergence(
+    spark: SparkSession, input_dir: str, *, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS
+) -> DataFrame:
+    """Show which sources of a language read alike, and what marks each; see :func:`audit_sources` for the columns."""
+    return audit_sources(read_documents(spark, input_dir), min_documents, top_terms)
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per source what five common filters remove in each of their orders, to choose which are worth running.
+
+    In ``filter_order``, A drops short texts, B repetitive ones, C those that shout, D those with symbols and
+    E copies. See :func:`audit_filters` for the counts. ``good_lost`` and ``toxic_lost`` are the removed
+    documents that any row of ``labels`` calls good or toxic.
+    """
+    marks = read_corpus(spark, input_dir, "labels").groupBy("doc_id").agg(
+        F.some(F.col("quality") == 1).alias("is_good"), F.some(F.col("toxic") == 1).alias("is_toxic")
+    )
+    judged = find_flaws(read_documents(spark, input_dir)).join(marks, "doc_id", "left")
+    fails = dict(zip("ABCDE", map(F.col, FLAWS), strict=True))
+    audit = audit_filters(judged, fails, "part", {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")})
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def token_counts(
+    spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "", context_tokens: int = CONTEXT_TOKENS
+) -> DataFrame:
+    """Count each document's SentencePiece tokens, to size a training run and find the texts too long for a context.
+
+    Returns ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
+    """
+    docs = read_documents(spark, input_dir)
+    counted = count_tokens(docs, TokenCounter.fit(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    return counted.withColumn("over_limit", F.col("n_tokens") > context_tokens)

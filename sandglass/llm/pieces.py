@@ -70,11 +70,11 @@ class PieceCodec:
         self._byte_ids = {int(piece.piece[1:-1], 16): piece_id for piece_id, piece in pieces if piece.type == _BYTE}
         self._characters = frozenset(text for text in self._ids if len(text) == 1)
         self._cache = WordCache(self._encode_words, _ID_LISTS)
-        self._check_model()
+        check_model(self._model)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, word_offsets = _split_before_spaces(texts)
+        words, word_offsets = split_before_spaces(texts)
         distinct_ids, indices = self._cache.look_up(words)
         ids = distinct_ids.take(indices)
         return lists_of(ids.offsets.to_numpy()[word_offsets], ids.flatten())
@@ -133,31 +133,34 @@ class PieceCodec:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
-    def _check_model(self) -> None:
-        trainer, normalizer = self._model.trainer_spec, self._model.normalizer_spec
-        needs = {
-            "be of type BPE with byte fallback": trainer.model_type == TrainerSpec.BPE and trainer.byte_fallback,
-            "not normalize text": not (
-                normalizer.precompiled_charsmap
-                or normalizer.remove_extra_whitespaces
-                or self._model.denormalizer_spec.precompiled_charsmap
-            ),
-            "put a marked space before the text": (
-                normalizer.add_dummy_prefix and normalizer.escape_whitespaces and not trainer.treat_whitespace_as_suffix
-            ),
-            "have no user-defined or unused pieces": all(p.type not in _UNSUPPORTED_TYPES for p in self._model.pieces),
-            "have no piece that spans words": all(" " not in text.lstrip(" ") for text in self._ids),
-            "have a piece for each character of its pieces": self._characters.issuperset("".join(self._ids)),
-        }
-        if unmet := [need for need, is_met in needs.items() if not is_met]:
-            raise ValueError(f"The SentencePiece model must {' and '.join(unmet)}.")
+
+def check_model(model: ModelProto) -> None:
+    """Raise ``ValueError`` unless a model encodes a text as it does the words of :func:`split_before_spaces`."""
+    trainer, normalizer = model.trainer_spec, model.normalizer_spec
+    texts = {_text_of(piece) for piece in model.pieces if piece.type == _NORMAL}
+    needs = {
+        "be of type BPE with byte fallback": trainer.model_type == TrainerSpec.BPE and trainer.byte_fallback,
+        "not normalize text": not (
+            normalizer.precompiled_charsmap
+            or normalizer.remove_extra_whitespaces
+            or model.denormalizer_spec.precompiled_charsmap
+        ),
+        "put a marked space before the text": (
+            normalizer.add_dummy_prefix and normalizer.escape_whitespaces and not trainer.treat_whitespace_as_suffix
+        ),
+        "have no user-defined or unused pieces": all(piece.type not in _UNSUPPORTED_TYPES for piece in model.pieces),
+        "have no piece that spans words": all(" " not in text.lstrip(" ") for text in texts),
+        "have a piece for each character of its pieces": texts.issuperset("".join(texts)),
+    }
+    if unmet := [need for need, is_met in needs.items() if not is_met]:
+        raise ValueError(f"The SentencePiece model must {' and '.join(unmet)}.")
 
 
 def _text_of(piece: ModelProto.SentencePiece) -> str:
     return piece.piece.replace(SPACE_MARK, " ")
 
 
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the spaces before it, and the offsets of the texts among them."""
     texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, offsets = utf8_of(pc.binary_join_element_wise(pc.if_else(sizes_of(texts) > 0, " ", ""), texts, ""))

@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -101,3 +102,15 @@ def strings(texts):
 def in_order(rows):
     """Tuples sorted as :func:`tests.support.rows_of` sorts them."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_matches_corpus_sql(result, folder, sql):
+    """Check that a DataFrame has the columns, types and rows that a DuckDB statement gives for a corpus."""
+    with duckdb.connect() as connection:
+        for name in COLUMNS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        both = result.toArrow(), connection.sql(sql).to_arrow_table()
+    actual, expected = ([(field.name, field.type) for field in side.schema] for side in both)
+    assert actual == expected
+    actual, expected = (in_order(tuple(row.values()) for row in side.to_pylist()) for side in both)
+    assert actual == expected

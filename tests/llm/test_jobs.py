@@ -21,6 +21,7 @@ COLUMNS = {
     jobs.predicted_languages: "held_out boolean, lang_pred string, score double",
     jobs.toxicity_scores: "held_out boolean, score double, predicted int, evidence string",
     jobs.source_mix: "size bigint, source_size bigint, target double, taken bigint, copies bigint, source string",
+    jobs.token_counts: "n_bytes bigint, n_tokens bigint, over_limit boolean",
 }
 
 
