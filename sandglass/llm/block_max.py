@@ -1,63 +1,140 @@
-"""Exact top-k search by inner product over sparse vectors with positive weights.
+"""Exact top-k search by inner product over sparse vectors with positive weights, for many queries at once.
 
-The postings of each term are cut into blocks of consecutive examples, and each block knows its largest
-weight (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). That
-bounds what any example of a block can score. Blocks are scored from the highest bound down, until the
-next bound falls short of the k-th best score.
+The examples are cut into blocks, and a block knows the largest weight in each of its posting lists (Ding and
+Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). That bounds what any of its
+examples can score. A query first scores the block with its highest bound, and then only the blocks whose bound
+reaches its k-th best score so far.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
-BLOCK_SIZE = 64
+from sandglass.llm.batches import offsets_of, slices
+
+BLOCK_SIZE = 512
+
+# A posting list with this share of its block's examples is kept as a full row, and scored by a matrix product.
+_DENSE_SHARE = 1 / 16
+
+# Queries are taken in runs of about this many terms and scores.
+_RUN_SIZE = 2**20
+
+# A hit is one integer, its rounded score above its example, so that equal vectors tie and the lower example wins.
+_SCORE_UNIT = 2.0**-34
+_EXAMPLE_BITS = 24
+_LAST_EXAMPLE = 2**_EXAMPLE_BITS - 1
+
 
-# Blocks scored in the first step. Each further step takes twice as many, so few steps are ever needed.
-_FIRST_STEP = 4
+@dataclass(frozen=True)
+class Vectors:
+    """Sparse vectors end to end: each has the distinct ``terms`` and their ``weights`` between two ``offsets``."""
 
-# Scores are rounded so that equal vectors tie, and bounds are given room for that.
-_DECIMALS = 12
-_ROUNDING = 1e-9
+    offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def rows(self) -> np.ndarray:
+        """The vector that each entry belongs to."""
+        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The total for each vector of a value per entry."""
+        totals, filled = np.zeros(len(self)), np.flatnonzero(np.diff(self.offsets))
+        totals[filled] = np.add.reduceat(values, self.offsets[filled])
+        return totals
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        """Some of the vectors, in the order given."""
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        offsets = offsets_of(sizes)
+        entries = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], sizes)
+        return Vectors(offsets, self.terms[entries], self.weights[entries])
 
 
 class BlockMaxIndex:
-    """An inverted index of the entries ``(examples[i], terms[i], weights[i])``."""
-
-    def __init__(
-        self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_SIZE
-    ):
-        self._block_size = block_size
-        self._n_blocks = int(examples.max(initial=0)) // block_size + 1
-        cells = terms.astype(np.int64) * self._n_blocks + examples // block_size
-        order = np.argsort(cells, kind="stable")
-        self._places, self._weights = (examples % block_size)[order], weights[order]
-        self._cell_starts = np.searchsorted(cells[order], np.arange(n_terms * self._n_blocks + 1))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` examples with the highest positive scores, and those scores. Ties go to the lower example."""
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, best_scores, step = np.empty(0, np.int64), np.empty(0), _FIRST_STEP
-        while len(waiting):
-            examples, scores = self._score_blocks(waiting[:step], terms, weights)
-            examples, scores = np.concatenate([best, examples]), np.concatenate([best_scores, scores])
-            top = np.lexsort((examples, -scores))[:k]
-            best, best_scores, waiting, step = examples[top], scores[top], waiting[step:], 2 * step
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] + _ROUNDING >= best_scores[-1]]
-        return best, best_scores
-
-    def _score_blocks(
-        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        cells = (terms.astype(np.int64)[:, None] * self._n_blocks + blocks).ravel()
-        starts, ends = self._cell_starts[cells], self._cell_starts[cells + 1]
-        cell = np.repeat(np.arange(len(cells)), ends - starts)
-        postings = np.arange(len(cell)) + (ends - np.cumsum(ends - starts))[cell]
-        term, block = np.divmod(cell, len(blocks))
-        scores = np.bincount(block * self._block_size + self._places[postings], weights[term] * self._weights[postings])
-        hits = np.flatnonzero(scores)
-        block, place = np.divmod(hits, self._block_size)
-        return blocks[block] * self._block_size + place, scores[hits].round(_DECIMALS)
+    """An inverted index of up to 2**24 ``examples``, whose inner products with a query stay below 32."""
+
+    def __init__(self, examples: Vectors, n_terms: int, order: np.ndarray, block_size: int = BLOCK_SIZE):
+        """Fill the blocks in the given ``order``. The more alike neighbours are in it, the tighter are the bounds."""
+        members = (order[start : start + block_size] for start in range(0, len(order), block_size))
+        self._blocks = [_Block(some, examples.take(some)) for some in members]
+        self._n_terms, self._block_size = n_terms, block_size
+
+    def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row per query of its ``k`` best examples, and one of their scores. Ties go to the lower example.
+
+        Where fewer examples share a term with the query, the remaining scores are 0 and stand for no example.
+        """
+        hits = np.zeros((len(queries), k), np.int64)
+        if self._blocks:
+            for run in slices(np.diff(queries.offsets) + self._block_size, _RUN_SIZE):
+                self._collect_hits(queries.take(np.arange(run.start, run.stop)), hits[run])
+        hits = np.sort(hits)[:, ::-1]
+        scores = _scores_of(hits)
+        return np.where(scores > 0, _LAST_EXAMPLE - (hits & _LAST_EXAMPLE), 0), scores
+
+    def _collect_hits(self, queries: Vectors, hits: np.ndarray) -> None:
+        """Keep in each row of ``hits`` the best of one query, the least of them first."""
+        by_lists = [block.by_lists(queries, self._n_terms) for block in self._blocks]
+        bounds = np.array([block.bounds(own) for block, own in zip(self._blocks, by_lists)])
+        is_highest = np.equal.outer(np.arange(len(bounds)), bounds.argmax(axis=0))
+        for is_turn in (is_highest, ~is_highest):
+            for block, own, bound in zip(self._blocks, by_lists, bounds * is_turn):
+                rows = np.flatnonzero((bound > 0) & (bound + _SCORE_UNIT >= _scores_of(hits[:, 0])))
+                if len(rows):
+                    units = np.rint(block.scores(own.take(rows)) / _SCORE_UNIT).astype(np.int64)
+                    found = np.hstack([units << _EXAMPLE_BITS | _LAST_EXAMPLE - block.examples, hits[rows]])
+                    found.partition(len(block.examples))
+                    hits[rows] = found[:, len(block.examples) :]
+
+
+class _Block:
+    """The posting lists of some examples, numbered from the longest. One more list, the last, is empty."""
+
+    def __init__(self, examples: np.ndarray, vectors: Vectors):
+        self.examples = examples
+        terms, of_entries, sizes = np.unique(vectors.terms, return_inverse=True, return_counts=True)
+        longest_first = np.argsort(-sizes, kind="stable")
+        lists, places = np.argsort(longest_first)[of_entries], vectors.rows().astype(np.int32)
+        self._terms, self._maxima = terms[longest_first], np.zeros(len(terms) + 1)
+        np.maximum.at(self._maxima, lists, vectors.weights)
+        self._dense = np.zeros((np.count_nonzero(sizes > max(_DENSE_SHARE * len(examples), 1)), len(examples)))
+        is_dense = lists < len(self._dense)
+        self._dense[lists[is_dense], places[is_dense]] = vectors.weights[is_dense]
+        others = np.argsort(lists)[np.count_nonzero(is_dense) :]
+        offsets = offsets_of(np.bincount(lists[others], minlength=len(self._maxima)))
+        self._sparse = Vectors(offsets, places[others], vectors.weights[others])
+
+    def by_lists(self, queries: Vectors, n_terms: int) -> Vectors:
+        """The queries with the number of its posting list in place of each term."""
+        lists = np.full(n_terms, len(self._terms), np.int32)
+        lists[self._terms] = np.arange(len(self._terms))
+        return Vectors(queries.offsets, lists.take(queries.terms), queries.weights)
+
+    def bounds(self, by_lists: Vectors) -> np.ndarray:
+        """The most that each query can score here."""
+        return by_lists.sums(self._maxima.take(by_lists.terms) * by_lists.weights)
+
+    def scores(self, by_lists: Vectors) -> np.ndarray:
+        """The inner product of each query with each example."""
+        rows, lists, weights = by_lists.rows(), by_lists.terms, by_lists.weights
+        dense = np.flatnonzero(lists < len(self._dense))
+        full_rows = np.zeros((len(by_lists), len(self._dense)))
+        full_rows[rows[dense], lists[dense]] = weights[dense]
+        scores = full_rows @ self._dense
+        sparse = np.flatnonzero((lists >= len(self._dense)) & (lists < len(self._terms)))
+        postings = self._sparse.take(lists[sparse])
+        sizes = np.diff(postings.offsets)
+        cells = np.repeat(rows[sparse] * len(self.examples), sizes) + postings.terms
+        np.add.at(scores.reshape(-1), cells, np.repeat(weights[sparse], sizes) * postings.weights)
+        return scores
+
+
+def _scores_of(hits: np.ndarray) -> np.ndarray:
+    return (hits >> _EXAMPLE_BITS) * _SCORE_UNIT

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sandglass.llm.arrays import constant
+
 _LOTS = 2**53
 
 
@@ -31,3 +35,15 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_labels:
     )
     found = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     return found.groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text"))
+
+
+def within_bytes(sample: DataFrame, bytes_per_label: int) -> DataFrame:
+    """The rows of a sample that fit into so many bytes of text a label, taken whole in the order of their lots."""
+    room: defaultdict[object, int] = defaultdict(lambda: bytes_per_label)
+    left_out = []
+    for _, doc_id, label, size in sorted(sample.select(lot(), "doc_id", "label", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+        else:
+            left_out.append(doc_id)
+    return sample.where(~F.array_contains(constant(left_out, "array<bigint>"), F.col("doc_id")))

@@ -1,4 +1,4 @@
-"""The terms of texts, and choosing those that tell of a label."""
+"""The terms of texts, and how much weight each deserves in a search for labelled examples."""
 
 from __future__ import annotations
 
@@ -8,87 +8,130 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sandglass.llm.arrays import let, windows
 from sandglass.llm.batches import prepare_workers, sizes_of, slices, utf8_of, words_of
+from sandglass.llm.block_max import Vectors
+from sandglass.llm.corpus import WORD, or_empty
+from sandglass.sources.scratch import materialize
 
-# A word also counts as its first so many characters, which joins the forms of a word in any language.
-STEM_LENGTHS = (4, 5, 6, 7)
+# A longer word also counts as its first so many characters, which joins the forms of a word in any language.
+STEM_LENGTH = 6
 
-# The G statistic that one unrelated term in 100,000 reaches by chance.
-MIN_EVIDENCE = 19.5
+# A term either marks a label or has nothing to do with it. These are the odds of the former before any example
+# is seen, the factor by which such a term raises the odds of the label, and how much more weight it gets.
+MARKER_ODDS = 1e-3
+MARKER_LIFT = 100
+MARKER_EMPHASIS = 100
 
-# A term must be this many times as common among the marked texts. Harmless words that merely share a stem
-# with an insult would otherwise crowd the insults out of the vectors.
-MIN_LIFT = 20
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 4
 
-_FOLDED_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
-_FOLDED_BYTES[list(string.punctuation.encode())] = ord(" ")
+# Evidence is summed in whole parts of an example, so that the order of the sum does not matter.
+_PARTS = 2**16
 
+_FOLDED_BYTES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)).lower()
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, index in ``vocabulary`` and count of each term that a text has, ordered by row and term."""
-    rows, words, forms = _word_forms(texts)
-    term_ids = pc.index_in(forms, value_set=vocabulary).fill_null(-1).to_numpy()
-    return _tally(rows, words, term_ids, len(vocabulary))
 
+def count_terms(texts: pa.Array, vocabulary: pa.Array) -> Vectors:
+    """For each text, the index and the count of each term of ``vocabulary`` that it has."""
+    offsets, words, forms = _word_forms(texts)
+    # Probing with the vocabulary builds the hash table on the smaller side.
+    found = pc.index_in(vocabulary, value_set=forms.dictionary)
+    term_ids = np.full(len(forms.dictionary) + 1, -1)
+    term_ids[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return _tally(offsets, words, term_ids[forms.indices.fill_null(-1).to_numpy()])
 
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The up to ``max_terms`` terms that most clearly occur in more of the examples whose ``label`` is 1."""
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def emphasised_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Every term of a bounded sample with ``doc_id``, ``text`` and a ``label`` of 0 or 1, in order, and its emphasis.
+
+    That is 1, plus ``MARKER_EMPHASIS`` times the probability, given the examples, that the term marks label 1.
+    """
+
+    def sum_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(sizes_of(batch["text"])):
-                rows, words, forms = _word_forms(batch["text"][run])
-                encoded = forms.dictionary_encode()
-                rows, terms, _ = _tally(rows, words, encoded.indices.fill_null(-1).to_numpy(), len(encoded.dictionary))
-                marked = np.bincount(terms, batch["label"][run].to_numpy()[rows]).astype(np.int64)
-                yield pa.record_batch({"term": encoded.dictionary, "having": np.bincount(terms), "marked": marked})
+                offsets, words, forms = _word_forms(batch["text"][run])
+                counts = _tally(offsets, words, forms.indices.fill_null(-1).to_numpy())
+                sums = {
+                    name: np.bincount(counts.terms, batch[name][run].to_numpy()[counts.rows()]).astype(np.int64)
+                    for name in ("having", "marked")
+                }
+                yield pa.record_batch({"term": forms.dictionary, **sums})
 
     prepare_workers(examples.sparkSession)
-    n_all, n_marked = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-    partial = examples.select("text", "label").mapInArrow(count_documents, "term string, having bigint, marked bigint")
-    having, marked = F.col("having"), F.col("marked")
-    chosen = (
-        partial.groupBy("term")
-        .agg(F.sum(having).alias("having"), F.sum(marked).alias("marked"))
-        .withColumn("evidence", _g_statistic(marked, having, F.lit(n_marked), F.lit(n_all)))
-        .where(marked * (n_all - n_marked) > MIN_LIFT * (having - marked) * n_marked)
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-    )
-    return [row.term for row in chosen.take(max_terms)]
-
-
-def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The row and the number of each word, and the forms of the numbered words, one kind of form after the other."""
-    data, offsets = utf8_of(texts)
-    folded = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_FOLDED_BYTES[data]))
-    words, word_offsets = words_of(folded)
-    encoded = words.dictionary_encode()
-    whole = pc.utf8_lower(encoded.dictionary)
-    lengths = pc.utf8_length(whole).to_numpy()
-    stems = (pc.if_else(lengths > n, pc.utf8_slice_codeunits(whole, 0, n), None) for n in STEM_LENGTHS)
-    rows = np.repeat(np.arange(len(texts)), np.diff(word_offsets))
-    return rows, encoded.indices.to_numpy(), pa.concat_arrays([whole, *stems])
+    weights, totals = _originality(examples), [F.sum(name).alias(name) for name in ("having", "marked")]
+    n_all, n_marked = weights.agg(*totals).first()
+    weighted = examples.select("doc_id", "text").join(F.broadcast(weights), "doc_id")
+    partial = weighted.mapInArrow(sum_evidence, "term string, having bigint, marked bigint")
+    terms = partial.groupBy("term").agg(*totals).toArrow().sort_by("term")
+    having, marked = (terms[name].to_numpy() / _PARTS for name in ("having", "marked"))
+    mean_lift = 1 + (MARKER_LIFT - 1) * (n_marked / n_all if n_all else 0)
+    log_odds = np.log(MARKER_ODDS) + marked * np.log(MARKER_LIFT) - having * np.log(mean_lift)
+    return terms["term"].combine_chunks(), 1 + MARKER_EMPHASIS * logistic(log_odds)
+
 
+def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The smoothed inverse document frequency of each term, over all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-def _tally(
-    rows: np.ndarray, words: np.ndarray, term_ids: np.ndarray, n_terms: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and count, given the term of each form of each numbered word, or -1 where it has none."""
-    found = (of_words[words] for of_words in np.split(term_ids, 1 + len(STEM_LENGTHS)))
-    keys = np.concatenate([rows[terms >= 0] * n_terms + terms[terms >= 0] for terms in found])
-    keys, counts = np.unique(keys, return_counts=True)
-    return *np.divmod(keys, max(n_terms, 1)), counts
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for run in slices(sizes_of(batch["text"])):
+                np.add.at(having, count_terms(batch["text"][run], shared.value).terms, 1)
+        yield pa.record_batch({"term": np.flatnonzero(having), "having": having[having > 0]})
 
+    prepare_workers(docs.sparkSession)
+    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count_documents, "term bigint, having bigint")
+    terms, having = (column.to_numpy() for column in partial.groupBy("term").sum("having").toArrow().columns)
+    return 1 + np.log((1 + docs.count()) / (1 + np.bincount(terms, having, len(vocabulary))))
 
-def _g_statistic(marked: Column, having: Column, n_marked: Column, n_all: Column) -> Column:
-    """Twice the log-likelihood gained by giving texts with and without a term their own shares of the label."""
 
-    def log_likelihood(hits: Column, total: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (hits, total - hits))
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from the logs of their odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
 
-    apart = log_likelihood(marked, having) + log_likelihood(n_marked - marked, n_all - having)
-    return 2 * (apart - log_likelihood(n_marked, n_all))
+
+def _originality(examples: DataFrame) -> DataFrame:
+    """What each example weighs as evidence: 1 over the number of its label that share a least shingle hash with it.
+
+    A group of near copies thus weighs about as much as one text. Otherwise every rare word of a much copied text
+    would look like a marker. The weight is ``having``, and again ``marked`` if the label is 1.
+    """
+
+    def least_hashes(shingles: Column) -> Column:
+        seeds = F.sequence(F.lit(1), F.lit(_MIN_HASHES))
+        return F.transform(seeds, lambda seed: F.array_min(F.transform(shingles, lambda one: F.xxhash64(one, seed))))
+
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    shingles = let(words, lambda each: windows(each, _SHINGLE_WORDS, F.xxhash64))
+    signed = examples.select("doc_id", "label", F.explode_outer(let(shingles, least_hashes)).alias("least_hash"))
+    alike = F.count("*").over(Window.partitionBy("label", "least_hash"))
+    parts = signed.withColumn("part", F.ceil(_PARTS / _MIN_HASHES / alike)).groupBy("doc_id")
+    weights = parts.agg(F.sum("part").alias("having"), F.sum(F.col("part") * F.col("label")).alias("marked"))
+    return materialize(weights, "originality")
+
+
+def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The offsets of the texts among their words, a number for each word, and those words whole and then as stems."""
+    data, offsets = utf8_of(texts)
+    folded = pa.py_buffer(data.tobytes().translate(_FOLDED_BYTES))
+    words, word_offsets = words_of(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), folded))
+    encoded = words.dictionary_encode()
+    whole = pc.utf8_lower(encoded.dictionary)
+    has_stem = pc.greater(pc.utf8_length(whole), STEM_LENGTH)
+    stems = pc.if_else(has_stem, pc.utf8_slice_codeunits(whole, 0, STEM_LENGTH), None)
+    return word_offsets, encoded.indices.to_numpy(), pa.concat_arrays([whole, stems]).dictionary_encode()
+
+
+def _tally(offsets: np.ndarray, words: np.ndarray, term_ids: np.ndarray) -> Vectors:
+    """The counts of each text, given the term of each numbered word and of its stem, or -1 where there is none."""
+    row_keys = np.arange(len(offsets)) << 32
+    of_words = np.repeat(row_keys[:-1], np.diff(offsets))
+    keys = np.concatenate([of_words | terms[words] for terms in np.split(term_ids, 2)])
+    keys, counts = np.unique(keys[keys >= 0], return_counts=True)
+    return Vectors(np.searchsorted(keys, row_keys), keys.astype(np.int32), counts.astype(np.int32))

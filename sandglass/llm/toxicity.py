@@ -1,69 +1,85 @@
 """Toxicity scores from the nearest labelled examples, which are returned as evidence.
 
-Abuse is a few words in a long text, so over all terms the nearest examples would merely be those on
-the same subject. The TF-IDF vectors are therefore taken over the terms that the labels single out.
-Among them the search is exact. The neighbours vote, the nearer the more, and a logistic curve turns
-the vote into a probability. That curve is fitted on the votes that the examples get from each other
+Texts are TF-IDF vectors over all terms of the examples, and the search for the greatest cosines is exact. Abuse
+is a few words in a long text, so with plain weights the nearest examples would merely be those on the same
+subject. A term's inverse document frequency is therefore multiplied by an emphasis that grows with the evidence
+of the labels; see :mod:`sandglass.llm.terms`. The neighbours vote, the nearer the more, and a logistic curve
+turns the vote into a probability. That curve is fitted on the votes that the examples get from each other
 (Platt, "Probabilistic Outputs for Support Vector Machines", 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.arrays import let, windows
-from sandglass.llm.batches import lists_of, offsets_of, sliced_udf, struct_of
-from sandglass.llm.block_max import BlockMaxIndex
-from sandglass.llm.corpus import WORD, or_empty
-from sandglass.llm.sampling import sample_texts
-from sandglass.llm.terms import count_terms, telling_terms
+from sandglass.llm.batches import lists_of, offsets_of, sizes_of, sliced_udf, struct_of
+from sandglass.llm.block_max import BlockMaxIndex, Vectors
+from sandglass.llm.corpus import or_empty
+from sandglass.llm.sampling import sample_texts, within_bytes
+from sandglass.llm.terms import count_terms, emphasised_terms, inverse_frequencies, logistic
 from sandglass.sources.scratch import materialize
 
-# These two bound the model, which every task gets.
+# These two bound the sample of labelled documents, and with it the model that every worker gets.
 EXAMPLES_PER_LABEL = 5_000
-MAX_TERMS = 2_000
+BYTES_PER_LABEL = 32 * 2**20
 
 NEIGHBOURS = 15
 
 # A neighbour's weight is 1 / (distance + this), with distance = 1 - cosine.
 DISTANCE_OFFSET = 0.1
 
-_MIN_HASHES = 4
 _NEWTON_STEPS = 50
-_EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
-_RESULT_TYPE = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_EVIDENCE_TYPE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents, each with the number of labelled documents that it stands for."""
+    """Labelled documents in the order of their ids, with the ``counts`` of their terms and the weight of each term."""
 
     doc_ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray
+    counts: Vectors
+    terms: pa.Array
+    term_weights: np.ndarray
+
+    def nearest(self, texts: pa.Array, k: int) -> pa.ListArray:
+        """For each text, ``doc_id``, ``toxic`` and ``cosine`` of the ``k`` nearest examples that share a term."""
+        found, cosines = self._index.search(self._unit_vectors(count_terms(texts, self.terms)), k)
+        is_hit = cosines > 0
+        hits = struct_of(doc_id=self.doc_ids[found[is_hit]], toxic=self.labels[found[is_hit]], cosine=cosines[is_hit])
+        return lists_of(offsets_of(is_hit.sum(axis=1)), hits)
+
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        vectors = self._unit_vectors(self.counts)
+        # A text's most frequent term hints at its language, and the sum of its unit vector at how peaked that is.
+        peaks = np.zeros(len(vectors), np.int64)
+        np.maximum.at(peaks, vectors.rows(), self.counts.weights.astype(np.int64) << 32 | self.counts.terms)
+        order = np.lexsort((vectors.sums(vectors.weights), peaks.astype(np.int32), self.labels))
+        return BlockMaxIndex(vectors, len(self.terms), order)
+
+    def _unit_vectors(self, counts: Vectors) -> Vectors:
+        weights = (1 + np.log(counts.weights)) * self.term_weights[counts.terms]
+        weights /= np.repeat(np.sqrt(counts.sums(weights**2)), np.diff(counts.offsets))
+        return replace(counts, weights=weights)
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    """The terms with their inverse document frequencies, an index of the examples, and the calibration."""
-
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: Examples, counts: pa.ListArray, neighbours: int):
-        """Index ``examples``, whose terms and their numbers are in ``counts``, and calibrate their votes."""
-        self.terms, self.idf, self.examples, self.neighbours = pa.array(terms, pa.string()), idf, examples, neighbours
-        rows = counts.value_parent_indices().to_numpy()
-        term_ids, numbers = (field.to_numpy() for field in counts.flatten().flatten())
-        weights = self._unit_weights(rows, term_ids, numbers)
-        self._index = BlockMaxIndex(rows, term_ids, weights, len(terms))
-        votes = np.zeros(len(counts))
-        for row, found, cosines in self._search(rows, term_ids, weights, neighbours + 1):
-            votes[row] = self._vote(found[found != row][:neighbours], cosines[found != row][:neighbours])
-        self._slope, self._intercept = _fit_logistic(votes, examples)
+    """The examples, how many labelled documents a clean and a toxic one stand for, and the calibration."""
+
+    examples: Broadcast[Examples]
+    stands_for: tuple[float, float]
+    neighbours: int
+    slope: float
+    intercept: float
 
     @classmethod
     def fit(
@@ -71,49 +87,28 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         per_label: int = EXAMPLES_PER_LABEL,
-        max_terms: int = MAX_TERMS,
+        bytes_per_label: int = BYTES_PER_LABEL,
         neighbours: int = NEIGHBOURS,
     ) -> ToxicityModel:
-        """Learn from at most ``per_label`` documents for each value, 0 or 1, of ``toxic`` in ``labels``.
+        """Learn from a sample of the documents whose ``toxic`` in ``labels`` is 0 or 1. Other labels are ignored.
 
-        Other labels are ignored. Of copies and near copies one is used. Document frequencies are counted
-        over all of ``docs``, and the shares of the two labels over all of ``labels``.
+        The sample has at most ``per_label`` whole texts and ``bytes_per_label`` for each of the two. Document
+        frequencies are counted over all of ``docs``, and the shares of the two labels over all of ``labels``.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-        sample = _without_copies(materialize(sample_texts(docs, labels, per_label, 2), "examples"))
-        terms = telling_terms(sample, max_terms)
-        counts = _term_counts(docs, terms)
-        table = sample.select("doc_id", "label", counts.alias("counts")).toArrow().sort_by("doc_id")
-        marks, totals = table["label"].to_numpy(), dict(labels.groupBy("label").count().collect())
-        stands_for = np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(marks, minlength=2), 1)
-        examples = Examples(table["doc_id"].to_numpy(), marks, stands_for[marks])
-        idf = _inverse_frequencies(docs, counts, len(terms))
-        return cls(terms, idf, examples, table["counts"].combine_chunks(), neighbours)
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """``score`` and ``evidence`` of each text; see :func:`score_toxicity`."""
-        rows, terms, counts = count_terms(texts, self.terms)
-        votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for row, found, cosines in self._search(rows, terms, self._unit_weights(rows, terms, counts), self.neighbours):
-            votes[row] = self._vote(found, cosines)
-            evidence[row] = list(zip(self.examples.doc_ids[found], self.examples.labels[found], cosines))
-        scores = _logistic(self._slope * votes + self._intercept)
-        return struct_of(score=scores, evidence=pa.array(evidence, pa.list_(_EVIDENCE)))
-
-    def _unit_weights(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-    def _search(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each row that has any term, with its nearest examples and their cosines."""
-        for start, end in pairwise([*np.flatnonzero(np.diff(rows, prepend=-1)), len(rows)]):
-            yield rows[start], *self._index.search(terms[start:end], weights[start:end], k)
-
-    def _vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        weights = self.examples.weights[found] / (1 - cosines + DISTANCE_OFFSET)
-        return weights @ self.examples.labels[found] / weights.sum() if len(found) else 0.0
+        sample = within_bytes(materialize(sample_texts(docs, labels, per_label, 2), "examples"), bytes_per_label)
+        terms, emphasis = emphasised_terms(sample)
+        examples = _count_examples(sample, terms, emphasis * inverse_frequencies(docs, terms))
+        totals, sampled = dict(labels.groupBy("label").count().collect()), np.bincount(examples.labels, minlength=2)
+        stands_for = tuple(totals.get(label, 0) / max(int(sampled[label]), 1) for label in (0, 1))
+
+        # A worker keeps a broadcast value, and with it the index, from one task to the next.
+        shared = docs.sparkSession.sparkContext.broadcast(examples)
+        others = F.slice(F.filter("nearest", lambda example: example["doc_id"] != F.col("doc_id")), 1, neighbours)
+        voted = sample.withColumn("nearest", _nearest(docs, shared, neighbours + 1))
+        votes = voted.select("doc_id", _vote(others, stands_for).alias("vote")).toArrow().sort_by("doc_id")["vote"]
+        curve = _fit_logistic(votes.to_numpy(), examples.labels, np.take(stands_for, examples.labels))
+        return cls(shared, stands_for, neighbours, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,60 +118,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     that shares no term with any, such as a null or empty one, has no evidence and scores like one whose
     neighbours are all clean. A model without examples scores 0. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = sliced_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), _RESULT_TYPE)
-    return docs.select("doc_id", predict(or_empty("text")).alias("prediction")).select("doc_id", "prediction.*")
+    log_odds = model.slope * _vote(F.col("evidence"), model.stands_for) + model.intercept
+    found = docs.select("doc_id", _nearest(docs, model.examples, model.neighbours).alias("evidence"))
+    return found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "evidence")
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """The examples that are the first of their label to have each of their least shingle hashes.
+def _nearest(docs: DataFrame, examples: Broadcast[Examples], k: int) -> Column:
+    search = sliced_udf(docs.sparkSession, lambda texts: examples.value.nearest(texts, k), _EVIDENCE_TYPE)
+    return search(or_empty("text"))
 
-    Otherwise every rare word of a much copied toxic text would look like a sign of toxicity.
-    """
 
-    def least_hashes(shingles: Column) -> Column:
-        seeds = F.sequence(F.lit(1), F.lit(_MIN_HASHES))
-        return F.transform(seeds, lambda seed: F.array_min(F.transform(shingles, lambda one: F.xxhash64(one, seed))))
+def _vote(evidence: Column, stands_for: tuple[float, float]) -> Column:
+    """The toxic examples' share of the weight of some neighbours; 0 if there are none."""
 
-    shingles = let(F.regexp_extract_all("text", F.lit(WORD), 0), lambda words: windows(words, 3, F.xxhash64))
-    signed = sample.select("doc_id", "label", F.explode_outer(let(shingles, least_hashes)).alias("least_hash"))
-    ranked = signed.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("label", "least_hash")))
-    copies = materialize(ranked.where(F.col("first_id") < F.col("doc_id")).select("doc_id"), "copied-examples")
-    # The sample is bounded, and so are the copies in it.
-    return sample.join(F.broadcast(copies), "doc_id", "left_anti")
+    def weight_of(label: int) -> Column:
+        cosines = F.filter(evidence, lambda example: example["toxic"] == label)["cosine"]
+        return F.aggregate(cosines, F.lit(0.0), lambda sum_, cosine: sum_ + 1 / (1 - cosine + DISTANCE_OFFSET))
 
+    clean, toxic = (stands_for[label] * weight_of(label) for label in (0, 1))
+    return F.zeroifnull(F.try_divide(toxic, clean + toxic))
 
-def _term_counts(docs: DataFrame, terms: list[str]) -> Column:
-    """For each row's text, the index ``term`` and the ``count`` of each of ``terms`` in it."""
-    vocabulary = pa.array(terms, pa.string())
 
-    def count(texts: pa.Array) -> pa.ListArray:
-        rows, term_ids, counts = count_terms(texts, vocabulary)
-        return lists_of(offsets_of(np.bincount(rows, minlength=len(texts))), struct_of(term=term_ids, count=counts))
-
-    return sliced_udf(docs.sparkSession, count, "array<struct<term: bigint, count: bigint>>")(or_empty("text"))
+def _count_examples(sample: DataFrame, terms: pa.Array, term_weights: np.ndarray) -> Examples:
+    shared = sample.sparkSession.sparkContext.broadcast(terms)
 
+    def count(texts: pa.Array) -> pa.ListArray:
+        counts = count_terms(texts, shared.value)
+        return lists_of(counts.offsets, struct_of(term=counts.terms, count=counts.weights))
 
-def _inverse_frequencies(docs: DataFrame, counts: Column, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
-    for term, frequency in docs.select(F.explode_outer(counts["term"])).dropna().groupBy("col").count().collect():
-        frequencies[term] = frequency
-    return 1 + np.log((1 + docs.count()) / (1 + frequencies))
+    counted = sliced_udf(sample.sparkSession, count, "array<struct<term: int, count: int>>")("text")
+    table = sample.select("doc_id", "label", counted.alias("counts")).toArrow().sort_by("doc_id")
+    lists = table["counts"].combine_chunks()
+    counts = Vectors(offsets_of(sizes_of(lists)), *(field.to_numpy() for field in lists.flatten().flatten()))
+    return Examples(table["doc_id"].to_numpy(), table["label"].to_numpy(), counts, terms, term_weights)
 
 
-def _fit_logistic(votes: np.ndarray, examples: Examples) -> tuple[float, float]:
+def _fit_logistic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
     """Slope and intercept by Newton's method. The targets stop short of 0 and 1, so both stay finite."""
     if not len(votes):
-        return 0.0, -np.inf
-    n_toxic = examples.labels.sum()
-    targets = np.where(examples.labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(votes) - n_toxic + 2))
-    inputs, coefficients = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
+        return [0.0, -np.inf]
+    n_toxic = labels.sum()
+    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(votes) - n_toxic + 2))
+    # Votes tell nothing where all examples have the same label.
+    inputs, coefficients = np.column_stack([votes * (0 < n_toxic < len(votes)), np.ones(len(votes))]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        fitted = _logistic(inputs @ coefficients)
-        curvature = (inputs.T * (examples.weights * fitted * (1 - fitted))) @ inputs
-        coefficients += np.linalg.pinv(curvature) @ (inputs.T @ (examples.weights * (targets - fitted)))
-    return tuple(coefficients)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+        fitted = logistic(inputs @ coefficients)
+        curvature = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs
+        coefficients += np.linalg.pinv(curvature) @ (inputs.T @ (weights * (targets - fitted)))
+    return coefficients.tolist()

@@ -4,12 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
 
-from sandglass.llm.block_max import BlockMaxIndex
+from sandglass.llm import block_max
+from sandglass.llm.batches import offsets_of
+from sandglass.llm.block_max import BlockMaxIndex, Vectors
 from sandglass.llm.jobs import toxicity_scores
+from sandglass.llm.sampling import within_bytes
 from sandglass.llm.toxicity import NEIGHBOURS, ToxicityModel, score_toxicity
 from tests.llm.support import ODD_ROWS, documents, prose, read_rows, table, write_corpus
 from tests.support import rows_of
@@ -35,47 +39,59 @@ def model(spark):
     return ToxicityModel.fit(documents(spark, docs), table(spark, "labels", labels[:300]))
 
 
+def vectors(matrix):
+    return Vectors(offsets_of((matrix > 0).sum(axis=1)), matrix.nonzero()[1], matrix[matrix.nonzero()])
+
+
+@pytest.mark.parametrize("block_size", [8, 100])
 @pytest.mark.parametrize("k", [1, 7, 2_000])
-def test_search_is_exact_with_ties(k):
+def test_search_is_exact_with_ties(k, block_size):
     dice = np.random.default_rng(k)
     matrix = dice.integers(1, 4, (1_000, 30)) * (dice.random((1_000, 30)) < 0.05) / 4
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()], n_terms=31, block_size=8)
-    for query in dice.integers(1, 4, (50, 30)) * (dice.random((50, 30)) < 0.1) / 4:
-        scores = matrix @ query
+    queries = dice.integers(1, 4, (50, 30)) * (dice.random((50, 30)) < 0.1) / 4
+    index = BlockMaxIndex(vectors(matrix), 31, dice.permutation(1_000), block_size)
+    for scores, examples, found in zip(queries @ matrix.T, *index.search(vectors(queries), k), strict=True):
         expected = sorted(np.flatnonzero(scores), key=lambda example, scores=scores: -scores[example])[:k]
-        examples, found = index.search(np.flatnonzero(query), query[query > 0], k)
-        assert (list(examples), list(found)) == (expected, list(scores[expected]))
+        assert (list(examples[found > 0]), list(found[found > 0])) == (expected, list(scores[expected]))
 
 
 def test_search_skips_blocks_that_cannot_win(monkeypatch):
-    weights = np.linspace(0.1, 1, 6_400)
-    index, scored = BlockMaxIndex(np.arange(6_400), np.zeros(6_400, int), weights, n_terms=1), []
-    score = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda blocks, *query: scored.extend(blocks) or score(blocks, *query))
-    assert list(index.search(np.array([0]), np.array([1.0]), 2)[0]) == [6_399, 6_398]
-    assert len(scored) <= 4
+    index = BlockMaxIndex(vectors(np.linspace(0.1, 1, 6_400)[:, None]), 1, np.arange(6_400), block_size=64)
+    score, scored = block_max._Block.scores, []
+    monkeypatch.setattr(block_max._Block, "scores", lambda *both: scored.append(both) or score(*both))
+    assert index.search(vectors(np.ones((1, 1))), 2)[0].tolist() == [[6_399, 6_398]]
+    assert len(scored) == 1
 
 
-def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
+def test_evidence_and_score_equal_a_plain_version(spark, model):
     docs, _ = corpus()
-    vocabulary = set(model.terms.to_pylist())
+    counts = [Counter(form for word in text.split() for form in {word, word[:6]}) for _, text in docs]
+    in_docs, in_examples, in_toxic = (Counter(chain(*some)) for some in (counts, counts[:300], counts[:300:5]))
+
+    def term_weight(term):
+        odds = 1e-3 * 100 ** in_toxic[term] * (0.2 * 100 + 0.8) ** -in_examples[term]
+        return (1 + math.log(401 / (1 + in_docs[term]))) * (1 + 100 * odds / (1 + odds))
 
-    def terms(text):
-        forms = (form for word in text.split() for form in {word, *(word[:n] for n in (4, 5, 6, 7))})
-        return Counter(form for form in forms if form in vocabulary)
+    weights = {term: term_weight(term) for term in in_examples}
+    matrix = np.array([[(1 + math.log(own[t])) * w if t in own else 0 for t, w in weights.items()] for own in counts])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ matrix.T
 
-    frequencies = Counter(term for _, text in docs for term in terms(text))
+    def nearest(doc_id):
+        return sorted((n for n in range(300) if n != doc_id), key=lambda n: -cosines[doc_id, n])[:NEIGHBOURS]
 
-    def vector(text):
-        weights = {t: (1 + math.log(n)) * (1 + math.log(401 / (1 + frequencies[t]))) for t, n in terms(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+    def vote(doc_id):
+        pulls = {n: 1 / (1.1 - cosines[doc_id, n]) for n in nearest(doc_id)}
+        return sum(pull for n, pull in pulls.items() if n % 5 == 0) / sum(pulls.values())
 
-    vectors = [vector(text) for _, text in docs]
-    for doc_id, _, evidence in rows_of(score_toxicity(documents(spark, docs[300:]), model)):
-        cosines = {n: sum(w * vectors[n].get(t, 0) for t, w in vectors[doc_id].items()) for n in model.examples.doc_ids}
-        nearest = sorted((n for n in cosines if cosines[n]), key=lambda n, c=cosines: (-round(c[n], 9), n))[:NEIGHBOURS]
-        assert [(row.doc_id, row.cosine) for row in evidence] == [(n, pytest.approx(cosines[n])) for n in nearest]
-        assert bool(evidence) == (doc_id % 5 == 0)
+    votes = np.array([*map(vote, range(400))])
+    scores = 1 / (1 + np.exp(-model.slope * votes - model.intercept))
+    # The likeliest curve is the one whose errors neither add up nor follow the votes.
+    errors = scores[:300] - np.where(np.arange(300) % 5, 1 / 242, 61 / 62)
+    assert (errors.sum(), errors @ votes[:300]) == pytest.approx((0, 0), abs=1e-6)
+    for doc_id, score, evidence in rows_of(score_toxicity(documents(spark, docs[300:]), model)):
+        assert evidence == [(n, n % 5 == 0, pytest.approx(cosines[doc_id, n])) for n in nearest(doc_id)]
+        assert score == pytest.approx(scores[doc_id]) and (score > 0.5) == (doc_id % 5 == 0)
 
 
 def test_one_insult_in_any_spelling_marks_a_long_text(spark, model):
@@ -84,12 +100,20 @@ def test_one_insult_in_any_spelling_marks_a_long_text(spark, model):
     assert scores[0] < 0.05 and min(scores[1:]) > 0.9
 
 
-def test_rare_words_of_a_much_copied_toxic_text_do_not_become_terms(spark):
+def test_copies_stay_examples_but_their_rare_words_do_not_mark_other_texts(spark):
     docs, labels = corpus()
     copies = [(1_000 + n, f"{prose('copied', 300)} innocent zork {n}") for n in range(50)]
     all_labels = table(spark, "labels", labels + [(doc_id, 1, 1) for doc_id, _ in copies])
-    terms = ToxicityModel.fit(documents(spark, docs + copies), all_labels).terms.to_pylist()
-    assert "zork" in terms and "innocent" not in terms
+    model = ToxicityModel.fit(documents(spark, docs + copies), all_labels)
+    probes = documents(spark, [(n, f"{prose('new', 60)} {word}") for n, word in enumerate(["innocent", "zork"])])
+    assert len(model.examples.value.doc_ids) == 450
+    assert [score > 0.5 for _, score, _ in rows_of(score_toxicity(probes, model))] == [False, True]
+
+
+def test_sample_is_bounded_in_bytes_by_leaving_whole_texts_out(spark):
+    rows = [(n, "x" * (10_000 if n < 4 else 100), str(n % 2)) for n in range(40)]
+    kept = within_bytes(documents(spark, rows).withColumnRenamed("lang", "label"), 550)
+    assert rows_of(kept, "label", "n_chars") == [("0", 100)] * 5 + [("1", 100)] * 5
 
 
 def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_root):
@@ -99,7 +123,7 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_roo
     for doc_id, held_out, score, predicted, _ in rows:
         assert (held_out, predicted) == (is_held_out(doc_id), score >= 0.5)
     toxic, scores = np.array([(truth[row[0]], row[2]) for row in rows if row[0] in truth]).T
-    assert np.mean(scores[toxic == 1] >= 0.5) >= 0.85 and np.mean(scores[toxic == 0] >= 0.5) <= 0.01
+    assert np.mean(scores[toxic == 1] >= 0.5) >= 0.9 and np.mean(scores[toxic == 0] >= 0.5) <= 0.01
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
 
 
@@ -113,7 +137,8 @@ def test_held_out_labels_are_not_read(spark, tmp_path_factory):
 
 def test_odd_rows_are_clean(odd_docs, model):
     found = rows_of(score_toxicity(odd_docs, model))
-    assert len(found) == len(ODD_ROWS) and all(0 < score < 0.05 and not evidence for _, score, evidence in found)
+    assert len(found) == len(ODD_ROWS) and all(0 < score < 0.05 for _, score, _ in found)
+    assert [len(evidence) for doc_id, _, evidence in found if doc_id in (-(2**63), 901, 2**63 - 1)] == [0, 15, 0]
 
 
 @pytest.mark.parametrize(("toxic", "low", "high"), [(None, 0, 0), (7, 0, 0), (0, 0.01, 0.2), (1, 0.8, 0.99)])
