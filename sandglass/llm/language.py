@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandglass.llm.batches import prepare_workers, sizes_of, sliced_udf, slices, struct_of, words_of
+from sandglass.llm.batches import SLICE_SIZE, prepare_workers, sizes_of, sliced_udf, slices, struct_of, words_of
 from sandglass.llm.corpus import WORD, or_empty
-from sandglass.llm.lattice import Lattice, Vocabulary
+from sandglass.llm.lattice import Lattice, Vocabulary, word_log_likelihoods
 from sandglass.llm.pieces import text_pieces
 from sandglass.llm.sampling import sample_texts
 from sandglass.llm.word_cache import COMPUTED_BYTES, WordCache
+from sandglass.session import shuffle_partitions
 
 UNDETERMINED = "und"
 
@@ -31,8 +32,14 @@ DOCUMENTS_PER_LANGUAGE = 500
 PASSES = 3
 PSEUDO_COUNT = 0.1
 
-# This bounds the model, which has a number per piece and language.
-MAX_LANGUAGES = 256
+# The model, which every worker gets, has four bytes per piece and language: 2,000 languages of 32,000 pieces fit.
+MAX_MODEL_BYTES = 256 * 2**20
+
+# In training, a word longer than this many characters counts as several.
+TRAINING_WORD_CHARS = 1_024
+
+# With more languages than this, a worker takes less text at a time.
+_LANGUAGES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -45,17 +52,26 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, vocabulary_path: str, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
+    def fit(
+        cls,
+        docs: DataFrame,
+        vocabulary_path: str,
+        per_language: int = DOCUMENTS_PER_LANGUAGE,
+        max_model_bytes: int = MAX_MODEL_BYTES,
+    ) -> LanguageModel:
         """Learn from the ``text`` of at most ``per_language`` documents of each ``lang`` that is not null.
 
         ``vocabulary_path`` is a SentencePiece model, of which only the pieces are used. The shares of the
         languages are counted over all rows. A language whose sample has no word is not learnt.
+        Raises ``ValueError``, before any text is read, if the model would exceed ``max_model_bytes``.
         """
         labels = docs.select("doc_id", F.col("lang").alias("label")).where(F.col("label").isNotNull())
-        sizes = dict(labels.groupBy("label").count().take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
         piece_model = Path(vocabulary_path).read_bytes()
+        room = max_model_bytes // (np.dtype(np.float32).itemsize * len(_vocabulary(piece_model).pieces))
+        sizes = dict(labels.groupBy("label").count().take(room + 1))
+        if len(sizes) > room:
+            raise ValueError(f"There are more than {room} languages. Raise max_model_bytes, now {max_model_bytes}.")
+        word = f"{WORD.removesuffix('+')}{{1,{TRAINING_WORD_CHARS}}}"
 
         def fit_language(words: pa.Table) -> pa.Table:
             fitted = _fit_pieces(words["word"].combine_chunks(), words["count"].to_numpy(), _vocabulary(piece_model))
@@ -64,11 +80,11 @@ class LanguageModel:
         prepare_workers(docs.sparkSession)
         fitted = dict(
             sample_texts(docs, labels, per_language, max(len(sizes), 1))
-            .select("label", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
+            .select("label", F.explode(F.regexp_extract_all("text", F.lit(word), 0)).alias("word"))
             .groupBy("label", "word")
             .count()
             # A set number of partitions keeps adaptive execution from giving these small groups to one task.
-            .repartition(4 * len(sizes) + 1, "label")
+            .repartition(4 * min(len(sizes), shuffle_partitions(docs.sparkSession)) + 1, "label")
             .groupBy("label")
             .applyInArrow(fit_language, "label string, pieces binary")
             .collect()
@@ -100,7 +116,7 @@ class LanguageModel:
     @cached_property
     def _cache(self) -> WordCache:
         def compute(words: pa.Array) -> pa.Array:
-            table = Lattice(_spelt(words), _vocabulary(self.piece_model)).log_likelihoods(self.log_probabilities)
+            table = word_log_likelihoods(_spelt(words), _vocabulary(self.piece_model), self.log_probabilities)
             return pa.FixedSizeListArray.from_arrays(table.astype(np.float32).ravel(), len(self.languages))
 
         return WordCache(compute, pa.list_(pa.float32(), len(self.languages)))
@@ -114,7 +130,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     # A worker keeps a broadcast value, and with it the model's cache of words, from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
-    predict = sliced_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    slice_size = SLICE_SIZE * _LANGUAGES_PER_SLICE // max(len(model.languages), _LANGUAGES_PER_SLICE)
+    fields = "lang_pred string, score double"
+    predict = sliced_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), fields, slice_size)
     return docs.select("doc_id", predict(or_empty("text")).alias("prediction")).select("doc_id", "prediction.*")
 
 

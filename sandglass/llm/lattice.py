@@ -5,6 +5,9 @@ an edge. Every segmentation passes through a position that no piece spans, so th
 there into stretches whose sums multiply. These are short even in text without spaces, and those of many
 words are swept together, one byte of depth at a time, in log space. See Kudo, "Subword Regularization"
 (ACL 2018), for the unigram model and its training.
+
+A long run of one character has no such position. So very long words are cut into blocks instead, which are
+swept side by side, and the transfer matrices of the blocks are multiplied.
 """
 
 from __future__ import annotations
@@ -16,7 +19,15 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from sandglass.llm.batches import utf8_of
+from sandglass.llm.batches import sizes_of, slices, utf8_of
+
+# Longer words are summed block by block. Either way gives the same sum.
+LONG_WORD_BYTES = 4_096
+BLOCK_BYTES = 256
+
+# The bytes that are swept at once, times the number of models. A block has several sums for each.
+_LATTICE_CELLS = 2**22
+_BLOCK_CELLS = 2**18
 
 
 class Vocabulary:
@@ -74,11 +85,67 @@ class Lattice:
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The log of the summed weight of all paths from its stretch's origin to each node."""
         depths = np.abs(targets - origins[self._stretch])
-        order = np.argsort(depths * self._n_nodes + targets)
-        sources, targets, pieces = sources[order], targets[order], self._pieces[order]
         sums = np.zeros((self._n_nodes, weights.shape[1]))
-        for start, end in pairwise(np.cumsum(np.bincount(depths))):
-            paths = sums[sources[start:end]] + weights[pieces[start:end]]
-            firsts = np.flatnonzero(np.diff(targets[start:end], prepend=-1))
-            sums[targets[start:end][firsts]] = np.logaddexp.reduceat(paths, firsts)
+        _extend_paths(sums, sources, targets, depths, self._pieces, weights)
         return sums
+
+
+def word_log_likelihoods(words: pa.Array, vocabulary: Vocabulary, log_probabilities: np.ndarray) -> np.ndarray:
+    """:meth:`Lattice.log_likelihoods` for words of any length, in bounded memory."""
+    sizes, n_models = sizes_of(words), log_probabilities.shape[1]
+    found, short = np.empty((len(words), n_models)), np.flatnonzero(sizes <= LONG_WORD_BYTES)
+    for run in slices(sizes[short] * np.int64(n_models), _LATTICE_CELLS):
+        found[short[run]] = Lattice(words.take(short[run]), vocabulary).log_likelihoods(log_probabilities)
+    for number in np.flatnonzero(sizes > LONG_WORD_BYTES):
+        found[number] = _sum_by_blocks(words[number].as_buffer().to_pybytes(), vocabulary, log_probabilities)
+    return found
+
+
+def _sum_by_blocks(word: bytes, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
+    """Carries from block to block the sums of the paths that end 0, 1, 2 and more bytes before the border."""
+    reach, n_models = vocabulary.lengths.max(), weights.shape[1]
+    sums, matrices = np.full((reach, n_models), -np.inf), {}
+    sums[0] = 0
+    starts, at_once = range(0, len(word), BLOCK_BYTES), max(_BLOCK_CELLS // (BLOCK_BYTES * n_models), 1)
+    for first in range(0, len(starts), at_once):
+        blocks = [(word[max(at - reach, 0) : at], word[at : at + BLOCK_BYTES]) for at in starts[first:][:at_once]]
+        # The blocks of a run are all the same, and are swept once.
+        matrices = {block: matrices[block] for block in matrices.keys() & blocks}
+        if unknown := sorted({*blocks} - matrices.keys()):
+            matrices |= _transfer_matrices(unknown, vocabulary, weights)
+        for matrix in map(matrices.get, blocks):
+            sums = np.logaddexp.reduce(matrix + sums[: matrix.shape[1]], axis=1)
+    return sums[0]
+
+
+def _transfer_matrices(
+    blocks: Sequence[tuple[bytes, bytes]], vocabulary: Vocabulary, weights: np.ndarray
+) -> dict[tuple[bytes, bytes], np.ndarray]:
+    """For each block, given after the bytes before it: the sums of the paths between nodes near its two borders.
+
+    The axes are the distance back from the block's end, the distance back from its start, and the model.
+    """
+    reach = vocabulary.lengths.max()
+    borders, edges = np.arange(len(blocks)) * (reach + BLOCK_BYTES) + reach - 1, []
+    for border, (before, block) in zip(borders, blocks):
+        last_bytes, pieces = vocabulary.find(np.frombuffer(before + block, np.uint8))
+        depths = last_bytes + 1 - len(before)
+        edges.append(np.stack([border + depths, depths, pieces])[:, depths > 0])
+    heads, depths, pieces = np.hstack(edges)
+    entries = np.arange((vocabulary.lengths[pieces] - depths).max() + 1)
+    sums = np.full((len(blocks) * (reach + BLOCK_BYTES), len(entries), weights.shape[1]), -np.inf)
+    sums[borders[:, None] - entries, entries] = 0
+    _extend_paths(sums, heads - vocabulary.lengths[pieces], heads, depths, pieces, weights[:, None])
+    return {pair: sums[border + len(pair[1]) - np.arange(reach)] for border, pair in zip(borders, blocks)}
+
+
+def _extend_paths(
+    sums: np.ndarray, tails: np.ndarray, heads: np.ndarray, depths: np.ndarray, pieces: np.ndarray, weights: np.ndarray
+) -> None:
+    """Fill in ``sums`` at the heads of some edges, all those of one depth at a time."""
+    order = np.argsort(depths * len(sums) + heads)
+    tails, heads, pieces = tails[order], heads[order], pieces[order]
+    for start, end in pairwise(np.cumsum(np.bincount(depths))):
+        paths = sums[tails[start:end]] + weights[pieces[start:end]]
+        firsts = np.flatnonzero(np.diff(heads[start:end], prepend=-1))
+        sums[heads[start:end][firsts]] = np.logaddexp.reduceat(paths, firsts)

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sandglass.llm import lattice
 from sandglass.llm.jobs import predicted_languages
 from sandglass.llm.language import LanguageModel, identify_languages
-from sandglass.llm.lattice import Lattice, Vocabulary
+from sandglass.llm.lattice import Lattice, Vocabulary, word_log_likelihoods
+from sandglass.llm.pieces import text_pieces
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, read_rows, strings, write_corpus
 from tests.support import rows_of
 
@@ -48,6 +50,53 @@ def test_long_text_without_spaces_is_the_product_of_its_stretches():
     assert repeated == pytest.approx(200_000 * once)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 3, 256])
+def test_long_words_summed_by_blocks_equal_their_whole_lattice(monkeypatch, block_bytes):
+    monkeypatch.setattr(lattice, "LONG_WORD_BYTES", 3)
+    monkeypatch.setattr(lattice, "BLOCK_BYTES", block_bytes)
+    dice = np.random.default_rng(4)
+    log_probabilities = np.log(dice.dirichlet(np.ones(len(VOCABULARY.pieces)), 2).T)
+    words = strings([*WORDS, "b" * 1_024, "ab" * 700, "".join(dice.choice(list("abbé"), 900))])
+    expected = Lattice(words, VOCABULARY).log_likelihoods(log_probabilities)
+    assert word_log_likelihoods(words, VOCABULARY, log_probabilities) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_million_dashes_have_the_sum_of_their_recurrence():
+    vocabulary = Vocabulary(["-" * length for length in range(1, 17)])
+    # Apart from the factor 1 / 2 a dash, this is the chance that throws of a 16-sided die add up to a large number.
+    log_probabilities = (vocabulary.lengths * np.log(1 / 2) + np.log(1 / 16))[:, None]
+    [[found]] = word_log_likelihoods(strings(["-" * 10**6]), vocabulary, log_probabilities)
+    assert found == pytest.approx(10**6 * np.log(1 / 2) + np.log(1 / 8.5), abs=1e-4)
+
+
+def test_prediction_and_score_equal_a_plain_version(spark, piece_model):
+    training = [(n, prose(n, 20), lang) for n, lang in enumerate(["aa", "bb", "bb", "cc"])]
+    model = LanguageModel.fit(documents(spark, training), piece_model)
+    pieces = dict(zip(Vocabulary(text_pieces(model.piece_model)).pieces, np.exp(model.log_probabilities.astype(float))))
+
+    def likelihoods(word):
+        cuts = (end for end in range(1, len(word) + 1) if word[:end] in pieces)
+        return sum(pieces[word[:end]] * likelihoods(word[end:]) for end in cuts) if word else 1
+
+    def predict(text):
+        joint = math.prod(likelihoods(f" {word}".encode()) for word in text.lower().split()) * [1, 2, 1]
+        return ["aa", "bb", "cc"][joint.argmax()], pytest.approx(joint.max() / joint.sum(), abs=1e-4)
+
+    texts = [prose(100 + n, 1 + n % 3).title() for n in range(30)]
+    found = rows_of(identify_languages(documents(spark, list(enumerate(texts))), model))
+    assert found == [(n, *predict(text)) for n, text in enumerate(texts)]
+
+
+def test_hundreds_of_languages_and_long_runs_are_learnt_within_a_bound_in_bytes(spark, piece_model):
+    rows = [(n, f"{chr(0x4E00 + n)}{chr(0x5E00 + 7 * n)} " * 30, f"l{n}") for n in range(299)]
+    rows.append((299, "-" * 50_000 + "x", "dashes"))
+    docs = documents(spark, rows)
+    found = rows_of(identify_languages(docs, LanguageModel.fit(docs, piece_model)), "doc_id", "lang_pred")
+    assert found == [(n, lang) for n, _, lang in rows]
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        LanguageModel.fit(docs, piece_model, max_model_bytes=10**7)
+
+
 def test_expected_counts_weigh_all_segmentations():
     probabilities, expected = np.random.default_rng(2).dirichlet(np.ones(len(VOCABULARY.pieces))), Counter()
     for count, word in enumerate(WORDS, 1):
