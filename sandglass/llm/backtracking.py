@@ -10,6 +10,7 @@ again, and the time is linear in the length of the text.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -42,7 +43,11 @@ class BacktrackingEncoder:
     def encode(self, text: str) -> list[int]:
         """The ids of a non-empty text whose characters are all pieces."""
         # Positions count the characters that are left. Of the matches at one, the longest comes first.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
+        longest, position = array("i"), -1
+        for end, piece in self._automaton.iter(text[::-1]):
+            if end != position:
+                position = end
+                longest.append(piece)
         lengths, shorter, may_follow = self._lengths, self._shorter, self._may_follow
         left = len(text)
         failed = bytearray(left // 8 + 1)

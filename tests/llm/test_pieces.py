@@ -1,6 +1,7 @@
 """Encoding and decoding against the ``sentencepiece`` library, and backtracking against plain merging."""
 
 import hashlib
+import tracemalloc
 from itertools import pairwise
 from pathlib import Path
 
@@ -55,6 +56,17 @@ def test_every_piece_and_run_of_spaces_is_encoded_like_the_library(codec, librar
     assert codec.encode(strings(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("character", " -=")
+def test_long_run_of_one_character_is_encoded_like_the_library_in_little_memory(codec, library, character):
+    codec.encode(strings([character * 100]))
+    text = character * 40_000 + "a"
+    tracemalloc.start()
+    ids = codec.encode(strings([text]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak_bytes < 100 * len(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(id_lists=st.lists(ID_LISTS, min_size=1, max_size=4))
 def test_any_ids_are_decoded_like_the_library(codec, library, id_lists):
