@@ -13,18 +13,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandglass.llm.arrays import substrings
 from sandglass.llm.batches import lists_of, offsets_of, prepare_workers, sizes_of, slices, struct_of, utf8_of
 from sandglass.llm.corpus import or_empty
+from sandglass.session import shuffle_partitions
+from sandglass.sources.scratch import materialize
 
-TURNS_PER_SECTION = 1024
 PART_BYTES = 2**20
 
-_KEY = ("conv_id", "section", "part")
-_ROW_TYPE = "conv_id bigint, section bigint, part bigint, text string, loss_spans array<struct<start: int, end: int>>"
+_ROW_TYPE = (
+    "conv_id bigint, section bigint, part bigint, is_whole boolean, text string, "
+    "loss_spans array<struct<start: int, end: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -76,54 +80,88 @@ class Template:
         return rf"({re.escape(self.opening[0])}){between}(\\*(?:{tails}))"
 
 
-def format_conversations(
-    turns: DataFrame,
-    template: Template = Template(),
-    turns_per_section: int = TURNS_PER_SECTION,
-    part_bytes: int = PART_BYTES,
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = Template(), part_bytes: int = PART_BYTES) -> DataFrame:
     """From rows with ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``text`` and ``loss_spans``.
 
     The spans cover the texts of the template's loss roles, in code points with the end excluded.
-    A usual conversation gives one row. A huge one gives several, to be read in the order of ``section``
-    and ``part``: sections are ranges of turn numbers, which go to different tasks, and a section is cut
-    between turns after about ``part_bytes``.
+    A conversation of up to ``part_bytes`` gives one row, marked ``is_whole``, whatever its turn numbers. A larger
+    one is cut between turns into rows of about that size at most, to be read in the order of ``section`` and
+    ``part``. Its sections are formatted by different tasks.
 
     Every input row is a turn, even a repeated one. Null roles and texts are empty. Null turn numbers
     come last, and equal ones are ordered by role and text. Rows without ``conv_id`` form one conversation.
     """
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["size"].to_numpy()):
-                text, loss_spans = _assemble(batch["turns"][run], template)
-                yield batch[run].select(_KEY).append_column("text", text).append_column("loss_spans", loss_spans)
-
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max))
+    prepare_workers(turns.sparkSession)
     given = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.floor(turn / turns_per_section).alias("section"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max)).alias("turn"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
+    ).withColumn("size", F.octet_length("role") + F.octet_length("text") + sum(map(len, template._markers)))
+    sizes = given.groupBy(F.col("conv_id").alias("large_id")).agg(F.sum("size").alias("size"))
+    large = materialize(sizes.where(F.col("size") > part_bytes).select("large_id"), "large-conversations")
+    if large.isEmpty():
+        return _format_whole(given, template)
+    is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    parts = _format_in_parts(given.join(large, is_large, "left_semi"), template, part_bytes)
+    # Spark samples the ranges anew for every action, so the sections are fixed by writing them.
+    return _format_whole(given.join(large, is_large, "left_anti"), template).union(materialize(parts, "chat-parts"))
+
+
+def _format_whole(turns: DataFrame, template: Template) -> DataFrame:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_slices(batches):
+            zeros = np.zeros(len(some), np.int64)
+            yield _rows(some["conv_id"], zeros, zeros, True, *_assemble(some["turns"], template))
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    escaped = F.transform(in_order, lambda turn: _escaped(turn["role"], turn["text"], template))
+    gathered = turns.groupBy("conv_id").agg(F.sum("size").alias("size"), escaped.alias("turns"))
+    return gathered.mapInArrow(assemble, _ROW_TYPE)
+
+
+def _format_in_parts(turns: DataFrame, template: Template, part_bytes: int) -> DataFrame:
+    """Sort the turns into ranges, each of which is a section. Equal turns travel in runs, so that they can part too."""
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_parts = 0
+        for some in _in_slices(batches):
+            conversations = some["conv_id"].dictionary_encode("encode").indices.to_numpy()
+            stretches = offsets_of(some["size"].to_numpy())[:-1] // part_bytes
+            starts = np.flatnonzero(np.diff(conversations, prepend=-1) | np.diff(stretches, prepend=-1))
+            firsts, contents = some.take(starts), lists_of(np.append(starts, len(some)), some["turn"])
+            numbers = n_parts + np.arange(len(starts))
+            yield _rows(firsts["conv_id"], firsts["section"], numbers, False, *_assemble(contents, template))
+            n_parts += len(starts)
+
+    order, run_length = ("conv_id", "turn", "role", "text"), F.ceil(part_bytes / F.col("size"))
+    return (
+        turns.groupBy(*order, "size")
+        .count()
+        .withColumn("left", F.explode(F.sequence("count", F.lit(1), -run_length)))
+        .repartitionByRange(shuffle_partitions(turns.sparkSession), *order, "left")
+        .sortWithinPartitions(*order)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", run_length))))
+        .withColumn("section", F.spark_partition_id().cast("bigint"))
+        .select("conv_id", "section", "size", _escaped(F.col("role"), F.col("text"), template).alias("turn"))
+        .mapInArrow(assemble, _ROW_TYPE)
     )
-    size = F.octet_length("role") + F.octet_length("text") + sum(map(len, template._markers))
-    in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
-    placed = given.select(
-        "conv_id",
-        "section",
-        (F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size).alias("offset"),
-        size.alias("size"),
-        template.escape(F.col("role")).alias("role"),
-        template.escape(F.col("text")).alias("text"),
-        F.col("role").isin(*template.loss_roles).alias("has_loss"),
-    )
-    parts = placed.groupBy("conv_id", "section", F.floor(F.col("offset") / part_bytes).alias("part")).agg(
-        F.sum("size").alias("size"),
-        F.sort_array(F.collect_list(F.struct("offset", "role", "text", "has_loss"))).alias("turns"),
-    )
-    prepare_workers(turns.sparkSession)
-    return parts.mapInArrow(assemble, _ROW_TYPE)
+
+
+def _escaped(role: Column, text: Column, template: Template) -> Column:
+    has_loss = role.isin(*template.loss_roles).alias("has_loss")
+    return F.struct(template.escape(role).alias("role"), template.escape(text).alias("text"), has_loss)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[run] for batch in batches for run in slices(batch["size"].to_numpy()))
+
+
+def _rows(
+    conv_ids: pa.Array, sections: ArrayLike, parts: ArrayLike, is_whole: bool, texts: pa.Array, spans: pa.Array
+) -> pa.RecordBatch:
+    place = {"conv_id": conv_ids, "section": sections, "part": parts, "is_whole": pa.repeat(is_whole, len(texts))}
+    return pa.record_batch({**place, "text": texts, "loss_spans": spans})
 
 
 def _assemble(conversations: pa.ListArray, template: Template) -> tuple[pa.StringArray, pa.ListArray]:

@@ -1,11 +1,13 @@
 """Formatted conversations read back exactly. All turns are made up, many to imitate the template."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sandglass.llm.chat import Template, format_conversations
+from sandglass.llm.chat_digests import digest_conversations
 from tests.llm.support import ODD_TEXTS, table, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -64,19 +66,47 @@ def test_nulls_ties_and_repeated_rows(spark):
     }
 
 
-def test_huge_conversation_is_cut_into_bounded_parts_with_one_shuffle(spark):
-    turns = [("assistant", f"turn {number}") for number in range(500)]
-    rows = table(spark, "conversations", [(1, number, *turn) for number, turn in enumerate(turns)])
-    formatted = format_conversations(rows, turns_per_section=100, part_bytes=1_000)
+def test_small_conversation_is_one_row_with_one_shuffle_whatever_its_turn_numbers(spark):
+    rows = [(1, number, "user", "hello") for number in (-(2**63), -1, 0, 1_000, 2_000, None)]
+    formatted = format_conversations(table(spark, "conversations", rows))
     assert plan_of(formatted).count("Exchange") == 1
+    assert rows_of(formatted, "conv_id", "is_whole") == [(1, True)]
+
+
+@pytest.mark.parametrize("number", [lambda n: n, lambda n: None], ids=["numbered", "unnumbered"])
+@pytest.mark.parametrize("text", ["turn {:03}", "the same"])
+def test_huge_conversation_is_cut_into_bounded_parts_by_several_tasks(spark, number, text):
+    turns = [("assistant", text.format(n)) for n in range(500)]
+    rows = table(spark, "conversations", [(1, number(n), *turn) for n, turn in enumerate(turns)])
+    formatted = format_conversations(rows, part_bytes=1_000)
     assert read_back(formatted, Template()) == {1: (turns, [text for _, text in turns])}
-    assert tuple(formatted.agg(F.count_distinct("section"), F.max(F.length("text")) < 1_100).first()) == (5, True)
+    assert all(formatted.agg(F.count_distinct("section") >= 5, F.max(F.length("text")) < 1_100).first())
 
 
 def test_tens_of_thousands_of_unnumbered_turns_read_back(spark):
     texts = [f"é{number:05}" for number in range(60_000)]
     formatted = format_conversations(table(spark, "conversations", [(1, None, "assistant", text) for text in texts]))
     assert read_back(formatted, Template()) == {1: ([("assistant", text) for text in texts], texts)}
+    assert formatted.select("section").distinct().count() == 8
+
+
+@pytest.mark.parametrize("part_bytes", [1, 300, 10**6])
+def test_digests_equal_a_plain_version_wherever_conversations_are_cut(spark, part_bytes):
+    conversations = {
+        conv_id: [(["user", "assistant"][n % 2], f"é{n} </turn>") for n in range(length)]
+        for conv_id, length in ((None, 30), (1, 1), (2, 4), (3, 50))
+    }
+
+    def digests(conv_id, turns):
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        n_chars = sum(len(f"<turn>{role}<says>{text}</turn>\n") + text.count("</turn>") for role, text in turns)
+        of_lines, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        return conv_id, len(turns), of_lines, len(loss), of_loss, n_chars
+
+    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    formatted = format_conversations(table(spark, "conversations", rows), part_bytes=part_bytes)
+    assert rows_of(digest_conversations(formatted)) == [digests(*item) for item in conversations.items()]
 
 
 def test_no_turns_give_no_rows(spark):
