@@ -22,6 +22,7 @@ from sandglass.llm.batches import offsets_of, prepare_workers, sizes_of, sliced_
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.hamming_trie import BITS, group_close_values
 from sandglass.operators.components import component_roots
+from sandglass.operators.semi_join import MAX_BROADCAST_ROWS
 from sandglass.session import shuffle_partitions
 from sandglass.sources.scratch import materialize
 
@@ -60,18 +61,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group of :func:`simhash_components`: that with the least ``doc_id``.
 
-    A null id loses to any other. Between rows of one id the choice is arbitrary but repeatable.
+    A null id loses to any other. Between rows of one id the choice is arbitrary but repeatable. The rows to drop
+    are decided on the fingerprints alone, and unless they are too many to broadcast, no text is shuffled.
     """
     # Ids alone do not tell rows apart if they are null or repeated.
     identity = {"lacks_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
-    columns = [value.alias(name) for name, value in identity.items()]
+    key, columns = list(identity), [value.alias(name) for name, value in identity.items()]
     named = docs.select(F.struct(*columns).alias("doc_id"), _fingerprint(docs, shingle_words).alias("fingerprint"))
+    named = materialize(named, "fingerprints")
     firsts = _linked_leaves(named, max_distance, max_subtree).groupBy("root").agg(F.min("first_id").alias("first"))
-    # Spark applies a limit on the rank before the shuffle too, so a flood of equal rows fills no task.
-    # The join then finds the rows in place, and the texts are shuffled only once.
-    place = F.row_number().over(Window.partitionBy(*identity).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    rows = docs.select(*columns, F.struct("*").alias("row")).withColumn("place", place).where(F.col("place") == 1)
-    return rows.join(firsts.select("first.*"), list(identity)).select("row.*")
+    marked = named.select("doc_id.*", F.lit(False).alias("is_first")).union(firsts.select("first.*", F.lit(True)))
+    fates = marked.groupBy(*key).agg(F.max("is_first").alias("stays"), F.count_if(~F.col("is_first")).alias("n_rows"))
+    surplus = materialize(fates.where(~F.col("stays") | (F.col("n_rows") > 1)), "surplus-rows")
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("stays")).first()
+    if n_surplus <= MAX_BROADCAST_ROWS:
+        surplus = F.broadcast(surplus)
+    rows = docs.select(*columns, F.struct("*").alias("row"))
+    kept = rows.join(surplus, key, "left_anti")
+    if n_repeated:
+        # Spark applies a limit on the rank before the shuffle too, so a flood of equal rows fills no task.
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.col("row").cast("string"))))
+        repeated = rows.join(surplus.where("stays"), key, "left_semi").withColumn("place", place)
+        kept = kept.union(repeated.where(F.col("place") == 1).drop("place"))
+    return kept.select("row.*")
 
 
 def with_components(

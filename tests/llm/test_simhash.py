@@ -99,10 +99,13 @@ def test_impossible_settings_are_refused(no_docs):
             simhash_components(no_docs, **options)
 
 
-def test_texts_are_shuffled_once(spark, sample_dir):
+def test_texts_are_shuffled_only_if_the_copies_are_too_many_to_broadcast(spark, sample_dir, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(drop_near_duplicates(read_corpus(spark, sample_dir)))
+        few = drop_near_duplicates(read_corpus(spark, sample_dir))
+        monkeypatch.setattr("sandglass.llm.simhash.MAX_BROADCAST_ROWS", 0)
+        many = drop_near_duplicates(read_corpus(spark, sample_dir))
+        assert [plan_of(kept).count("Exchange hashpartitioning") for kept in (few, many)] == [0, 2]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning(lacks_id") == 2
+    assert rows_of(few) == rows_of(many)
