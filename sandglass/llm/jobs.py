@@ -14,7 +14,7 @@ from sandglass.llm.chat import format_conversations
 from sandglass.llm.corpus import in_fold, read_corpus, read_documents, tokenizer_file
 from sandglass.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, audit_sources
 from sandglass.llm.filter_audit import audit_filters
-from sandglass.llm.language import LanguageModel, identify_languages
+from sandglass.llm.language import DOCUMENTS_PER_LANGUAGE, MAX_MODEL_BYTES, LanguageModel, identify_languages
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.mixing import cyclic_weights, plan_mix
 from sandglass.llm.pieces import round_trip_pieces
@@ -27,7 +27,7 @@ from sandglass.llm.syncmers import fingerprint_documents
 from sandglass.llm.text_filters import FLAWS, find_flaws
 from sandglass.llm.token_counts import TokenCounter, count_tokens
 from sandglass.llm.token_files import write_token_files
-from sandglass.llm.toxicity import ToxicityModel, score_toxicity
+from sandglass.llm.toxicity import BYTES_PER_LABEL, EXAMPLES_PER_LABEL, ToxicityModel, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,16 +41,16 @@ TRUSTED_DOCUMENTS = 50_000
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
-def fit_quality_model(docs: DataFrame, input_dir: str) -> QualityModel:
+def fit_quality_model(docs: DataFrame, input_dir: str, trusted_documents: int = TRUSTED_DOCUMENTS) -> QualityModel:
     """The model that sets those of ``docs`` that ``labels`` calls good against all of them."""
     good = read_corpus(docs.sparkSession, input_dir, "labels").where(F.col("quality") == 1)
-    return QualityModel.fit(docs, sample_texts(docs, good.withColumnRenamed("quality", "label"), TRUSTED_DOCUMENTS))
+    return QualityModel.fit(docs, sample_texts(docs, good.withColumnRenamed("quality", "label"), trusted_documents))
 
 
-def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, input_dir: str, *, trusted_documents: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """Decide for each document whether it is good enough to train on; see :func:`judge_quality` for the columns."""
     docs = read_documents(spark, input_dir)
-    return judge_quality(docs, fit_quality_model(docs, input_dir))
+    return judge_quality(docs, fit_quality_model(docs, input_dir, trusted_documents))
 
 
 def token_file_index(
@@ -130,26 +130,36 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def predicted_languages(spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
+def predicted_languages(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tokenizer_dir: str = "",
+    per_language: int = DOCUMENTS_PER_LANGUAGE,
+    max_model_bytes: int = MAX_MODEL_BYTES,
+) -> DataFrame:
     """Learn the languages from three quarters of the documents, and name that of every document.
 
     Returns ``doc_id``, ``held_out`` (true for the quarter on which accuracy can be measured), ``lang_pred``
     and ``score``.
     """
     docs, held_out = read_documents(spark, input_dir), in_fold(2, 4)
-    model = LanguageModel.fit(docs.where(~held_out), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    vocabulary_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    model = LanguageModel.fit(docs.where(~held_out), vocabulary_path, per_language, max_model_bytes)
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, *, per_label: int = EXAMPLES_PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
+) -> DataFrame:
     """Learn toxicity from four fifths of the labels, and score every document.
 
     Returns ``doc_id``, ``held_out`` (true for the fifth on which accuracy can be measured), ``score``,
     ``predicted`` (1 from a score of 0.5) and ``evidence``, the ids of the nearest examples joined by commas.
     """
     docs, held_out = read_documents(spark, input_dir), in_fold(0, 5)
-    model = ToxicityModel.fit(docs, read_corpus(spark, input_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select(
+    labels = read_corpus(spark, input_dir, "labels").where(~held_out)
+    return score_toxicity(docs, ToxicityModel.fit(docs, labels, per_label, bytes_per_label)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

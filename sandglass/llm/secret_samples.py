@@ -34,11 +34,15 @@ _IDENTIFIER_WORDS = 3
 
 
 def labelled_tokens(
-    docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS, per_document: int = TOKENS_PER_DOCUMENT
+    docs: DataFrame,
+    sampled_documents: int = SAMPLED_DOCUMENTS,
+    per_document: int = TOKENS_PER_DOCUMENT,
+    random_strings: int = RANDOM_STRINGS,
 ) -> DataFrame:
     """``token`` and ``is_secret``, from at most ``sampled_documents`` of the documents.
 
     Each gives up to ``per_document`` identifiers and as many keys, from places spread evenly over its whole text.
+    Besides, ``random_strings`` keys are made up in each alphabet.
     """
 
     def identifiers_of(words: Column) -> Column:
@@ -54,7 +58,7 @@ def labelled_tokens(
     identifiers = let(F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), 0), identifiers_of)
     found_keys = let(F.regexp_extract_all("text", F.lit(f"{ACCESS_KEY}|{HEX_KEY}"), 0), some_of)
     of_texts = texts.select(F.stack(F.lit(2), identifiers, F.lit(False), found_keys, F.lit(True)))
-    made_up = spark.range(RANDOM_STRINGS).select(_random_strings(F.col("id")), F.lit(True))
+    made_up = spark.range(random_strings).select(_random_strings(F.col("id")), F.lit(True))
     return of_texts.union(made_up).toDF("tokens", "is_secret").select(F.explode("tokens").alias("token"), "is_secret")
 
 

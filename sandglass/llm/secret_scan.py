@@ -23,8 +23,9 @@ MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = r"(AKIA[A-Z0-9]{16,})"
 HEX_KEY = r"([0-9a-f]{24,})"
 
-# Tokens that are long enough for the models to judge, with any base64 padding.
-CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
+# Tokens of a given least length, which the models judge, with any base64 padding.
+CANDIDATE = r"([A-Za-z0-9+/_-]{%d,}={0,2})"
+MIN_CANDIDATE_LENGTH = 16
 
 # In nats per pair of characters.
 THRESHOLD = 0.4
@@ -35,17 +36,24 @@ REDACTION = "[REDACTED]"
 _SPANS_TYPE = "array<struct<start: int, rank: int, end: int>>"
 
 
-def find_secrets(docs: DataFrame, model: CharacterModel, threshold: float = THRESHOLD) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: CharacterModel, threshold: float = THRESHOLD, min_length: int = MIN_CANDIDATE_LENGTH
+) -> DataFrame:
     """``doc_id`` and ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points with the end excluded.
 
     They are ordered by start and then as in ``KINDS``. Kinds are searched apart, so their spans may
-    overlap; ``random`` is what the models find. A null or empty text has no secrets.
+    overlap; ``random`` is what the models find among tokens of at least ``min_length``. A null or empty text
+    has no secrets.
     """
-    return docs.select("doc_id", _secrets(or_empty("text"), model, threshold).alias("secrets"))
+    return docs.select("doc_id", _secrets(or_empty("text"), model, threshold, min_length).alias("secrets"))
 
 
 def redact_secrets(
-    docs: DataFrame, model: CharacterModel, threshold: float = THRESHOLD, redaction: str = REDACTION
+    docs: DataFrame,
+    model: CharacterModel,
+    threshold: float = THRESHOLD,
+    redaction: str = REDACTION,
+    min_length: int = MIN_CANDIDATE_LENGTH,
 ) -> DataFrame:
     """Put ``redaction`` in place of each run of overlapping secrets in ``text``. Other texts, null too, stay."""
     text = F.col("text")
@@ -53,15 +61,15 @@ def redact_secrets(
     def redacted(secrets: Column) -> Column:
         return F.when(F.size(secrets) == 0, text).otherwise(_replace_spans(text, secrets, redaction))
 
-    return docs.withColumn("text", let(_secrets(or_empty(text), model, threshold), redacted))
+    return docs.withColumn("text", let(_secrets(or_empty(text), model, threshold, min_length), redacted))
 
 
-def _secrets(text: Column, model: CharacterModel, threshold: float) -> Column:
+def _secrets(text: Column, model: CharacterModel, threshold: float, min_length: int) -> Column:
     searches = (
         (ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH),
         (ACCESS_KEY, lambda value: F.lit(True)),
         (HEX_KEY, lambda value: F.lit(True)),
-        (CANDIDATE, lambda value: model.score(value) > threshold),
+        (CANDIDATE % min_length, lambda value: model.score(value) > threshold),
     )
     spans = F.sort_array(F.concat(*(_spans(text, rank, *search) for rank, search in enumerate(searches))))
     kinds = F.lit(list(KINDS))

@@ -1,9 +1,13 @@
 """The patterns against Python's, and the models on tokens that they have not seen. Every key here is made up."""
 
 import hashlib
+import math
 import random
 import re
-from string import ascii_letters, ascii_lowercase, digits
+from collections import Counter
+from functools import cache
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pytest
@@ -14,7 +18,7 @@ from sandglass.llm.jobs import secret_findings
 from sandglass.llm.markov import CharacterModel
 from sandglass.llm.secret_samples import labelled_tokens
 from sandglass.llm.secret_scan import find_secrets, redact_secrets
-from tests.llm.support import ODD_ROWS, PYTHON_OPERATORS, documents, in_order, prose, read_rows
+from tests.llm.support import ODD_ROWS, PYTHON_OPERATORS, documents, in_order, prose, read_rows, write_corpus
 from tests.support import plan_of, rows_of
 
 PATTERNS = [
@@ -93,6 +97,36 @@ def test_models_leave_ordinary_identifiers_alone(spark, model, no_docs):
         assert [IDENTIFIERS[number] for number, secrets in rows_of(find_secrets(docs, fitted)) if secrets] == []
 
 
+def test_spans_equal_those_of_plain_markov_models(spark, tmp_path):
+    dice, classes = random.Random(3), (ascii_lowercase, ascii_uppercase, digits, "+/_-")
+    class_of = {character: members for members in classes for character in members}
+    mixtures = [name[:8] + "".join(dice.choices(list(class_of), k=n)) for name in IDENTIFIERS for n in range(0, 64, 8)]
+    texts = [f"é {a}== token: {b} {prose(a, 9)}" for a, b in pairwise(mixtures)]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    pairs = {True: Counter(), False: Counter()}
+    for token, is_secret in labelled_tokens(read_corpus(spark, folder)).collect():
+        pairs[is_secret].update(pairwise(token.replace("=", "")))
+
+    @cache
+    def chance(is_secret, firsts, seconds):
+        seen, after = (sum(pairs[is_secret][a, b] for a in firsts for b in some) for some in (seconds, class_of))
+        return (seen + len(seconds)) / (after + len(class_of)) / len(seconds)
+
+    def log_ratio(a, b):
+        secret, ordinary = (chance(label, a, b) + chance(label, class_of[a], class_of[b]) for label in (True, False))
+        return round(math.log(secret / ordinary), 3)
+
+    def spans(text):
+        tokens = re.finditer("([A-Za-z0-9+/_-]{16,})={0,2}", text)
+        random_ones = [t for t in tokens if sum(log_ratio(*pair) for pair in pairwise(t[1])) > 0.4 * (len(t[1]) - 1)]
+        found = sorted(pattern_spans(text) + [("random", *t.span()) for t in random_ones], key=lambda span: span[1])
+        return ",".join(":".join(map(str, span)) for span in found)
+
+    expected = [*map(spans, texts)]
+    assert 20 < sum(listed.startswith("random") for listed in expected) < len(texts) - 20
+    assert rows_of(secret_findings(spark, folder), "doc_id", "spans") == list(enumerate(expected))
+
+
 def test_long_text_gives_a_bounded_sample_from_all_its_parts(spark, no_docs):
     keys = [f"{number:030}" for number in range(1_000)]
     long_text = documents(spark, [(1, " ".join([prose(1, 5_000), *keys, *["finale"] * 1_000]))])
