@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. Its
 result is written to shared storage before the next begins, so a lost executor costs part of one stage.
-Every stage fits its models and counts on its own input. All but the last return the columns they got.
+Every stage fits its models and counts on its own input. All but the last return the columns they got,
+whatever these are named.
 """
 
 from __future__ import annotations
@@ -24,28 +25,47 @@ from sandglass.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unlike the documents that ``labels`` calls good."""
+    """Drop null, short and repetitive texts, and those unlike the documents that ``labels`` calls good.
+
+    Texts of any length are judged whole, repeated rows share their fate, and an empty table stays empty.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    A null id loses to any other. Null, empty and blank texts are copies of each other, texts of any length are
+    hashed whole, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace the secrets in its text, and set ``n_chars`` to the length of what is left."""
+    """Keep every row, replace the secrets in its text, and set ``n_chars`` to the length of what is left.
+
+    A null text stays null, with a null length, and an empty one stays empty. Texts of any length are searched whole,
+    repeated rows stay repeated, and an empty table stays empty.
+    """
     redacted = redact_secrets(docs, CharacterModel.fit(labelled_tokens(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources their weights, by leaving documents out or repeating them up to three times."""
+    """Give the sources their weights, by leaving documents out or repeating them up to three times.
+
+    A null source is a source of its own. Texts of any length are taken whole or not at all, a null or empty one has
+    no words and so adds nothing to its source's share, and an empty table stays empty.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``source``, ``n_tokens`` and SentencePiece ``ids``; a null text has none."""
+    """Give each row's ``doc_id``, ``source``, ``n_tokens`` and SentencePiece ``ids``.
+
+    A null or empty text has no ids, texts of any length are encoded whole, repeated rows stay repeated, and an
+    empty table gives no rows.
+    """
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 

@@ -44,7 +44,7 @@ def cases(log: DataFrame) -> DataFrame:
     return _saves_with_history(log, event_ms).select("seq", "deadline_id", event_ms, "fire_ms", "completed", *features)
 
 
-def running_cases(log: DataFrame, stored_ms: int, as_of_ms: int) -> DataFrame:
+def running_cases(log: DataFrame, stored_ms: int, as_of_ms: int, landmarks: int = LANDMARKS) -> DataFrame:
     """A row per record and instant ``at_ms`` at which it was running, for ``as_of_ms`` and earlier landmarks.
 
     The log holds the records stored at ``stored_ms`` and the changes up to ``as_of_ms``. Rows of earlier
@@ -52,7 +52,7 @@ def running_cases(log: DataFrame, stored_ms: int, as_of_ms: int) -> DataFrame:
     alone, and not by whether a change has decided them, keeps the share of completions unbiased.
     """
     since_ms, fire_ms, at_ms = F.coalesce("event_ms", F.lit(stored_ms)), F.col("fire_ms"), F.col("at_ms")
-    period_ms = max((as_of_ms - stored_ms) // LANDMARKS, 1)
+    period_ms = max((as_of_ms - stored_ms) // landmarks, 1)
     from_ms = F.when(fire_ms <= as_of_ms, F.greatest(since_ms, F.lit(stored_ms))).otherwise(as_of_ms)
     first_ms = next_tick(from_ms, as_of_ms, period_ms)
     last_ms = F.least(F.col("target_ms") - 1, F.col("next_ms") - 1, F.lit(as_of_ms))

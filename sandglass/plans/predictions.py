@@ -44,16 +44,17 @@ def score_running_deadlines(
     *,
     as_of_ms: int = END_MS,
     stored_ms: int = START_MS,
+    landmarks: int = completion.LANDMARKS,
     model_dir: str = "",
 ) -> DataFrame:
     """Give each running deadline its chance of running out undisturbed, given how long it has lasted already.
 
-    It learns from the records that were running at earlier instants, or takes the model that an earlier run
-    published in ``model_dir``. Writes ``running_model`` and ``scores``, where ``seq`` is null for a record
-    that has not changed since ``deadlines`` was taken at ``stored_ms``.
+    It learns from the records that were running at ``landmarks`` earlier instants, or takes the model that an
+    earlier run published in ``model_dir``. Writes ``running_model`` and ``scores``, where ``seq`` is null for a
+    record that has not changed since ``deadlines`` was taken at ``stored_ms``.
     """
     log = made_by(read_target_log(spark, input_dir), as_of_ms)
-    cases = materialize(completion.running_cases(log, stored_ms, as_of_ms), "cases")
+    cases = materialize(completion.running_cases(log, stored_ms, as_of_ms, landmarks), "cases")
     if model_dir:
         model = completion.CompletionModel.from_table(read_output(spark, model_dir, "running_model"))
     else:
