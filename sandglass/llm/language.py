@@ -35,7 +35,6 @@ PSEUDO_COUNT = 0.1
 # The model, which every worker gets, has four bytes per piece and language: 2,000 languages of 32,000 pieces fit.
 MAX_MODEL_BYTES = 256 * 2**20
 
-# In training, a word longer than this many characters counts as several.
 TRAINING_WORD_CHARS = 1_024
 
 # With more languages than this, a worker takes less text at a time.
@@ -58,11 +57,13 @@ class LanguageModel:
         vocabulary_path: str,
         per_language: int = DOCUMENTS_PER_LANGUAGE,
         max_model_bytes: int = MAX_MODEL_BYTES,
+        word_chars: int = TRAINING_WORD_CHARS,
     ) -> LanguageModel:
         """Learn from the ``text`` of at most ``per_language`` documents of each ``lang`` that is not null.
 
         ``vocabulary_path`` is a SentencePiece model, of which only the pieces are used. The shares of the
         languages are counted over all rows. A language whose sample has no word is not learnt.
+        Here, but not in a prediction, a word of more than ``word_chars`` characters counts as several.
         Raises ``ValueError``, before any text is read, if the model would exceed ``max_model_bytes``.
         """
         labels = docs.select("doc_id", F.col("lang").alias("label")).where(F.col("label").isNotNull())
@@ -71,7 +72,7 @@ class LanguageModel:
         sizes = dict(labels.groupBy("label").count().take(room + 1))
         if len(sizes) > room:
             raise ValueError(f"There are more than {room} languages. Raise max_model_bytes, now {max_model_bytes}.")
-        word = f"{WORD.removesuffix('+')}{{1,{TRAINING_WORD_CHARS}}}"
+        word = f"{WORD.removesuffix('+')}{{1,{word_chars}}}"
 
         def fit_language(words: pa.Table) -> pa.Table:
             fitted = _fit_pieces(words["word"].combine_chunks(), words["count"].to_numpy(), _vocabulary(piece_model))
