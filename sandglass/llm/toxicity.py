@@ -35,6 +35,9 @@ NEIGHBOURS = 15
 # A neighbour's weight is 1 / (distance + this), with distance = 1 - cosine.
 DISTANCE_OFFSET = 0.1
 
+# A search takes about a hundred bytes per byte of text, beside the index.
+_SEARCHED_BYTES = 2**20
+
 _NEWTON_STEPS = 50
 _EVIDENCE_TYPE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
@@ -124,7 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _nearest(docs: DataFrame, examples: Broadcast[Examples], k: int) -> Column:
-    search = sliced_udf(docs.sparkSession, lambda texts: examples.value.nearest(texts, k), _EVIDENCE_TYPE)
+    search = sliced_udf(docs.sparkSession, lambda texts: examples.value.nearest(texts, k), _EVIDENCE_TYPE, _SEARCHED_BYTES)
     return search(or_empty("text"))
 
 
