@@ -101,7 +101,7 @@ def test_spans_equal_those_of_plain_markov_models(spark, tmp_path):
     dice, classes = random.Random(3), (ascii_lowercase, ascii_uppercase, digits, "+/_-")
     class_of = {character: members for members in classes for character in members}
     mixtures = [name[:8] + "".join(dice.choices(list(class_of), k=n)) for name in IDENTIFIERS for n in range(0, 64, 8)]
-    texts = [f"é {a}== token: {b} {prose(a, 9)}" for a, b in pairwise(mixtures)]
+    texts = [f"é {a}== token: {b} {prose(a, 300)}" for a, b in pairwise(mixtures)]
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
     pairs = {True: Counter(), False: Counter()}
     for token, is_secret in labelled_tokens(read_corpus(spark, folder)).collect():
