@@ -127,8 +127,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _nearest(docs: DataFrame, examples: Broadcast[Examples], k: int) -> Column:
-    search = sliced_udf(docs.sparkSession, lambda texts: examples.value.nearest(texts, k), _EVIDENCE_TYPE, _SEARCHED_BYTES)
-    return search(or_empty("text"))
+    def search(texts: pa.Array) -> pa.ListArray:
+        return examples.value.nearest(texts, k)
+
+    return sliced_udf(docs.sparkSession, search, _EVIDENCE_TYPE, _SEARCHED_BYTES)(or_empty("text"))
 
 
 def _vote(evidence: Column, stands_for: tuple[float, float]) -> Column:
