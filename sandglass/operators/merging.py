@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, last_per_id
 from sandglass.operators.records import difference_between, record_left_by
+from sandglass.operators.semi_join import split_by_keys
 from sandglass.sources.scratch import materialize
 
 EFFECTS = ("n_changes", "n_outdated", "n_inserted", "n_updated", "n_deleted")
@@ -21,6 +22,12 @@ def merge(table: DataFrame, batch: DataFrame) -> DataFrame:
     return last_per_id(table.unionByName(batch.select(*LOG_COLUMNS)))
 
 
+def merge_few(table: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """As :func:`merge`, but the rows of other ids bypass the shuffle, at the price of a second scan of the table."""
+    touched, untouched = split_by_keys(table, batch, "deadline_id", batch_rows)
+    return untouched.unionByName(merge(touched, batch))
+
+
 def before_and_after(table: DataFrame, batch: DataFrame, change: Column) -> DataFrame:
     """Per id, the greatest ``change`` in the table (``old``) and in table and batch together (``new``)."""
     rows = table.select("deadline_id", change.alias("old")).unionByName(

@@ -27,11 +27,25 @@ def rows_of_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int |
     return found.select(*table.columns)
 
 
-def _sieved(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows that pass a blocked Bloom filter of the batch's keys, which is a table with a row per word."""
+def split_by_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``table`` in two parts, neither of them shuffled. The first has every row whose ``key`` occurs in ``batch``.
+
+    If the batch is too large to broadcast, it also has the few other rows that pass the filter of its keys.
+    """
+
+    def part(how: str) -> DataFrame:
+        if batch_rows > MAX_BROADCAST_ROWS:
+            return _sieved(table, batch, key, how)
+        return table.join(F.broadcast(batch.select(key).distinct()), key, how).select(*table.columns)
+
+    return part("left_semi"), part("left_anti")
+
+
+def _sieved(table: DataFrame, batch: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The table joined to a blocked Bloom filter of the batch's keys, which is a table with a row per word."""
     word = F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(MAX_BROADCAST_ROWS))
     places = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(64)).cast("int") for seed in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(sieve), passes, "left_semi")
+    return table.join(F.broadcast(sieve), passes, how)

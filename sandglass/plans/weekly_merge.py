@@ -6,7 +6,8 @@ the weeks whose checksum differs, and of those only the changes that are not mer
 
 Changes for a week that is merged already need no replay of the weeks since. Merging is commutative, so they go
 straight into the current table, and readers never see it step back in time. The counts are sums over ids, so
-they are put right by counting again for the ids of those changes alone.
+they are put right by counting again for the ids of those changes alone. A batch that is small beside the
+table shuffles only the rows of its ids.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from sandglass.functions.clock import DISTANT_PAST_MS, date_of, week_start
 from sandglass.operators import merging
 from sandglass.operators.changes import LOG_COLUMNS, stored_as_log
 from sandglass.operators.semi_join import rows_of_keys
-from sandglass.sources.outputs import OutputFolder
+from sandglass.sources.outputs import Commit, OutputFolder
 from sandglass.sources.scratch import materialize
 
 RECORDS = "records"
 MERGED = "merged_changes"
 
+# Up to this share of the table's rows, a batch leaves enough of them untouched to repay a second scan.
+SMALL_BATCH_SHARE = 0.1
+
 # By the instant at which a week starts.
 Effects = dict[int, Counter[str]]
 Checksums = dict[int, str]
@@ -73,7 +77,7 @@ def merge_report(output: OutputFolder) -> DataFrame:
 
 def _merge(output: OutputFolder, stored: DataFrame, batch: DataFrame, effects: Effects, checksums: Checksums) -> None:
     """Publish at once the table with a batch merged, the batch itself, and the notes with its ``effects`` added."""
-    weeks, size = defaultdict(dict, _noted_weeks(output)), Observation()
+    weeks = defaultdict(dict, _noted_weeks(output))
     for week, checksum in checksums.items():
         weeks[week]["checksum"] = checksum
     for week, added in effects.items():
@@ -82,15 +86,24 @@ def _merge(output: OutputFolder, stored: DataFrame, batch: DataFrame, effects: E
         commit.append(MERGED, batch)
         # A batch without effects had only copies, and leaves the table as it is.
         if effects:
-            table = merging.merge(commit.previous(RECORDS, default=stored), batch)
-            commit.replace(RECORDS, table.observe(size, F.count_if(~F.col("is_delete")).alias("n_records"))).result()
-            n_records = size.get["n_records"]
+            n_records = _write_merged(commit, stored, batch, sum(added["n_changes"] for added in effects.values()))
             for _, note in sorted(weeks.items(), reverse=True):
                 note["n_records"] = n_records
                 n_records -= note["n_inserted"] - note["n_deleted"]
         commit.notes["weeks"] = dict(weeks)
 
 
+def _write_merged(commit: Commit, stored: DataFrame, batch: DataFrame, batch_rows: int) -> int:
+    """Write the table with a batch merged, and return how many of its rows are records and not marks of a delete."""
+    table, size = commit.previous(RECORDS, default=stored), Observation()
+    is_small = batch_rows <= SMALL_BATCH_SHARE * (commit.notes.get("table_rows") or table.count())
+    merged = merging.merge_few(table, batch, batch_rows) if is_small else merging.merge(table, batch)
+    counts = F.count("*").alias("n_rows"), F.count_if(~F.col("is_delete")).alias("n_records")
+    commit.replace(RECORDS, merged.observe(size, *counts)).result()
+    commit.notes["table_rows"] = size.get["n_rows"]
+    return size.get["n_records"]
+
+
 def _corrections(stored: DataFrame, merged: DataFrame, additions: DataFrame) -> Effects:
     """What to add to the counts of each week, had ``additions`` been merged with the weeks that they belong to."""
     n_additions = additions.count()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from sandglass.functions.clock import DAY_MS, WEEK_MS
+from sandglass.operators import semi_join
 from sandglass.plans import store_sql
 from sandglass.plans.store import merge_change_batches
 from sandglass.sources.files import SharedFiles
@@ -82,3 +83,18 @@ def test_late_row_costs_one_merge_and_no_shuffle_of_the_other_weeks(spark, tmp_p
     deliver(folder, "deadline_changes", [drop(-1, 1)])
     assert shuffled_rows(spark, tmp_path, lambda: merge_change_batches(spark, folder, output.path)) < 2_000
     assert len(list(Path(output.path, "records").iterdir())) == 5
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1_000, 200], ids=["keys", "filter of keys"])
+def test_small_batches_shuffle_only_the_records_of_their_ids(spark, tmp_path, output, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(semi_join, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    folder = write_tables(tmp_path, deadlines=[(n, T + n, "") for n in range(100_000)])
+    saves = [save(n, WEEK_MS, 50, deadline_id=n) for n in range(0, 120_000, 400)]
+    late_deletes = [drop(-n, 0, deadline_id=n) for n in range(200, 60_200, 200)]
+    for name, batch in (("saves", saves), ("deletes", late_deletes)):
+        deliver(folder, "deadline_changes", batch)
+        (tmp_path / name).mkdir()
+        assert shuffled_rows(spark, tmp_path / name, lambda: merge_change_batches(spark, folder, output.path)) < 8_000
+    assert_matches_sql(output.read("merges"), folder, store_sql.MERGE_CHANGE_BATCHES)
+    records = output.read("records")
+    assert records.count() == records.select("deadline_id").distinct().count() == 100_050
