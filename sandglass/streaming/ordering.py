@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sandglass.functions.arrival import ALLOWED_LATENESS_MS, is_late
 from sandglass.functions.clock import DISTANT_FUTURE_MS, DISTANT_PAST_MS, FOREVER_MS, system_clock_ms, within
+from sandglass.operators.semi_join import rows_of_keys
 from sandglass.sources.outputs import Commit
 from sandglass.sources.schemas import FEED_CLOCKS, column_names
 from sandglass.streaming.job import LiveJob
@@ -171,8 +172,9 @@ class OrderedJob(LiveJob):
         """The rows of a batch that are new although their arrival time has been passed."""
         # A copy has the arrival time of its original, so the lookup skips the files outside this range.
         is_passed = within(F.col("arrived_ms"), oldest_ms, passed_ms)
-        taken = commit.previous("taken", default=batch.limit(0)).where(is_passed).select("feed", "row_key").distinct()
-        unseen = batch.where(is_passed).distinct().join(taken, ["feed", "row_key"], "left_anti")
+        suspects, taken = batch.where(is_passed), commit.previous("taken", default=batch.limit(0)).where(is_passed)
+        originals = rows_of_keys(taken.select("feed", "row_key"), suspects, "row_key").distinct()
+        unseen = suspects.distinct().join(originals, ["feed", "row_key"], "left_anti")
         stragglers = commit.replace("last_stragglers", unseen).result()
         if self.takes_late_rows and passed_ms < DISTANT_FUTURE_MS:
             return stragglers

@@ -10,6 +10,7 @@ from sandglass.functions.display import is_configured
 from sandglass.operators import intake
 from sandglass.operators.changes import CHANGE_ORDER, LOG_COLUMNS, change_log
 from sandglass.operators.merging import before_and_after
+from sandglass.operators.semi_join import rows_of_keys
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.job import LiveJob
 from sandglass.streaming.record_log import RecordLog, read_records
@@ -38,13 +39,17 @@ class RequestIntake(LiveJob):
         # copies, and the lookup can skip the files that end before the oldest of their events.
         newest_ms = commit.notes.get("newest_ms", DISTANT_PAST_MS)
         may_be_copy = F.col("received_ms") <= newest_ms
-        commit.notes["newest_ms"], oldest_ms = batch.agg(
-            F.greatest(F.max("received_ms"), F.lit(newest_ms)), F.min(F.when(may_be_copy, F.col("event_ms")))
+        commit.notes["newest_ms"], oldest_ms, n_suspects = batch.agg(
+            F.greatest(F.max("received_ms"), F.lit(newest_ms)),
+            F.min(F.when(may_be_copy, F.col("event_ms"))),
+            F.count_if(may_be_copy),
         ).first()
         if oldest_ms is None:
             return batch.distinct()
         changes, rejects = (self.output.read(table).select("seq", "event_ms") for table in ("changes", "rejects"))
-        return batch.distinct().join(changes.union(rejects).where(F.col("event_ms") >= oldest_ms), "seq", "left_anti")
+        handled = changes.union(rejects).where(F.col("event_ms") >= oldest_ms)
+        originals = rows_of_keys(handled, batch.where(may_be_copy), "seq", n_suspects)
+        return batch.distinct().join(originals, "seq", "left_anti")
 
 
 class DeadlineTable(LiveJob):

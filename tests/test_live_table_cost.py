@@ -12,7 +12,7 @@ from sandglass.sources.outputs import OutputFolder
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.service import DeadlineService
-from sandglass.streaming.tables import DueLoad
+from sandglass.streaming.tables import DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
 from tests.support import T, deliver, drop, frame, message, plan_of, request, rows_of, save, shuffled_rows, write_tables
 
@@ -57,6 +57,18 @@ def test_batch_shuffles_only_the_records_of_its_ids(spark, tmp_path, make_job, t
     assert job.output.read(table).count() == n_rows
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("make_job", [DeadlineService, RequestIntake])
+def test_old_copy_is_recognised_without_shuffling_the_rows_taken_since(spark, tmp_path, make_job):
+    forms = [request(n, (2024, 12, 1, 1, 0), deadline_id=n) for n in range(20_000)]
+    folder = write_tables(tmp_path, requests=forms[1:])
+    job = make_job(spark, folder)
+    job.take_delivery(job.sources, T + DAY_MS)
+    deliver(folder, "requests", forms[:3])
+    assert shuffled_rows(spark, tmp_path, lambda: job.take_delivery(job.sources, T + 2 * DAY_MS)) < 100
+    assert sorted(row.seq for row in job.output.read("changes").collect()) == list(range(len(forms)))
+
+
 def test_bucket_is_rewritten_only_once_its_updates_are_as_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(record_log, "MAX_BUCKETS", 1)
     monkeypatch.setattr(record_log, "UPDATES_PER_FOLD", 2)
