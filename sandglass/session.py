@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the 100 that Spark keeps, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs in a clone of the session. With a class loader of its own, it would share no compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -20,7 +20,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Thousands of small queries run in this one session; keep their plans out of its memory.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
