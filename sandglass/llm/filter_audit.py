@@ -4,6 +4,7 @@ No filter is run twice. A row is reduced to the mask of the filters that it fail
 part with at most one weighted row per mask, however large the part. The step at which an order removes a mask
 is the least position of any filter that the mask fails. For all masks and orders at once, that is the min-plus
 product of the mask matrix with the matrix of inverse permutations. All counts are weights scattered by that step.
+Orders are taken in blocks, each a group of its own, so many filters make more tasks and not larger ones.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import permutations
+from math import perm
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,20 @@ from pyspark.sql import functions as F
 from sandglass.llm.batches import lists_of, prepare_workers
 from sandglass.llm.corpus import or_empty
 from sandglass.session import shuffle_partitions
+from sandglass.sources.scratch import materialize
 
-# So many filters have 40,320 orders, and give each part 322,560 rows.
-MAX_FILTERS = 8
+# The orders of a block differ only in so many last steps, which makes them 5,040 at the most.
+PERMUTED_STEPS = 7
 
 _COUNTS = ("kept", "removed", "redundant", "unique_fails")
 
 
 def audit_filters(
-    rows: DataFrame, fails: Mapping[str, Column], part: Column | str, losses: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    fails: Mapping[str, Column],
+    part: Column | str,
+    losses: Mapping[str, Column] | None = None,
+    permuted_steps: int = PERMUTED_STEPS,
 ) -> DataFrame:
     """One row, zeros included, per ``part``, ``filter_order`` and ``step`` (from 1), with that step's ``filter``.
 
@@ -42,17 +49,18 @@ def audit_filters(
       share of all removals.
 
     A null condition is false, and a null part is the empty string. Repeated rows count as often as they occur,
-    and an empty table gives no rows. Only the columns that the arguments name are read.
+    and an empty table gives no rows. Only the columns that the arguments name are read. The result grows with the
+    factorial of the number of filters: five give each part 600 rows, ten give it 36 million.
     """
     names, losses = list(fails), dict(losses or {})
-    if not 0 < len(names) <= MAX_FILTERS:
-        raise ValueError(f"An audit of all orders takes 1 to {MAX_FILTERS} filters.")
-    counts = [*_COUNTS, *losses, "shapley"]
+    if not names:
+        raise ValueError("An audit needs at least one filter.")
+    counts, n_fixed = [*_COUNTS, *losses], max(len(names) - permuted_steps, 0)
 
-    def audit_part(tally: pa.Table) -> pa.Table:
+    def audit_block(tally: pa.Table) -> pa.Table:
         failing = (tally["mask"].to_numpy()[:, None] >> np.arange(len(names)) & 1).astype(bool)
         weights = tally["weights"].combine_chunks().flatten().to_numpy().reshape(len(tally), -1).T
-        orders = np.array(list(permutations(range(len(names)))))
+        orders = block_of_orders(len(names), n_fixed, tally["block"][0].as_py())
         steps = _steps(orders, names)
         found = {name: table.ravel() for name, table in zip(counts, _count(failing, orders, *weights), strict=True)}
         return pa.table({"part": pa.repeat(tally["part"][0], orders.size), **steps, **found})
@@ -62,10 +70,22 @@ def audit_filters(
     tallies = rows.groupBy(or_empty(part).alias("part"), mask.alias("mask")).agg(
         F.array(F.count("*"), *map(F.count_if, losses.values())).alias("weights")
     )
+    blocks = tallies.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(perm(len(names), n_fixed) - 1))))
     fields = ["part string, filter_order array<string>, step int, filter string", *(f"`{n}` bigint" for n in counts)]
     # Adaptive execution would size the tasks by the few masks that go in, not by the many rows that come out.
-    spread = tallies.repartition(shuffle_partitions(rows.sparkSession), "part")
-    return spread.groupBy("part").applyInArrow(audit_part, ", ".join(fields))
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), "part", "block")
+    steps = materialize(spread.groupBy("part", "block").applyInArrow(audit_block, ", ".join(fields)), "filter-steps")
+    totals = steps.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
+    return steps.join(totals, ["part", "filter"]).select(*(f"`{name}`" for name in steps.columns), "shapley")
+
+
+def block_of_orders(n_filters: int, n_fixed: int, block: int) -> np.ndarray:
+    """All orders, one per row, that begin with the ``n_fixed`` filters which the digits of ``block`` pick in turn."""
+    first, rest = [], list(range(n_filters))
+    for _ in range(n_fixed):
+        block, digit = divmod(block, len(rest))
+        first.append(rest.pop(digit))
+    return np.array([(*first, *last) for last in permutations(rest)])
 
 
 def removal_steps(failing: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -98,7 +118,6 @@ def _count(failing: np.ndarray, orders: np.ndarray, sizes: np.ndarray, *losses:
         np.take_along_axis(gone_before, orders, axis=1),
         (failing_sizes @ (failing.sum(axis=1) == 1))[orders],
         *map(scatter, losses),
-        np.take_along_axis(removed, positions.T, axis=1).sum(axis=0)[orders],
     ]
 
 

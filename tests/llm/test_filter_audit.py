@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import permutations
+from math import factorial
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ def flaws_of(docs):
     return [(row[0], [flaw for flaw, has in zip(FLAWS, row[2:]) if has]) for row in rows_of(find_flaws(docs))]
 
 
-@pytest.mark.parametrize("divisors", [[2], [2, 3, 4, 101]])
-def test_counts_equal_those_of_running_each_order(spark, divisors):
+@pytest.mark.parametrize(("divisors", "permuted_steps"), [([2], 7), ([2, 3, 4, 101], 7), ([2, 3, 4, 5, 101], 2)])
+def test_counts_equal_those_of_running_each_order(spark, divisors, permuted_steps):
     numbers = random.Random(1).choices(range(1, 100), k=300)
     expected, shapley = [], Counter()
     for order in permutations(divisors):
@@ -35,7 +36,7 @@ def test_counts_equal_those_of_running_each_order(spark, divisors):
 
     rows = with_clashing_columns(integers(spark, "mask weights", [(n, n) for n in numbers]))
     fails = {str(divisor): F.when(F.col("mask") % divisor == 0, True) for divisor in divisors}
-    found = audit_filters(rows, fails, F.lit(None), {"large_lost": F.col("weights") > 70})
+    found = audit_filters(rows, fails, F.lit(None), {"large_lost": F.col("weights") > 70}, permuted_steps)
     assert rows_of(found) == sorted((*row, shapley[row[3]]) for row in expected)
 
 
@@ -75,6 +76,15 @@ def test_odd_corpus_matches_its_statement(spark, tmp_path, rows):
     assert_matches_corpus_sql(filter_interactions(spark, folder), folder, FILTER_INTERACTIONS)
 
 
-def test_too_many_orders_are_refused(no_docs):
-    with pytest.raises(ValueError, match="1 to 8 filters"):
-        audit_filters(no_docs, dict.fromkeys("ABCDEFGHI", F.lit(True)), "source")
+def test_nine_filters_get_every_order_and_equal_shares_of_the_rows_that_they_fail(spark):
+    numbers, divisors, n_orders = range(1, 200), range(2, 11), factorial(9)
+    fails = {str(divisor): F.col("id") % divisor == 0 for divisor in divisors}
+    audit = audit_filters(spark.range(numbers.start, numbers.stop), fails, F.lit("all"))
+    shares = {d: sum(n_orders // sum(n % e == 0 for e in divisors) for n in numbers if n % d == 0) for d in divisors}
+    assert rows_of(audit.groupBy("filter", "shapley").count()) == sorted((str(d), shares[d], n_orders) for d in shares)
+    assert audit.where("step = 1").select("filter_order").distinct().count() == n_orders
+
+
+def test_audit_without_filters_is_refused(no_docs):
+    with pytest.raises(ValueError, match="at least one filter"):
+        audit_filters(no_docs, {}, "source")
