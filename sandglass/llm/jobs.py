@@ -198,12 +198,18 @@ def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "", context_tokens: int = CONTEXT_TOKENS
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    tokenizer_dir: str = "",
+    vocabulary: str = PIECE_MODEL,
+    context_tokens: int = CONTEXT_TOKENS,
 ) -> DataFrame:
-    """Count each document's SentencePiece tokens, to size a training run and find the texts too long for a context.
+    """Count each document's tokens, to size a training run and find the texts too long for a context.
 
+    ``vocabulary`` names a SentencePiece model or a ``.json`` file of the ``tokenizers`` library.
     Returns ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
     """
     docs = read_documents(spark, input_dir)
-    counted = count_tokens(docs, TokenCounter.fit(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    counted = count_tokens(docs, TokenCounter.fit(docs, tokenizer_file(vocabulary, tokenizer_dir)))
     return counted.withColumn("over_limit", F.col("n_tokens") > context_tokens)

@@ -1,29 +1,26 @@
-"""Counting SentencePiece tokens exactly, without encoding whole texts and without shuffling them or their words.
+"""Counting tokens exactly, without encoding whole texts and without shuffling them or their words.
 
-No piece spans two words, so a text has as many tokens as its pre-tokens, the words with the spaces before them,
+No token spans two words, so a text has as many tokens as its pre-tokens, the words with the spaces before them,
 have together. Each task looks these up in two tiers. The frequent ones are in a broadcast table. The others go
-through the worker's own cache, and only those that it has not seen reach the ``sentencepiece`` library.
+through the worker's own cache, and only those that it has not seen reach the tokenizer's library.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache, partial
-from pathlib import Path
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from sandglass.llm.batches import offsets_of, prepare_workers, sizes_of, sliced_udf, slices
 from sandglass.llm.corpus import or_empty
 from sandglass.llm.length_table import MAX_KEY_BYTES, LengthTable
-from sandglass.llm.pieces import check_model, split_before_spaces
+from sandglass.llm.pre_tokens import Vocabulary, read_vocabulary
 from sandglass.llm.word_cache import WordCache
 
 # This bounds the broadcast table, to 9 MB.
@@ -37,9 +34,9 @@ _SAMPLING_TASKS = 4
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """A serialized SentencePiece model, and the number of tokens in each of some ``frequent`` pre-tokens."""
+    """A vocabulary, and the number of tokens in each of some ``frequent`` pre-tokens."""
 
-    piece_model: bytes
+    vocabulary: Vocabulary
     frequent: LengthTable
 
     @classmethod
@@ -49,29 +46,30 @@ class TokenCounter:
         """Fill the table with the pre-tokens that recur most in about ``sample_size`` of the documents.
 
         The sample decides only how fast tokens are counted, never a count, so a counter may serve any other
-        corpus. Raises ``ValueError`` for a kind of model whose counts do not add up over words.
+        corpus. ``model_path`` is a SentencePiece model or a ``.json`` file of the ``tokenizers`` library.
+        Raises ``ValueError`` for a kind of model whose counts do not add up over words.
         """
-        piece_model = Path(model_path).read_bytes()
-        check_model(ModelProto.FromString(piece_model))
+        vocabulary = read_vocabulary(model_path)
 
         def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = _tally(pa.array([], pa.string()))
             for batch in batches:
                 for run in slices(sizes_of(batch["text"])):
-                    seen = _commonest(pa.concat_tables([seen, _tally(batch["text"][run])]), max_entries)
+                    pre_tokens, _ = vocabulary.split(batch["text"][run])
+                    seen = _commonest(pa.concat_tables([seen, _tally(pre_tokens)]), max_entries)
             for recurring in seen.filter(pc.field("count") > 1).to_batches():
-                yield recurring.append_column("length", _encoded_lengths(piece_model, recurring["pre_token"]))
+                yield recurring.append_column("length", vocabulary.lengths(recurring["pre_token"]))
 
         prepare_workers(docs.sparkSession)
         sample = docs.select(or_empty("text").alias("text")).sample(min(sample_size / max(docs.count(), 1), 1.0), 1)
         dealt = sample.repartition(_SAMPLING_TASKS)
         proposed = dealt.mapInArrow(propose, "pre_token string, count bigint, length bigint")
-        chosen = _commonest(proposed.toArrow(), max_entries)
-        return cls(piece_model, LengthTable(chosen["pre_token"].combine_chunks(), chosen["length"].to_numpy()))
+        chosen = _commonest(proposed.where(F.col("length") > 0).toArrow(), max_entries)
+        return cls(vocabulary, LengthTable(chosen["pre_token"].combine_chunks(), chosen["length"].to_numpy()))
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        pre_tokens, offsets = split_before_spaces(texts)
+        pre_tokens, offsets = self.vocabulary.split(texts)
         lengths = self.frequent.look_up(pre_tokens)
         misses = np.flatnonzero(lengths == 0)
         distinct_lengths, indices = self._cache.look_up(pre_tokens.take(misses))
@@ -80,15 +78,15 @@ class TokenCounter:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(partial(_encoded_lengths, self.piece_model), pa.int64())
+        return WordCache(self.vocabulary.lengths, pa.int64())
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` of every row, repeated ones too. Nothing is shuffled.
 
-    Counts are those of the library for the whole text, however long, without begin or end ids. A string such
-    as ``<s>`` in a text is ordinary text. A null or empty text has no bytes and no tokens, an empty table gives
-    no rows, and other columns are not read.
+    Counts are those of the library for the whole text, however long, without begin or end ids. The string of a
+    special token is ordinary text to ``sentencepiece`` and one token to ``tokenizers``. A null or empty text has no
+    bytes and no tokens, an empty table gives no rows, and other columns are not read.
     """
     # A worker keeps a broadcast value, and with it the counter's cache, from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast(replace(counter))
@@ -96,10 +94,10 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), count(text).alias("n_tokens"))
 
 
-def _tally(texts: pa.Array) -> pa.Table:
+def _tally(pre_tokens: pa.Array) -> pa.Table:
     """How often each pre-token that is short enough for the table occurs."""
-    pre_tokens, counts = split_before_spaces(texts)[0].value_counts().flatten()
-    return pa.table({"pre_token": pre_tokens, "count": counts}).filter(sizes_of(pre_tokens) <= MAX_KEY_BYTES)
+    distinct, counts = pre_tokens.value_counts().flatten()
+    return pa.table({"pre_token": distinct, "count": counts}).filter(sizes_of(distinct) <= MAX_KEY_BYTES)
 
 
 def _commonest(counts: pa.Table, most: int) -> pa.Table:
@@ -107,16 +105,3 @@ def _commonest(counts: pa.Table, most: int) -> pa.Table:
     keys = counts.drop_columns("count").column_names
     totals = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns([*keys, "count"])
     return totals.sort_by([("count", "descending")])[:most]
-
-
-def _encoded_lengths(piece_model: bytes, pre_tokens: pa.Array) -> pa.Array:
-    encoded = _library(piece_model).encode(pre_tokens.to_numpy(False).tolist(), num_threads=1)
-    return pa.array(map(len, encoded), pa.int64())
-
-
-@lru_cache(maxsize=1)
-def _library(piece_model: bytes) -> SentencePieceProcessor:
-    """The library's encoder for pre-tokens, which bring their own leading space."""
-    model = ModelProto.FromString(piece_model)
-    model.normalizer_spec.add_dummy_prefix = False
-    return SentencePieceProcessor(model_proto=model.SerializeToString())
