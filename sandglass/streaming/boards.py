@@ -80,12 +80,15 @@ class RefreshAnswers(OrderedJob):
 
 
 def asked_and_held(
-    refreshes: DataFrame, roster: DataFrame, table: RecordLog, commit: Commit
+    refreshes: DataFrame, roster: DataFrame, table: RecordLog, commit: Commit, *others: DataFrame
 ) -> tuple[Timed, DataFrame]:
-    """The ids that a step's messages cover, and their rows in the table. No other id of the roster is shuffled."""
+    """The ids that a step's messages cover, and the table's rows of these ids and of those in ``others``.
+
+    No other id of the roster is shuffled.
+    """
     of_devices = rows_of_keys(roster, messages.for_whole_device(refreshes), "device_id")
     listed = commit.replace("last_listed_ids", of_devices).result()
-    holding = commit.alongside(lambda: table.about(messages.for_one_id(refreshes), listed))
+    holding = commit.alongside(lambda: table.fetch(messages.for_one_id(refreshes), listed, *others))
     return messages.covered_ids(refreshes, listed), holding.result()
 
 

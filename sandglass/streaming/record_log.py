@@ -55,17 +55,21 @@ class RecordLog:
         buckets = self._read(self._folders.get(bucket, []) for bucket in per_bucket)
         return rows_of_keys(buckets, ids, "deadline_id", sum(per_bucket.values()))
 
-    def expiring(self, step: Step, settled: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
-        """The saves that complete within a step whose changes are ``settled``.
+    def fetch(self, *batches: DataFrame) -> DataFrame:
+        """The rows of :meth:`about`, written out, so that reading them again does not scan the table again."""
+        return self._commit.replace("last_held", self.about(*batches)).result()
+
+    def due(self, step: Step, alarm_offset_ms: int) -> DataFrame:
+        """The rows whose alarm time is passed in a step. This filter reaches the Parquet scan."""
+        return self.rows().where(step.settles(F.col("target_ms"), alarm_offset_ms))
 
-        Only the ids of the rows that fall due in the step are needed, and that filter reaches the Parquet scan.
-        """
-        is_due = step.settles(F.col("target_ms"), offset_ms=alarm_offset_ms)
-        due = self.rows().where(is_due)
+    def expiring(self, step: Step, settled: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
+        """The saves that complete within a step whose changes are ``settled``."""
+        due = self.due(step, alarm_offset_ms)
         # A folder has one row per id, so only a row in another folder can have replaced one that is due.
         if any(len(folders) > 1 for folders in self._folders.values()):
-            due = self.about(due)
-        return completions(combined(due, settled), until_ms, alarm_offset_ms).where(is_due)
+            due = self.fetch(due)
+        return completed_in(step, combined(due, settled), until_ms, alarm_offset_ms)
 
     def add(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Merge a log of changes into the table. When folding, forget the ids whose last row fails ``keep``."""
@@ -87,6 +91,11 @@ class RecordLog:
         return self._commit.previous(TABLE, default=self._stored, folders=[*chain(*folders_of_buckets)])
 
 
+def completed_in(step: Step, log: DataFrame, until_ms: int, alarm_offset_ms: int) -> DataFrame:
+    """The saves that complete within a step. The log need hold only the ids that fall due in it."""
+    return completions(log, until_ms, alarm_offset_ms).where(step.settles(F.col("target_ms"), alarm_offset_ms))
+
+
 def still_armed(step: Step, alarm_offset_ms: int) -> Column:
     """Whether a log row has an alarm that goes off after a step."""
     return arms_alarm() & (F.col("target_ms") >= step.settled_ms - alarm_offset_ms)

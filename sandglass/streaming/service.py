@@ -19,7 +19,7 @@ from sandglass.sources.outputs import Commit
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import EXPIRY, BoardJob, asked_and_held, cause_of_change
 from sandglass.streaming.ordering import Step
-from sandglass.streaming.record_log import RecordLog, combined
+from sandglass.streaming.record_log import RecordLog, combined, completed_in
 
 MESSAGE = "message"
 STORED = "stored"
@@ -59,8 +59,12 @@ class DeadlineService(BoardJob):
     def advance(self, step: Step, commit: Commit) -> None:
         deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
-        asking = commit.alongside(lambda: asked_and_held(_messages(step), self.table("roster"), table, commit))
-        changes = commit.append("changes", _take_in(step, table, commit)).result()
+        requests, removals = (step.settled(feed, *_origin()) for feed in ("requests", "removal_feed"))
+        taking_in = commit.alongside(lambda: _take_in(requests, removals, commit))
+        # One scan of the table serves the forms, the removals, the expiries and the messages.
+        touched = requests, removals, table.due(step, self.alarm_offset_ms)
+        asked, held = asked_and_held(_messages(step), self.table("roster"), table, commit, *touched)
+        changes = commit.append("changes", _unless_overtaken(taking_in.result(), held)).result()
         # In the table and on the boards, a change has the time at which it took effect.
         retimed = changes.withColumns({"made_ms": F.col("event_ms"), "event_ms": F.col("applied_ms")})
         applied = retimed.where(F.col("applied_ms").isNotNull())
@@ -68,14 +72,14 @@ class DeadlineService(BoardJob):
         table.add(log)
 
         was_armed = F.col("seq").isNotNull() | is_running(F.col("target_ms"), F.lit(self.stored_ms))
-        expired = table.expiring(step, log, self.until_ms, self.alarm_offset_ms).where(was_armed)
-        asked, held = asking.result()
-        showings = commit.append("boards", self._show(applied, expired, in_force(asked, combined(held, log)))).result()
+        known = combined(held, log)
+        expired = completed_in(step, known, self.until_ms, self.alarm_offset_ms).where(was_armed)
+        showings = commit.append("boards", self._show(applied, expired, in_force(asked, known))).result()
         if not commit.had("alarms"):
             origin = {"cause": F.lit(STORED), "feed": F.lit("deadlines"), "source_id": F.col("deadline_id")}
             at_start = deadlines.withColumns({**origin, "as_of_ms": F.lit(self.stored_ms)})
             showings = showings.unionByName(at_start, allowMissingColumns=True)
-        commit.append("alarms", self._arm(showings))
+        commit.append("alarms", self._arm(showings, commit))
 
     def read(self) -> DataFrame:
         """The deadline table as of the last step."""
@@ -99,12 +103,12 @@ class DeadlineService(BoardJob):
         shown = (rows.select(*_ORIGIN, "deadline_id", "as_of_ms", "target_ms", "label") for rows in parts)
         return reduce(DataFrame.union, shown).select(*_ORIGIN, *board_columns(self.texts))
 
-    def _arm(self, showings: DataFrame) -> DataFrame:
+    def _arm(self, showings: DataFrame, commit: Commit) -> DataFrame:
         pending = expiries.pending(showings, F.col("as_of_ms"), self.alarm_offset_ms)
         alarms = pending.select(*_ORIGIN, "deadline_id", "as_of_ms", "fire_ms")
         if not self.with_alarm_modes:
             return alarms
-        listed = rows_of_keys(self.table("roster"), alarms, "deadline_id")
+        listed = commit.replace("last_armed_ids", rows_of_keys(self.table("roster"), alarms, "deadline_id")).result()
         placed = alarms.join(listed, "deadline_id", "left").select(*alarms.columns, "device_id")
         devices = rows_of_keys(self.table("devices"), listed, "device_id")
         return expiries.with_alarm_mode(placed, devices).select(*placed.columns, "alarm_mode")
@@ -128,16 +132,13 @@ def _messages(step: Step) -> DataFrame:
     return reduce(DataFrame.union, map(of_feed, MESSAGE_FEEDS))
 
 
-def _take_in(step: Step, table: RecordLog, commit: Commit) -> DataFrame:
+def _take_in(requests: DataFrame, removals: DataFrame, commit: Commit) -> DataFrame:
     """Write the rejects among a step's forms and removals, and return the rest as a log with ``applied_ms``."""
-    requests, removals = (step.settled(feed, *_origin()) for feed in ("requests", "removal_feed"))
-    holding = commit.alongside(lambda: table.about(requests, removals))
     forms = commit.replace("last_forms", intake.validate(requests.distinct())).result()
     carried = ("feed", "source_id", "applied_ms")
     commit.append("rejected_requests", intake.rejected_requests(forms).drop(*carried))
     commit.append("rejected_removals", intake.rejected_removals(removals).distinct().drop(*carried))
-    changes = change_log(intake.as_changes(forms, removals, *carried)).select(*LOG_COLUMNS, *carried)
-    return _unless_overtaken(changes, holding.result())
+    return change_log(intake.as_changes(forms, removals, *carried)).select(*LOG_COLUMNS, *carried)
 
 
 def _unless_overtaken(changes: DataFrame, held: DataFrame) -> DataFrame:

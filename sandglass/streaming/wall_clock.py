@@ -53,7 +53,7 @@ class WallClockExpiries(LiveJob):
         elif due.isEmpty():
             return
         commit.notes["announced_ms"] = now_ms
-        expired = _newly_expired(table.about(batch, due), batch, is_due, now_ms, self.alarm_offset_ms)
+        expired = _newly_expired(table.fetch(batch, due), batch, is_due, now_ms, self.alarm_offset_ms)
         commit.append("announcements", expired.withColumn("announced_ms", F.lit(now_ms).cast("long")))
 
 

@@ -116,6 +116,15 @@ def plan_of(rows):
 
 def shuffled_rows(spark, folder, work):
     """How many rows the Spark jobs of ``work`` write to shuffles, from an event log that is kept in ``folder``."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in _task_metrics(spark, folder, work))
+
+
+def scanned_rows(spark, folder, work):
+    """As :func:`shuffled_rows`, for the rows that are read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, work))
+
+
+def _task_metrics(spark, folder, work):
     jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), f"events-{uuid.uuid4().hex}"
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = jvm.java.net.URI(Path(folder).as_uri())
@@ -130,7 +139,7 @@ def shuffled_rows(spark, folder, work):
         context.removeSparkListener(listener)
         listener.stop()
     tasks = (json.loads(line).get("Task Metrics") for line in Path(folder, name).read_bytes().splitlines())
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+    return [task for task in tasks if task]
 
 
 def duckdb_result(folder, sql):

@@ -14,7 +14,20 @@ from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
-from tests.support import T, deliver, drop, frame, message, plan_of, request, rows_of, save, shuffled_rows, write_tables
+from tests.support import (
+    T,
+    deliver,
+    drop,
+    frame,
+    message,
+    plan_of,
+    request,
+    rows_of,
+    save,
+    scanned_rows,
+    shuffled_rows,
+    write_tables,
+)
 
 N_RECORDS = 200_000
 TOUCHED = range(0, N_RECORDS, 400)
@@ -32,6 +45,12 @@ def nothing_is_small(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def deliver_batch(folder):
+    deliver(folder, "deadline_changes", [save(n, 0, HOUR_MS, deadline_id=n) for n in TOUCHED])
+    deliver(folder, "requests", [request(n, (2024, 10, 10, 1, 0), deadline_id=n) for n in TOUCHED])
+    deliver(folder, "refreshes", [message(n, 5, "boot" if n % 800 else "refresh", n, device_id=n) for n in TOUCHED])
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     ("make_job", "table", "n_rows"),
@@ -49,14 +68,27 @@ def test_batch_shuffles_only_the_records_of_its_ids(spark, tmp_path, make_job, t
     folder = write_tables(tmp_path, deadlines=[(n, T + 9 * DAY_MS, "") for n in ids], roster=[(n, n) for n in ids])
     job = make_job(spark, folder)
     job.catch_up()
-    deliver(folder, "deadline_changes", [save(n, 0, HOUR_MS, deadline_id=n) for n in TOUCHED])
-    deliver(folder, "requests", [request(n, (2024, 10, 10, 1, 0), deadline_id=n) for n in TOUCHED])
-    deliver(folder, "refreshes", [message(n, 5, "boot" if n % 800 else "refresh", n, device_id=n) for n in TOUCHED])
+    deliver_batch(folder)
     shuffled = shuffled_rows(spark, tmp_path, lambda: job.take_delivery(job.sources, T + DAY_MS))
     assert len(TOUCHED) <= shuffled <= SHUFFLED_ROWS_PER_ID * len(TOUCHED)
     assert job.output.read(table).count() == n_rows
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    "make_job",
+    [DeadlineService, RefreshAnswers, DueLoad, partial(WallClockExpiries, clock=lambda: T + DAY_MS)],
+    ids=["service", "answers", "due load", "wall clock"],
+)
+def test_batch_scans_the_table_once_even_where_it_samples_for_flooded_ids(spark, tmp_path, make_job):
+    folder = write_tables(tmp_path, deadlines=[(n, T + 9 * DAY_MS, "") for n in range(N_RECORDS)])
+    job = make_job(spark, folder)
+    job.catch_up()
+    deliver_batch(folder)
+    scanned = scanned_rows(spark, tmp_path, lambda: job.take_delivery(job.sources, T + DAY_MS))
+    assert N_RECORDS <= scanned < 1.2 * N_RECORDS
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("make_job", [DeadlineService, RequestIntake])
 def test_old_copy_is_recognised_without_shuffling_the_rows_taken_since(spark, tmp_path, make_job):
