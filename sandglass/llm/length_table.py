@@ -12,6 +12,7 @@ import pyarrow as pa
 from sandglass.llm.batches import utf8_of
 
 MAX_KEY_BYTES = 15
+MAX_LENGTH = 255
 
 # By the size of a string, up to the first that is too large: which bits of its first and second eight bytes count.
 _SIZES = range(MAX_KEY_BYTES + 2)
@@ -26,7 +27,7 @@ class LengthTable:
     """Open addressing with linear probing. A length of 0 marks a free slot."""
 
     def __init__(self, keys: pa.Array, lengths: np.ndarray):
-        """Store a length from 1 to 255 for each of some distinct strings of up to ``MAX_KEY_BYTES``."""
+        """Store a length from 1 to ``MAX_LENGTH`` for each of some distinct strings of up to ``MAX_KEY_BYTES``."""
         self._bits = max(2 * len(keys) - 1, 1).bit_length()
         self._low, self._high = np.zeros((2, 2**self._bits), np.uint64)
         self._lengths = np.zeros(2**self._bits, np.uint8)

@@ -1,7 +1,12 @@
-"""Cutting texts into pre-tokens whose token counts add up to that of the text, for two kinds of vocabulary file."""
+"""Cutting texts into pre-tokens whose token counts add up to that of the text, for two kinds of vocabulary file.
+
+Texts are cut between words only if a vocabulary's definition shows that no step of it reaches over such a cut.
+With any other vocabulary a text is a single pre-token, which is slower and just as exact.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -18,22 +23,49 @@ from sandglass.llm.pieces import check_model, split_before_spaces
 # The UTF-8 bytes of each white space character. The last of them is the ideographic space.
 _WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 
-_PROBE = "One of the  two,\tthree \r\n 4 5 . . it 's \xa0 é   語 ?\n\n end  "
+# Steps of the ``tokenizers`` library, each with the settings that matter. These normalizers leave every cut
+# between a word and a space.
+_KEEP_CUTS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# These delete or pad characters, so that a cut may end up inside a run of white space.
+_MOVE_WHITE_SPACE = [{"type": "BertNormalizer"}, {"type": "StripAccents"}]
+# These pre-tokenizers split at every cut, and keep the white space or drop it.
+_SPLIT_AND_KEEP = [{"type": "ByteLevel", "use_regex": True}]
+_SPLIT_AND_DROP = [
+    *({"type": name} for name in ("BertPreTokenizer", "Whitespace", "WhitespaceSplit")),
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+]
 
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """A serialized model of the ``sentencepiece`` library."""
+    """A serialized model of the ``sentencepiece`` library, and whether its counts add up over words."""
 
     model: bytes
-
-    def check(self) -> None:
-        """Raise ``ValueError`` for a kind of model whose counts do not add up over pre-tokens."""
-        check_model(ModelProto.FromString(self.model))
+    adds_up: bool
+
+    @classmethod
+    def parse(cls, content: bytes) -> PieceVocabulary:
+        """The vocabulary in the content of a model file."""
+        model = ModelProto.FromString(content)
+        try:
+            check_model(model)
+        except ValueError:
+            return cls(content, adds_up=False)
+        # Words bring their own leading space.
+        model.normalizer_spec.add_dummy_prefix = False
+        return cls(model.SerializeToString(), adds_up=True)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts end to end, and the offsets of the texts among them."""
-        return split_before_spaces(texts)
+        return split_before_spaces(texts) if self.adds_up else _uncut(texts)
 
     def lengths(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of tokens that the library makes of each pre-token."""
@@ -43,27 +75,21 @@ class PieceVocabulary:
 
 @dataclass(frozen=True)
 class JsonVocabulary:
-    """A definition for the ``tokenizers`` library, such as that of a byte-level BPE."""
+    """A definition for the ``tokenizers`` library, and whether its counts add up over words."""
 
     definition: str
+    adds_up: bool
 
-    def check(self) -> None:
-        """Raise ``ValueError`` if an added token reaches over a cut, or a probe gets other counts once it is cut."""
-        tokenizer, probe = _tokenizer(self.definition), pa.array([_PROBE])
-        spans_cuts = any(one.rstrip or " " in one.content for one in tokenizer.get_added_tokens_decoder().values())
-        whole, in_parts = (self.lengths(strings).sum() for strings in (probe, self.split(probe)[0]))
-        if tokenizer.pre_tokenizer is None or spans_cuts or whole != in_parts:
-            raise ValueError("This tokenizer's counts do not add up over the words of a text.")
+    @classmethod
+    def parse(cls, content: bytes) -> JsonVocabulary:
+        """The vocabulary in the content of a ``.json`` file."""
+        definition = content.decode()
+        tokenizer = _tokenizer(definition)
+        return cls(definition, adds_up=_splits_at_every_cut(tokenizer) and not _added_token_spans_a_cut(tokenizer))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """As :meth:`PieceVocabulary.split`. Texts are cut before each space that begins a run of white space."""
-        data, offsets = utf8_of(texts)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[~_follows_white_space(data, spaces)]] = True
-        cuts = np.flatnonzero(is_cut)
-        pre_tokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return pre_tokens.cast(pa.string()), np.searchsorted(cuts, offsets)
+        """As :meth:`PieceVocabulary.split`."""
+        return _cut_before_white_space(texts) if self.adds_up else _uncut(texts)
 
     def lengths(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of tokens that the library makes of each pre-token."""
@@ -75,11 +101,54 @@ Vocabulary = PieceVocabulary | JsonVocabulary
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """The checked vocabulary in a ``.json`` file of ``tokenizers``, or in any other file of ``sentencepiece``."""
-    content = Path(path).read_bytes()
-    vocabulary = JsonVocabulary(content.decode()) if Path(path).suffix == ".json" else PieceVocabulary(content)
-    vocabulary.check()
-    return vocabulary
+    """The vocabulary in a ``.json`` file of ``tokenizers``, or in any other file of ``sentencepiece``."""
+    kind = JsonVocabulary if Path(path).suffix == ".json" else PieceVocabulary
+    return kind.parse(Path(path).read_bytes())
+
+
+def _splits_at_every_cut(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer hands its model the same words for a text as for the pre-tokens of that text."""
+    settings = json.loads(tokenizer.to_str())
+    first, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
+    harmless = _KEEP_CUTS + _MOVE_WHITE_SPACE if _is_among(first, _SPLIT_AND_DROP) else _KEEP_CUTS
+    return (
+        all(_is_among(step, harmless) for step in _steps(settings["normalizer"], "normalizers"))
+        and _is_among(first, _SPLIT_AND_KEEP + _SPLIT_AND_DROP)
+        # Later steps see one word at a time, but this one can tell whether that is the first of its text.
+        and all(step["type"] != "Metaspace" for step in later)
+    )
+
+
+def _added_token_spans_a_cut(tokenizer: Tokenizer) -> bool:
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    added = tokenizer.get_added_tokens_decoder().values()
+    return any(token.rstrip or " " in token.content + normalize(token.content) for token in added)
+
+
+def _steps(step: dict | None, members: str) -> list[dict]:
+    """The steps that a setting stands for, with sequences, which list them under ``members``, flattened."""
+    if step is None:
+        return []
+    return [inner for member in step[members] for inner in _steps(member, members)] if members in step else [step]
+
+
+def _is_among(step: dict, known: list[dict]) -> bool:
+    return any(settings.items() <= step.items() for settings in known)
+
+
+def _uncut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return texts.cast(pa.string()), np.arange(len(texts) + 1)
+
+
+def _cut_before_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts before each space that begins a run of white space."""
+    data, offsets = utf8_of(texts)
+    spaces = np.flatnonzero(data == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = is_cut[spaces[~_follows_white_space(data, spaces)]] = True
+    cuts = np.flatnonzero(is_cut)
+    pre_tokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pre_tokens.cast(pa.string()), np.searchsorted(cuts, offsets)
 
 
 def _follows_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -91,10 +160,7 @@ def _follows_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _processor(model: bytes) -> SentencePieceProcessor:
-    """The library's encoder for pre-tokens, which bring their own leading space."""
-    parsed = ModelProto.FromString(model)
-    parsed.normalizer_spec.add_dummy_prefix = False
-    return SentencePieceProcessor(model_proto=parsed.SerializeToString())
+    return SentencePieceProcessor(model_proto=model)
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,6 @@
 """Counting tokens exactly, without encoding whole texts and without shuffling them or their words.
 
-No token spans two words, so a text has as many tokens as its pre-tokens, the words with the spaces before them,
+Where no token spans two words, a text has as many tokens as its pre-tokens, the words with the spaces before them,
 have together. Each task looks these up in two tiers. The frequent ones are in a broadcast table. The others go
 through the worker's own cache, and only those that it has not seen reach the tokenizer's library.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sandglass.llm.batches import offsets_of, prepare_workers, sizes_of, sliced_udf, slices
 from sandglass.llm.corpus import or_empty
-from sandglass.llm.length_table import MAX_KEY_BYTES, LengthTable
+from sandglass.llm.length_table import MAX_KEY_BYTES, MAX_LENGTH, LengthTable
 from sandglass.llm.pre_tokens import Vocabulary, read_vocabulary
 from sandglass.llm.word_cache import WordCache
 
@@ -47,7 +47,7 @@ class TokenCounter:
 
         The sample decides only how fast tokens are counted, never a count, so a counter may serve any other
         corpus. ``model_path`` is a SentencePiece model or a ``.json`` file of the ``tokenizers`` library.
-        Raises ``ValueError`` for a kind of model whose counts do not add up over words.
+        If its tokens may span words, ``vocabulary.adds_up`` is false and each text is one pre-token.
         """
         vocabulary = read_vocabulary(model_path)
 
@@ -64,7 +64,7 @@ class TokenCounter:
         sample = docs.select(or_empty("text").alias("text")).sample(min(sample_size / max(docs.count(), 1), 1.0), 1)
         dealt = sample.repartition(_SAMPLING_TASKS)
         proposed = dealt.mapInArrow(propose, "pre_token string, count bigint, length bigint")
-        chosen = _commonest(proposed.where(F.col("length") > 0).toArrow(), max_entries)
+        chosen = _commonest(proposed.where(F.col("length").between(1, MAX_LENGTH)).toArrow(), max_entries)
         return cls(vocabulary, LengthTable(chosen["pre_token"].combine_chunks(), chosen["length"].to_numpy()))
 
     def count(self, texts: pa.Array) -> pa.Array:

@@ -73,9 +73,18 @@ def test_text_of_exactly_the_limit_is_not_over_it(spark, tmp_path):
     assert rows_of(token_counts(spark, folder), "n_tokens", "over_limit") == [(4_096, False), (4_097, True)]
 
 
-def test_model_that_merges_spaces_is_refused(spark, tmp_path, piece_model):
-    model = ModelProto.FromString(Path(piece_model).read_bytes())
-    model.normalizer_spec.remove_extra_whitespaces = True
-    (tmp_path / "other.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="normalize"):
-        TokenCounter.fit(documents(spark, []), tmp_path / "other.model")
+@pytest.mark.parametrize(
+    "settings",
+    [{"normalizer_spec": {"remove_extra_whitespaces": True}}, {"trainer_spec": {"model_type": "UNIGRAM"}}],
+    ids=["merged spaces", "unigrams"],
+)
+def test_other_kinds_of_model_are_counted_by_whole_texts(spark, tmp_path, piece_model, settings):
+    model, path = ModelProto.FromString(Path(piece_model).read_bytes()), tmp_path / "other.model"
+    model.MergeFrom(ModelProto(**settings))
+    path.write_bytes(model.SerializeToString())
+    rows = list(enumerate([None, "", "", "  a   b ", "  a   b ", "語 \n", prose("long", 5_000)]))
+    docs, library = documents(spark, rows), SentencePieceProcessor(model_file=str(path))
+    counter = TokenCounter.fit(docs, path)
+    assert not counter.vocabulary.adds_up and len(counter.frequent) <= 1
+    expected = [(doc_id, len(library.encode(text or ""))) for doc_id, text in rows]
+    assert rows_of(count_tokens(docs, counter), "doc_id", "n_tokens") == expected
