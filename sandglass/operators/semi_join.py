@@ -16,14 +16,14 @@ _BITS_PER_KEY = 3
 def rows_of_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
     """The rows of ``table`` whose integer ``key`` occurs in ``batch``. A null key matches nothing.
 
-    The batch is counted, unless ``batch_rows`` says how large it is. The keys of a small batch are broadcast.
+    The batch is counted, unless ``batch_rows`` says how large it is at most. The keys of a small batch are broadcast.
     Those of a larger one are joined by a shuffle, after a filter of fixed size has dropped most other rows.
     """
-    keys = batch.select(key).distinct()
+    keys = batch.select(key)
     if (batch.count() if batch_rows is None else batch_rows) <= MAX_BROADCAST_ROWS:
         found = table.join(F.broadcast(keys), key, "left_semi")
     else:
-        found = _sieved(table, batch, key).join(keys, key, "left_semi")
+        found = _sieved(table, batch, key).join(keys.distinct(), key, "left_semi")
     return found.select(*table.columns)
 
 
@@ -36,7 +36,7 @@ def split_by_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int)
     def part(how: str) -> DataFrame:
         if batch_rows > MAX_BROADCAST_ROWS:
             return _sieved(table, batch, key, how)
-        return table.join(F.broadcast(batch.select(key).distinct()), key, how).select(*table.columns)
+        return table.join(F.broadcast(batch.select(key)), key, how).select(*table.columns)
 
     return part("left_semi"), part("left_anti")
 

@@ -72,7 +72,7 @@ class RefreshAnswers(OrderedJob):
         table = RecordLog(commit, self.table("deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(*LOG_COLUMNS)
         table.add(settled, keep=~F.col("is_delete"))
-        asked, held = asked_and_held(step.settled("refreshes"), self.table("roster"), table, commit)
+        asked, held = asked_and_held(step, step.settled("refreshes"), self.table("roster"), table, commit)
         answers = in_force(asked, combined(held, settled)).select("refresh_id", *board_columns())
         commit.append(
             "answers", answers.select("refresh_id", "deadline_id", "as_of_ms", "target_ms", "status", "remaining_ms")
@@ -80,13 +80,13 @@ class RefreshAnswers(OrderedJob):
 
 
 def asked_and_held(
-    refreshes: DataFrame, roster: DataFrame, table: RecordLog, commit: Commit, *others: DataFrame
+    step: Step, refreshes: DataFrame, roster: DataFrame, table: RecordLog, commit: Commit, *others: DataFrame
 ) -> tuple[Timed, DataFrame]:
     """The ids that a step's messages cover, and the table's rows of these ids and of those in ``others``.
 
     No other id of the roster is shuffled.
     """
-    of_devices = rows_of_keys(roster, messages.for_whole_device(refreshes), "device_id")
+    of_devices = rows_of_keys(roster, messages.for_whole_device(refreshes), "device_id", step.max_rows)
     listed = commit.replace("last_listed_ids", of_devices).result()
     holding = commit.alongside(lambda: table.fetch(messages.for_one_id(refreshes), listed, *others))
     return messages.covered_ids(refreshes, listed), holding.result()

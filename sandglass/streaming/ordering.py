@@ -38,12 +38,14 @@ class Step:
     """One advance of a job over its feeds, from ``from_received_ms`` up to ``to_received_ms``.
 
     The rows it hands out may include copies, but no row is handed out by the same method in two steps.
+    ``max_rows`` bounds their number where that is known, so that a join can be sized without counting them again.
     """
 
     rows: DataFrame
     from_received_ms: int
     to_received_ms: int
     lateness_ms: int
+    max_rows: int | None = None
 
     @property
     def settled_ms(self) -> int:
@@ -147,16 +149,16 @@ class OrderedJob(LiveJob):
     def process(self, batch: DataFrame, commit: Commit) -> None:
         # The batch is not cached: reading its Parquet files again is as fast, and takes no memory.
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
-        ranges = batch.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms")).collect()
-        reached_ms = self._reached_ms({feed: last_ms for feed, _, last_ms in ranges}, commit)
+        ranges, n_rows = _take_stock(batch, _waiting(batch, commit))
+        reached_ms = self._reached_ms({feed: last_ms for feed, (_, last_ms) in ranges.items()}, commit)
         if ranges:
-            oldest_ms = min(first_ms for _, first_ms, _ in ranges)
+            oldest_ms = min(first_ms for first_ms, _ in ranges.values())
             if oldest_ms < passed_ms:
                 stragglers = self._stragglers(batch, oldest_ms, passed_ms, commit)
                 batch = batch.where(F.col("arrived_ms") >= passed_ms).unionByName(stragglers)
             commit.append("taken", batch.select("feed", "row_key", "arrived_ms"))
         # More rows of the newest millisecond may follow, so the step ends just before it.
-        self._step(batch, max(passed_ms, self._promised_ms, reached_ms - self.arrival_slack_ms), commit)
+        self._step(batch, max(passed_ms, self._promised_ms, reached_ms - self.arrival_slack_ms), commit, n_rows)
 
     def _reached_ms(self, last_arrivals: dict[str, int], commit: Commit) -> int:
         """Note the last arrival of each feed in a batch, and return how far all feeds are taken to have got."""
@@ -191,15 +193,26 @@ class OrderedJob(LiveJob):
             raise OutOfOrderError(f"Row {fault.row_key} of {fault.feed} ({fault.arrived_ms}) is new, but {advice}.")
         return stragglers.withColumn("is_late", F.col("is_late") | is_overdue)
 
-    def _step(self, batch: DataFrame, received_ms: int, commit: Commit) -> None:
+    def _step(self, batch: DataFrame, received_ms: int, commit: Commit, max_rows: int | None = None) -> None:
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
         batch = batch.withColumn("arrived_ms", F.greatest("arrived_ms", F.lit(passed_ms)))
         if self.takes_late_rows:
             batch = batch.withColumn("happened_ms", F.greatest("happened_ms", F.col("arrived_ms") - self.lateness_ms))
-        rows = commit.previous("waiting", default=batch.limit(0)).unionByName(batch)
-        step = Step(rows, passed_ms, received_ms, self.lateness_ms)
+        step = Step(_waiting(batch, commit).unionByName(batch), passed_ms, received_ms, self.lateness_ms, max_rows)
         commit.notes["received_ms"] = received_ms
         commit.replace("waiting", step.waiting())
         if not self.takes_late_rows:
             commit.append("late", step.late().distinct())
         self.advance(step, commit)
+
+
+def _waiting(batch: DataFrame, commit: Commit) -> DataFrame:
+    return commit.previous("waiting", default=batch.limit(0))
+
+
+def _take_stock(batch: DataFrame, waiting: DataFrame) -> tuple[dict[str, tuple[int, int]], int]:
+    """In one pass, each feed's first and last arrival in a batch, and the number of its rows and the waiting ones."""
+    rows = batch.select("feed", "arrived_ms").unionByName(waiting.select(), allowMissingColumns=True)
+    by_feed = rows.groupBy("feed").agg(F.min("arrived_ms"), F.max("arrived_ms"), F.count("*")).collect()
+    ranges = {feed: (first_ms, last_ms) for feed, first_ms, last_ms, _ in by_feed if feed}
+    return ranges, sum(n_rows for *_, n_rows in by_feed)

@@ -5,6 +5,9 @@ batch scans only the buckets of its ids, keeps only the rows of those ids, and a
 A bucket's updates are merged among themselves until they are as large as the rest of it, and only then is
 the whole bucket folded. At all times the table is a log in the sense of :mod:`sandglass.operators.changes`,
 so the batch operators read it as it is.
+
+A bucket holds the ids of one shuffle partition, so the shuffle that finds each id's last change also deals the
+changes to their buckets. A job that is resumed with another number of partitions deals its table anew, once.
 """
 
 from __future__ import annotations
@@ -29,9 +32,12 @@ TABLE = "records"
 # A bucket with this many folders of updates has some of its folders merged.
 UPDATES_PER_FOLD = 8
 
-# A table gets one bucket per shuffle partition when it is begun, but no more than this, which bounds the manifest.
+# A table has one bucket per shuffle partition, but no more than this, which bounds the manifest.
 MAX_BUCKETS = 8_192
 
+# The note with the expression by which the published rows were dealt to buckets.
+_DEALT_BY = "records_dealt_by"
+
 
 class RecordLog:
     """The ``records`` table as one commit finds it, or the stored ``deadlines`` in a job's first commit."""
@@ -40,9 +46,10 @@ class RecordLog:
         self._commit = commit
         self._stored = stored_as_log(deadlines)
         self._folders = commit.buckets(TABLE)
-        wanted = min(shuffle_partitions(deadlines.sparkSession), MAX_BUCKETS)
-        self._n_buckets = commit.notes.setdefault("record_buckets", wanted)
-        self._bucket = F.pmod(F.xxhash64("deadline_id"), F.lit(self._n_buckets))
+        self._n_buckets = min(shuffle_partitions(deadlines.sparkSession), MAX_BUCKETS)
+        self._dealing = f"pmod(hash(deadline_id), {self._n_buckets})"
+        self._bucket = F.expr(self._dealing)
+        self._is_dealt = commit.notes.get(_DEALT_BY) == self._dealing
 
     def rows(self) -> DataFrame:
         """The whole log. Its files are sorted by ``target_ms``, so a filter on that skips most of each."""
@@ -52,7 +59,7 @@ class RecordLog:
         """The rows of the ids that occur in any of ``batches``. All others are dropped in the scan."""
         ids = combined(*(batch.select("deadline_id") for batch in batches))
         per_bucket = dict(ids.groupBy(self._bucket).count().collect())
-        buckets = self._read(self._folders.get(bucket, []) for bucket in per_bucket)
+        buckets = self._read(self._folders.get(bucket, []) for bucket in per_bucket) if self._is_dealt else self.rows()
         return rows_of_keys(buckets, ids, "deadline_id", sum(per_bucket.values()))
 
     def fetch(self, *batches: DataFrame) -> DataFrame:
@@ -73,19 +80,21 @@ class RecordLog:
 
     def add(self, changes: DataFrame, keep: Column | None = None) -> None:
         """Merge a log of changes into the table. When folding, forget the ids whose last row fails ``keep``."""
-        merged = {
-            bucket: self._commit.worth_merging(folders)
-            for bucket, folders in self._folders.items()
-            if len(folders) > UPDATES_PER_FOLD
-        }
+        merged = self._due_for_merging() if self._is_dealt else self._folders
         latest = last_per_id(combined(self._read(merged.values()), changes))
         if keep is not None:
             # Where a bucket keeps older folders, an id's last row must stay to hide its rows in those.
             layered = [bucket for bucket, folders in self._folders.items() if merged.get(bucket) != folders]
             latest = latest.where(keep | self._bucket.isin(layered))
-        in_buckets = latest.withColumn(BUCKET, self._bucket).repartitionById(self._n_buckets, F.col(BUCKET).cast("int"))
+        # Spark leaves this shuffle out if the aggregate has made the same one.
+        in_buckets = latest.repartition(self._n_buckets, "deadline_id").withColumn(BUCKET, self._bucket)
         in_order = in_buckets.sortWithinPartitions(BUCKET, "target_ms")
         self._commit.update_buckets(TABLE, in_order, replaced={*chain(*merged.values())})
+        self._commit.notes[_DEALT_BY] = self._dealing
+
+    def _due_for_merging(self) -> dict[int, list[str]]:
+        crowded = {bucket: folders for bucket, folders in self._folders.items() if len(folders) > UPDATES_PER_FOLD}
+        return {bucket: self._commit.worth_merging(folders) for bucket, folders in crowded.items()}
 
     def _read(self, folders_of_buckets: Iterable[list[str]]) -> DataFrame:
         return self._commit.previous(TABLE, default=self._stored, folders=[*chain(*folders_of_buckets)])

@@ -63,7 +63,7 @@ class DeadlineService(BoardJob):
         taking_in = commit.alongside(lambda: _take_in(requests, removals, commit))
         # One scan of the table serves the forms, the removals, the expiries and the messages.
         touched = requests, removals, table.due(step, self.alarm_offset_ms)
-        asked, held = asked_and_held(_messages(step), self.table("roster"), table, commit, *touched)
+        asked, held = asked_and_held(step, _messages(step), self.table("roster"), table, commit, *touched)
         changes = commit.append("changes", _unless_overtaken(taking_in.result(), held)).result()
         # In the table and on the boards, a change has the time at which it took effect.
         retimed = changes.withColumns({"made_ms": F.col("event_ms"), "event_ms": F.col("applied_ms")})

@@ -51,6 +51,18 @@ def deliver_batch(folder):
     deliver(folder, "refreshes", [message(n, 5, "boot" if n % 800 else "refresh", n, device_id=n) for n in TOUCHED])
 
 
+def add_changes(output, deadlines, *changes):
+    log = change_log(frame(output.spark, "deadline_changes", changes)).select(*LOG_COLUMNS)
+    with output.commit() as commit:
+        record_log.RecordLog(commit, deadlines).add(log, keep=~F.col("is_delete"))
+    return output.locate("records")
+
+
+def look_up(output, deadlines, deadline_id):
+    with output.commit() as commit:
+        return record_log.RecordLog(commit, deadlines).about(frame(output.spark, "roster", [(deadline_id, 10)]))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     ("make_job", "table", "n_rows"),
@@ -105,13 +117,7 @@ def test_bucket_is_rewritten_only_once_its_updates_are_as_large(spark, tmp_path,
     monkeypatch.setattr(record_log, "MAX_BUCKETS", 1)
     monkeypatch.setattr(record_log, "UPDATES_PER_FOLD", 2)
     output, deadlines = OutputFolder(spark, tmp_path), frame(spark, "deadlines", [(n, T + n, "") for n in range(5_000)])
-
-    def add(*changes):
-        log = change_log(frame(spark, "deadline_changes", changes)).select(*LOG_COLUMNS)
-        with output.commit() as commit:
-            record_log.RecordLog(commit, deadlines).add(log, keep=~F.col("is_delete"))
-        return output.locate("records")
-
+    add = partial(add_changes, output, deadlines)
     [base] = add()
     for n in range(6):
         folders = add(drop(n, n, deadline_id=n))
@@ -122,6 +128,50 @@ def test_bucket_is_rewritten_only_once_its_updates_are_as_large(spark, tmp_path,
     assert base not in folders and output.read("records").count() == 4_994
 
 
+def test_changes_reach_their_buckets_in_one_shuffle_and_one_file_each(spark, tmp_path):
+    output, deadlines = OutputFolder(spark), frame(spark, "deadlines", [])
+    changes = [save(n, 0, HOUR_MS, deadline_id=n) for n in TOUCHED]
+    assert shuffled_rows(spark, tmp_path, lambda: add_changes(output, deadlines, *changes)) == len(changes)
+    assert len(output.read("records").inputFiles()) == len(output.locate("records")) == 8
+
+
+@pytest.mark.parametrize(("before", "after"), [(3, 8), (8, 3)], ids=["more", "fewer"])
+def test_table_is_dealt_anew_once_when_the_number_of_buckets_changes(spark, monkeypatch, before, after):
+    output, deadlines = OutputFolder(spark), frame(spark, "deadlines", [(n, T + n, "") for n in range(100)])
+    monkeypatch.setattr(record_log, "MAX_BUCKETS", before)
+    add_changes(output, deadlines)
+    add_changes(output, deadlines, drop(1, 0, deadline_id=0), save(2, 0, 500, deadline_id=1))
+
+    monkeypatch.setattr(record_log, "MAX_BUCKETS", after)
+    assert rows_of(look_up(output, deadlines, 1), "target_ms") == [(T + 1,), (T + 500,)]
+    dealt = add_changes(output, deadlines, drop(3, 0, deadline_id=2))
+    assert len(dealt) == len(output.read("records").inputFiles()) == after
+    expected = [(1, T + 500), *((n, T + n) for n in range(3, 100))]
+    assert rows_of(output.read("records"), "deadline_id", "target_ms") == expected
+    found = look_up(output, deadlines, 1)
+    assert rows_of(found, "target_ms") == [(T + 500,)] and len(found.inputFiles()) == 1
+    assert add_changes(output, deadlines, drop(4, 0, deadline_id=3))[:-1] == dealt
+
+
+def test_waiting_messages_count_towards_the_size_of_a_broadcast(spark, tmp_path, monkeypatch):
+    bounds = []
+
+    def noting_the_bound(table, batch, key, batch_rows):
+        bounds.append(batch_rows)
+        return semi_join.rows_of_keys(table, batch, key, batch_rows)
+
+    monkeypatch.setattr("sandglass.streaming.boards.rows_of_keys", noting_the_bound)
+    monkeypatch.setattr(semi_join, "MAX_BROADCAST_ROWS", 20)
+    boots = [message(n, n, "boot", device_id=n) for n in range(30)]
+    folder = write_tables(tmp_path, roster=[(n, n) for n in range(100)], refreshes=boots)
+    job = RefreshAnswers(spark, folder)
+    job.catch_up()
+    deliver(folder, "refreshes", [message(30, HOUR_MS, "boot", device_id=30)])
+    job.take_delivery(job.sources, T + DAY_MS)
+    assert bounds == [30, 31]
+    assert rows_of(job.output.read("answers"), "deadline_id") == [(n,) for n in range(31)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_batch_too_large_to_broadcast_sieves_the_table_before_the_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(semi_join, "MAX_BROADCAST_ROWS", 200)
