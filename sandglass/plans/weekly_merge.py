@@ -23,7 +23,7 @@ from sandglass.functions.clock import DISTANT_PAST_MS, date_of, week_start
 from sandglass.operators import merging
 from sandglass.operators.changes import LOG_COLUMNS, stored_as_log
 from sandglass.operators.semi_join import rows_of_keys
-from sandglass.sources.outputs import Commit, OutputFolder
+from sandglass.sources.outputs import Commit, OutputFolder, publish
 from sandglass.sources.scratch import materialize
 
 RECORDS = "records"
@@ -41,12 +41,14 @@ def merge_weeks(log: DataFrame, deadlines: DataFrame, output: OutputFolder) -> N
     """Merge every change of a log that ``output`` has not taken in yet, starting from ``deadlines`` the first time.
 
     Each new week of ``received_ms`` is one commit, and all additions to earlier weeks together are one.
-    Rows that have left the feed after being merged stay merged.
+    Rows that have left the feed after being merged stay merged. Until a change comes, the table is ``deadlines``.
     """
     log, stored = log.withColumn("week_ms", week_start(F.col("received_ms"))), stored_as_log(deadlines)
     merged = _noted_weeks(output)
     checksums = {week: sum_ for week, sum_ in _checksums(log).items() if sum_ != merged.get(week, {}).get("checksum")}
     if not checksums:
+        if not merged:
+            publish(stored, output.path, RECORDS)
         return
     offered = _of_weeks(log.where(F.col("received_ms") >= min(checksums)), checksums)
     new = offered.select(*LOG_COLUMNS, "week_ms").distinct()
@@ -95,7 +97,7 @@ def _merge(output: OutputFolder, stored: DataFrame, batch: DataFrame, effects: E
 
 def _write_merged(commit: Commit, stored: DataFrame, batch: DataFrame, batch_rows: int) -> int:
     """Write the table with a batch merged, and return how many of its rows are records and not marks of a delete."""
-    table, size = commit.previous(RECORDS, default=stored), Observation()
+    table, size = commit.previous(RECORDS, default=stored) if "weeks" in commit.notes else stored, Observation()
     is_small = batch_rows <= SMALL_BATCH_SHARE * (commit.notes.get("table_rows") or table.count())
     merged = merging.merge_few(table, batch, batch_rows) if is_small else merging.merge(table, batch)
     counts = F.count("*").alias("n_rows"), F.count_if(~F.col("is_delete")).alias("n_records")

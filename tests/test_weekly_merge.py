@@ -36,6 +36,16 @@ def test_rows_that_arrived_before_with_and_after_the_last_merged_one_all_count(s
     assert_like_a_fresh_run(spark, folder, output)
 
 
+def test_table_is_published_before_the_first_change_comes(spark, tmp_path, output):
+    folder = write_tables(tmp_path, deadlines=[(7, T, "stored")])
+    assert merge_change_batches(spark, folder, output.path).isEmpty()
+    assert rows_of(output.read("records"), "deadline_id", "label") == [(7, "stored")]
+    deliver(folder, "deadlines", [(8, T, "stored later")])
+    deliver(folder, "deadline_changes", [save(1, 0, 50)])
+    merge_change_batches(spark, folder, output.path)
+    assert_like_a_fresh_run(spark, folder, output)
+
+
 def test_row_for_a_week_that_was_empty_restates_the_weeks_after_it(spark, tmp_path, output):
     feed = [save(1, 0, 50), save(2, 10, 60, delay=2 * WEEK_MS)]
     folder = write_tables(tmp_path, deadlines=[(7, T, "untouched")], deadline_changes=feed)
