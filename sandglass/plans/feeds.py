@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sandglass.reports import feeds
 from sandglass.sources.inputs import read_table
+from sandglass.sources.schemas import FEED_CLOCKS
 
 WATCHED_FEEDS = ("deadline_changes", "requests", "refreshes")
 
@@ -27,6 +28,16 @@ def change_disorder_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return feeds.disorder_profile(read_table(spark, input_dir, "deadline_changes"))
 
 
+def feed_silence_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how often and how long each feed falls silent, to choose how long the live jobs should wait for it.
+
+    One row per feed and candidate for ``max_silence_ms``, from a minute to a day. A job with that limit would have
+    gone on without the feed ``n_silences`` times, for ``beyond_ms`` in all; one without a limit would have stalled
+    for up to ``longest_ms``.
+    """
+    return feeds.silence_profile({name: read_table(spark, input_dir, name) for name in FEED_CLOCKS})
+
+
 def active_deadline_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track daily and weekly active ids and devices, from sketches.
 

@@ -29,6 +29,26 @@ FROM (SELECT unnest([0, 60000, 600000, 3600000, 21600000, 86400000])::BIGINT AS
 LEFT JOIN changes ON disorder_ms > wait_ms
 GROUP BY wait_ms"""
 
+FEED_SILENCE_PROFILE = """
+WITH arrivals AS (
+    SELECT 'deadline_changes' AS feed, received_ms FROM deadline_changes
+    UNION ALL SELECT 'requests', received_ms FROM requests
+    UNION ALL SELECT 'removal_feed', received_ms FROM removal_feed
+    UNION ALL SELECT 'refreshes', received_ms FROM refreshes
+    UNION ALL SELECT 'host_messages', received_ms FROM host_messages
+), ends AS (
+    SELECT unnest(['deadline_changes', 'requests', 'removal_feed', 'refreshes', 'host_messages']), ms
+    FROM (SELECT unnest([min(received_ms), max(received_ms)]) AS ms FROM arrivals)
+), pauses AS (
+    SELECT feed, received_ms - lag(received_ms) OVER (PARTITION BY feed ORDER BY received_ms) AS pause_ms
+    FROM (FROM arrivals UNION ALL FROM ends)
+)
+SELECT feed, limit_ms, count(*) FILTER (pause_ms > limit_ms) AS n_silences,
+    coalesce(max(pause_ms) FILTER (pause_ms > limit_ms), 0) AS longest_ms,
+    sum(greatest(pause_ms - limit_ms, 0))::BIGINT AS beyond_ms
+FROM (SELECT *, unnest([60000, 600000, 3600000, 21600000, 86400000])::BIGINT AS limit_ms FROM pauses)
+GROUP BY feed, limit_ms"""
+
 # The true values that the job estimates.
 EXACT_ACTIVE_COUNTS = f"""
 WITH active AS (SELECT DISTINCT {utc_date("event_ms")} AS day, deadline_id, device_id FROM deadline_changes)

@@ -1,4 +1,4 @@
-"""The health of the feeds: repeats, lateness, disorder, reach and floods."""
+"""The health of the feeds: repeats, lateness, disorder, silences, reach and floods."""
 
 from __future__ import annotations
 
@@ -14,8 +14,10 @@ from sandglass.functions.display import is_configured, target_or_default
 from sandglass.functions.labels import is_unclean
 from sandglass.operators.changes import DELETE, UPSERT
 from sandglass.operators.timeline import Timeline, max_before
+from sandglass.sources.scratch import materialize
 
 CANDIDATE_WAITS_MS = (0, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS)
+CANDIDATE_SILENCES_MS = CANDIDATE_WAITS_MS[1:]
 
 # Sketches of 2**14 registers have a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -70,6 +72,24 @@ def disorder_profile(changes: DataFrame, waits_ms: Sequence[int] = CANDIDATE_WAI
     return per_id.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def silence_profile(feeds: Mapping[str, DataFrame], limits_ms: Sequence[int] = CANDIDATE_SILENCES_MS) -> DataFrame:
+    """For each ``feed`` and positive ``limit_ms``, the pauses between its arrivals that last longer than the limit.
+
+    Gives ``n_silences``, the ``longest_ms`` of them, and ``beyond_ms``, by how much they exceed the limit in all.
+    Every feed is watched from the first arrival in any of them to the last, so an empty one is silent throughout.
+    """
+    if min(limits_ms) <= 0:
+        raise ValueError("A limit of silence must be positive.")
+    pause_ms, limit_ms = F.col("pause_ms"), F.col("limit_ms")
+    weighed = _pauses(feeds, min(limits_ms)).withColumn("limit_ms", F.explode(F.lit([*limits_ms]).cast("array<long>")))
+    silence_ms = F.when(pause_ms > limit_ms, pause_ms)
+    return weighed.groupBy("feed", "limit_ms").agg(
+        F.count(silence_ms).alias("n_silences"),
+        F.zeroifnull(F.max(silence_ms)).alias("longest_ms"),
+        F.zeroifnull(F.sum(silence_ms - limit_ms)).alias("beyond_ms"),
+    )
+
+
 def active_counts(changes: DataFrame) -> DataFrame:
     """Estimates of the distinct ids and devices edited on each date and in the seven days ending with it.
 
@@ -111,3 +131,20 @@ def _flooding(feed: DataFrame, min_share: float) -> DataFrame:
     named = feed.where(F.col("deadline_id").isNotNull())
     counts = named.groupBy("deadline_id").agg(F.count("*").alias("n_rows"))
     return counts.where(F.try_divide("n_rows", named.agg(F.count("*")).scalar()) >= min_share)
+
+
+def _pauses(feeds: Mapping[str, DataFrame], least_ms: int) -> DataFrame:
+    """Each ``feed`` with every ``pause_ms`` of at least ``least_ms``, and with some shorter or null ones."""
+    arrivals = (rows.select(F.lit(name).alias("feed"), "received_ms") for name, rows in feeds.items())
+    # No such pause fits into a stretch of that length, so only the ends of each stretch are shuffled.
+    stretches = materialize(
+        reduce(DataFrame.union, arrivals)
+        .groupBy("feed", whole(F.col("received_ms"), least_ms))
+        .agg(F.min("received_ms").alias("first_ms"), F.max("received_ms").alias("last_ms"))
+        .select("feed", "first_ms", "last_ms"),
+        "arrival-stretches",
+    )
+    ends = stretches.agg(F.array(F.min("first_ms"), F.max("last_ms")).alias("ms")).select(F.explode("ms").alias("ms"))
+    watched = stretches.union(ends.select(F.explode(F.lit([*feeds])), "ms", "ms"))
+    heard = Timeline.fit(watched, ["feed"], ["first_ms", "last_ms"]).scan(watched, ms=max_before(F.col("last_ms")))
+    return heard.select("feed", (F.col("first_ms") - F.col("ms")).alias("pause_ms"))

@@ -9,11 +9,12 @@ from sandglass.cli import main
 from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS, MINUTE_MS, system_clock_ms
 from sandglass.period import END_MS
 from sandglass.plans import live_sql
+from sandglass.reports.feeds import silence_profile
 from sandglass.streaming import job as live_job
 from sandglass.streaming.boards import Countdown, RefreshAnswers
 from sandglass.streaming.monitors import MissedAlarms
 from sandglass.streaming.service import DeadlineService
-from tests.support import T, assert_matches_sql, deliver, message, request, rows_of, save, write_tables
+from tests.support import T, assert_matches_sql, deliver, integers, message, request, rows_of, save, write_tables
 
 NEW_YEAR = (2025, 1, 1, 0, 0)
 
@@ -92,3 +93,18 @@ def test_expiry_is_shown_by_the_real_clock_when_no_feed_is_heard_again(spark, tm
             query.stop()
         following.result()
     assert rows_of(job.output.read("boards"), "cause", "as_of_ms") == [("expiry", T + 1_500), ("upsert", T)]
+
+
+def test_silences_count_before_a_feed_begins_and_after_it_ends_but_not_at_the_limit(spark):
+    arrivals = {"steady": [-10, 0, 0, 10, 21, 30], "brief": [5, 6], "empty": []}
+    feeds = {name: integers(spark, "received_ms", [(ms,) for ms in times]) for name, times in arrivals.items()}
+    assert rows_of(silence_profile(feeds, [10, 20])) == [
+        ("brief", 10, 2, 24, 19),
+        ("brief", 20, 1, 24, 4),
+        ("empty", 10, 1, 40, 30),
+        ("empty", 20, 1, 40, 20),
+        ("steady", 10, 1, 11, 1),
+        ("steady", 20, 0, 0, 0),
+    ]
+    with pytest.raises(ValueError, match="positive"):
+        silence_profile(feeds, [0])
