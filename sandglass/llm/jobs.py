@@ -100,6 +100,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``; ``base_sha256``, a digest of what those
     three patterns found; ``spans``, all findings as ``kind:start:end``; and ``n_random``, those of the models.
+    An ``assign`` span runs from the name to the end of the value.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -112,7 +113,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
     docs, by_pattern = read_documents(spark, input_dir), ("assign", "access", "hex")
-    return find_secrets(docs, CharacterModel.fit(labelled_tokens(docs))).select(
+    return find_secrets(docs, CharacterModel.fit(labelled_tokens(docs)), with_names=True).select(
         "doc_id",
         *map(count, by_pattern),
         F.sha2(listed(of_kinds(*by_pattern)), 256).alias("base_sha256"),

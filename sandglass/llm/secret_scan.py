@@ -37,15 +37,19 @@ _SPANS_TYPE = "array<struct<start: int, rank: int, end: int>>"
 
 
 def find_secrets(
-    docs: DataFrame, model: CharacterModel, threshold: float = THRESHOLD, min_length: int = MIN_CANDIDATE_LENGTH
+    docs: DataFrame,
+    model: CharacterModel,
+    threshold: float = THRESHOLD,
+    min_length: int = MIN_CANDIDATE_LENGTH,
+    with_names: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points with the end excluded.
 
     They are ordered by start and then as in ``KINDS``. Kinds are searched apart, so their spans may
     overlap; ``random`` is what the models find among tokens of at least ``min_length``. A null or empty text
-    has no secrets.
+    has no secrets. An ``assign`` span is the value alone, or ``with_names`` the whole match from the name on.
     """
-    return docs.select("doc_id", _secrets(or_empty("text"), model, threshold, min_length).alias("secrets"))
+    return docs.select("doc_id", _secrets(or_empty("text"), model, threshold, min_length, with_names).alias("secrets"))
 
 
 def redact_secrets(
@@ -61,39 +65,44 @@ def redact_secrets(
     def redacted(secrets: Column) -> Column:
         return F.when(F.size(secrets) == 0, text).otherwise(_replace_spans(text, secrets, redaction))
 
-    return docs.withColumn("text", let(_secrets(or_empty(text), model, threshold, min_length), redacted))
+    found = _secrets(or_empty(text), model, threshold, min_length, with_names=False)
+    return docs.withColumn("text", let(found, redacted))
 
 
-def _secrets(text: Column, model: CharacterModel, threshold: float, min_length: int) -> Column:
+def _secrets(text: Column, model: CharacterModel, threshold: float, min_length: int, with_names: bool) -> Column:
     searches = (
         (ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH),
         (ACCESS_KEY, lambda value: F.lit(True)),
         (HEX_KEY, lambda value: F.lit(True)),
         (CANDIDATE % min_length, lambda value: model.score(value) > threshold),
     )
-    spans = F.sort_array(F.concat(*(_spans(text, rank, *search) for rank, search in enumerate(searches))))
+    spans = F.sort_array(F.concat(*(_spans(text, rank, *search, with_names) for rank, search in enumerate(searches))))
     kinds = F.lit(list(KINDS))
     return F.transform(
         spans, lambda s: F.struct(kinds[s["rank"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
 
 
-def _spans(text: Column, rank: int, pattern: str, is_secret: Callable[[Column], Column]) -> Column:
-    """The places of the values that pass ``is_secret``. The pattern's only group is the value, and ends it.
+def _spans(text: Column, rank: int, pattern: str, is_secret: Callable[[Column], Column], whole: bool) -> Column:
+    """The places of the values that pass ``is_secret``, or of their ``whole`` matches.
 
-    Spark gives matches without their places, so these are summed up from the lengths of the matches and
-    of the gaps between them. That is done only for texts that have a secret.
+    The pattern's only group is the value, and ends it. Spark gives matches without their places, so these are summed
+    up from the lengths of the matches and of the gaps between them. That is done only for texts that have a secret.
     """
 
-    def locate(values: Column) -> Column:
-        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
+    def places(values: Column, matches: Column) -> Column:
+        gaps = F.split(text, pattern)
         steps = F.zip_with(F.slice(gaps, 1, F.size(values)), matches, lambda gap, hit: F.length(gap) + F.length(hit))
         spans = F.zip_with(
-            values,
+            matches if whole else values,
             running(steps, add),
-            lambda value, end: F.when(is_secret(value), F.struct(end - F.length(value), F.lit(rank), end)),
+            lambda part, end: F.struct(end - F.length(part), F.lit(rank), end),
         )
-        found = F.array_compact(spans).cast(_SPANS_TYPE)
+        passed = F.zip_with(values, spans, lambda value, span: F.when(is_secret(value), span))
+        return F.array_compact(passed).cast(_SPANS_TYPE)
+
+    def locate(values: Column) -> Column:
+        found = let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda matches: places(values, matches))
         return F.when(F.exists(values, is_secret), found).otherwise(F.array().cast(_SPANS_TYPE))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), locate)

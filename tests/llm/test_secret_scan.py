@@ -34,9 +34,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def pattern_spans(text):
+def pattern_spans(text, with_names=False):
     found = (
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if with_names else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -73,6 +73,25 @@ def test_patterns_find_the_same_spans_as_python(spark, indifferent):
     assert found == [(number, pattern_spans(text)) for number, text in enumerate(texts)]
 
 
+def test_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("token=abcdef", (1, 0, 0), "assign:0:12"),
+        ("password=abcde", (0, 0, 0), ""),
+        ("token: token: abcdefg", (0, 0, 0), ""),
+        ('\N{PARTY POPPER} "API_KEY" : "abcdef" secret=no passwd=abcdef', (2, 0, 0), "assign:3:21,assign:33:46"),
+        ("secret=AKIA" + "X" * 16, (1, 1, 0), "assign:0:27,access:7:27"),
+        ("f" * 23 + "apikey=" + "0" * 24, (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54"),
+        (None, (0, 0, 0), ""),
+    ]
+    folder = write_corpus(tmp_path, documents=[(number, case[0]) for number, case in enumerate(cases)])
+    report = secret_findings(spark, folder).orderBy("doc_id").collect()
+    for row, (_, counts, listed) in zip(report, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_redaction_replaces_each_run_of_spans_once(spark, indifferent):
     def redacted(text):
         hidden = {at for _, start, end in pattern_spans(text) for at in range(start, end)}
@@ -119,7 +138,8 @@ def test_spans_equal_those_of_plain_markov_models(spark, tmp_path):
     def spans(text):
         tokens = re.finditer("([A-Za-z0-9+/_-]{16,})={0,2}", text)
         random_ones = [t for t in tokens if sum(log_ratio(*pair) for pair in pairwise(t[1])) > 0.4 * (len(t[1]) - 1)]
-        found = sorted(pattern_spans(text) + [("random", *t.span()) for t in random_ones], key=lambda span: span[1])
+        by_pattern = pattern_spans(text, with_names=True)
+        found = sorted(by_pattern + [("random", *t.span()) for t in random_ones], key=lambda span: span[1])
         return ",".join(":".join(map(str, span)) for span in found)
 
     expected = [*map(spans, texts)]
@@ -149,7 +169,7 @@ def test_odd_rows_have_no_secrets_and_stay_as_they_are(odd_docs, model):
 
 def test_report_on_the_corpus_is_made_in_the_jvm_without_a_shuffle(spark, corpus_dir):
     def summary(doc):
-        spans = pattern_spans(doc["text"])
+        spans = pattern_spans(doc["text"], with_names=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), bool(spans)
