Read a step's rows once in deadline_service_stream

Symptom: The service read all four feeds in full each time it needed a few columns of one of them.
Evidence: A micro-batch is an RDD scan that takes no filter or column pruning; on the small input (328,562 feed rows) each batch was scanned 22 times.
Fix: Write the step's settled rows to Parquet once and take forms, removals and messages from there, so other feeds and unused columns are skipped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1946 -> 1434 s, shuffle 3.91 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 28.42 -> 10.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5867 -> 4871 s, shuffle 22.74 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 169.21 -> 64.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2206 -> 1833 s, shuffle 5.13 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 12.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,7 +14,7 @@ rows taken in so far, to tell a copy from a straggler.
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import ClassVar
 
@@ -72,6 +72,15 @@ class Step:
         """The rows of all feeds that a later step still has to hand out."""
         return self.rows.where((F.col("arrived_ms") >= self.to_received_ms) | (F.col("happened_ms") >= self.settled_ms))
 
+    def staged(self, commit: Commit) -> Step:
+        """The step with its settled rows written out, for a job that reads them often. It serves only :meth:`settled`.
+
+        No filter reaches the files behind a micro-batch, so each use of it reads all columns of all feeds.
+        Of the written rows, Parquet skips the other feeds and the columns that are not asked for.
+        """
+        rows = self.rows.where(~F.col("is_late") & self.settles(F.col("happened_ms")))
+        return replace(self, rows=commit.replace("last_settled", rows.drop("arrived_ms")).result())
+
     def _arrives(self) -> Column:
         return within(F.col("arrived_ms"), self.from_received_ms, self.to_received_ms)
 
@@ -147,7 +156,7 @@ class OrderedJob(LiveJob):
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tag, streams, streams.values()))
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        # The batch is not cached: reading its Parquet files again is as fast, and takes no memory.
+        # The batch is not cached, as it need not fit in memory. Jobs that read it often use Step.staged.
         passed_ms = commit.notes.get("received_ms", DISTANT_PAST_MS)
         ranges, n_rows = _take_stock(batch, _waiting(batch, commit))
         reached_ms = self._reached_ms({feed: last_ms for feed, (_, last_ms) in ranges.items()}, commit)

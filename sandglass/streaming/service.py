@@ -57,6 +57,7 @@ class DeadlineService(BoardJob):
     with_alarm_modes: bool = False
 
     def advance(self, step: Step, commit: Commit) -> None:
+        step = step.staged(commit)
         deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
         requests, removals = (step.settled(feed, *_origin()) for feed in ("requests", "removal_feed"))

@@ -5,9 +5,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from sandglass.functions.clock import DAY_MS, HOUR_MS
+from sandglass.functions.clock import DAY_MS, DISTANT_FUTURE_MS, HOUR_MS
 from sandglass.operators import semi_join
 from sandglass.operators.changes import LOG_COLUMNS, change_log
+from sandglass.period import END_MS
+from sandglass.plans import live_sql
 from sandglass.sources.outputs import OutputFolder
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import Countdown, RefreshAnswers
@@ -16,6 +18,7 @@ from sandglass.streaming.tables import DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
 from tests.support import (
     T,
+    assert_matches_sql,
     deliver,
     drop,
     frame,
@@ -58,6 +61,22 @@ def add_changes(output, deadlines, *changes):
     return output.locate("records")
 
 
+def passes_over_feeds(spark, tmp_path, job, n_rows):
+    """How many times over a job reads the ``n_rows`` of its feeds when they come as one batch."""
+    return scanned_rows(spark, tmp_path, lambda: job.take_delivery(job.sources, DISTANT_FUTURE_MS)) / n_rows
+
+
+def odd_messages():
+    """Copies of messages without an id, a kind or a device, and of one that comes late."""
+    return 2 * [
+        message(-1, 5, "update"),
+        message(-2, 5, "boot", deadline_id=7),
+        message(-3, 5, None, deadline_id=1),
+        message(-4, 5, "boot", device_id=None),
+        message(-5, 5, "refresh", deadline_id=1, delay=2 * HOUR_MS),
+    ]
+
+
 def look_up(output, deadlines, deadline_id):
     with output.commit() as commit:
         return record_log.RecordLog(commit, deadlines).about(frame(output.spark, "roster", [(deadline_id, 10)]))
@@ -101,6 +120,24 @@ def test_batch_scans_the_table_once_even_where_it_samples_for_flooded_ids(spark,
     assert N_RECORDS <= scanned < 1.2 * N_RECORDS
 
 
+def test_service_does_not_read_the_forms_again_for_its_other_feeds(spark, tmp_path):
+    one_am = (2024, 10, 10, 1, 0)
+    refused = [request(n, one_am, deadline_id=None) for n in range(5_000)]
+    folder = write_tables(
+        tmp_path,
+        requests=refused + 2 * [request(-1, one_am, label=None), request(-2, one_am, zone=None)],
+        removal_feed=2 * [(1, T + 1, 2, 10, T + 1), (2, T + 1, None, 10, T + 1)],
+        refreshes=odd_messages(),
+        host_messages=odd_messages(),
+        roster=[(1, 10), (2, 10)],
+    )
+    job = DeadlineService(spark, folder, until_ms=END_MS)
+    assert passes_over_feeds(spark, tmp_path, job, len(refused)) < 11
+    assert_matches_sql(job.output.read("boards"), folder, live_sql.DEADLINE_SERVICE_STREAM, may_be_empty=False)
+    assert job.output.read("rejected_requests").count() == len(refused) + 1
+    assert rows_of(job.output.read("rejected_removals"), "removal_id") == [(2,)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("make_job", [DeadlineService, RequestIntake])
 def test_old_copy_is_recognised_without_shuffling_the_rows_taken_since(spark, tmp_path, make_job):
