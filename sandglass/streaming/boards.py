Reuse a step's rows and ids in refresh_answers_stream

Symptom: Every lookup, skew sample and join behind the answers read both feeds in full again.
Evidence: On the small input (471,680 feed rows) the two micro-batches were scanned 14 and 12 times; the record lookup alone rebuilt its ids from them twice.
Fix: Write the step's settled rows and the distinct ids to look up once, and read those instead. deadline_service_stream shares the gathered ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1254 s, shuffle 2.69 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 12.47 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4303 -> 4275 s, shuffle 15.20 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 135.62 -> 74.83 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1474 -> 1507 s, shuffle 3.55 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 23.77 -> 13.20 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -69,6 +69,7 @@ class RefreshAnswers(OrderedJob):
     feeds = ("refreshes", "deadline_changes")
 
     def advance(self, step: Step, commit: Commit) -> None:
+        step = step.staged(commit, unused=("row_key", "received_ms"))
         table = RecordLog(commit, self.table("deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(*LOG_COLUMNS)
         table.add(settled, keep=~F.col("is_delete"))
@@ -88,7 +89,10 @@ def asked_and_held(
     """
     of_devices = rows_of_keys(roster, messages.for_whole_device(refreshes), "device_id", step.max_rows)
     listed = commit.replace("last_listed_ids", of_devices).result()
-    holding = commit.alongside(lambda: table.fetch(messages.for_one_id(refreshes), listed, *others))
+    # The lookup reads its ids up to three times, so they are gathered first, each once.
+    ids = combined(*(rows.select("deadline_id") for rows in (messages.for_one_id(refreshes), listed, *others)))
+    gathering = commit.replace("last_asked_ids", ids.distinct())
+    holding = commit.alongside(lambda: table.fetch(gathering.result()))
     return messages.covered_ids(refreshes, listed), holding.result()
 
 

@@ -77,6 +77,15 @@ def odd_messages():
     ]
 
 
+def odd_changes():
+    """Copies of saves without a device, a label or a target, and of a delete that comes late."""
+    return 2 * [
+        save(-1, 1, 1_000, label=None, deadline_id=11, device_id=None),
+        (-2, T + 1, 12, "upsert", None, "TRIP", 10, T + 1),
+        drop(-3, 2, deadline_id=11, delay=2 * HOUR_MS),
+    ]
+
+
 def look_up(output, deadlines, deadline_id):
     with output.commit() as commit:
         return record_log.RecordLog(commit, deadlines).about(frame(output.spark, "roster", [(deadline_id, 10)]))
@@ -138,6 +147,20 @@ def test_service_does_not_read_the_forms_again_for_its_other_feeds(spark, tmp_pa
     assert rows_of(job.output.read("rejected_removals"), "removal_id") == [(2,)]
 
 
+def test_answers_do_not_read_one_feed_again_for_the_other(spark, tmp_path):
+    changes = [save(n, n, HOUR_MS, deadline_id=n % 10) for n in range(3_000)]
+    refreshes = [message(n, n, "refresh", deadline_id=n % 20) for n in range(2_000)]
+    folder = write_tables(
+        tmp_path,
+        deadline_changes=changes + odd_changes(),
+        refreshes=refreshes + odd_messages(),
+        roster=[(1, 10), (11, 10), (12, 10)],
+    )
+    job = RefreshAnswers(spark, folder)
+    assert passes_over_feeds(spark, tmp_path, job, len(changes) + len(refreshes)) < 9
+    assert_matches_sql(job.output.read("answers"), folder, live_sql.REFRESH_ANSWERS_STREAM, may_be_empty=False)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("make_job", [DeadlineService, RequestIntake])
 def test_old_copy_is_recognised_without_shuffling_the_rows_taken_since(spark, tmp_path, make_job):
