Pick out changes and alarms once in missed_alarm_stream

Symptom: Updating the armed ids, sampling for skew and matching alarms each read both feeds in full again.
Evidence: On the small input (471,680 feed rows) the two micro-batches were scanned 9 and 7 times, with labels and messages that the job never uses.
Fix: Write only the step's settled changes and alarm messages once, without labels, and read those instead.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 867 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 15.77 -> 10.72 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3085 -> 3144 s, shuffle 11.95 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 95.17 -> 64.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 959 -> 922 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 15.55 -> 10.57 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,6 +11,7 @@ from sandglass.functions.alarms import ALARM_OFFSET_MS, REFRESH_PERIOD_MS
 from sandglass.functions.clock import DISTANT_FUTURE_MS, MINUTE_MS, whole
 from sandglass.operators import expiries
 from sandglass.operators.changes import CHANGE_ORDER, change_log
+from sandglass.operators.messages import ALARM
 from sandglass.sources.inputs import no_rows
 from sandglass.sources.outputs import Commit
 from sandglass.streaming.ordering import OrderedJob, Step
@@ -30,6 +31,8 @@ class MissedAlarms(OrderedJob):
     alarm_offset_ms: int = ALARM_OFFSET_MS
 
     def advance(self, step: Step, commit: Commit) -> None:
+        is_change_or_alarm = (F.col("feed") == "deadline_changes") | (F.col("kind") == ALARM)
+        step = step.staged(commit, only=is_change_or_alarm, unused=("row_key", "received_ms", "label"))
         armed = RecordLog(commit, no_rows(self.spark, "deadlines"))
         settled = change_log(step.settled("deadline_changes")).select(
             "deadline_id", *CHANGE_ORDER, "is_delete", "target_ms", "device_id"

@@ -73,14 +73,16 @@ class Step:
         """The rows of all feeds that a later step still has to hand out."""
         return self.rows.where((F.col("arrived_ms") >= self.to_received_ms) | (F.col("happened_ms") >= self.settled_ms))
 
-    def staged(self, commit: Commit, *, unused: Iterable[str] = ()) -> Step:
+    def staged(self, commit: Commit, *, only: Column | None = None, unused: Iterable[str] = ()) -> Step:
         """The step with its settled rows written out, for a job that reads them often. It serves only :meth:`settled`.
 
         No filter reaches the files behind a micro-batch, so each use of it reads all columns of all feeds.
         Of the written rows, Parquet skips the other feeds and the columns that are not asked for.
-        The ``unused`` columns are written as nulls, which take no room.
+        Rows that fail ``only`` are left out, and the ``unused`` columns are written as nulls, which take no room.
         """
         rows = self.rows.where(~F.col("is_late") & self.settles(F.col("happened_ms")))
+        if only is not None:
+            rows = rows.where(only)
         blanks = {name: F.lit(None).cast(rows.schema[name].dataType) for name in unused}
         return replace(self, rows=commit.replace("last_settled", rows.withColumns(blanks).drop("arrived_ms")).result())
 

@@ -13,6 +13,7 @@ from sandglass.plans import live_sql
 from sandglass.sources.outputs import OutputFolder
 from sandglass.streaming import record_log
 from sandglass.streaming.boards import Countdown, RefreshAnswers
+from sandglass.streaming.monitors import MissedAlarms
 from sandglass.streaming.service import DeadlineService
 from sandglass.streaming.tables import DueLoad, RequestIntake
 from sandglass.streaming.wall_clock import WallClockExpiries
@@ -161,6 +162,25 @@ def test_answers_do_not_read_one_feed_again_for_the_other(spark, tmp_path):
     assert_matches_sql(job.output.read("answers"), folder, live_sql.REFRESH_ANSWERS_STREAM, may_be_empty=False)
 
 
+def test_missed_alarms_do_not_read_other_messages_again(spark, tmp_path):
+    others = [message(n, 1_500 + n, "refresh", deadline_id=2) for n in range(5_000)]
+    alarms = [
+        message(-6, 1_500, "target_reached", deadline_id=1),
+        message(-7, 1_500, "target_reached"),
+        message(-8, 1_500, "target_reached", deadline_id=3, delay=2 * HOUR_MS),
+    ]
+    folder = write_tables(
+        tmp_path,
+        deadline_changes=[save(n, 0, 1_000, deadline_id=n) for n in (1, 2, 3)] + odd_changes(),
+        refreshes=others + 2 * alarms + odd_messages(),
+    )
+    job = MissedAlarms(spark, folder, until_ms=END_MS)
+    assert passes_over_feeds(spark, tmp_path, job, len(others)) < 6
+    assert rows_of(job.output.read("alerts"), "deadline_id", "device_id") == [(2, 10), (3, 10), (11, None)]
+    assert_matches_sql(job.output.read("alerts"), folder, live_sql.MISSED_ALARM_STREAM)
+    assert rows_of(job.output.read("late"), "row_key") == [(-8,), (-5,), (-3,)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("make_job", [DeadlineService, RequestIntake])
 def test_old_copy_is_recognised_without_shuffling_the_rows_taken_since(spark, tmp_path, make_job):
