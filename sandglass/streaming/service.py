Validate forms straight from the batch in deadline_service_stream

Symptom: Reading the forms from the staged rows raised the memory of the tasks that drop their copies.
Evidence: On the large input the forms were dealt to fewer tasks, whose peak memory went from 21 to 59 MB.
Fix: Validate the forms from the batch, as they are written out then anyway, and stage only removals and messages. The notes record the figures.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1946 -> 1434 s, shuffle 3.91 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 28.42 -> 10.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5867 -> 4871 s, shuffle 22.74 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 169.21 -> 64.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2206 -> 1833 s, shuffle 5.13 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 12.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -57,15 +57,17 @@ class DeadlineService(BoardJob):
     with_alarm_modes: bool = False
 
     def advance(self, step: Step, commit: Commit) -> None:
-        step = step.staged(commit)
         deadlines = self.table("deadlines")
         table = RecordLog(commit, deadlines)
-        requests, removals = (step.settled(feed, *_origin()) for feed in ("requests", "removal_feed"))
-        taking_in = commit.alongside(lambda: _take_in(requests, removals, commit))
+        # The forms are written out when they are validated, so only the other feeds need staging.
+        validating = commit.replace("last_forms", intake.validate(step.settled("requests", *_origin()).distinct()))
+        step = step.staged(commit, only=F.col("feed") != "requests")
+        forms, removals = validating.result(), step.settled("removal_feed", *_origin())
+        taken_in = _take_in(forms, removals, commit)
         # One scan of the table serves the forms, the removals, the expiries and the messages.
-        touched = requests, removals, table.due(step, self.alarm_offset_ms)
+        touched = forms, removals, table.due(step, self.alarm_offset_ms)
         asked, held = asked_and_held(step, _messages(step), self.table("roster"), table, commit, *touched)
-        changes = commit.append("changes", _unless_overtaken(taking_in.result(), held)).result()
+        changes = commit.append("changes", _unless_overtaken(taken_in, held)).result()
         # In the table and on the boards, a change has the time at which it took effect.
         retimed = changes.withColumns({"made_ms": F.col("event_ms"), "event_ms": F.col("applied_ms")})
         applied = retimed.where(F.col("applied_ms").isNotNull())
@@ -133,9 +135,8 @@ def _messages(step: Step) -> DataFrame:
     return reduce(DataFrame.union, map(of_feed, MESSAGE_FEEDS))
 
 
-def _take_in(requests: DataFrame, removals: DataFrame, commit: Commit) -> DataFrame:
-    """Write the rejects among a step's forms and removals, and return the rest as a log with ``applied_ms``."""
-    forms = commit.replace("last_forms", intake.validate(requests.distinct())).result()
+def _take_in(forms: DataFrame, removals: DataFrame, commit: Commit) -> DataFrame:
+    """Write the rejects among validated forms and removals, and return the rest as a log with ``applied_ms``."""
     carried = ("feed", "source_id", "applied_ms")
     commit.append("rejected_requests", intake.rejected_requests(forms).drop(*carried))
     commit.append("rejected_removals", intake.rejected_removals(removals).distinct().drop(*carried))
